@@ -147,5 +147,5 @@ def _take_over_report(spark: SparkSession, folder: str, active: Table) -> None:
 def accumulate_week(daily: DataFrame, folder: str) -> DataFrame:
     """Apply every dated file with no freshness check, store the final active rows, and return `running_medians`."""
     steps = plan_steps(dated_files(daily))
-    Table(daily.sparkSession, folder, OBSERVATION_SCHEMA, order_by=STORAGE_ORDER).overwrite(final_rows(daily, steps))
+    active_week_table(daily.sparkSession, folder).overwrite(final_rows(daily, steps))
     return running_medians(daily, steps)

@@ -9,7 +9,7 @@ from shelfwatch.sources.tables import OBSERVATION_COLUMNS
 # The observation columns that have another name in the header of a price file.
 HEADER_NAMES = {"product_name": "name", "price_date": "date"}
 
-_QUOTING = {"header": "true", "quote": '"', "escape": '"'}
+_QUOTING = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A null is an empty field, and empty text is a pair of quotes.
 WRITE_OPTIONS = {**_QUOTING, "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

@@ -1,17 +1,22 @@
 """Fixtures that all tests share."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from hypothesis import settings
+from hypothesis import Phase, settings
 from pyspark.sql import SparkSession
 
 from shelfwatch.session import build_session
+from shelfwatch.sources.filesystem import FileSystem
 
 pytest.register_assert_rewrite("tests.comparison")
 
-settings.register_profile("spark", max_examples=5, deadline=None, database=None, derandomize=True)
+# Every example costs a Spark job, so there are few of them, each with many rows, and failures are not shrunk.
+settings.register_profile(
+    "spark", max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate]
+)
 settings.load_profile("spark")
 
 
@@ -27,3 +32,22 @@ def spark() -> SparkSession:
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@pytest.fixture
+def stop_before_write(monkeypatch) -> Callable[[str], None]:
+    """Arms one failure: the next file written to a path that contains the given text never appears."""
+    real_write = FileSystem.write
+    armed = []
+
+    def write(self, path, *args, **options):
+        if armed and armed[0] in path:
+            raise Stopped(armed.pop())
+        real_write(self, path, *args, **options)
+
+    monkeypatch.setattr(FileSystem, "write", write)
+    return armed.append
