@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import date_literal
 from shelfwatch.functions.text import UNKNOWN_CATEGORY
-from shelfwatch.operators.frames import attach
+from shelfwatch.operators.frames import attach, spread
 from shelfwatch.operators.observations import with_category
 from shelfwatch.session import materialize
 
@@ -22,6 +22,10 @@ ACCENTED, PLAIN = "άέήίϊόύϋώς", "αεηιιουυωσ"
 # A word also counts by this many first letters, which lets `Fam.` match `Family` and a plural match its singular.
 STEM_LENGTH = 3
 
+# A feature seen under more than this share of the labels, and under more than this many, is a stop word.
+STOP_WORD_SHARE = 0.25
+STOP_WORD_LABELS = 20
+
 
 def name_features(name: str) -> Column:
     """The distinct words and word stems of the named column, whatever their case. Pack sizes are not words."""
@@ -47,7 +51,12 @@ class Categoriser:
             .groupBy("feature", "label")
             .count()
         )
-        rarity = counts.groupBy("feature").agg(F.expr(f"ln(({label_count} + 1) / count(*)) AS rarity"))
+        rarity = (
+            counts.groupBy("feature")
+            .agg(F.count("*").alias("labels"))
+            .where(F.col("labels") <= max(STOP_WORD_LABELS, STOP_WORD_SHARE * label_count))
+            .selectExpr("feature", f"ln(({label_count} + 1) / labels) AS rarity")
+        )
         centroids = counts.join(rarity, "feature").withColumn("coordinate", F.expr("count * rarity"))
         squares = centroids.selectExpr("label", "CAST(coordinate * coordinate AS decimal(38, 12)) AS square")
         lengths = squares.groupBy("label").agg(F.expr("sqrt(sum(square)) AS length"))
@@ -57,9 +66,9 @@ class Categoriser:
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add `predicted_category` to rows with a unique `product_id` and a `product_name`."""
-        features = products.select("product_id", F.explode(name_features("product_name")).alias("feature"))
+        features = spread(products, "product_id").withColumn("feature", F.explode(name_features("product_name")))
         best = (
-            attach(features, self.weights, ["feature"])
+            attach(features.select("product_id", "feature"), self.weights, ["feature"])
             .groupBy("product_id", "label")
             .agg(F.sum("weight").alias("score"))
             .groupBy("product_id")

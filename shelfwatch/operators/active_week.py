@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.dates import week_start
 from shelfwatch.operators.daily import file_summaries, first_copies, valid_rows
 from shelfwatch.operators.frames import local_table
-from shelfwatch.operators.medians import exact_median, tally, tally_median
-from shelfwatch.operators.observations import IDENTITY, categorised
+from shelfwatch.operators.medians import tally_median
+from shelfwatch.operators.observations import IDENTITY, price_tally
+from shelfwatch.operators.series import weekly_medians
 
 STEP_SCHEMA = "file_name string, week_start date, position int, stint int"
 
@@ -93,7 +94,7 @@ def final_medians(daily: DataFrame, steps: Sequence[Step], stored: DataFrame | N
     """The weekly cells that the steps leave behind. Where stints revisit a cell, the last one decides it."""
     observations = supplied_rows(daily, steps, stored).select("stint", *IDENTITY).distinct()
     return (
-        exact_median(categorised(observations), ["category", "week_start", "stint"])
+        weekly_medians(observations, ["category", "stint"])
         .groupBy("category", "week_start")
         .agg(*(F.max_by(name, "stint").alias(name) for name in ("observation_count", "median_price")))
     )
@@ -113,7 +114,7 @@ def running_medians(daily: DataFrame, steps: Sequence[Step]) -> DataFrame:
     )
     observations = supplied_rows(daily, steps).groupBy("stint", *IDENTITY).agg(F.min("position").alias("position"))
     active = (
-        tally(categorised(observations), ["category", "position"])
+        price_tally(observations, ["category", "position"])
         .join(plan, "position")
         .selectExpr("category", "price", "weight", "explode(sequence(position, stint_end)) AS position")
     )

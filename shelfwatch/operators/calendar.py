@@ -1,5 +1,6 @@
 """The week calendar that all series share."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import same_week_last_year, year_week
+from shelfwatch.operators.observations import CATEGORY, pre_aggregate
 from shelfwatch.session import materialize
 
 BASELINE_WEEKS = 8
@@ -78,13 +80,21 @@ def find_calendar(rows: DataFrame, price: str, baseline_weeks: int = BASELINE_WE
     return Calendar(first, last, current, previous, year_ago if year_ago and year_ago >= first else None, baseline_weeks)
 
 
+def observed_calendar(
+    observations: DataFrame, keys: Sequence[str] = CATEGORY, baseline_weeks: int = BASELINE_WEEKS
+) -> Calendar:
+    """The calendar of the dated observations that have all `keys`, found without computing any median."""
+    return find_calendar(pre_aggregate(observations, keys, "week_start", price=F.max("price")), "price", baseline_weeks)
+
+
 def week_coverage(observations: DataFrame, baseline_weeks: int = BASELINE_WEEKS) -> DataFrame:
-    """One row per calendar week of categorised observations: what was collected in it, or that nothing was."""
+    """One row per calendar week: how many observations with a category were collected in it, or that none were."""
+    partials = pre_aggregate(observations, CATEGORY, "week_start", row_count=F.count("*"), last_date=F.max("price_date"))
     collected = materialize(
-        observations.groupBy("week_start").agg(
-            F.count("*").alias("row_count"),
+        partials.groupBy("week_start").agg(
+            F.sum("row_count").alias("row_count"),
             F.count_distinct("category").alias("category_count"),
-            F.max("price_date").alias("last_date"),
+            F.max("last_date").alias("last_date"),
         )
     )
     weeks = (

@@ -5,31 +5,29 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import UNKNOWN_CATEGORY, category_ids
 from shelfwatch.operators.components import connected_components
-from shelfwatch.operators.frames import attach, derive_once
-from shelfwatch.operators.medians import tally, tally_median
-from shelfwatch.operators.observations import dated, with_category
+from shelfwatch.operators.frames import as_lookup, derive_once
+from shelfwatch.operators.medians import tally_median
+from shelfwatch.operators.observations import CATEGORY, dated, pre_aggregate, price_tally, with_finite_prices
 from shelfwatch.session import materialize
 
 
-def tree_medians(history: DataFrame) -> DataFrame:
+def tree_medians(observations: DataFrame) -> DataFrame:
     """Weekly medians and product counts for every node of the category tree, by id.
 
     An observation counts under each id in its path. The rows are reduced per path before they fan out to its ids,
     and each distinct path is parsed only once.
     """
-    priced = dated(history).where("price IS NOT NULL AND category_codes IS NOT NULL")
-    ids = F.explode(F.array_distinct(category_ids("category_codes"))).alias("category_code")
-    paths = history.select("category_codes").distinct().select("category_codes", ids)
-    members = materialize(paths.where("category_code IS NOT NULL"))
+    ids = F.explode(F.array_compact(F.array_distinct(category_ids("category_codes"))))
+    members = as_lookup(observations.select("category_codes").distinct().withColumn("category_code", ids))
+    priced = with_finite_prices(observations).where("price IS NOT NULL")
 
     node_week = ["category_code", "week_start"]
-    prices = (
-        attach(tally(priced, ["category_codes", "week_start"]), members, ["category_codes"])
-        .groupBy(*node_week, "price")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    prices = price_tally(priced, ["category_codes"], "week_start").join(members, "category_codes")
     products = (
-        attach(priced.select("category_codes", "week_start", "product_id").distinct(), members, ["category_codes"])
+        dated(priced)
+        .select("category_codes", "week_start", "product_id")
+        .distinct()
+        .join(members, "category_codes")
         .groupBy(*node_week)
         .agg(F.count_distinct("product_id").alias("product_count"))
     )
@@ -39,26 +37,24 @@ def tree_medians(history: DataFrame) -> DataFrame:
 
 def new_categories(incoming: DataFrame, known: DataFrame) -> DataFrame:
     """The categories of the `incoming` observations that `known` lacks, with their first date and their size."""
-    unseen = attach(incoming, known.select("category").distinct(), ["category"], "left_anti")
+    products = pre_aggregate(incoming, CATEGORY, "product_id", first_date=F.min("price_date"), row_count=F.count("*"))
+    names = pre_aggregate(known, CATEGORY, row_count=F.count("*")).select("category")
+    unseen = products.join(names, "category", "left_anti")
     return unseen.groupBy("category").agg(
-        F.min("price_date").alias("first_date"),
-        F.count("*").alias("row_count"),
+        F.min("first_date").alias("first_date"),
+        F.sum("row_count").alias("row_count"),
         F.count_distinct("product_id").alias("product_count"),
     )
 
 
-def category_lineages(history: DataFrame) -> DataFrame:
+def category_lineages(observations: DataFrame) -> DataFrame:
     """Every category with the `current_name` and size of its lineage.
 
     Two names are linked if they were ever used with the same leaf id. A lineage is all names connected by links, over
     any number of renames and changes of id, and its current name is the one seen last.
     """
-    spans = (
-        history.where("price_date IS NOT NULL")
-        .groupBy("category_name", "category_codes")
-        .agg(F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date"))
-    )
-    named = with_category(spans).where(F.col("category") != UNKNOWN_CATEGORY)
+    span = {"first_date": F.min("price_date"), "last_date": F.max("price_date")}
+    named = pre_aggregate(observations, CATEGORY, "category_codes", **span).where(F.col("category") != UNKNOWN_CATEGORY)
     uses = materialize(derive_once(named, "leaf_id", F.try_element_at(category_ids("category_codes"), F.lit(-1))))
 
     # Linking each name to one name of its id connects the same names as linking all pairs would.

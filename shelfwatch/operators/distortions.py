@@ -7,8 +7,8 @@ from shelfwatch.functions.numbers import pct_change, robust_scale, rounded
 from shelfwatch.functions.packs import pack_label, pack_quantity, pack_unit
 from shelfwatch.functions.text import is_set
 from shelfwatch.operators.frames import attach, derive_once
-from shelfwatch.operators.medians import exact_median, tally, tally_median
-from shelfwatch.operators.observations import positively_priced
+from shelfwatch.operators.medians import exact_median, tally_median
+from shelfwatch.operators.observations import CATEGORY, categorised, positively_priced, price_tally
 from shelfwatch.session import materialize
 
 OUTLIER_SCORE = 5.0
@@ -23,8 +23,7 @@ def price_outliers(observations: DataFrame, threshold: float = OUTLIER_SCORE) ->
     The median and the deviation both come from one tally; the observations themselves are only filtered.
     """
     keys = ("category", "month_start")
-    priced = observations.where("price IS NOT NULL").withColumn("month_start", F.trunc("price_date", "month"))
-    prices = materialize(tally(priced, keys))
+    prices = materialize(price_tally(observations, CATEGORY, "month_start"))
     medians = tally_median(prices, keys).selectExpr(*keys, "median_price AS month_median")
     deviations = attach(prices, medians, keys).withColumn("deviation", F.expr("abs(price - month_median)"))
     usual = tally_median(deviations, [*keys, "month_median"], "deviation").select(
@@ -32,17 +31,16 @@ def price_outliers(observations: DataFrame, threshold: float = OUTLIER_SCORE) ->
     )
     score = F.expr("(price - month_median) / scale")
     # Decimal rounding is slow, so it is kept from the bulk of rows that are nowhere near the threshold.
-    suspects = attach(priced, usual, keys).where(F.abs(score) > threshold - 0.01)
+    suspects = attach(categorised(observations), usual, keys).where(F.abs(score) > threshold - 0.01)
     return suspects.withColumn("score", rounded(score, 2)).where(F.abs("score") > threshold)
 
 
 def promo_effect(observations: DataFrame) -> DataFrame:
     """Per category and week: the medians of all, regular and promoted prices, and what promotions do to the first."""
     keys = ("category", "week_start")
-    priced = observations.where("price IS NOT NULL").withColumn("promoted", is_set("promo"))
-    in_scopes = tally(priced, [*keys, "promoted"]).withColumn(
-        "scope", F.expr("explode(array('all', IF(promoted, 'promo', 'regular')))")
-    )
+    prices = price_tally(observations.withColumn("promoted", is_set("promo")), CATEGORY, "week_start", "promoted")
+    scope = F.expr("explode(array('all', IF(promoted, 'promo', 'regular')))")
+    in_scopes = prices.where("weight > 0").withColumn("scope", scope)
     return (
         tally_median(in_scopes, [*keys, "scope"])
         .groupBy(*keys)
@@ -72,7 +70,7 @@ def unit_price_medians(observations: DataFrame, packs: DataFrame) -> DataFrame:
 
     `packs` is `pack_sizes`, or a catalogue with the same columns. Products of unknown size have no unit price.
     """
-    sized = attach(positively_priced(observations), packs, ["product_name"])
+    sized = attach(categorised(positively_priced(observations)), packs, ["product_name"])
     medians = exact_median(
         sized.withColumn("unit_price", F.expr("price / pack_quantity")),
         ["category", "week_start", "base_unit"],

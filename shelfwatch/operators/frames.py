@@ -42,18 +42,22 @@ def derive_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(expression)))
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a large table to a flat lookup table, without shuffling the large one if the lookup proves small.
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare a flat table for joins to a large one, which is then not shuffled if this one proves small.
 
-    The lookup is computed and measured first, and broadcast only within `BROADCAST_BYTES`. Beyond that both sides
-    are plain shuffles, the shape in which adaptive execution splits a hot key over many tasks.
+    The table is computed and measured first, and broadcast only within `BROADCAST_BYTES`. Beyond that both sides of
+    a join are plain shuffles, the shape in which adaptive execution splits a hot key over many tasks.
     """
-    lookup = materialize(lookup)
+    lookup = materialize(rows)
     text_bytes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in lookup.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{FIELD_BYTES * len(lookup.columns)}L", *text_bytes])
     (size,) = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    fits = size <= BROADCAST_BYTES.value(rows.sparkSession)
-    return rows.join(F.broadcast(lookup) if fits else lookup.hint("merge"), list(keys), how)
+    return F.broadcast(lookup) if size <= BROADCAST_BYTES.value(rows.sparkSession) else lookup.hint("merge")
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a large table to `as_lookup(lookup)`."""
+    return rows.join(as_lookup(lookup), list(keys), how)
 
 
 def local_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfwatch.functions.numbers import (
     pct_change,
     rounded,
 )
-from shelfwatch.operators.calendar import BASELINE_WEEKS, Calendar, find_calendar
+from shelfwatch.operators.calendar import BASELINE_WEEKS, Calendar, observed_calendar
 from shelfwatch.operators.observations import CATEGORY, days_of_weeks, on_days
 from shelfwatch.operators.series import WeeklySeries, fill_week_gaps, monthly_prices, weekly_medians
 
@@ -31,7 +31,7 @@ def baseline_prices(
     observations: DataFrame, keys: Sequence[str] = CATEGORY, baseline_weeks: int = BASELINE_WEEKS
 ) -> DataFrame:
     """Just the `baseline` of each key seen in the calendar's first weeks. No medians are taken of later weeks."""
-    days = days_of_weeks(find_calendar(observations, "price", baseline_weeks).baseline_mondays)
+    days = days_of_weeks(observed_calendar(observations, keys, baseline_weeks).baseline_mondays)
     cells = weekly_medians(on_days(observations, days), keys)
     return cells.groupBy(*keys).agg(F.median("median_price").alias("baseline"))
 

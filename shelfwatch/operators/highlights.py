@@ -9,7 +9,7 @@ from shelfwatch.functions.dates import date_literal, same_week_last_year
 from shelfwatch.functions.numbers import denoised, pct_change, robust_scale, rounded, snap_to_zero
 from shelfwatch.operators.calendar import Calendar, find_calendar
 from shelfwatch.operators.frames import local_table
-from shelfwatch.operators.observations import CATEGORY, days_of_weeks, on_days
+from shelfwatch.operators.observations import CATEGORY, days_of_weeks, on_days, pre_aggregate
 from shelfwatch.operators.ranking import top
 from shelfwatch.operators.series import WeeklySeries, fill_forward, weekly_medians
 from shelfwatch.session import materialize
@@ -20,19 +20,6 @@ TOP_COUNT = 5
 MIN_CHANGE_SCALE = 0.5
 
 
-def recent_series(observations: DataFrame, keys: Sequence[str] = CATEGORY) -> WeeklySeries:
-    """A series with every key, but with medians only for the current, previous and year-ago weeks.
-
-    That is all that `latest_changes` reads. A light first pass finds those weeks, and the second skips all others.
-    """
-    coverage = materialize(observations.groupBy(*keys, "week_start").agg(F.max("price").alias("price")))
-    calendar = find_calendar(coverage, "price")
-    compared = days_of_weeks(filter(None, (calendar.current, calendar.previous, calendar.year_ago)))
-    medians = weekly_medians(on_days(observations, compared), keys).drop("observation_count")
-    cells = coverage.drop("price").join(medians, [*keys, "week_start"], "left")
-    return WeeklySeries(cells, tuple(keys), calendar)
-
-
 def _compared_medians(calendar: Calendar) -> list[Column]:
     weeks = {"current_median": calendar.current, "prev_median": calendar.previous, "last_year_median": calendar.year_ago}
     week, median = F.col("week_start"), F.col("median_price")
@@ -56,6 +43,19 @@ def latest_changes(series: WeeklySeries) -> DataFrame:
     return _with_changes(series.cells.groupBy(*series.keys).agg(*_compared_medians(series.calendar)))
 
 
+def recent_changes(observations: DataFrame, keys: Sequence[str] = CATEGORY) -> DataFrame:
+    """`latest_changes` straight from observations, computing medians for the three compared weeks only.
+
+    A light first pass finds those weeks and the keys; the second skips the data of all other weeks.
+    """
+    coverage = materialize(pre_aggregate(observations, keys, "week_start", price=F.max("price")))
+    calendar = find_calendar(coverage, "price")
+    compared = days_of_weeks(filter(None, (calendar.current, calendar.previous, calendar.year_ago)))
+    medians = weekly_medians(on_days(observations, compared), keys)
+    with_all_keys = medians.unionByName(coverage.select(*keys), allowMissingColumns=True)
+    return _with_changes(with_all_keys.groupBy(*keys).agg(*_compared_medians(calendar)))
+
+
 def weekly_changes(series: WeeklySeries, fill_gaps: bool = True) -> DataFrame:
     """The gapless series with `wow_pct`, the change on the calendar week before.
 

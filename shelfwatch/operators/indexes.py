@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.medians import exact_median
-from shelfwatch.operators.observations import OFFER, positively_priced
+from shelfwatch.operators.observations import OFFER, categorised, positively_priced
 from shelfwatch.operators.offers import weekly_offer_prices
 from shelfwatch.session import materialize
 
@@ -20,8 +20,8 @@ def matched_price_index(observations: DataFrame) -> DataFrame:
     previous one. Ratios are first summed by the week that each offer was last seen in; which of those weeks is the
     category's previous one is decided afterwards, on the small result, so the offers are never joined to anything.
     """
-    offer_weeks = Window.partitionBy("category", *OFFER).orderBy("week_start")
-    prices = weekly_offer_prices(positively_priced(observations, OFFER), OFFER, extra_keys=["category"])
+    offer_weeks = Window.partitionBy(*OFFER, "category").orderBy("week_start")
+    prices = weekly_offer_prices(categorised(positively_priced(observations, OFFER)), [*OFFER, "category"])
     ratios = (
         prices.withColumns(
             {
@@ -74,9 +74,7 @@ def fixed_effects_index(observations: DataFrame) -> DataFrame:
     equations of its own products, so all that meets in one place is a months-by-months matrix per category.
     """
     product = ("category", "product_id")
-    prices = positively_priced(observations, ["product_id"]).withColumn(
-        "month", F.unix_date(F.trunc("price_date", "month"))
-    )
+    prices = categorised(positively_priced(observations, ["product_id"])).withColumn("month", F.unix_date("month_start"))
     histories = (
         exact_median(prices, [*product, "month"], cluster_by=product)
         .groupBy(*product)

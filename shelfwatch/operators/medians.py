@@ -48,7 +48,7 @@ def tally_median(
 
     A value may have several entries in a group, so a tally by finer keys serves coarser groups as it is.
     `cluster_by` is for fine groups, such as one offer's week, whose tallies are short by nature: it skips the search
-    for crowded groups and shuffles on that subset of the keys, so that the caller's next step needs no shuffle.
+    for crowded groups and shuffles on those leading keys, so that the caller's next step needs no shuffle or sort.
     """
     if cluster_by:
         tallied = tallied.repartition(*cluster_by)
@@ -69,6 +69,12 @@ def exact_median(
     return tally_median(tally(rows, keys, value, sums), keys, value, list(sums or ()), cluster_by)
 
 
+def median_and_mean_prices(tallied: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of a price tally: `observation_count`, `median_price` and `mean_price`."""
+    prices = tally_median(tallied.withColumn("total", F.expr("price * weight")), keys, sums=["total"])
+    return prices.withColumn("mean_price", F.try_divide("total", "observation_count")).drop("total")
+
+
 def narrow_crowded_groups(tallied: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str] = ()) -> DataFrame:
     """A tally with the same medians, counts and sums in which no group has very many entries.
 
@@ -100,16 +106,21 @@ def _middle_entries(
 ) -> DataFrame:
     """Per group: `low` of the entry that holds the lower middle row, and `high` of the one that holds the upper."""
     in_order = Window.partitionBy(*keys).orderBy(low)
-    weight = F.sum("weight")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = entries.withColumns(
         {
-            "running": weight.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "whole": weight.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "running": F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "whole": F.sum("weight").over(whole_group),
+            "place": F.row_number().over(in_order),
+            "next_high": F.lead(high).over(in_order),
+            **{name: F.sum(name).over(whole_group) for name in sums},
         }
     )
-    return counted.groupBy(*keys).agg(
-        weight.alias("observation_count"),
-        F.expr(f"min(IF(running * 2 >= whole, {low}, NULL)) AS middle_low"),
-        F.expr(f"min(IF(running * 2 > whole, {high}, NULL)) AS middle_high"),
-        *(F.sum(name).alias(name) for name in sums),
+    middle = counted.where("IF(whole = 0, place = 1, (running - weight) * 2 < whole AND running * 2 >= whole)")
+    return middle.selectExpr(
+        *keys,
+        "whole AS observation_count",
+        f"{low} AS middle_low",
+        f"IF(running * 2 > whole, {high}, next_high) AS middle_high",
+        *sums,
     )

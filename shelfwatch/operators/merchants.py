@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.numbers import SIGNIFICANT_DECIMALS, pct_change, rounded
 from shelfwatch.functions.text import UNKNOWN_NAME
-from shelfwatch.operators.calendar import BASELINE_WEEKS, find_calendar
+from shelfwatch.operators.calendar import BASELINE_WEEKS, observed_calendar
 from shelfwatch.operators.growth import baseline_growth
 from shelfwatch.operators.medians import exact_median
-from shelfwatch.operators.observations import days_of_weeks, on_days, positively_priced
+from shelfwatch.operators.observations import dated, days_of_weeks, on_days, positively_priced, priced_offers
 from shelfwatch.operators.offers import weekly_offer_prices
 from shelfwatch.operators.series import WeeklySeries, weekly_medians
 
 PRODUCT_WEEK = ("product_id", "week_start")
 
 
-def _merchant_prices(offers: DataFrame) -> DataFrame:
+def _merchant_prices(observations: DataFrame) -> DataFrame:
     """One row per product, week and named merchant. `level` is the price without noise, for finding ties."""
-    prices = weekly_offer_prices(offers.where(F.col("merchant") != UNKNOWN_NAME), PRODUCT_WEEK)
+    prices = weekly_offer_prices(priced_offers(observations).where(F.col("merchant") != UNKNOWN_NAME), PRODUCT_WEEK)
     return prices.withColumn("level", F.rint(F.col("median_price") * 10**SIGNIFICANT_DECIMALS))
 
 
-def product_price_spread(offers: DataFrame) -> DataFrame:
+def product_price_spread(observations: DataFrame) -> DataFrame:
     """For each product and week with at least two merchants: the cheapest, the dearest and the gap between them."""
     return (
-        _merchant_prices(offers)
+        _merchant_prices(observations)
         .groupBy(*PRODUCT_WEEK)
         .agg(
             F.count("*").alias("merchant_count"),
@@ -38,14 +38,14 @@ def product_price_spread(offers: DataFrame) -> DataFrame:
     )
 
 
-def merchant_price_levels(offers: DataFrame) -> DataFrame:
+def merchant_price_levels(observations: DataFrame) -> DataFrame:
     """Per merchant and week: its typical price as a percentage of the market's, and how often no one is cheaper.
 
     Only products with at least two merchants count; their market price is the median of the merchants' prices.
     """
     rivals = Window.partitionBy(*PRODUCT_WEEK)
     compared = (
-        _merchant_prices(offers)
+        _merchant_prices(observations)
         .withColumns(
             {
                 "merchant_count": F.count("*").over(rivals),
@@ -72,7 +72,7 @@ def merchant_inflation(observations: DataFrame, baseline_weeks: int = BASELINE_W
     """
     keys = ("category", "merchant")
     named = observations.where("merchant IS NOT NULL")
-    calendar = find_calendar(named, "price", baseline_weeks)
+    calendar = observed_calendar(named, baseline_weeks=baseline_weeks)
     cells = weekly_medians(on_days(named, days_of_weeks(calendar.baseline_mondays + calendar.mondays[-1:])), keys)
     steepest_first = Window.partitionBy("category").orderBy(F.desc("pct_from_baseline"))
     return (
@@ -82,11 +82,11 @@ def merchant_inflation(observations: DataFrame, baseline_weeks: int = BASELINE_W
     )
 
 
-def supplier_changes(history: DataFrame, from_year: int = 2025, to_year: int = 2026) -> DataFrame:
+def supplier_changes(observations: DataFrame, from_year: int = 2025, to_year: int = 2026) -> DataFrame:
     """Per supplier: how the yearly median prices of the products it sold in both years have changed."""
     product = ("supplier_code", "product_id")
     in_years = " OR ".join(f"price_date BETWEEN DATE '{y}-01-01' AND DATE '{y}-12-31'" for y in (from_year, to_year))
-    prices = positively_priced(history, product).where(in_years).withColumn("year", F.year("price_date"))
+    prices = dated(positively_priced(observations, product).where(in_years))
     changes = (
         exact_median(prices, [*product, "year"], cluster_by=product)
         .groupBy(*product)

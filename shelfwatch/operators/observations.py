@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import date_literal, week_start
@@ -32,10 +32,13 @@ def with_finite_prices(observations: DataFrame) -> DataFrame:
 
 
 def dated(observations: DataFrame) -> DataFrame:
-    """The observations that have a date, with their `week_start` and with unusable prices set to null."""
-    return observations.where("price_date IS NOT NULL").withColumns(
-        {"price": finite("price"), "week_start": week_start("price_date")}
-    )
+    """The observations that have a date, with their `week_start`, `month_start` and `year`, and only finite prices."""
+    periods = {
+        "week_start": week_start("price_date"),
+        "month_start": F.trunc("price_date", "month"),
+        "year": F.year("price_date"),
+    }
+    return observations.where("price_date IS NOT NULL").withColumns({"price": finite("price"), **periods})
 
 
 def categorised(observations: DataFrame) -> DataFrame:
@@ -43,6 +46,29 @@ def categorised(observations: DataFrame) -> DataFrame:
     return with_category(dated(observations.where("category_name IS NOT NULL"))).where("category IS NOT NULL")
 
 
+def pre_aggregate(observations: DataFrame, keys: Sequence[str], *columns: str, **aggregates: Column) -> DataFrame:
+    """Partial aggregates, by `keys` and `columns`, of the dated observations that have all `keys`.
+
+    The key `category` is grouped by its stored path and derived afterwards, so the text of a path is taken apart once
+    per aggregate instead of once per observation. Paths that share a leaf stay separate rows for the caller to combine.
+    """
+    stored_keys = ["category_name" if key == "category" else key for key in keys]
+    partials = (
+        dated(observations)
+        .where(" AND ".join(f"{key} IS NOT NULL" for key in stored_keys) or "true")
+        .groupBy(*stored_keys, *columns)
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    )
+    if "category" not in keys:
+        return partials
+    return with_category(partials).where("category IS NOT NULL").drop("category_name")
+
+
+def price_tally(observations: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """How often each price occurs, by `keys` and `columns`: the input of `shelfwatch.operators.medians.tally_median`."""
+    return pre_aggregate(observations, keys, *columns, "price", weight=F.count("price"))
+
+
 def positively_priced(rows: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """The rows with a finite price above zero and a value in each `required` column."""
     conditions = ["price > 0", "price < double('inf')", *(f"{name} IS NOT NULL" for name in required)]

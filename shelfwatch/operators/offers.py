@@ -1,7 +1,7 @@
 """Statistics of single offers, an offer being one product at one merchant.
 
-These functions take `priced_offers`. Each first reduces an offer to one row per day or week, so its windows are
-bounded by the calendar even if the offer holds a large share of all observations.
+Only real shelf prices count here, those of `priced_offers`. Each function first reduces an offer to one row per day or
+week, so its windows are bounded by the calendar even if the offer holds a large share of all observations.
 """
 
 from collections.abc import Sequence
@@ -12,24 +12,26 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.dates import date_literal
 from shelfwatch.functions.numbers import pct_change, rounded
 from shelfwatch.functions.text import SET_FLAGS, is_set
-from shelfwatch.operators.calendar import find_calendar
+from shelfwatch.operators.calendar import observed_calendar
 from shelfwatch.operators.frames import attach
 from shelfwatch.operators.highlights import change_scores
 from shelfwatch.operators.medians import exact_median
-from shelfwatch.operators.observations import OFFER
+from shelfwatch.operators.observations import OFFER, priced_offers
 from shelfwatch.operators.series import WeeklySeries
 
 REDUCTION_LOOKBACK_DAYS = 56
 
 
-def weekly_offer_prices(offers: DataFrame, cluster_by: Sequence[str], extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Each offer's `median_price` per week, partitioned by `cluster_by` for the step that follows."""
-    return exact_median(offers, [*extra_keys, *OFFER, "week_start"], cluster_by=cluster_by).drop("observation_count")
+def weekly_offer_prices(offers: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+    """Each offer's `median_price` per week and `cluster_by`, partitioned and sorted by that for the step that follows."""
+    keys = list(dict.fromkeys([*cluster_by, *OFFER, "week_start"]))
+    return exact_median(offers, keys, cluster_by=cluster_by).drop("observation_count")
 
 
-def offer_scores(offers: DataFrame) -> DataFrame:
+def offer_scores(observations: DataFrame) -> DataFrame:
     """The latest weekly change and its robust score, for every offer priced in both of the last two weeks."""
-    calendar = find_calendar(offers, "price")
+    offers = priced_offers(observations)
+    calendar = observed_calendar(offers, keys=())
     is_compared = F.col("week_start").isin(date_literal(calendar.current), date_literal(calendar.previous))
     cells = (
         weekly_offer_prices(offers, OFFER)
@@ -41,7 +43,7 @@ def offer_scores(offers: DataFrame) -> DataFrame:
     return scores.select(*OFFER, rounded("wow_pct", 1).alias("wow_latest"), rounded("zscore", 2).alias("zscore"))
 
 
-def price_spells(offers: DataFrame) -> DataFrame:
+def price_spells(observations: DataFrame) -> DataFrame:
     """One row per stretch of time in which an offer's lowest daily price did not change.
 
     Only the days that open a spell are kept. Each knows its position in the offer's history and the day observed
@@ -49,7 +51,7 @@ def price_spells(offers: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy(*OFFER).orderBy("price_date")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = offers.groupBy(*OFFER, "price_date").agg(F.min("price").alias("price"))
+    days = priced_offers(observations).groupBy(*OFFER, "price_date").agg(F.min("price").alias("price"))
     openings = days.withColumns(
         {
             "prev_price": F.lag("price").over(in_order),
@@ -70,8 +72,9 @@ def price_spells(offers: DataFrame) -> DataFrame:
     )
 
 
-def check_permanent_reductions(offers: DataFrame, lookback_days: int = REDUCTION_LOOKBACK_DAYS) -> DataFrame:
+def check_permanent_reductions(observations: DataFrame, lookback_days: int = REDUCTION_LOOKBACK_DAYS) -> DataFrame:
     """For each offer flagged as permanently reduced: its flagged price against its price shortly before the flag."""
+    offers = priced_offers(observations)
     spans = (
         offers.where(F.col("monimi_meiosi").isin(*SET_FLAGS))
         .groupBy(*OFFER)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import date_literal
 from shelfwatch.functions.numbers import denoised
-from shelfwatch.operators.calendar import find_calendar
+from shelfwatch.operators.calendar import observed_calendar
 from shelfwatch.operators.frames import attach
-from shelfwatch.operators.medians import exact_median
-from shelfwatch.operators.observations import CATEGORY, categorised, dated, until
+from shelfwatch.operators.medians import tally_median
+from shelfwatch.operators.observations import CATEGORY, categorised, price_tally, until
 from shelfwatch.operators.series import WeeklySeries, fill_forward, weekly_medians
 from shelfwatch.session import materialize
 
@@ -23,13 +23,13 @@ PREFERENCE = ("dist", "price_date", "product_id", "merchant", "price", "product_
 
 def cutoff_medians(observations: DataFrame, cutoff: date = BASELINE_CUTOFF) -> DataFrame:
     """Each category's median of raw prices up to `cutoff`, as `category_median`."""
-    medians = exact_median(until(observations, cutoff), CATEGORY)
+    medians = tally_median(price_tally(until(observations, cutoff), CATEGORY), CATEGORY)
     return medians.selectExpr("category", "median_price AS category_median")
 
 
 def distance_to_median(observations: DataFrame, cutoff: date = BASELINE_CUTOFF) -> DataFrame:
     """The categorised observations up to `cutoff`, each with `category_median` and its distance `dist` from it."""
-    compared = attach(until(observations, cutoff), cutoff_medians(observations, cutoff), CATEGORY)
+    compared = attach(categorised(until(observations, cutoff)), cutoff_medians(observations, cutoff), CATEGORY)
     return compared.withColumn("dist", denoised(F.expr("abs(price - category_median)")))
 
 
@@ -45,16 +45,15 @@ def representative_products(observations: DataFrame, cutoff: date = BASELINE_CUT
     )
 
 
-def representative_basket_cost(history: DataFrame, cutoff: date = BASELINE_CUTOFF) -> DataFrame:
+def representative_basket_cost(observations: DataFrame, cutoff: date = BASELINE_CUTOFF) -> DataFrame:
     """The weekly cost, from the week of `cutoff` on, of a basket that holds each representative product once.
 
     A product is priced at its weekly median over all merchants, and keeps its last price while it is not seen.
     `cost_index` is 100 in the first week.
     """
-    basket = representative_products(categorised(history), cutoff).select("product_id")
-    observations = dated(history)
+    basket = representative_products(observations, cutoff).select("product_id")
     cells = weekly_medians(attach(observations, basket, ["product_id"], "left_semi"), ["product_id"])
-    series = WeeklySeries(cells, ("product_id",), find_calendar(observations, "price"))
+    series = WeeklySeries(cells, ("product_id",), observed_calendar(observations, keys=()))
 
     first_week = date_literal(cutoff - timedelta(days=cutoff.weekday()))
     costs = materialize(

@@ -17,7 +17,7 @@ def running_max_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     size, which are scanned side by side; each then also takes in the maximum of the segments before it.
     """
     limit = WINDOW_GROUP_ROWS.value(rows.sparkSession)
-    hot_groups = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    hot_groups = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit))
     (hot_rows,) = hot_groups.agg(F.sum("count")).first()
     if not hot_rows:
         return rows.withColumn(name, _max_before(value, keys, order))

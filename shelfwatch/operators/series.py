@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import date_literal, month_number
 from shelfwatch.operators.calendar import BASELINE_WEEKS, Calendar, find_calendar
-from shelfwatch.operators.medians import exact_median, tally, tally_median
-from shelfwatch.operators.observations import CATEGORY
+from shelfwatch.operators.medians import median_and_mean_prices, tally_median
+from shelfwatch.operators.observations import CATEGORY, price_tally
 from shelfwatch.session import materialize
 
 
@@ -63,7 +63,7 @@ class WeeklySeries:
 
 def weekly_medians(observations: DataFrame, keys: Sequence[str] = CATEGORY) -> DataFrame:
     """The count and exact median of the prices of each key and week that has an observation."""
-    return exact_median(observations, [*keys, "week_start"])
+    return tally_median(price_tally(observations, keys, "week_start"), [*keys, "week_start"])
 
 
 def fill_week_gaps(series: WeeklySeries) -> DataFrame:
@@ -106,16 +106,10 @@ def weekly_and_monthly_prices(observations: DataFrame, keys: Sequence[str] = CAT
 
     `period` is `week` or `month`, and `period_start` is the period's first day.
     """
-    with_month = observations.withColumn("month_start", F.trunc("price_date", "month"))
-    in_both_periods = tally(with_month, [*keys, "week_start", "month_start"]).selectExpr(
-        *keys,
-        "price",
-        "weight",
-        "price * weight AS price_total",
-        "stack(2, 'week', week_start, 'month', month_start) AS (period, period_start)",
+    in_both_periods = price_tally(observations, keys, "week_start", "month_start").selectExpr(
+        *keys, "price", "weight", "stack(2, 'week', week_start, 'month', month_start) AS (period, period_start)"
     )
-    prices = tally_median(in_both_periods, [*keys, "period", "period_start"], sums=["price_total"])
-    return prices.withColumn("mean_price", F.try_divide("price_total", "observation_count")).drop("price_total")
+    return median_and_mean_prices(in_both_periods, [*keys, "period", "period_start"])
 
 
 def monthly_prices(observations: DataFrame, keys: Sequence[str] = CATEGORY) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.observations import CATEGORY, OFFER
+from shelfwatch.operators.observations import CATEGORY, OFFER, categorised
 
 # The inverse of the rank error of an approximate median: 0.1 percent.
 MEDIAN_ACCURACY = 1000
@@ -24,7 +24,7 @@ def approx_weekly_medians(
 ) -> DataFrame:
     """The exact count and the estimated median of each key's prices per week, in a single shuffle."""
     median = F.percentile_approx("price", 0.5, accuracy).alias("median_price")
-    priced = observations.where("price IS NOT NULL")
+    priced = categorised(observations).where("price IS NOT NULL")
     return priced.groupBy(*keys, "week_start").agg(F.count("*").alias("observation_count"), median)
 
 
@@ -33,8 +33,9 @@ def monthly_price_sketches(
 ) -> DataFrame:
     """One small, mergeable `sketch` of the price distribution per key and month."""
     return (
-        observations.where("price IS NOT NULL")
-        .groupBy(*keys, F.trunc("price_date", "month").alias("month_start"))
+        categorised(observations)
+        .where("price IS NOT NULL")
+        .groupBy(*keys, "month_start")
         .agg(F.count("*").alias("observation_count"), F.kll_sketch_agg_double("price", size).alias("sketch"))
     )
 
@@ -55,7 +56,8 @@ def yearly_quantiles(
 
 def approx_coverage(observations: DataFrame, keys: Sequence[str] = CATEGORY) -> DataFrame:
     """Per key and month: the number of rows, and estimates of the distinct products and offers behind them."""
-    return observations.groupBy(*keys, F.trunc("price_date", "month").alias("month_start")).agg(
+    months = categorised(observations).groupBy(*keys, "month_start")
+    return months.agg(
         F.count("*").alias("row_count"),
         _distinct_estimate("product_id").alias("product_count"),
         _distinct_estimate(*OFFER).alias("offer_count"),

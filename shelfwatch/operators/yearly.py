@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.numbers import compound_growth, direction, pct_change, rounded
 from shelfwatch.operators.growth import MIN_MEAN_MONTHS, linear_trend
-from shelfwatch.operators.medians import exact_median, tally, tally_median
-from shelfwatch.operators.observations import CATEGORY
+from shelfwatch.operators.medians import median_and_mean_prices, tally_median
+from shelfwatch.operators.observations import CATEGORY, pre_aggregate, price_tally
 from shelfwatch.operators.ranking import rank_all, top
 
 
@@ -48,9 +48,7 @@ DEFAULT_YEARS = StudyYears()
 
 def yearly_prices(observations: DataFrame, keys: Sequence[str] = CATEGORY) -> DataFrame:
     """The count, mean and exact median of each key's prices per calendar year."""
-    by_year = observations.withColumn("year", F.year("price_date"))
-    prices = exact_median(by_year, [*keys, "year"], sums={"price_total": F.col("price")})
-    return prices.withColumn("mean_price", F.try_divide("price_total", "observation_count")).drop("price_total")
+    return median_and_mean_prices(price_tally(observations, keys, "year"), [*keys, "year"])
 
 
 def year_on_year(yearly: DataFrame, keys: Sequence[str] = CATEGORY) -> DataFrame:
@@ -97,23 +95,24 @@ def top_yearly_change(
     return best.select("rank", *keys, *medians, *map(years.change_column, years.compared))
 
 
-def _trend_of_means(rows: DataFrame, keys: Sequence[str], mean: str) -> DataFrame:
-    means = rows.groupBy(*keys, "month_start").agg(F.expr(mean).alias("price"))
+def _trend_of_means(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    means = partials.groupBy(*keys, "month_start").agg(F.expr("try_divide(sum(total), sum(weight)) AS price"))
     return linear_trend(means, keys, MIN_MEAN_MONTHS).drop("month_count")
 
 
 def mean_price_trend(observations: DataFrame, keys: Sequence[str] = CATEGORY) -> DataFrame:
     """The linear trend of each key's monthly mean price."""
-    return _trend_of_means(observations.withColumn("month_start", F.trunc("price_date", "month")), keys, "avg(price)")
+    partials = pre_aggregate(observations, keys, "month_start", total=F.sum("price"), weight=F.count("price"))
+    return _trend_of_means(partials, keys)
 
 
 def yearly_study(
     observations: DataFrame, keys: Sequence[str] = CATEGORY, years: StudyYears = DEFAULT_YEARS
 ) -> DataFrame:
     """`compare_years` joined with `mean_price_trend`. Both come from one monthly tally, so there is one scan."""
-    monthly = tally(observations.withColumn("month_start", F.trunc("price_date", "month")), [*keys, "month_start"])
+    monthly = price_tally(observations, keys, "month_start")
     yearly = tally_median(monthly.withColumn("year", F.year("month_start")), [*keys, "year"])
-    trend = _trend_of_means(monthly, keys, "try_divide(sum(price * weight), sum(weight))")
+    trend = _trend_of_means(monthly.withColumn("total", F.expr("price * weight")), keys)
     return compare_years(yearly, keys, years).join(trend, list(keys))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators.calendar import week_label
 from shelfwatch.operators.series import WeeklySeries, as_lists, fill_week_gaps
 from shelfwatch.operators.sketches import monthly_price_sketches
-from shelfwatch.sources.csv_files import write_csv
+from shelfwatch.sources.csv_files import csv_writer
 from shelfwatch.sources.store import Table
 
 SKETCH_SCHEMA = "category string, month_start date, observation_count bigint, sketch binary"
@@ -24,7 +24,7 @@ def export_weekly_matrix(series: WeeklySeries, folder: str) -> DataFrame:
     weeks = f"CAST(array({', '.join(map(repr, labels))}) AS array<string>) AS weeks"
     matrix = as_lists(cells, series.keys, ["median_price"]).selectExpr(*series.keys, weeks, "median_price AS medians")
     columns = (f"medians[{index}] AS `{label}`" for index, label in enumerate(labels))
-    write_csv(matrix.orderBy(*series.keys).selectExpr(*series.keys, *columns), folder)
+    csv_writer(matrix.orderBy(*series.keys).selectExpr(*series.keys, *columns)).save(folder)
     return matrix
 
 
@@ -34,6 +34,6 @@ def sketch_table(spark: SparkSession, folder: str) -> Table:
 
 
 def store_monthly_sketches(observations: DataFrame, folder: str) -> None:
-    """Summarise whole months of categorised observations. The stored sketches of other months stay."""
+    """Summarise whole months of observations. The stored sketches of other months stay."""
     table = sketch_table(observations.sparkSession, folder)
     table.upsert(monthly_price_sketches(observations), ["category", "month_start"])

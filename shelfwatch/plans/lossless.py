@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.dates import week_start
 from shelfwatch.operators.daily import valid_rows
 from shelfwatch.operators.frames import local_table
-from shelfwatch.operators.observations import IDENTITY, categorised, dated, days_of_weeks, on_days
+from shelfwatch.operators.observations import IDENTITY, dated, days_of_weeks, on_days
 from shelfwatch.operators.series import weekly_medians
 from shelfwatch.plans.history import CELL, observation_table, quarantine_bad_dates, series_table
 from shelfwatch.plans.refresh import write_series_report
@@ -82,7 +82,7 @@ def _catch_up(series: Table, observations: Table) -> int:
     mondays, latest = added.agg(F.collect_set(week_start("price_date")), F.max("price_date").cast("string")).first()
     days = days_of_weeks(mondays)
     series.upsert(
-        weekly_medians(categorised(on_days(observations.read(days), days))),
+        weekly_medians(on_days(observations.read(days), days)),
         CELL,
         observations_version=observations.version,
         last_data_date=max(filter(None, (latest, series.notes.get("last_data_date"))), default=None),

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shelfwatch.operators.calendar import BASELINE_WEEKS, week_label
-from shelfwatch.operators.observations import categorised, latest_date
+from shelfwatch.operators.observations import latest_date
 from shelfwatch.operators.series import WeeklySeries, weekly_and_monthly_prices
 from shelfwatch.plans.merge import MergeSummary, merge_basket_archive, merge_price_archive, merged_prices
 from shelfwatch.session import materialize
@@ -38,7 +38,7 @@ def rebuild_report(
     history: DataFrame, path: str, run_date: date, baseline_weeks: int = BASELINE_WEEKS
 ) -> RebuildSummary:
     """Build the report from all observations, with trends from monthly medians, and write it to `path`."""
-    prices = materialize(weekly_and_monthly_prices(categorised(history)).drop("mean_price"))
+    prices = materialize(weekly_and_monthly_prices(history).drop("mean_price"))
     cells = prices.where("period = 'week'").selectExpr("category", "period_start AS week_start", "median_price")
     monthly = prices.where("period = 'month'").selectExpr("category", "period_start AS month_start", "median_price AS price")
     series = WeeklySeries.from_cells(cells, baseline_weeks=baseline_weeks)

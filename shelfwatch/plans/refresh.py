@@ -25,7 +25,7 @@ from shelfwatch.operators.active_week import (
     skip_covered_files,
 )
 from shelfwatch.operators.daily import valid_rows
-from shelfwatch.operators.observations import IDENTITY, STORAGE_ORDER, categorised, latest_date
+from shelfwatch.operators.observations import IDENTITY, STORAGE_ORDER, latest_date
 from shelfwatch.operators.series import WeeklySeries, monthly_median_of_weeks, weekly_medians
 from shelfwatch.plans.history import CELL, quarantine_bad_dates, series_table
 from shelfwatch.session import materialize
@@ -76,7 +76,7 @@ def start_from_history(history: DataFrame, folder: str) -> None:
     """Prepare a state folder from the merged price table. One that is already in use is left as it is."""
     active = active_week_table(history.sparkSession, folder)
     if not active.version:
-        series_table(history.sparkSession, folder).overwrite(weekly_medians(categorised(history)))
+        series_table(history.sparkSession, folder).overwrite(weekly_medians(history))
         active.annotate(**asdict(Progress(latest_date(history))))
 
 
@@ -128,7 +128,7 @@ def _bootstrap(daily: DataFrame, folder: str, active: Table, run_date: date) ->
     mark, duplicates = observations.selectExpr("max(price_date)", "coalesce(sum(count - 1), 0)").first()
 
     series = series_table(daily.sparkSession, folder)
-    series.overwrite(weekly_medians(categorised(observations)))
+    series.overwrite(weekly_medians(observations))
     write_series_report(series, mark, run_date, folder)
     active.annotate(**asdict(Progress(mark)))
     summary = RefreshSummary("bootstrapped", mark, daily.select("file_name").distinct().count(), duplicates)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import categories, daily
-from shelfwatch.operators.observations import categorised, latest_date
-from shelfwatch.queries.inputs import category_observations
+from shelfwatch.operators.observations import latest_date
 from shelfwatch.sources import tables
 
 
@@ -43,8 +42,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that the daily files bring and the history does not know."""
-    incoming = categorised(daily.valid_rows(tables.daily_prices(spark, data_dir)))
-    return categories.new_categories(incoming, category_observations(spark, data_dir))
+    incoming = daily.valid_rows(tables.daily_prices(spark, data_dir))
+    return categories.new_categories(incoming, tables.price_history(spark, data_dir))
 
 
 def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from shelfwatch.functions.dates import year_week
 from shelfwatch.operators import highlights
 from shelfwatch.operators.frames import round_columns
 from shelfwatch.operators.series import weekly_medians
-from shelfwatch.queries.inputs import category_observations, category_series
+from shelfwatch.queries.inputs import category_series
+from shelfwatch.sources import tables
 
 
 def _latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return highlights.latest_changes(highlights.recent_series(category_observations(spark, data_dir)))
+    return highlights.recent_changes(tables.price_history(spark, data_dir))
 
 
 def wow_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def wow_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yoy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category's annual inflation in every week, against the same week number of the year before."""
-    changes = highlights.year_over_year(weekly_medians(category_observations(spark, data_dir)))
+    changes = highlights.year_over_year(weekly_medians(tables.price_history(spark, data_dir)))
     labelled = changes.withColumn("year_week", year_week("week_start"))
     return labelled.select("category", "week_start", "year_week", "median_price", "last_year_median", "yoy_pct")
 

@@ -1,22 +1,11 @@
-"""The views of the price history that most queries start from."""
+"""The series that many queries start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from shelfwatch.operators.observations import categorised, priced_offers
 from shelfwatch.operators.series import WeeklySeries
 from shelfwatch.sources import tables
 
 
-def category_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations that have a date and a category."""
-    return categorised(tables.price_history(spark, data_dir))
-
-
-def offer_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations that have a date, a product, a merchant and a positive price."""
-    return priced_offers(tables.price_history(spark, data_dir))
-
-
 def category_series(spark: SparkSession, data_dir: str) -> WeeklySeries:
     """The weekly medians of all categories."""
-    return WeeklySeries.from_observations(category_observations(spark, data_dir))
+    return WeeklySeries.from_observations(tables.price_history(spark, data_dir))

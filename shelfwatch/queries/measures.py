@@ -5,24 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.operators import categories, distortions, indexes, sketches
 from shelfwatch.operators.series import weekly_medians
 from shelfwatch.plans.exports import sketch_table, store_monthly_sketches
-from shelfwatch.queries.inputs import category_observations
 from shelfwatch.session import scratch_folder
 from shelfwatch.sources import tables
 
 
 def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained weekly index per category from like-for-like offers."""
-    return indexes.matched_price_index(category_observations(spark, data_dir))
+    return indexes.matched_price_index(tables.price_history(spark, data_dir))
 
 
 def median_polish_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One robust weekly index over all categories, which categories that come and go do not distort."""
-    return indexes.median_polish_index(weekly_medians(category_observations(spark, data_dir)))
+    return indexes.median_polish_index(weekly_medians(tables.price_history(spark, data_dir)))
 
 
 def fixed_effects_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly index per category that allows for products entering and leaving, and does not drift as chains do."""
-    return indexes.fixed_effects_index(category_observations(spark, data_dir))
+    return indexes.fixed_effects_index(tables.price_history(spark, data_dir))
 
 
 def category_tree_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,33 +36,33 @@ def category_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single prices far outside their category's range for the month, such as slipped decimal points."""
-    outliers = distortions.price_outliers(category_observations(spark, data_dir))
+    outliers = distortions.price_outliers(tables.price_history(spark, data_dir))
     return outliers.select("category", "product_id", "merchant", "price_date", "price", "month_median", "score")
 
 
 def promo_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each category is on promotion each week, and what its median would be without promotions."""
-    return distortions.promo_effect(category_observations(spark, data_dir))
+    return distortions.promo_effect(tables.price_history(spark, data_dir))
 
 
 def unit_price_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly category medians per kilogram, litre or piece, in which a shrinking pack shows as a price rise."""
     packs = distortions.pack_sizes(tables.price_history(spark, data_dir))
-    return distortions.unit_price_medians(category_observations(spark, data_dir), packs)
+    return distortions.unit_price_medians(tables.price_history(spark, data_dir), packs)
 
 
 def approx_weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly category medians in bounded memory and one shuffle."""
-    return sketches.approx_weekly_medians(category_observations(spark, data_dir))
+    return sketches.approx_weekly_medians(tables.price_history(spark, data_dir))
 
 
 def approx_yearly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly price bands per category, derived from stored monthly sketches without rereading the observations."""
     folder = scratch_folder(spark, "price-sketches")
-    store_monthly_sketches(category_observations(spark, data_dir), folder)
+    store_monthly_sketches(tables.price_history(spark, data_dir), folder)
     return sketches.yearly_quantiles(sketch_table(spark, folder).read())
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many products and offers stand behind each category's month, to spot thin or shifting coverage."""
-    return sketches.approx_coverage(category_observations(spark, data_dir))
+    return sketches.approx_coverage(tables.price_history(spark, data_dir))

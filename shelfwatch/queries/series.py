@@ -5,22 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.functions.dates import year_week
 from shelfwatch.operators import calendar, growth, series
 from shelfwatch.operators.frames import round_columns
-from shelfwatch.operators.observations import dated
 from shelfwatch.plans.exports import export_weekly_matrix
-from shelfwatch.queries.inputs import category_observations, category_series
+from shelfwatch.queries.inputs import category_series
 from shelfwatch.session import scratch_folder
 from shelfwatch.sources import tables
 
 
 def weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median price of each category in each ISO week: the aggregate that the whole dashboard rests on."""
-    cells = series.weekly_medians(category_observations(spark, data_dir)).withColumn("year_week", year_week("week_start"))
+    cells = series.weekly_medians(tables.price_history(spark, data_dir)).withColumn("year_week", year_week("week_start"))
     return cells.select("category", "week_start", "year_week", "observation_count", "median_price")
 
 
 def week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week that the history spans, with how much was collected in it, to show the weeks that were missed."""
-    return calendar.week_coverage(category_observations(spark, data_dir))
+    return calendar.week_coverage(tables.price_history(spark, data_dir))
 
 
 def fill_week_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def weekly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly price on the three bases that trends are fitted to."""
-    monthly = series.monthly_prices(category_observations(spark, data_dir))
+    monthly = series.monthly_prices(tables.price_history(spark, data_dir))
     return monthly.where("median_price IS NOT NULL OR median_of_weeks IS NOT NULL")
 
 
@@ -54,10 +53,10 @@ def baseline_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """`baseline_growth` for every single product, over all its merchants."""
-    observations = dated(tables.price_history(spark, data_dir)).where("product_id IS NOT NULL")
-    return growth.baseline_growth(series.WeeklySeries.from_observations(observations, ["product_id"])).drop("direction")
+    products = series.WeeklySeries.from_observations(tables.price_history(spark, data_dir), ["product_id"])
+    return growth.baseline_growth(products).drop("direction")
 
 
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's price trend in euros per month, with how well a line fits, on each monthly basis."""
-    return growth.trends_by_basis(category_observations(spark, data_dir))
+    return growth.trends_by_basis(tables.price_history(spark, data_dir))

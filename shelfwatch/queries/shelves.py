@@ -3,38 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import baskets, merchants, offers
-from shelfwatch.queries.inputs import category_observations, offer_observations
 from shelfwatch.sources import tables
 
 
 def offer_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly score of every product at every merchant, to trace an unusual rise to its shelf."""
-    return offers.offer_scores(offer_observations(spark, data_dir))
+    return offers.offer_scores(tables.price_history(spark, data_dir))
 
 
 def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's history as spells of unchanged price, which shows when and how often prices move."""
-    return offers.price_spells(offer_observations(spark, data_dir))
+    return offers.price_spells(tables.price_history(spark, data_dir))
 
 
 def permanent_reduction_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the offers advertised as permanently reduced are cheaper than in the eight weeks before."""
-    return offers.check_permanent_reductions(offer_observations(spark, data_dir))
+    return offers.check_permanent_reductions(tables.price_history(spark, data_dir))
 
 
 def product_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each product is cheapest and dearest in each week, and what shopping around saves."""
-    return merchants.product_price_spread(offer_observations(spark, data_dir))
+    return merchants.product_price_spread(tables.price_history(spark, data_dir))
 
 
 def merchant_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dear each merchant is in each week, compared with the others on the same products."""
-    return merchants.merchant_price_levels(offer_observations(spark, data_dir))
+    return merchants.merchant_price_levels(tables.price_history(spark, data_dir))
 
 
 def merchant_category_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which merchants have raised each category's prices most since the baseline period."""
-    return merchants.merchant_inflation(category_observations(spark, data_dir))
+    return merchants.merchant_inflation(tables.price_history(spark, data_dir))
 
 
 def supplier_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.functions.dates import year_week
 from shelfwatch.operators.growth import baseline_prices
 from shelfwatch.plans.history import observation_table, series_table
-from shelfwatch.queries.inputs import category_observations
 from shelfwatch.session import materialize, scratch_folder
 from shelfwatch.sources import tables
 from shelfwatch.streaming import ingest, medians, monitor, offers
@@ -36,7 +35,7 @@ def stream_weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_baseline_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live view of inflation: each day's category medians against the baselines of the history."""
-    baselines = materialize(baseline_prices(category_observations(spark, data_dir)))
+    baselines = materialize(baseline_prices(tables.price_history(spark, data_dir)))
     folder = _replay_daily_rows(spark, data_dir, partial(medians.start_baseline_changes, baselines=baselines))
     return medians.daily_change_table(spark, folder).read()
 

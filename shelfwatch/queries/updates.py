@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators.daily import valid_rows
 from shelfwatch.operators.frames import round_columns
-from shelfwatch.operators.observations import IDENTITY, categorised
+from shelfwatch.operators.observations import IDENTITY
 from shelfwatch.operators.series import weekly_medians
 from shelfwatch.plans import history, lossless, refresh
-from shelfwatch.queries.inputs import category_observations
 from shelfwatch.session import scratch_folder
 from shelfwatch.sources import tables
 
@@ -22,9 +21,9 @@ def accumulate_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's weekly series, upsert the daily files' medians, and say what happened to each cell."""
     folder = scratch_folder(spark, "weekly-upsert")
-    history.series_table(spark, folder).overwrite(weekly_medians(category_observations(spark, data_dir)))
+    history.series_table(spark, folder).overwrite(weekly_medians(tables.price_history(spark, data_dir)))
     incoming = valid_rows(tables.daily_prices(spark, data_dir)).select(*IDENTITY).distinct()
-    return history.upsert_weekly_cells(weekly_medians(categorised(incoming)), folder)
+    return history.upsert_weekly_cells(weekly_medians(incoming), folder)
 
 
 def merge_daily_into_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import representatives, yearly
-from shelfwatch.queries.inputs import category_observations
 from shelfwatch.sources import tables
 
 
 def _yearly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yearly.yearly_prices(category_observations(spark, data_dir))
+    return yearly.yearly_prices(tables.price_history(spark, data_dir))
 
 
 def yearly_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +32,12 @@ def top_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_price_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: yearly medians, their changes and compound growth, beside the trend of its monthly mean."""
-    return yearly.yearly_study(category_observations(spark, data_dir))
+    return yearly.yearly_study(tables.price_history(spark, data_dir))
 
 
 def steady_risers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories whose mean price climbs steadily by more than ten cents a month."""
-    return yearly.steady_risers(yearly.mean_price_trend(category_observations(spark, data_dir)))
+    return yearly.steady_risers(yearly.mean_price_trend(tables.price_history(spark, data_dir)))
 
 
 def reliable_growers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +52,13 @@ def rank_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_to_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each price of the baseline period lies from its category's median."""
-    distances = representatives.distance_to_median(category_observations(spark, data_dir))
+    distances = representatives.distance_to_median(tables.price_history(spark, data_dir))
     return distances.select("category", "product_id", "merchant", "price_date", "price", "category_median", "dist")
 
 
 def representative_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's typical product: the one priced closest to its median in the baseline period."""
-    return representatives.representative_products(category_observations(spark, data_dir))
+    return representatives.representative_products(tables.price_history(spark, data_dir))
 
 
 def representative_basket_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """CSV tables on disk, in a dialect in which any text survives the trip."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import parse_integer, parse_number
@@ -18,9 +18,9 @@ WRITE_OPTIONS = {**_QUOTING, "lineSep": "\n", "ignoreLeadingWhiteSpace": "false"
 READ_OPTIONS = {**_QUOTING, "lineSep": "\n", "multiLine": "true", "mode": "FAILFAST", "nullValue": "\0null\0"}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows, in their order and with ISO dates, as CSV files in a new folder."""
-    rows.write.options(**WRITE_OPTIONS).csv(folder)
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of CSV files with ISO dates and the header names of a price file."""
+    return rows.withColumnsRenamed(HEADER_NAMES).write.format("csv").options(**WRITE_OPTIONS)
 
 
 def read_merged_prices(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:

@@ -142,8 +142,8 @@ class Table:
             period = F.substring(F.col(self.date_column).cast("string"), 1, PERIOD_LENGTHS[self.period])
             rows = rows.withColumn(PARTITION_COLUMN, F.coalesce(period, F.lit(UNDATED)))
         rows = rows.orderBy(*partitions, *self.order_by) if self.order_by else rows.hint("rebalance", *partitions)
-        options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else {}
-        rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=partitions or None, **options)
+        writer = csv_files.csv_writer(rows) if self.file_format == "csv" else rows.write.format("parquet")
+        writer.save(f"{self.path}/{folder}", partitionBy=partitions or None)
 
         if not partitions:
             return [{"path": folder, "period": UNDATED, "version": version}]

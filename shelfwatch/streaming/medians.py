@@ -9,8 +9,8 @@ from shelfwatch.functions.dates import parse_day_first, utc_midnight, week_start
 from shelfwatch.functions.numbers import pct_change, rounded
 from shelfwatch.operators.daily import valid_rows
 from shelfwatch.operators.frames import derive_once
-from shelfwatch.operators.medians import exact_median
-from shelfwatch.operators.observations import IDENTITY, categorised, on_days
+from shelfwatch.operators.medians import tally_median
+from shelfwatch.operators.observations import IDENTITY, categorised, on_days, price_tally
 from shelfwatch.plans.history import CELL, observation_table, quarantine_table, series_table
 from shelfwatch.session import materialize, temporary_settings
 from shelfwatch.sources.store import Table
@@ -110,7 +110,7 @@ def start_baseline_changes(
         observations = observation_table(rows.sparkSession, folder)
         observations.insert_missing(rows, IDENTITY)
         (days,) = rows.agg(F.collect_set("price_date")).first()
-        medians = exact_median(categorised(on_days(observations.read(days), days)), DAY)
+        medians = tally_median(price_tally(on_days(observations.read(days), days), DAY), DAY)
         changes = medians.join(baselines, "category", "left").withColumn(
             "pct_from_baseline", rounded(pct_change("median_price", "baseline"), 1)
         )

@@ -10,7 +10,6 @@ import numpy as np
 import pytest
 
 from shelfwatch.operators import distortions, indexes, sketches
-from shelfwatch.operators.observations import categorised
 from shelfwatch.operators.series import weekly_medians
 from shelfwatch.queries import measures
 from shelfwatch.queries.sql_fragments import KEPT
@@ -51,7 +50,7 @@ def test_the_fixed_effects_index_is_the_least_squares_solution(spark):
     rows = [observation(m, price, name, product_id=p) for name in cells for (p, m), price in cells[name].items()]
     rows += [observation(months[6], 0.0, "single"), observation(months[6], 1.0, "single", product_id=None)]
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_same_rows(indexes.fixed_effects_index(categorised(history(spark, rows))).collect(), expected_indexes(cells))
+        assert_same_rows(indexes.fixed_effects_index(history(spark, rows)).collect(), expected_indexes(cells))
 
 
 def test_the_fixed_effects_index_on_the_sample_tables(spark, data_root):
@@ -66,7 +65,7 @@ def test_the_fixed_effects_index_on_the_sample_tables(spark, data_root):
 def test_a_dearer_newcomer_moves_no_index(spark):
     rows = [observation(monday(week), 1.0, product_id="old") for week in (0, 1, 5)]
     rows += [observation(monday(week), 9.0, product_id="new") for week in (1, 5, 6)]
-    index = indexes.matched_price_index(categorised(history(spark, rows)))
+    index = indexes.matched_price_index(history(spark, rows))
     assert [cell[1:] for cell in rows_of(index, "week_start", "matched_count", "price_index")] == [
         (0, 100.0),
         (1, 100.0),
@@ -77,7 +76,7 @@ def test_a_dearer_newcomer_moves_no_index(spark):
 
 def test_median_polish_finds_the_common_movement_despite_an_outlier(spark):
     prices = {"a": [1, 1.1, 1.5], "b": [4, 4.4, 6], "c": [None, 22, 30], "d": [2, 200, 3]}
-    index = indexes.median_polish_index(weekly_medians(categorised(history(spark, weekly_observations(prices)))))
+    index = indexes.median_polish_index(weekly_medians(history(spark, weekly_observations(prices))))
     assert [value for _, value in rows_of(index, "week_start", "price_index")] == pytest.approx([100, 110, 150], rel=1e-3)
 
 
@@ -85,7 +84,7 @@ def test_a_shrinking_pack_raises_the_unit_price(spark):
     shelf = [(0, "Rice 500g", 2.0), (0, "Rice 1kg", 3.0), (0, "Rice bags x4", 2.0), (1, "Rice 400g", 2.0)]
     shelf += [(1, "Rice, loose", 9.0), (1, "Rice 0g", 9.0), (1, "Rice 400g", 0.0), (1, "Rice 400g", math.nan), (1, None, 9.0)]
     rows = history(spark, (observation(monday(week), price, product_name=name) for week, name, price in shelf))
-    assert rows_of(distortions.unit_price_medians(categorised(rows), distortions.pack_sizes(rows))) == [
+    assert rows_of(distortions.unit_price_medians(rows, distortions.pack_sizes(rows))) == [
         ("milk", monday(0), "kg", 2, 3.5, 0.75),
         ("milk", monday(0), "pc", 1, 0.5, 4.0),
         ("milk", monday(1), "kg", 1, 5.0, 0.4),
@@ -102,14 +101,13 @@ def test_nearly_all_sample_products_have_a_pack_size_in_their_own_unit(spark, da
 @pytest.fixture(scope="module")
 def large_groups(spark):
     """Two categories with skewed prices, large enough that the sketches have to discard values."""
-    rows = spark.range(300_000, numPartitions=6).selectExpr(
+    return spark.range(300_000, numPartitions=6).selectExpr(
         "IF(id % 10 = 0, 'small', 'large') AS category_name",
         "date_add(DATE '2025-01-28', int(id % 6)) AS price_date",
         "exp(pmod(hash(id), 100000) / 2e4) AS price",
         "string(id % 70001) AS product_id",
         "IF(id % 7 = 0, NULL, string(id % 3)) AS merchant",
     )
-    return categorised(rows)
 
 
 def assert_rank_within(estimate: float, prices: list[float], quantile: float, error: float) -> None:

@@ -48,11 +48,11 @@ def test_the_price_merge_accounts_for_every_file_and_row(spark, tmp_path):
         ("data_wide.csv", "too many fields"),
     ]
     quarantined = merge.quarantined_records(spark, folder, PRICE_FILES).read()
-    assert rows_of(quarantined, "file_name", "record") == [("data_backup.csv", "003,31-2-2025")]
+    assert rows_of(quarantined, "file_name", "record") == [("data_backup.csv", ["003", "31-2-2025"])]
 
     table = merge.merged_prices(spark, folder)
     assert rows_of(table.read()) == rows_of(rows)
-    stored_dates = [line[2] for line in stored_lines(table) if line[2] != "price_date"]
+    stored_dates = [line[2] for line in stored_lines(table) if line[2] != "date"]
     assert stored_dates == ["2024-12-01", "2025-01-02", "2025-01-09", ""]
 
 

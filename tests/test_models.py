@@ -13,7 +13,6 @@ from shelfwatch.models.categoriser import categorise_products
 from shelfwatch.models.clustering import cluster_trajectories
 from shelfwatch.models.forecast import forecast_prices
 from shelfwatch.models.imputation import impute_prices
-from shelfwatch.operators.observations import categorised
 from shelfwatch.operators.series import WeeklySeries
 from shelfwatch.queries import models
 from shelfwatch.queries.sql_fragments import SERIES, growth, pct_change, scores
@@ -25,7 +24,7 @@ OTHER_LAYOUT = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalesc
 
 
 def series_of(spark, prices) -> WeeklySeries:
-    return WeeklySeries.from_observations(categorised(history(spark, weekly_observations(prices))))
+    return WeeklySeries.from_observations(history(spark, weekly_observations(prices)))
 
 
 @pytest.fixture

@@ -7,7 +7,6 @@ from datetime import date
 import pytest
 
 from shelfwatch.operators import growth, highlights, representatives, yearly
-from shelfwatch.operators.observations import categorised
 from shelfwatch.operators.series import WeeklySeries, monthly_median_of_weeks
 from shelfwatch.plans.exports import export_weekly_matrix
 from shelfwatch.plans.rebuild import rebuild_report
@@ -26,7 +25,7 @@ MARKET = {
 
 
 def series_of(spark, prices, **options) -> WeeklySeries:
-    return WeeklySeries.from_observations(categorised(history(spark, weekly_observations(prices))), **options)
+    return WeeklySeries.from_observations(history(spark, weekly_observations(prices)), **options)
 
 
 @pytest.fixture(scope="module")
@@ -138,7 +137,7 @@ def test_the_report_document(spark, tmp_path):
 @pytest.mark.parametrize("first_year", [2024, 2019])
 def test_ten_percent_a_year_compounds_to_twenty_one(spark, first_year):
     rows = [observation(date(first_year + n, 6, 1), price) for n, price in enumerate([10.0, 11.0, 12.1])]
-    study = yearly.yearly_study(categorised(history(spark, rows)), years=yearly.StudyYears(first_year, first_year + 2))
+    study = yearly.yearly_study(history(spark, rows), years=yearly.StudyYears(first_year, first_year + 2))
     assert rows_of(study) == [("milk", 10.0, 11.0, 12.1, 10.0, 21.0, "Αύξηση", "Αύξηση", 10.0, 0.0875, 0.999)]
     assert study.columns[1] == f"median_{first_year}"
 
@@ -152,5 +151,5 @@ def test_the_earlier_of_two_equally_close_prices_represents_the_category(spark):
         observation(monday(2), 1.1, product_id="later"),
         observation(monday(20), 2.2, product_id="after the cutoff"),
     ]
-    chosen = representatives.representative_products(categorised(history(spark, rows)))
+    chosen = representatives.representative_products(history(spark, rows))
     assert rows_of(chosen, "product_id", "price") == [("earlier", 3.3)]
