@@ -77,7 +77,8 @@ def _refresh(args: argparse.Namespace) -> None:
     )
     if args.history:
         start(_read("history", args.history), args.state)
-    print(update(_read("daily", args.daily), args.state, args.run_date))
+    daily = _read("daily", args.daily) if args.daily else ingest.snapshots_as_daily_files(build_session(), args.ingested)
+    print(update(daily, args.state, args.run_date))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -121,7 +122,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(_rebuild, "--history", "--report", dated=True)
     command(_publish, "--archive", "--output", "--publish-to", dated=True)
 
-    options = command(_refresh, "--daily", "--state", dated=True)
+    options = command(_refresh, "--state", dated=True)
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--daily", metavar="PATH", help="daily price files")
+    source.add_argument("--ingested", metavar="PATH", help="the output folder of the ingest command")
     options.add_argument("--history", metavar="PATH", help="a merged price table to start the state from")
     options.add_argument("--lossless", action="store_true", help="also count late rows and same-date corrections")
 

@@ -22,6 +22,11 @@ def parse_day_first(text: ColumnOrName) -> Column:
     return F.when(as_column(text).rlike(DAY_FIRST_PATTERN), F.try_to_date(text, "d-M-yyyy"))
 
 
+def format_day_first(day: ColumnOrName) -> Column:
+    """The day as `dd-mm-yyyy`, the form in which the feeds write it."""
+    return F.date_format(day, "dd-MM-yyyy")
+
+
 def is_bad_date(text: ColumnOrName) -> Column:
     """True for text that is present but is not a day-first date."""
     return F.isnotnull(text) & F.isnull(parse_day_first(text))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import UNKNOWN_CATEGORY, category_ids
 from shelfwatch.operators.components import connected_components
-from shelfwatch.operators.frames import as_lookup, derive_once
+from shelfwatch.operators.frames import as_lookup, attach, derive_once
 from shelfwatch.operators.medians import tally_median
 from shelfwatch.operators.observations import CATEGORY, dated, pre_aggregate, price_tally, with_finite_prices
 from shelfwatch.session import materialize
@@ -72,3 +72,10 @@ def category_lineages(observations: DataFrame) -> DataFrame:
         F.count("*").alias("lineage_size"),
     )
     return categories.join(lineages, "lineage").drop("lineage")
+
+
+def lineage_medians(observations: DataFrame) -> DataFrame:
+    """Weekly medians per lineage, under its current name: series that run on unbroken across renames."""
+    current_names = category_lineages(observations).select("category", "current_name")
+    prices = attach(price_tally(observations, CATEGORY, "week_start"), current_names, CATEGORY)
+    return tally_median(prices, ["current_name", "week_start"])

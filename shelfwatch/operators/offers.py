@@ -16,7 +16,7 @@ from shelfwatch.operators.calendar import observed_calendar
 from shelfwatch.operators.frames import attach
 from shelfwatch.operators.highlights import change_scores
 from shelfwatch.operators.medians import exact_median
-from shelfwatch.operators.observations import OFFER, priced_offers
+from shelfwatch.operators.observations import OFFER, dated, priced_offers
 from shelfwatch.operators.series import WeeklySeries
 
 REDUCTION_LOOKBACK_DAYS = 56
@@ -43,6 +43,11 @@ def offer_scores(observations: DataFrame) -> DataFrame:
     return scores.select(*OFFER, rounded("wow_pct", 1).alias("wow_latest"), rounded("zscore", 2).alias("zscore"))
 
 
+def daily_offer_prices(observations: DataFrame) -> DataFrame:
+    """Each offer's lowest price on each date."""
+    return priced_offers(observations).groupBy(*OFFER, "price_date").agg(F.min("price").alias("price"))
+
+
 def price_spells(observations: DataFrame) -> DataFrame:
     """One row per stretch of time in which an offer's lowest daily price did not change.
 
@@ -51,8 +56,7 @@ def price_spells(observations: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy(*OFFER).orderBy("price_date")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = priced_offers(observations).groupBy(*OFFER, "price_date").agg(F.min("price").alias("price"))
-    openings = days.withColumns(
+    openings = daily_offer_prices(observations).withColumns(
         {
             "prev_price": F.lag("price").over(in_order),
             "day_before": F.lag("price_date").over(in_order),
@@ -72,6 +76,25 @@ def price_spells(observations: DataFrame) -> DataFrame:
     )
 
 
+def repricing_activity(observations: DataFrame) -> DataFrame:
+    """Per merchant and month: how often an offer that is seen again has a new price, which way, and by how much."""
+    before = F.lag("price").over(Window.partitionBy(*OFFER).orderBy("price_date"))
+    revisits = (
+        dated(daily_offer_prices(observations))
+        .withColumn("change", pct_change("price", before))
+        .where("change IS NOT NULL")
+        .withColumn("size", F.expr("nullif(abs(change), 0)"))
+    )
+    counts = {"revisit_count": F.lit(1), "rise_count": F.expr("int(change > 0)"), "cut_count": F.expr("int(change < 0)")}
+    return exact_median(revisits, ["merchant", "month_start"], "size", counts).select(
+        "merchant",
+        "month_start",
+        *counts,
+        rounded(F.expr("100 * observation_count / revisit_count"), 1).alias("repriced_pct"),
+        rounded("median_size", 1).alias("median_change_pct"),
+    )
+
+
 def check_permanent_reductions(observations: DataFrame, lookback_days: int = REDUCTION_LOOKBACK_DAYS) -> DataFrame:
     """For each offer flagged as permanently reduced: its flagged price against its price shortly before the flag."""
     offers = priced_offers(observations)

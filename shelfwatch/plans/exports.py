@@ -1,17 +1,29 @@
-"""Tables written for other tools: the week-by-category matrix, and monthly price summaries."""
+"""Tables written for other tools: the merged price CSV, the week-by-category matrix and monthly price summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.calendar import week_label
+from shelfwatch.operators.observations import STORAGE_ORDER, with_finite_prices
 from shelfwatch.operators.series import WeeklySeries, as_lists, fill_week_gaps
 from shelfwatch.operators.sketches import monthly_price_sketches
 from shelfwatch.sources.csv_files import csv_writer
 from shelfwatch.sources.store import Table
+from shelfwatch.sources.tables import OBSERVATION_COLUMNS
 
 SKETCH_SCHEMA = "category string, month_start date, observation_count bigint, sketch binary"
 
 
+def export_price_csv(observations: DataFrame, folder: str) -> None:
+    """Write all observations as CSV in date order, undated ones last: the form that `read_merged_prices` reads.
+
+    The last sort key is the row's input partition, so that even a mass of identical rows is split over many tasks.
+    """
+    order = [*map(F.asc_nulls_last, STORAGE_ORDER), "place"]
+    placed = with_finite_prices(observations).withColumn("place", F.spark_partition_id())
+    csv_writer(placed.orderBy(*order).select(*OBSERVATION_COLUMNS)).save(folder)
+
+
 def export_weekly_matrix(series: WeeklySeries, folder: str) -> DataFrame:
     """Write a CSV with one row per key and one column per observed week, in time order.
 

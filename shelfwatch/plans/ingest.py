@@ -13,14 +13,14 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import basket_file_name, date_literal, price_file_name
+from shelfwatch.functions.dates import basket_file_name, date_literal, format_day_first, price_file_name
 from shelfwatch.operators.frames import attach
 from shelfwatch.session import materialize
 from shelfwatch.sources.basket_feed import basket_rows, parse_basket_documents
 from shelfwatch.sources.fetches import latest_fetches, unreadable
 from shelfwatch.sources.price_feed import parse_price_documents, price_observations
 from shelfwatch.sources.store import Table
-from shelfwatch.sources.tables import FETCH_SCHEMA, OBSERVATION_SCHEMA
+from shelfwatch.sources.tables import FETCH_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -137,3 +137,18 @@ def stored_snapshots(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count_distinct("source_id").alias("source_count"), F.count("*").alias("row_count"))
         .select("feed", "first_day", "last_day", file_name.alias("file_name"), "source_count", "row_count")
     )
+
+
+def snapshots_as_daily_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored price snapshots in the shape that the refreshes take: one daily file per run date.
+
+    A snapshot has no row order, so `row_id` is a hash of the row.
+    """
+    rows = PRICE_FEED.snapshots(spark, folder).read()
+    arrival = {
+        "row_id": F.xxhash64(*rows.columns),
+        "file_name": price_file_name("run_date"),
+        "landed_at": F.col("run_date").cast("timestamp_ntz"),
+    }
+    as_text = {"price_date": format_day_first("price_date")}
+    return rows.withColumns(arrival | as_text).select(*arrival, *OBSERVATION_COLUMNS)

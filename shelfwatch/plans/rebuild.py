@@ -62,5 +62,6 @@ def rebuild_from_archive(files: DataFrame, folder: str, publish_folder: str, run
     baskets = merge_basket_archive(files, folder)
     report_path, published_path = f"{folder}/{REPORT_FILE}", f"{publish_folder}/{REPORT_FILE}"
     report = rebuild_report(merged_prices(spark, folder, "parquet").read(), report_path, run_date)
-    FileSystem(spark).write(published_path, parts=[report_path], replace=True)
+    with FileSystem(spark).create(published_path, replace=True) as published:
+        published.copy_from(report_path)
     return PublishSummary(prices.summary, baskets.summary, report, published_path)

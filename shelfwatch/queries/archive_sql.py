@@ -4,7 +4,7 @@ CSV text is cut up by counting quotes: a comma or line break separates only afte
 right for files that use quotes for quoting alone.
 """
 
-from shelfwatch.queries.sql_fragments import day_first
+from shelfwatch.queries.sql_fragments import FINITE_PRICE, day_first
 
 # Outside quotes, commas become the ASCII unit separator and line breaks the record separator.
 _MARKED = r"""array_to_string(list_transform(string_split(regexp_replace(body, '^\x{FEFF}', ''), '"'), lambda piece, n:
@@ -64,3 +64,5 @@ SELECT DISTINCT {_field("retailer")} AS retailer, {day_first(_field("from"))} AS
            pair[1] || '=' || pair[2] FOR pair IN list_sort(list_zip(header, fields))
            IF pair[2] IS NOT NULL AND pair[1] NOT IN ('retailer', 'from', 'to')], '|'), '') AS attributes
 FROM records WHERE kind = 'basket' AND NOT bad_date"""
+
+EXPORT_PRICE_HISTORY = f"SELECT * REPLACE ({FINITE_PRICE} AS price) FROM price_history"

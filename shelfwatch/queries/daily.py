@@ -24,6 +24,11 @@ def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.freshness(tables.daily_prices(spark, data_dir), latest_date(tables.price_history(spark, data_dir)))
 
 
+def dominant_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week that each daily file mostly speaks of, and its latest dates, which shows up stale and misnamed files."""
+    return daily.file_summaries(tables.daily_prices(spark, data_dir))
+
+
 def dominant_week_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each file's most frequent week, which leaves out stale rows and those across a week's edge."""
     rows = daily.dominant_week_rows(tables.daily_prices(spark, data_dir))

@@ -38,6 +38,12 @@ FROM (SELECT file_name, file_date, max(price_date) AS latest_date,
              (SELECT max(price_date) FROM price_history) AS last_data_date
       FROM parsed GROUP BY file_name, file_date)"""
 
+DOMINANT_WEEK = f"""
+WITH {DAILY}, {DOMINANT}
+SELECT * FROM (SELECT file_name, file_date, max(price_date) AS latest_date FROM parsed GROUP BY ALL)
+LEFT JOIN (SELECT file_name, week_start, max(price_date) AS week_latest_date FROM dominant GROUP BY ALL)
+USING (file_name)"""
+
 DOMINANT_WEEK_ROWS = f"""
 WITH {DAILY}, {DOMINANT}
 SELECT row_id, file_name, price_date, {YEAR_WEEK} AS year_week, week_start, file_latest_date

@@ -21,14 +21,15 @@ def _flag(name: str) -> str:
     return f"CASE (product -> '{name}')::VARCHAR WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE product ->> '{name}' END"
 
 
+_FAILURES = r"""WHEN body IS NULL OR regexp_full_match(body, '[\t-\r\p{Z}]*') THEN 'empty'
+    WHEN NOT json_valid(body) THEN 'malformed' """
 _RESULT = "CASE WHEN json_valid(body) THEN json_extract(body, '$.context.MAPP_PRODUCTS.result') END"
 
 # Defines the price `documents`, their parts, and `observations`, one per price entry of every readable fetch.
-PRICE_DOCUMENTS = rf"""
+PRICE_DOCUMENTS = f"""
 documents AS (
     SELECT fetch_id, source_id, fetched_at, fetched_at::DATE AS run_date, result,
-           CASE WHEN body IS NULL OR regexp_full_match(body, '[\t-\r\p{{Z}}]*') THEN 'empty'
-                WHEN NOT json_valid(body) THEN 'malformed'
+           CASE {_FAILURES}
                 WHEN json_type(result, 'products') = 'ARRAY' AND json_type(result, 'merchants') = 'ARRAY'
                  AND json_type(result, 'suppliers') = 'ARRAY' AND json_type(result, 'categories') = 'ARRAY' THEN 'ok'
                 ELSE 'incomplete' END AS status
@@ -84,15 +85,19 @@ observations AS (
     LEFT JOIN parties m ON m.fetch_id = p.fetch_id AND m.kind = 'merchant' AND m.id = merchant_id)"""
 
 _BASKET_DOCUMENTS = f"""
+basket_documents AS (
+    SELECT *, {day_first("content ->> 'from'")} AS valid_from, {day_first("content ->> 'to'")} AS valid_to,
+           CASE {_FAILURES}
+                WHEN valid_from IS NOT NULL AND valid_to IS NOT NULL AND json_type(content, 'retailers') = 'OBJECT'
+                THEN 'ok' ELSE 'incomplete' END AS status
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS content FROM basket_feeds)),
 baskets AS (
-    SELECT *, row_number() OVER (
+    SELECT * EXCLUDE (body), row_number() OVER (
         PARTITION BY source_id, valid_from, valid_to ORDER BY fetched_at DESC, fetch_id DESC) = 1 AS is_current
-    FROM (SELECT *, {day_first("content ->> 'from'")} AS valid_from, {day_first("content ->> 'to'")} AS valid_to
-          FROM (SELECT * EXCLUDE (body), CASE WHEN json_valid(body) THEN body END AS content FROM basket_feeds))
-    WHERE valid_from IS NOT NULL AND valid_to IS NOT NULL AND json_type(content, 'retailers') = 'OBJECT'),
+    FROM basket_documents WHERE status = 'ok'),
 basket_entries AS (
     SELECT *, map_entries(json_transform(entry, '"MAP(VARCHAR, VARCHAR)"')) AS fields
-    FROM (SELECT source_id, valid_from, valid_to, is_current, shop.key AS retailer,
+    FROM (SELECT fetch_id, source_id, valid_from, valid_to, is_current, shop.key AS retailer,
                  {_elements("shop.value -> 'basket'", "entry")}
           FROM (SELECT * EXCLUDE (content),
                        unnest(map_entries(json_transform(content -> 'retailers', '"MAP(VARCHAR, JSON)"'))) AS shop
@@ -134,6 +139,16 @@ SELECT fetch_id, source_id, run_date, status, sizes.* EXCLUDE (fetch_id),
        fetch_id IN (SELECT fetch_id FROM current_fetches) AS is_current
 FROM documents LEFT JOIN sizes USING (fetch_id)"""
 
+VALIDATE_BASKET_FEEDS = f"""
+WITH {_BASKET_DOCUMENTS},
+sizes AS (
+    SELECT fetch_id, is_current, len(json_keys(content, 'retailers')) AS retailer_count,
+           (SELECT count(*) FROM basket_entries WHERE basket_entries.fetch_id = baskets.fetch_id) AS entry_count
+    FROM baskets)
+SELECT fetch_id, source_id, valid_from, valid_to, status, retailer_count, entry_count,
+       coalesce(is_current, false) AS is_current
+FROM basket_documents LEFT JOIN sizes USING (fetch_id)"""
+
 FEED_PRODUCTS = f"""
 WITH {PRICE_DOCUMENTS}
 SELECT fetch_id, product_at AS position, product_id, product_name, price_date, unit,

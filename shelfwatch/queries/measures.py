@@ -34,6 +34,11 @@ def category_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_lineages(tables.price_history(spark, data_dir))
 
 
+def lineage_weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly medians with renamed categories joined up, so that a rename does not cost a category its baseline."""
+    return categories.lineage_medians(tables.price_history(spark, data_dir))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single prices far outside their category's range for the month, such as slipped decimal points."""
     outliers = distortions.price_outliers(tables.price_history(spark, data_dir))

@@ -54,6 +54,11 @@ reach(category, other) AS (
 SELECT own.*, first(kin.category ORDER BY kin.last_date DESC, kin.category) AS current_name, count(*) AS lineage_size
 FROM spans own JOIN reach USING (category) JOIN spans kin ON kin.category = reach.other GROUP BY ALL"""
 
+LINEAGE_WEEKLY_MEDIAN = f"""
+WITH {KEPT}
+SELECT current_name, week_start, count(price) AS observation_count, median(price) AS median_price
+FROM kept JOIN ({CATEGORY_LINEAGE}) USING (category) GROUP BY ALL"""
+
 PRICE_OUTLIERS = f"""
 WITH {KEPT},
 usual AS (

@@ -5,16 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import report
-from shelfwatch.plans import rebuild, refresh
+from shelfwatch.plans import ingest, rebuild, refresh
+from shelfwatch.queries.inputs import category_series
 from shelfwatch.session import scratch_folder
 from shelfwatch.sources import tables
-from shelfwatch.sources.report_document import REPORT_FILE, read_report, report_series, report_statistics
-
-
-def _rebuilt_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = f"{scratch_folder(spark, 'rebuild')}/{REPORT_FILE}"
-    rebuild.rebuild_report(tables.price_history(spark, data_dir), path, date.today())
-    return read_report(spark, path)
+from shelfwatch.sources.report_document import (
+    REPORT_FILE,
+    read_report,
+    report_series,
+    report_statistics,
+    write_series_document,
+)
 
 
 def report_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +25,16 @@ def report_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole report from the price history, and return each category's statistics from the document."""
-    return report_statistics(_rebuilt_report(spark, data_dir))
+    path = f"{scratch_folder(spark, 'rebuild')}/{REPORT_FILE}"
+    rebuild.rebuild_report(tables.price_history(spark, data_dir), path, date.today())
+    return report_statistics(read_report(spark, path))
 
 
 def restore_report_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report, then recover the weekly series from the document alone."""
-    return report_series(_rebuilt_report(spark, data_dir))
+    """Write the weekly series as a report document, then recover it from that document alone."""
+    path = f"{scratch_folder(spark, 'series-document')}/{REPORT_FILE}"
+    write_series_document(category_series(spark, data_dir), path)
+    return report_series(read_report(spark, path))
 
 
 def archive_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +50,11 @@ def bootstrap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "bootstrap")
     refresh.refresh_report(tables.daily_prices(spark, data_dir), folder, date.today())
     return report_statistics(read_report(spark, f"{folder}/{REPORT_FILE}"))
+
+
+def ingest_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily chain from end to end: ingest the price feed, and build the report from the stored snapshots."""
+    folder = scratch_folder(spark, "ingest-to-report")
+    ingest.ingest_feed(ingest.PRICE_FEED, tables.price_feeds(spark, data_dir), f"{folder}/feeds")
+    refresh.refresh_report(ingest.snapshots_as_daily_files(spark, f"{folder}/feeds"), f"{folder}/state", date.today())
+    return report_statistics(read_report(spark, f"{folder}/state/{REPORT_FILE}"))

@@ -1,6 +1,7 @@
 """The results of `shelfwatch.queries.reports`, stated in DuckDB SQL."""
 
 from shelfwatch.queries.archive_sql import MERGE_PRICE_ARCHIVE
+from shelfwatch.queries.feeds_sql import INGEST_PRICE_FEED
 from shelfwatch.queries.sql_fragments import (
     DAILY,
     IDENTITY,
@@ -45,3 +46,5 @@ SELECT category, week_start, {YEAR_WEEK} AS year_week, {rounded("median_price",
 ARCHIVE_TO_REPORT = _statistics(f"({MERGE_PRICE_ARCHIVE})", "median")
 
 BOOTSTRAP_REPORT = _statistics(f"(WITH {DAILY} SELECT DISTINCT {IDENTITY} FROM valid)", "median_of_weeks")
+
+INGEST_TO_REPORT = _statistics(f"(SELECT DISTINCT {IDENTITY} FROM ({INGEST_PRICE_FEED}))", "median_of_weeks")

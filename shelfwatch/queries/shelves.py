@@ -16,6 +16,11 @@ def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.price_spells(tables.price_history(spark, data_dir))
 
 
+def repricing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, in which direction and how sharply each merchant changes its prices, month by month."""
+    return offers.repricing_activity(tables.price_history(spark, data_dir))
+
+
 def permanent_reduction_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the offers advertised as permanently reduced are cheaper than in the eight weeks before."""
     return offers.check_permanent_reductions(tables.price_history(spark, data_dir))

@@ -29,6 +29,16 @@ SELECT product_id, merchant, start_date, last_date, lead(start_date) OVER offer
        lag(price) OVER offer AS prev_price
 FROM spells WINDOW offer AS (PARTITION BY product_id, merchant ORDER BY start_date)"""
 
+REPRICING_ACTIVITY = f"""
+WITH {OFFERS},
+days AS (SELECT product_id, merchant, price_date, min(price) AS price FROM offers GROUP BY ALL),
+steps AS (SELECT *, lag(price) OVER (PARTITION BY product_id, merchant ORDER BY price_date) AS earlier FROM days)
+SELECT merchant, date_trunc('month', price_date)::DATE AS month_start, count(*) AS revisit_count,
+       count(*) FILTER (price > earlier) AS rise_count, count(*) FILTER (price < earlier) AS cut_count,
+       {rounded("100 * avg((price <> earlier)::INT)", 1)} AS repriced_pct,
+       {rounded("median(abs(price - earlier) / earlier * 100) FILTER (price <> earlier)", 1)} AS median_change_pct
+FROM steps WHERE earlier IS NOT NULL GROUP BY 1, 2"""
+
 PERMANENT_REDUCTION_CHECK = f"""
 WITH {OFFERS},
 claims AS (

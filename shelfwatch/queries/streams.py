@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.functions.dates import year_week
 from shelfwatch.operators.growth import baseline_prices
+from shelfwatch.operators.observations import IDENTITY
 from shelfwatch.plans.history import observation_table, series_table
 from shelfwatch.session import materialize, scratch_folder
 from shelfwatch.sources import tables
@@ -13,9 +14,10 @@ from shelfwatch.streaming import ingest, medians, monitor, offers
 from shelfwatch.streaming.runner import StreamingJob, replay
 
 
-def _replay_daily_rows(spark: SparkSession, data_dir: str, job: StreamingJob) -> str:
+def _replay_daily_rows(spark: SparkSession, data_dir: str, job: StreamingJob, *columns: str) -> str:
+    """Replay the landing time and the given columns of the daily rows through a job, and return the job's folder."""
     folder = scratch_folder(spark, "stream")
-    replay(tables.daily_prices(spark, data_dir), "landed_at", job, folder)
+    replay(tables.daily_prices(spark, data_dir).select("landed_at", *columns), "landed_at", job, folder)
     return folder
 
 
@@ -28,7 +30,8 @@ def stream_ingest_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly category medians of the distinct daily rows, each week being closed seven days after it ends."""
-    folder = _replay_daily_rows(spark, data_dir, medians.start_weekly_medians)
+    columns = ("row_id", "file_name", *tables.OBSERVATION_COLUMNS)
+    folder = _replay_daily_rows(spark, data_dir, medians.start_weekly_medians, *columns)
     cells = series_table(spark, folder).read().withColumn("year_week", year_week("week_start"))
     return cells.select("category", "week_start", "year_week", "observation_count", "median_price")
 
@@ -36,21 +39,24 @@ def stream_weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_baseline_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live view of inflation: each day's category medians against the baselines of the history."""
     baselines = materialize(baseline_prices(tables.price_history(spark, data_dir)))
-    folder = _replay_daily_rows(spark, data_dir, partial(medians.start_baseline_changes, baselines=baselines))
-    return medians.daily_change_table(spark, folder).read()
+    job = partial(medians.start_baseline_changes, baselines=baselines)
+    return medians.daily_change_table(spark, _replay_daily_rows(spark, data_dir, job, *IDENTITY)).read()
 
 
 def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price of every product at every merchant."""
-    current = offers.current_price_table(spark, _replay_daily_rows(spark, data_dir, offers.start_current_prices))
-    return current.read().select("product_id", "merchant", "price_date", "price", "promo", "category_name", "row_id")
+    folder = _replay_daily_rows(spark, data_dir, offers.start_current_prices, *IDENTITY, "row_id", "promo")
+    current = offers.current_price_table(spark, folder).read()
+    return current.select("product_id", "merchant", "price_date", "price", "promo", "category_name", "row_id")
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every arriving row that changes the known price of an offer."""
-    return offers.price_change_table(spark, _replay_daily_rows(spark, data_dir, offers.start_price_changes)).read()
+    folder = _replay_daily_rows(spark, data_dir, offers.start_price_changes, *IDENTITY, "row_id", "promo")
+    return offers.price_change_table(spark, folder).read()
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and the defects of each merchant's rows over a sliding week."""
-    return monitor.load_health_table(spark, _replay_daily_rows(spark, data_dir, monitor.start_load_monitor)).read()
+    folder = _replay_daily_rows(spark, data_dir, monitor.start_load_monitor, "merchant", "price_date", "price")
+    return monitor.load_health_table(spark, folder).read()

@@ -23,12 +23,16 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.withColumnsRenamed(HEADER_NAMES).write.format("csv").options(**WRITE_OPTIONS)
 
 
-def read_merged_prices(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+def read_merged_prices(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The observations in a merged price CSV with ISO dates. Columns are found by name, and absent ones are null.
 
-    Only the columns that a query uses are parsed. A file without `quoted_line_breaks` can be split over many tasks.
+    Only the columns that a query uses are parsed. `options` go to Spark's CSV reader: a file without quoted line
+    breaks can be split over many tasks with `multiLine="false"`.
     """
-    text = spark.read.options(**_QUOTING, multiLine=quoted_line_breaks, enforceSchema=False).csv(path)
+    reader = spark.read.options(**READ_OPTIONS, enforceSchema="false").options(**options)
+    text = reader.csv(path)
+    if text.columns and text.columns[-1].endswith("\r"):
+        text = reader.option("lineSep", "\r\n").csv(path)
     named = text.withColumnsRenamed({header: name for name, header in HEADER_NAMES.items()})
     absent = {name: F.lit(None).cast("string") for name in OBSERVATION_COLUMNS if name not in named.columns}
     typed = {

@@ -1,7 +1,8 @@
 """Small file operations on any storage that Spark can reach, through Hadoop's file system API."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,38 +32,29 @@ class FileSystem:
         names = (status.getPath().getName() for status in system.listStatus(located))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def open(self, path: str) -> closing:
+        """A file's Java input stream, for use in a `with` block."""
+        system, located = self._locate(path)
+        return closing(system.open(located))
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
-        system, located = self._locate(path)
-        stream = system.open(located)
-        try:
+        with self.open(path) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def write(self, path: str, head: str = "", parts: Sequence[str] = (), tail: str = "", replace: bool = False) -> None:
-        """Write `head`, the bytes of the files in `parts`, and `tail` as one file. Without `replace` it must be new."""
-        folder, _, name = path.rpartition("/")
-        draft = f"{folder or '.'}/_{name}.{uuid.uuid4().hex}"
+    @contextmanager
+    def create(self, path: str, replace: bool = False) -> Iterator["OutputFile"]:
+        """Write a file under a hidden name, and move it to `path` if the block succeeds.
+
+        Without `replace`, it is an error if `path` is taken.
+        """
+        folder, separator, name = path.rpartition("/")
+        draft = f"{folder}{separator}_{name}.{uuid.uuid4().hex}"
         system, located = self._locate(draft)
-        output = system.create(located, False)
-        try:
-            output.write(head.encode())
-            for part in parts:
-                self._append(part, output)
-            output.write(tail.encode())
-        finally:
-            output.close()
+        with closing(system.create(located, False)) as stream:
+            yield OutputFile(self, stream)
         self.rename(draft, path, replace)
 
-    def _append(self, path: str, output) -> None:
-        system, located = self._locate(path)
-        stream = system.open(located)
-        try:
-            stream.transferTo(output)
-        finally:
-            stream.close()
-
     def rename(self, source: str, target: str, replace: bool = False) -> None:
         """Give a file or folder a new name. Without `replace`, that name must be free."""
         (_, old), (system, new) = self._locate(source), self._locate(target)
@@ -71,3 +63,21 @@ class FileSystem:
         options = self._gateway.new_array(modes, 1)
         options[0] = modes.OVERWRITE if replace else modes.NONE
         self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._conf).rename(old, new, options)
+
+
+class OutputFile:
+    """A file that is being written."""
+
+    def __init__(self, files: FileSystem, stream) -> None:
+        self._files = files
+        self._stream = stream
+
+    def write(self, text: str) -> None:
+        """Add text as UTF-8."""
+        self._stream.write(text.encode())
+
+    def copy_from(self, path: str, skip_bytes: int = 0) -> int:
+        """Add the content of another file without loading it into memory, and return the number of bytes added."""
+        with self._files.open(path) as source:
+            source.readNBytes(skip_bytes)
+            return source.transferTo(self._stream)

@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.calendar import week_label
+from shelfwatch.operators.calendar import Calendar, week_label
+from shelfwatch.operators.frames import round_columns
 from shelfwatch.operators.report import category_statistics, header_fields, weekly_highlights
-from shelfwatch.operators.series import WeeklySeries
+from shelfwatch.operators.series import WeeklySeries, as_lists, fill_week_gaps
 from shelfwatch.session import materialize, scratch_folder
 from shelfwatch.sources.filesystem import FileSystem
 
 REPORT_FILE = "report.json"
+ENTRY_SEPARATOR = ","
 
 REPORT_SCHEMA = """
     weeks array<string>, week_start_dates array<date>, all_weeks array<string>, all_week_start_dates array<date>,
@@ -32,33 +34,49 @@ REPORT_SCHEMA = """
 def write_report(
     series: WeeklySeries, monthly: DataFrame, last_data_date: date | None, run_date: date, path: str
 ) -> None:
-    """Compute all statistics of a category series and write the report to `path`.
-
-    The executors write the category entries as sorted text files, which are then streamed into the document behind
-    its header, so no task or row holds the whole report. An earlier report stays in place until the new one is whole.
-    """
-    spark, calendar = series.cells.sparkSession, series.calendar
+    """Compute all statistics of a category series, with trends from `monthly`, and write the report to `path`."""
+    calendar = series.calendar
     statistics = materialize(category_statistics(series, monthly))
-
-    is_first = F.col("category") == statistics.select(F.min("category")).scalar()
-    line = F.concat(F.when(is_first, "").otherwise(","), F.to_json("entry", {"ignoreNullFields": "false"}))
-    entries = scratch_folder(spark, "report-entries")
-    statistics.orderBy("category").select(line).write.text(entries, compression="none")
-
-    mondays = calendar.mondays
-    later_mondays = mondays[calendar.baseline_weeks :]
+    later_mondays = calendar.mondays[calendar.baseline_weeks :]
     header = {
         "weeks": [week_label(monday) for monday in later_mondays],
         "week_start_dates": later_mondays,
-        "all_weeks": [week_label(monday) for monday in mondays],
-        "all_week_start_dates": mondays,
+        **_week_axis(calendar),
         "last_updated": run_date,
         **header_fields(calendar, last_data_date),
         "weekly_highlights": weekly_highlights(statistics),
     }
-    head = json.dumps(header, default=date.isoformat, ensure_ascii=False).removesuffix("}") + ', "categories": [\n'
-    files = FileSystem(spark)
-    files.write(path, head, [f"{entries}/{name}" for name in files.names(entries)], "]}\n", replace=True)
+    _write_document(header, statistics.select("entry.*"), path)
+
+
+def write_series_document(series: WeeklySeries, path: str) -> None:
+    """Write just the part of a report that `report_series` restores: the week axis and the medians in cents."""
+    lists = as_lists(round_columns(fill_week_gaps(series), median_price=2), series.keys, ["median_price"])
+    _write_document(_week_axis(series.calendar), lists.toDF("name", "weekly_median"), path)
+
+
+def _week_axis(calendar: Calendar) -> dict:
+    return {"all_weeks": [week_label(monday) for monday in calendar.mondays], "all_week_start_dates": calendar.mondays}
+
+
+def _write_document(header: dict, categories: DataFrame, path: str) -> None:
+    """Write the header's fields and the list `categories`, sorted by name, as one JSON object.
+
+    The executors write the entries as sorted text files, which are then streamed into the document behind its header,
+    so no task or row holds the whole report. An earlier document stays in place until the new one is complete.
+    """
+    spark = categories.sparkSession
+    files, folder = FileSystem(spark), scratch_folder(spark, "report-entries")
+    entry = F.concat(F.lit(ENTRY_SEPARATOR), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    categories.orderBy("name").select(entry).write.text(folder, compression="none")
+
+    fields = json.dumps(header, default=date.isoformat, ensure_ascii=False).removesuffix("}")
+    with files.create(path, replace=True) as document:
+        document.write(f'{fields}, "categories": [\n')
+        copied = 0
+        for name in files.names(folder):
+            copied += document.copy_from(f"{folder}/{name}", skip_bytes=0 if copied else len(ENTRY_SEPARATOR))
+        document.write("]}\n")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -159,7 +159,8 @@ class Table:
             "notes": {**self.notes, **notes},
         }
         text = json.dumps(state, default=date.isoformat, ensure_ascii=False)
-        self._files.write(f"{self.path}/versions/{state['version']:010d}.json", text)
+        with self._files.create(f"{self.path}/versions/{state['version']:010d}.json") as file:
+            file.write(text)
         self._state = json.loads(text)
 
 

@@ -1,7 +1,7 @@
 """Category medians kept up to date from the stream of daily rows."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,15 +23,17 @@ DAY = ("category", "price_date")
 DAILY_CHANGE_SCHEMA = "category string, price_date date, median_price double, baseline double, pct_from_baseline double"
 
 
-def _with_closing_day(daily: DataFrame, grace_days: int) -> DataFrame:
-    """Add `closing_day`, the first day on which a row of this week is late; null if the row has no valid date."""
-    return derive_once(daily, "closing_day", F.date_add(week_start(parse_day_first("price_date")), 7 + grace_days))
+def _closing_day(day: str, grace_days: int) -> Column:
+    """The first day on which a row of this day's week is late."""
+    return F.date_add(week_start(day), 7 + grace_days)
 
 
 def set_aside_rows(daily: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     """The daily rows that cannot count towards a week, with the `reason`: `bad_date` or `late`."""
-    reason = F.expr("CASE WHEN closing_day IS NULL THEN 'bad_date' WHEN date(landed_at) >= closing_day THEN 'late' END")
-    return _with_closing_day(daily, grace_days).withColumn("reason", reason).where("reason IS NOT NULL")
+    parsed = derive_once(daily, "day", parse_day_first("price_date"))
+    is_late = F.to_date("landed_at") >= _closing_day("day", grace_days)
+    reason = F.when(F.isnull("day"), "bad_date").when(is_late, "late")
+    return parsed.withColumn("reason", reason).where("reason IS NOT NULL").drop("day")
 
 
 def _thin_out_copies(rows: DataFrame) -> DataFrame:
@@ -52,10 +54,10 @@ def open_week_medians(daily: DataFrame, grace_days: int = GRACE_DAYS) -> DataFra
     The watermark must follow the landing time, though: one row with a far-off date must not close every week. A second
     branch, which passes no rows on, contributes the landing time, and the lower of the two watermarks applies.
     """
-    in_time = _with_closing_day(daily, grace_days).where("date(landed_at) < closing_day")
+    closing_day = _closing_day("price_date", grace_days)
     observations = (
-        _thin_out_copies(valid_rows(in_time).select(*IDENTITY, "closing_day"))
-        .select(*IDENTITY, utc_midnight("closing_day").alias("closes_at"))
+        _thin_out_copies(valid_rows(daily).where(F.to_date("landed_at") < closing_day).select(*IDENTITY))
+        .withColumn("closes_at", utc_midnight(closing_day))
         .withWatermark("closes_at", "0 seconds")
     )
     clock = (

@@ -41,13 +41,13 @@ class Stopped(Exception):
 @pytest.fixture
 def stop_before_write(monkeypatch) -> Callable[[str], None]:
     """Arms one failure: the next file written to a path that contains the given text never appears."""
-    real_write = FileSystem.write
+    real_rename = FileSystem.rename
     armed = []
 
-    def write(self, path, *args, **options):
-        if armed and armed[0] in path:
+    def rename(self, source, target, replace=False):
+        if armed and armed[0] in target:
             raise Stopped(armed.pop())
-        real_write(self, path, *args, **options)
+        real_rename(self, source, target, replace)
 
-    monkeypatch.setattr(FileSystem, "write", write)
+    monkeypatch.setattr(FileSystem, "rename", rename)
     return armed.append

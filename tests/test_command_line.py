@@ -32,7 +32,7 @@ def test_empty_and_oddly_named_files_are_listed_once(spark, tmp_path):
     assert listed == [("data_1 (50%+).csv", "a"), ("data_empty 1.csv", None), ("δεδομένα.csv", "b")]
 
 
-def test_ingest(tmp_path, capsys):
+def test_ingest_and_refresh_from_the_snapshots(tmp_path, capsys):
     document = price_document([product("001", [1.0, 2.0])])
     prices = land(tmp_path / "prices", {"east/a.json": document, "west/a.json": document, "west/b.json": ""})
     baskets = land(tmp_path / "baskets", {"a.json": basket_document({"north": [{"item": "leeks"}]})})
@@ -40,6 +40,9 @@ def test_ingest(tmp_path, capsys):
     listed = [line.replace(" ", "").split("|")[1:-1] for line in capsys.readouterr().out.splitlines() if ".csv" in line]
     assert [(row[0], *row[-2:]) for row in listed] == [("prices", "2", "4"), ("basket", "1", "1")]
 
+    main(["refresh", "--lossless", "--ingested", str(tmp_path / "out"), "--state", str(tmp_path / "state")])
+    assert reported(tmp_path / "state" / "report.json") == {"Food": [1.5]}
+
 
 def test_publish(tmp_path, capsys):
     archive = land(tmp_path / "archive", {"data_9_1_2025.csv": DAILY_FILE, "data_8_1_2025.csv": ""})
