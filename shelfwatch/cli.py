@@ -77,7 +77,10 @@ def _refresh(args: argparse.Namespace) -> None:
     )
     if args.history:
         start(_read("history", args.history), args.state)
-    daily = _read("daily", args.daily) if args.daily else ingest.snapshots_as_daily_files(build_session(), args.ingested)
+    if args.daily:
+        daily = _read("daily", args.daily)
+    else:
+        daily = ingest.snapshots_as_daily_files(build_session(), args.ingested)
     print(update(daily, args.state, args.run_date))
 
 

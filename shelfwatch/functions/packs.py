@@ -38,7 +38,9 @@ def pack_label(product_name: ColumnOrName) -> Column:
 
 
 def _unit_of(label: ColumnOrName) -> Column:
-    entries = ", ".join(f"'{unit}', struct('{base}' AS base, {parts} AS parts)" for unit, (base, parts) in UNITS.items())
+    entries = ", ".join(
+        f"'{unit}', struct('{base}' AS base, {parts} AS parts)" for unit, (base, parts) in UNITS.items()
+    )
     return F.try_element_at(F.expr(f"map({entries})"), F.regexp_extract(label, _MEASURED_PACK, 3))
 
 

@@ -87,9 +87,10 @@ def product_profiles(history: DataFrame) -> DataFrame:
     )
 
     def most_frequent(rows: DataFrame, name: str) -> DataFrame:
-        totals = rows.groupBy("product_id", name).agg(F.sum("uses").alias("uses"), F.min("first_date").alias("first_date"))
+        first_date = F.min("first_date").alias("first_date")
+        totals = rows.groupBy("product_id", name).agg(F.sum("uses").alias("uses"), first_date)
         winner = F.expr(f"min(struct(-uses, {name})).{name} AS {name}")
-        return totals.groupBy("product_id").agg(winner, F.min("first_date").alias("first_date"))
+        return totals.groupBy("product_id").agg(winner, first_date)
 
     labelled = with_category(variants).where(F.col("category") != UNKNOWN_CATEGORY)
     labels = most_frequent(labelled, "category").selectExpr("product_id", "category AS label")
@@ -103,5 +104,5 @@ def categorise_products(history: DataFrame, test_from: date | None = None) -> Da
     """
     is_test = F.col("first_date") >= date_literal(test_from)
     split = F.when(F.isnull("label"), "unlabelled").when(is_test, "test").otherwise("train")
-    products = materialize(product_profiles(history).select("product_id", "product_name", "label", split.alias("split")))
+    products = materialize(product_profiles(history).withColumn("split", split).drop("first_date"))
     return Categoriser.fit(products.where("split = 'train'")).predict(products)

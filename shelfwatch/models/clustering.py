@@ -44,6 +44,7 @@ def cluster_trajectories(series: WeeklySeries, clusters: int = CLUSTER_COUNT) ->
 
     assigned = model.transform(points)
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    distance = "sqrt(aggregate(zip_with(trajectory, mean, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term))"
+    squares = "zip_with(trajectory, mean, (a, b) -> (a - b) * (a - b))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
     # There is one mean per cluster, so the broadcast does not grow with the number of keys.
-    return assigned.join(F.broadcast(means), "cluster").selectExpr(*keys, "baseline", "cluster", f"{distance} AS distance")
+    return assigned.join(F.broadcast(means), "cluster").selectExpr(*keys, "baseline", "cluster", distance)

@@ -68,7 +68,7 @@ def _fit(training: DataFrame, keys: list[str], origins: list[int]) -> DataFrame:
     """Per key and origin: the trend, and the level and its mean week for every recipe, from the weeks before it."""
     latest_first = Window.partitionBy(*keys, "origin").orderBy(F.desc("week_index"))
     past = (
-        training.selectExpr("*", "ln(median_price) AS level", f"explode(array({', '.join(map(str, origins))})) AS origin")
+        training.select("*", F.log("median_price").alias("level"), F.explode(F.lit(origins)).alias("origin"))
         .where("week_index < origin")
         .withColumn("age", F.row_number().over(latest_first))
         .where(f"age <= {TREND_WEEKS}")

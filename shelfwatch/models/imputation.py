@@ -7,7 +7,7 @@ falls back on a multiplicative model: its product's usual level times its mercha
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.frames import attach
+from shelfwatch.operators.frames import as_lookup
 from shelfwatch.operators.medians import exact_median
 from shelfwatch.operators.observations import OFFER, dated
 from shelfwatch.session import materialize
@@ -29,7 +29,11 @@ def impute_prices(history: DataFrame, held_out: Column | None = None) -> DataFra
     market_level = offer_levels.select(_stable_mean("offer_level")).scalar()
 
     modelled = F.exp(F.coalesce("product_level", market_level) + F.coalesce("markup", F.lit(0.0)))
-    wanted = attach(attach(evidence.where("split <> 'train'"), products, ["product_id"], "left"), merchants, ["merchant"], "left")
+    wanted = (
+        evidence.where("split <> 'train'")
+        .join(as_lookup(products), "product_id", "left")
+        .join(as_lookup(merchants), "merchant", "left")
+    )
     return wanted.select(
         *OFFER, "price_date", "split", "actual_price", F.coalesce("nearby_price", modelled).alias("estimated_price")
     )
@@ -38,7 +42,8 @@ def impute_prices(history: DataFrame, held_out: Column | None = None) -> DataFra
 def _daily_prices(history: DataFrame, held_out: Column) -> DataFrame:
     """One row per offer and date, with its `actual_price` and the `known` price that the model may see."""
     rows = dated(history.dropna(subset=list(OFFER))).withColumn("price", F.expr("IF(price > 0, price, NULL)"))
-    days = exact_median(rows, [*OFFER, "price_date"], cluster_by=OFFER).withColumnRenamed("median_price", "actual_price")
+    medians = exact_median(rows, [*OFFER, "price_date"], cluster_by=OFFER)
+    days = medians.withColumnRenamed("median_price", "actual_price")
     split = F.when(F.isnull("actual_price"), "missing").when(held_out, "test").otherwise("train")
     return days.withColumn("split", split).withColumn("known", F.expr("IF(split = 'train', actual_price, NULL)"))
 

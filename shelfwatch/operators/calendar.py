@@ -77,7 +77,8 @@ def find_calendar(rows: DataFrame, price: str, baseline_weeks: int = BASELINE_WE
         f"sort_array(collect_set(IF({price} IS NULL, NULL, week_start)), false) AS priced",
     ).selectExpr("first_week", "last_week", "get(priced, 0) AS current_week", "get(priced, 1) AS previous_week")
     first, last, current, previous, year_ago = span.select("*", same_week_last_year("current_week")).first()
-    return Calendar(first, last, current, previous, year_ago if year_ago and year_ago >= first else None, baseline_weeks)
+    on_calendar = year_ago is not None and year_ago >= first
+    return Calendar(first, last, current, previous, year_ago if on_calendar else None, baseline_weeks)
 
 
 def observed_calendar(
@@ -89,7 +90,8 @@ def observed_calendar(
 
 def week_coverage(observations: DataFrame, baseline_weeks: int = BASELINE_WEEKS) -> DataFrame:
     """One row per calendar week: how many observations with a category were collected in it, or that none were."""
-    partials = pre_aggregate(observations, CATEGORY, "week_start", row_count=F.count("*"), last_date=F.max("price_date"))
+    counts = {"row_count": F.count("*"), "last_date": F.max("price_date")}
+    partials = pre_aggregate(observations, CATEGORY, "week_start", **counts)
     collected = materialize(
         partials.groupBy("week_start").agg(
             F.sum("row_count").alias("row_count"),

@@ -21,7 +21,11 @@ MIN_CHANGE_SCALE = 0.5
 
 
 def _compared_medians(calendar: Calendar) -> list[Column]:
-    weeks = {"current_median": calendar.current, "prev_median": calendar.previous, "last_year_median": calendar.year_ago}
+    weeks = {
+        "current_median": calendar.current,
+        "prev_median": calendar.previous,
+        "last_year_median": calendar.year_ago,
+    }
     week, median = F.col("week_start"), F.col("median_price")
     return [F.max(F.when(week == date_literal(monday), median)).alias(name) for name, monday in weeks.items()]
 

@@ -32,7 +32,8 @@ def matched_price_index(observations: DataFrame) -> DataFrame:
         .groupBy("category", "week_start", "last_seen")
         .agg(F.count("*").alias("offers"), F.avg("log_ratio").alias("log_link"))
     )
-    most_recent = ratios.groupBy("category", "week_start").agg(F.expr("max(struct(last_seen, offers, log_link)) AS step"))
+    step = F.max(F.struct("last_seen", "offers", "log_link")).alias("step")
+    most_recent = ratios.groupBy("category", "week_start").agg(step)
 
     weeks = Window.partitionBy("category").orderBy("week_start")
     links = most_recent.withColumn("previous_week", F.lag("week_start").over(weeks)).selectExpr(
@@ -74,7 +75,8 @@ def fixed_effects_index(observations: DataFrame) -> DataFrame:
     equations of its own products, so all that meets in one place is a months-by-months matrix per category.
     """
     product = ("category", "product_id")
-    prices = categorised(positively_priced(observations, ["product_id"])).withColumn("month", F.unix_date("month_start"))
+    priced = categorised(positively_priced(observations, ["product_id"]))
+    prices = priced.withColumn("month", F.unix_date("month_start"))
     histories = (
         exact_median(prices, [*product, "month"], cluster_by=product)
         .groupBy(*product)

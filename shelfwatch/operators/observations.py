@@ -65,7 +65,7 @@ def pre_aggregate(observations: DataFrame, keys: Sequence[str], *columns: str, *
 
 
 def price_tally(observations: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """How often each price occurs, by `keys` and `columns`: the input of `shelfwatch.operators.medians.tally_median`."""
+    """How often each price occurs, by `keys` and `columns`: the input of `tally_median`."""
     return pre_aggregate(observations, keys, *columns, "price", weight=F.count("price"))
 
 

@@ -23,7 +23,7 @@ REDUCTION_LOOKBACK_DAYS = 56
 
 
 def weekly_offer_prices(offers: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
-    """Each offer's `median_price` per week and `cluster_by`, partitioned and sorted by that for the step that follows."""
+    """Each offer's `median_price` per week and `cluster_by`, partitioned and sorted by that for the next step."""
     keys = list(dict.fromkeys([*cluster_by, *OFFER, "week_start"]))
     return exact_median(offers, keys, cluster_by=cluster_by).drop("observation_count")
 
@@ -85,7 +85,11 @@ def repricing_activity(observations: DataFrame) -> DataFrame:
         .where("change IS NOT NULL")
         .withColumn("size", F.expr("nullif(abs(change), 0)"))
     )
-    counts = {"revisit_count": F.lit(1), "rise_count": F.expr("int(change > 0)"), "cut_count": F.expr("int(change < 0)")}
+    counts = {
+        "revisit_count": F.lit(1),
+        "rise_count": F.expr("int(change > 0)"),
+        "cut_count": F.expr("int(change < 0)"),
+    }
     return exact_median(revisits, ["merchant", "month_start"], "size", counts).select(
         "merchant",
         "month_start",

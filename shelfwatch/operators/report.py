@@ -64,7 +64,10 @@ def category_statistics(series: WeeklySeries, monthly: DataFrame) -> DataFrame:
         rounded("wow_pct", 1).alias("wow_latest"),
     )
     entry = F.struct(
-        F.col("category").alias("name"), "weekly_median", F.col("heatmap").alias("pct_from_baseline"), stats.alias("stats")
+        F.col("category").alias("name"),
+        "weekly_median",
+        F.col("heatmap").alias("pct_from_baseline"),
+        stats.alias("stats"),
     )
     scores = change_scores(series)
     return (

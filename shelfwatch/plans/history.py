@@ -49,7 +49,8 @@ def store_history(history: DataFrame, folder: str) -> None:
 def merge_daily_files(daily: DataFrame, folder: str) -> None:
     """Append the first copy of every observation that the stored price table lacks. A rerun adds nothing."""
     quarantine_bad_dates(daily, folder)
-    history_table(daily.sparkSession, folder).insert_missing(first_copies(valid_rows(daily.drop("file_name"))), IDENTITY)
+    observations = first_copies(valid_rows(daily.drop("file_name")))
+    history_table(daily.sparkSession, folder).insert_missing(observations, IDENTITY)
 
 
 def upsert_weekly_cells(incoming: DataFrame, folder: str) -> DataFrame:
@@ -69,7 +70,8 @@ def upsert_weekly_cells(incoming: DataFrame, folder: str) -> DataFrame:
         .join(incoming.selectExpr(*CELL, "true AS came_in"), list(CELL), "left")
         .select(*CELL, "median_price", action.alias("action"))
     )
-    return fill_week_gaps(WeeklySeries(cells, stored.keys, stored.calendar)).fillna({"action": "gap"}).drop("week_index")
+    gapless = fill_week_gaps(WeeklySeries(cells, stored.keys, stored.calendar))
+    return gapless.fillna({"action": "gap"}).drop("week_index")
 
 
 def stored_series(spark: SparkSession, folder: str) -> DataFrame:

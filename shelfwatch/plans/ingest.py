@@ -127,7 +127,9 @@ def stored_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored snapshot of either feed: its days, its conventional file name and its size."""
     prices = PRICE_FEED.snapshots(spark, folder).read()
     baskets = BASKET_FEED.snapshots(spark, folder).read()
-    rows = prices.selectExpr(f"'{PRICE_FEED.name}' AS feed", "run_date AS first_day", "run_date AS last_day", "source_id")
+    rows = prices.selectExpr(
+        f"'{PRICE_FEED.name}' AS feed", "run_date AS first_day", "run_date AS last_day", "source_id"
+    )
     rows = rows.union(baskets.selectExpr(f"'{BASKET_FEED.name}'", "valid_from", "valid_to", "source_id"))
     file_name = F.when(F.col("feed") == PRICE_FEED.name, price_file_name("first_day")).otherwise(
         basket_file_name("first_day", "last_day")

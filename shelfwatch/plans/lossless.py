@@ -42,7 +42,8 @@ def file_ledger(spark: SparkSession, folder: str) -> Table:
 
 def add_history(history: DataFrame, folder: str) -> None:
     """Add the merged price table to the stored observations. The next refresh computes its weeks."""
-    observation_table(history.sparkSession, folder).insert_missing(dated(history).select(*IDENTITY).distinct(), IDENTITY)
+    observations = dated(history).select(*IDENTITY).distinct()
+    observation_table(history.sparkSession, folder).insert_missing(observations, IDENTITY)
 
 
 def refresh_lossless(daily: DataFrame, folder: str, run_date: date, max_files: int | None = None) -> LosslessSummary:

@@ -40,7 +40,8 @@ def rebuild_report(
     """Build the report from all observations, with trends from monthly medians, and write it to `path`."""
     prices = materialize(weekly_and_monthly_prices(history).drop("mean_price"))
     cells = prices.where("period = 'week'").selectExpr("category", "period_start AS week_start", "median_price")
-    monthly = prices.where("period = 'month'").selectExpr("category", "period_start AS month_start", "median_price AS price")
+    months = prices.where("period = 'month'")
+    monthly = months.selectExpr("category", "period_start AS month_start", "median_price AS price")
     series = WeeklySeries.from_cells(cells, baseline_weeks=baseline_weeks)
 
     summary = RebuildSummary(

@@ -16,7 +16,9 @@ def normalize_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the newest daily file, going by the date in its name."""
     rows = daily.newest_snapshot(tables.daily_prices(spark, data_dir))
-    return rows.select("row_id", "file_name", "file_date", "product_id", "merchant", "category_name", "price_date", "price")
+    return rows.select(
+        "row_id", "file_name", "file_date", "product_id", "merchant", "category_name", "price_date", "price"
+    )
 
 
 def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:

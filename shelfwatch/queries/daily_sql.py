@@ -71,7 +71,8 @@ PRICE_CORRECTIONS = f"""
 WITH {DAILY}
 SELECT product_id, merchant, price_date, count(DISTINCT price) AS price_count,
        first(price ORDER BY landed_at, row_id) AS first_price, last(price ORDER BY landed_at, row_id) AS last_price,
-       first(file_name ORDER BY landed_at, row_id) AS first_file, last(file_name ORDER BY landed_at, row_id) AS last_file
+       first(file_name ORDER BY landed_at, row_id) AS first_file,
+       last(file_name ORDER BY landed_at, row_id) AS last_file
 FROM valid WHERE product_id IS NOT NULL AND merchant IS NOT NULL AND price IS NOT NULL
 GROUP BY ALL HAVING price_count >= 2"""
 

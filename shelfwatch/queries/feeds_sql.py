@@ -18,7 +18,8 @@ def _number(text: str) -> str:
 
 
 def _flag(name: str) -> str:
-    return f"CASE (product -> '{name}')::VARCHAR WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE product ->> '{name}' END"
+    return f"""CASE (product -> '{name}')::VARCHAR WHEN 'true' THEN 'True' WHEN 'false' THEN 'False'
+        ELSE product ->> '{name}' END"""
 
 
 _FAILURES = r"""WHEN body IS NULL OR regexp_full_match(body, '[\t-\r\p{Z}]*') THEN 'empty'
@@ -50,7 +51,8 @@ nodes AS (
           UNION ALL SELECT fetch_id, [top_at, sub_at, leaf_at], leaf, sub FROM leaves)),
 parties AS (
     SELECT fetch_id, kind, {_integer("party ->> id_field")} AS id, first(party ->> 'name' ORDER BY party_at) AS name
-    FROM (SELECT fetch_id, 'merchant' AS kind, 'merchant_uuid' AS id_field, {_elements("result -> 'merchants'", "party")}
+    FROM (SELECT fetch_id, 'merchant' AS kind, 'merchant_uuid' AS id_field,
+                 {_elements("result -> 'merchants'", "party")}
           FROM readable
           UNION ALL SELECT fetch_id, 'supplier', 'id', {_elements("result -> 'suppliers'", "party")} FROM readable)
     GROUP BY ALL),

@@ -57,7 +57,8 @@ WITH {SERIES}, {scores()},
 steps AS (SELECT week_start, lag(week_start) OVER (ORDER BY week_start) AS prev_week_start FROM priced_weeks),
 moves AS (
     SELECT steps.*, n.category, {pct_change("n.median_price", "o.median_price")} AS change
-    FROM steps JOIN weekly n USING (week_start) JOIN weekly o ON o.category = n.category AND o.week_start = prev_week_start)
+    FROM steps JOIN weekly n USING (week_start)
+    JOIN weekly o ON o.category = n.category AND o.week_start = prev_week_start)
 SELECT week_start, (row_number() OVER (PARTITION BY week_start ORDER BY round(change, 9) DESC, category))::INT AS rank,
        category, prev_week_start, {rounded("change", 1)} AS pct_change
 FROM moves WHERE change IS NOT NULL QUALIFY rank <= 5"""

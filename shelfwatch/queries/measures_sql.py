@@ -13,7 +13,8 @@ prices AS (
     FROM kept WHERE product_id IS NOT NULL AND merchant IS NOT NULL AND price > 0
     GROUP BY category, product_id, merchant, week_start),
 links AS (
-    SELECT n.category, n.week_start, count(o.price) AS matched_count, coalesce(exp(avg(ln(n.price / o.price))), 1) AS link
+    SELECT n.category, n.week_start, count(o.price) AS matched_count,
+           coalesce(exp(avg(ln(n.price / o.price))), 1) AS link
     FROM prices n LEFT JOIN prices o
     ON o.category = n.category AND o.product_id = n.product_id AND o.merchant = n.merchant AND o.step = n.step - 1
     GROUP BY ALL)

@@ -13,7 +13,8 @@ from shelfwatch.sources import tables
 
 def weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median price of each category in each ISO week: the aggregate that the whole dashboard rests on."""
-    cells = series.weekly_medians(tables.price_history(spark, data_dir)).withColumn("year_week", year_week("week_start"))
+    medians = series.weekly_medians(tables.price_history(spark, data_dir))
+    cells = medians.withColumn("year_week", year_week("week_start"))
     return cells.select("category", "week_start", "year_week", "observation_count", "median_price")
 
 

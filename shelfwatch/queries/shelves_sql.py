@@ -22,7 +22,8 @@ steps AS (
     SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id, merchant ORDER BY price_date) AS opens
     FROM days),
 spells AS (
-    SELECT product_id, merchant, price, min(price_date) AS start_date, max(price_date) AS last_date, count(*) AS date_count
+    SELECT product_id, merchant, price, min(price_date) AS start_date, max(price_date) AS last_date,
+           count(*) AS date_count
     FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY product_id, merchant ORDER BY price_date) AS spell FROM steps)
     GROUP BY product_id, merchant, spell, price)
 SELECT product_id, merchant, start_date, last_date, lead(start_date) OVER offer AS end_date, date_count, price,
@@ -95,7 +96,8 @@ FROM (SELECT *, median(price) OVER (PARTITION BY item, valid_from, valid_to) AS
 BASKET_WEEKLY_PRICES = f"""
 WITH {_BASKETS},
 days AS (SELECT *, unnest(generate_series(valid_from, valid_to, INTERVAL 1 DAY)) AS day FROM baskets),
-prices AS (SELECT item, date_trunc('week', day)::DATE AS week_start, retailer, min(price) AS price FROM days GROUP BY ALL),
+prices AS (
+    SELECT item, date_trunc('week', day)::DATE AS week_start, retailer, min(price) AS price FROM days GROUP BY ALL),
 weeks AS (SELECT item, week_start, count(*) AS retailer_count, median(price) AS median_price FROM prices GROUP BY ALL)
 SELECT * EXCLUDE (previous), {rounded(pct_change("median_price", "previous"), 1)} AS pct_change
 FROM (SELECT *, lag(median_price) OVER (PARTITION BY item ORDER BY week_start) AS previous FROM weeks)"""

@@ -70,7 +70,8 @@ calendar AS (
     FROM (SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
           FROM weekly)),
 dense AS (
-    SELECT * FROM (SELECT DISTINCT {keys} FROM weekly) JOIN calendar ON true LEFT JOIN weekly USING ({keys}, week_start))"""
+    SELECT * FROM (SELECT DISTINCT {keys} FROM weekly) JOIN calendar ON true
+    LEFT JOIN weekly USING ({keys}, week_start))"""
 
 
 def growth(keys: str = "category") -> str:
@@ -90,7 +91,7 @@ growth AS (
            {rounded("typical", 1)} AS pct_typical, {direction("coalesce(round(last_change, 9), 0)")} AS direction,
            CASE WHEN {weeks} = 8 THEN 0 WHEN isfinite(yearly) THEN {rounded("yearly", 2)} END AS cagr
     FROM (SELECT *, last_median / nullif(baseline, 0) AS ratio,
-                 CASE WHEN ratio >= 0 AND {weeks} > 8 THEN (pow(ratio, 365 / (7 * ({weeks} - 8))) - 1) * 100 END AS yearly
+                 IF(ratio >= 0 AND {weeks} > 8, (pow(ratio, 365 / (7 * ({weeks} - 8))) - 1) * 100, NULL) AS yearly
           FROM growth_inputs))"""
 
 
@@ -144,7 +145,8 @@ SERIES = f"{KEPT}, {series()}"
 OFFERS = f"""
 offers AS (
     SELECT *, {WEEK_START} AS week_start FROM price_history
-    WHERE price_date IS NOT NULL AND product_id IS NOT NULL AND merchant IS NOT NULL AND isfinite(price) AND price > 0)"""
+    WHERE price_date IS NOT NULL AND product_id IS NOT NULL AND merchant IS NOT NULL
+      AND isfinite(price) AND price > 0)"""
 
 FILE_DATE = day_first(r"replace(regexp_extract(file_name, 'data_(\d+_\d+_\d+)\.csv$', 1), '_', '-')")
 

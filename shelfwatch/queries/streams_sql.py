@@ -34,7 +34,8 @@ FROM days LEFT JOIN growth USING (category)"""
 STREAM_CURRENT_PRICES = f"""
 WITH {_USED}
 SELECT product_id, merchant, price_date, price, promo, category_name, row_id FROM used
-QUALIFY row_number() OVER (PARTITION BY product_id, merchant ORDER BY price_date DESC, landed_at DESC, row_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY product_id, merchant ORDER BY price_date DESC, landed_at DESC, row_id DESC) = 1"""
 
 STREAM_PRICE_CHANGES = f"""
 WITH {_USED},
@@ -50,7 +51,8 @@ WHERE new_price <> old_price"""
 
 STREAM_LOAD_MONITOR = f"""
 WITH {DAILY}
-SELECT landed_at::DATE - days_in::INT AS window_start, coalesce(merchant, 'not found') AS merchant, count(*) AS row_count,
+SELECT landed_at::DATE - days_in::INT AS window_start, coalesce(merchant, 'not found') AS merchant,
+       count(*) AS row_count,
        count(*) FILTER (price_date IS NULL) AS bad_date_count, count(*) FILTER (price IS NULL) AS no_price_count,
        count(*) FILTER (landed_at::DATE - price_date > 7) AS stale_count
 FROM (SELECT *, unnest(range(7)) AS days_in FROM parsed) GROUP BY 1, 2"""

@@ -43,13 +43,15 @@ FROM yearly n LEFT JOIN yearly o ON o.category = n.category AND o.year = n.year
 MEAN_MEDIAN_GAP = f"""
 WITH {KEPT}, {_YEARLY}
 SELECT *, (row_number() OVER (ORDER BY diff_pct DESC NULLS LAST, year, category))::INT AS rank
-FROM (SELECT year, category, mean_price, median_price, {rounded(pct_change("mean_price", "median_price"), 1)} AS diff_pct
+FROM (SELECT year, category, mean_price, median_price,
+             {rounded(pct_change("mean_price", "median_price"), 1)} AS diff_pct
       FROM yearly)"""
 
 DIRECTION_COUNTS = f"""
 WITH {_STUDY}
 SELECT from_year, 2026 AS to_year, direction, count(*) AS category_count
-FROM (SELECT 2025 AS from_year, direction_25_26 AS direction FROM study UNION ALL SELECT 2024, direction_24_26 FROM study)
+FROM (SELECT 2025 AS from_year, direction_25_26 AS direction FROM study
+      UNION ALL SELECT 2024, direction_24_26 FROM study)
 WHERE direction IS NOT NULL GROUP BY from_year, direction"""
 
 TOP_YEARLY_CHANGE = f"""

@@ -29,10 +29,9 @@ def read_merged_prices(spark: SparkSession, path: str, **options: str) -> DataFr
     Only the columns that a query uses are parsed. `options` go to Spark's CSV reader: a file without quoted line
     breaks can be split over many tasks with `multiLine="false"`.
     """
-    reader = spark.read.options(**READ_OPTIONS, enforceSchema="false").options(**options)
-    text = reader.csv(path)
-    if text.columns and text.columns[-1].endswith("\r"):
-        text = reader.option("lineSep", "\r\n").csv(path)
+    first_line = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    text = spark.read.options(**READ_OPTIONS | {"lineSep": line_end, "enforceSchema": "false"} | options).csv(path)
     named = text.withColumnsRenamed({header: name for name, header in HEADER_NAMES.items()})
     absent = {name: F.lit(None).cast("string") for name in OBSERVATION_COLUMNS if name not in named.columns}
     typed = {

@@ -23,7 +23,7 @@ INPUT_BYTES_PER_STATE_PARTITION = 64 << 20
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str | StructType, **options: str) -> DataFrame:
-    """The rows of the Parquet files that land under `inbox`, as a stream. Options such as `maxFilesPerTrigger` apply."""
+    """The Parquet files that land under `inbox`, as a stream. Options such as `maxFilesPerTrigger` apply."""
     return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(inbox)
 
 
@@ -72,8 +72,14 @@ def replay(rows: DataFrame, time_column: str, job: StreamingJob, folder: str, de
     # The number of state partitions is fixed by a job's first batch, and every one of them is written on each batch.
     partitions = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_STATE_PARTITION)
     partitions = min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    for name in sorted(files.names(staging), key=lambda name: int(name.partition("=")[2])):
+    names = sorted(files.names(staging), key=lambda name: int(name.partition("=")[2]))
+    for name in names:
         files.rename(f"{staging}/{name}", f"{inbox}/{name.replace('=', '-')}")
-        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            # Each delivery drops the state that expired before it, so only the last needs an extra batch for that.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(name == names[-1]),
+        }
+        with temporary_settings(spark, settings):
             queries = job(read_inbox(spark, inbox, rows.schema), folder)
         await_all(queries)

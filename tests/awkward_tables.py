@@ -29,7 +29,8 @@ MERCHANTS = ["North", "north", "North ", "not found", "", None]
 NAMES = ['Milk "fresh", 1L', "Soap\r\n500g", "back\\slash x6", " padded ", "", "Γάλα 1,5L", None]
 FLAGS = ["0", "1", "True", "False", "true", None]
 ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -1.5, 125.0, 2.675, 1.005]
-BAD_DATES = [None, "", "31-2-2027", "2027-01-05", " 5-1-2027", "5-1-2027\n", "5-1-27", "5/1/2027", "٥-١-٢٠٢٧", "1-1-0000"]
+IMPOSSIBLE_DATES = ["31-2-2027", "1-1-0000"]
+BAD_DATES = [None, "", "2027-01-05", " 5-1-2027", "5-1-2027\n", "5-1-27", "5/1/2027", "٥-١-٢٠٢٧", *IMPOSSIBLE_DATES]
 
 
 def _price(rng: random.Random, day: date) -> float | None:
@@ -64,7 +65,8 @@ def _date_text(rng: random.Random, day: date) -> str | None:
 
 def _history(rng: random.Random) -> list[dict]:
     weeks = [week for week in range(115) if week not in (2, 40, 113)] + [0, 1, 62, 112, 114] * 5
-    rows = [_observation(rng, FIRST_MONDAY + timedelta(weeks=rng.choice(weeks), days=rng.randrange(4))) for _ in range(2500)]
+    days = [FIRST_MONDAY + timedelta(weeks=rng.choice(weeks), days=rng.randrange(4)) for _ in range(2500)]
+    rows = [_observation(rng, day) for day in days]
     sample = rng.sample(rows, 200)
     rows += sample
     rows += [{**row, "price_date": None} for row in sample[:20]]
@@ -139,7 +141,9 @@ def _price_feeds(rng: random.Random) -> list[dict]:
     def document() -> str:
         return price_document(
             [listed_product() for _ in range(rng.randrange(8))],
-            merchants=[{"merchant_uuid": rng.choice(ids), "name": rng.choice(MERCHANTS)} for _ in range(rng.randrange(5))],
+            merchants=[
+                {"merchant_uuid": rng.choice(ids), "name": rng.choice(MERCHANTS)} for _ in range(rng.randrange(5))
+            ],
             suppliers=[{"id": rng.choice(ids), "name": rng.choice(NAMES)} for _ in range(rng.randrange(5))],
             categories=[node("sub_categories") for _ in range(rng.randrange(4))],
         )
@@ -152,16 +156,19 @@ def _price_feeds(rng: random.Random) -> list[dict]:
 
 def _basket_feeds(rng: random.Random) -> list[dict]:
     def entry() -> dict:
-        names = rng.sample(["item", "Item", "item 2", "price", "from", "retailer", "a.b", "ποιότητα", ""], rng.randrange(5))
-        return {name: rng.choice(["leeks", "a=b|c", "", 1.5, "1.5", 2, True, None, [1, "x"], {"k": 1}]) for name in names}
+        names = ["item", "Item", "item 2", "price", "from", "retailer", "a.b", "ποιότητα", ""]
+        values = ["leeks", "a=b|c", "", 1.5, "1.5", 2, True, None, [1, "x"], {"k": 1}]
+        return {name: rng.choice(values) for name in rng.sample(names, rng.randrange(5))}
 
     def document() -> str:
         shops = rng.sample(["north", "North", "a.b", ""], rng.randrange(4))
         baskets = {shop: rng.choice([[entry() for _ in range(3)], [entry()] * 2, [], None]) for shop in shops}
-        return basket_document(baskets, rng.choice(["28-12-2026", "4-1-2027"]), rng.choice(["10-1-2027", "10-01-2027", "3-1-2027"]))
+        first, last = rng.choice(["28-12-2026", "4-1-2027"]), rng.choice(["10-1-2027", "10-01-2027", "3-1-2027"])
+        return basket_document(baskets, first, last)
 
     broken = [None, "", "{", "[]", basket_document({}, last="31-2-2027"), '{"from": "4-1-2027", "to": "5-1-2027"}']
-    misshapen = '{"from": "1-2-2027", "to": "7-2-2027", "retailers": {"a": 5, "b": {}, "c": {"basket": [{"item": "x"}]}}}'
+    retailers = {"a": 5, "b": {}, "c": {"basket": [{"item": "x"}]}}
+    misshapen = json.dumps({"from": "1-2-2027", "to": "7-2-2027", "retailers": retailers})
     return _fetched(rng, [document() for _ in range(30)] + broken + [misshapen])
 
 
@@ -188,7 +195,8 @@ def _archive(rng: random.Random) -> list[dict]:
         row = _observation(rng, FIRST_MONDAY + timedelta(days=rng.randrange(100)))
         day = row.pop("price_date")
         price = rng.choice([row["price"]] * 5 + ["2.5", "2.50", "n/a"])
-        prices.append({**row, "name": row.pop("product_name"), "date": _date_text(rng, day), "price": price, "extra": 1})
+        name = row.pop("product_name")
+        prices.append({**row, "name": name, "date": _date_text(rng, day), "price": price, "extra": 1})
         period = {"from": _date_text(rng, FIRST_MONDAY), "to": _date_text(rng, FIRST_MONDAY + timedelta(days=6))}
         fields = {name: rng.choice(["1", 'a "b", c', None]) for name in ("grade", "Grade", "grade 2", "a.`b`")}
         baskets.append({"retailer": rng.choice(MERCHANTS), **period, **fields})
@@ -198,7 +206,8 @@ def _archive(rng: random.Random) -> list[dict]:
     good = files["data_0.csv"]
     files |= {"data.csv": good, "DATA_1.CSV": good, "data_1.csv.tmp": good, "data_.csv": good, "notes.txt": '"'}
     files |= {"data_a.csv": None, "data_b.csv": "", "data_c.csv": "\r\n\n", "data_d.csv": "date,price"}
-    files |= {"data_e.csv": good + '"open', "data_f.csv": "date,price\n1-1-2025,1,\n", "fresh_basket_a.csv": 'a,"b\n1,2'}
+    files |= {"data_e.csv": good + '"open', "data_f.csv": "date,price\n1-1-2025,1,\n"}
+    files |= {"fresh_basket_a.csv": 'a,"b\n1,2'}
     return archive_rows(files)
 
 

@@ -73,7 +73,7 @@ def fetches(spark: SparkSession, *rows: Mapping) -> DataFrame:
 
 def product(barcode: str | None, prices, day: str = "30-12-2024", **fields) -> dict:
     """A feed product. Plain numbers in `prices` are offered by merchant 1."""
-    entries = prices and [{"merchant_uuid": 1, "price": entry} if isinstance(entry, float) else entry for entry in prices]
+    entries = prices and [{"merchant_uuid": 1, "price": item} if isinstance(item, float) else item for item in prices]
     defaults = {"name": "Milk 1L", "category": [1], "supplier": 7, "monimi_meiosi": 0, "promo": False}
     extra_fields = json.dumps({"date": day, "unit": "l"})
     return {"barcode": barcode, **defaults, "extra_fields": extra_fields, "prices": entries, **fields}

@@ -35,7 +35,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Fail unless both lists hold the same rows equally often, in any order."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     differing = [(left, right) for left, right in zip(actual, expected) if not _close(left, right)]
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}: {differing[:1] or actual[-3:]}"
+    example = differing[:1] or actual[-3:]
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}: {example}"
     assert not differing, f"{len(differing)} rows differ, such as {differing[:2]}"
 
 

@@ -1,11 +1,13 @@
 """The commands, run on raw JSON and CSV files as collectors leave them."""
 
 import json
+from datetime import date
 
 import pytest
 
 from shelfwatch.cli import main
 from shelfwatch.sources import landed
+from shelfwatch.sources.csv_files import read_merged_prices
 from shelfwatch.sources.tables import DAILY_SCHEMA
 from shelfwatch.streaming.offers import current_price_table
 from tests.builders import basket_document, daily_rows, price_document, product, rows_of, write_parquet
@@ -23,7 +25,8 @@ def land(folder, files: dict[str, str]) -> str:
 
 
 def reported(path) -> dict[str, list]:
-    return {entry["name"]: entry["weekly_median"] for entry in json.loads(path.read_text(encoding="utf-8"))["categories"]}
+    report = json.loads(path.read_text(encoding="utf-8"))
+    return {entry["name"]: entry["weekly_median"] for entry in report["categories"]}
 
 
 def test_empty_and_oddly_named_files_are_listed_once(spark, tmp_path):
@@ -36,11 +39,12 @@ def test_ingest_and_refresh_from_the_snapshots(tmp_path, capsys):
     document = price_document([product("001", [1.0, 2.0])])
     prices = land(tmp_path / "prices", {"east/a.json": document, "west/a.json": document, "west/b.json": ""})
     baskets = land(tmp_path / "baskets", {"a.json": basket_document({"north": [{"item": "leeks"}]})})
-    main(["ingest", "--prices", prices, "--baskets", baskets, "--output", str(tmp_path / "out"), "--run-date", "9999-01-01"])
+    output = str(tmp_path / "out")
+    main(["ingest", "--prices", prices, "--baskets", baskets, "--output", output, "--run-date", "9999-01-01"])
     listed = [line.replace(" ", "").split("|")[1:-1] for line in capsys.readouterr().out.splitlines() if ".csv" in line]
     assert [(row[0], *row[-2:]) for row in listed] == [("prices", "2", "4"), ("basket", "1", "1")]
 
-    main(["refresh", "--lossless", "--ingested", str(tmp_path / "out"), "--state", str(tmp_path / "state")])
+    main(["refresh", "--lossless", "--ingested", output, "--state", str(tmp_path / "state")])
     assert reported(tmp_path / "state" / "report.json") == {"Food": [1.5]}
 
 
@@ -51,11 +55,24 @@ def test_publish(tmp_path, capsys):
     assert reported(tmp_path / "site" / "report.json") == {"Γάλα": [1.5]}
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("header", ["price,date,name", '"price","date","name"'])
+def test_merged_files_are_read_by_header_name(spark, tmp_path, line_end, header):
+    lines = [header, '1.25,2025-01-02,"a ""b""\nc"', "n/a,,d", ""]
+    (tmp_path / "merged.csv").write_bytes(line_end.join(lines).encode())
+    rows = read_merged_prices(spark, str(tmp_path / "merged.csv"))
+    assert rows_of(rows, "product_name", "price_date", "price", "merchant") == [
+        ('a "b"\nc', date(2025, 1, 2), 1.25, None),
+        ("d", None, None, None),
+    ]
+
+
 def test_rebuild_from_a_merged_file_and_then_refresh(tmp_path):
     land(tmp_path, {"merged.csv": 'price,name,date,category_name\n1.25,"Milk ""fresh""\n1L",2025-01-02,"Food, Γάλα"\n'})
     report = tmp_path / "state" / "report.json"
     main(["rebuild", "--history", str(tmp_path / "merged.csv"), "--report", str(report)])
-    main(["refresh", "--daily", land(tmp_path / "daily", {"data_9_1_2025.csv": DAILY_FILE}), "--state", str(report.parent)])
+    daily = land(tmp_path / "daily", {"data_9_1_2025.csv": DAILY_FILE})
+    main(["refresh", "--daily", daily, "--state", str(report.parent)])
     assert reported(report) == {"Γάλα": [1.25, 1.5]}
 
 

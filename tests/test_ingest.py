@@ -37,7 +37,7 @@ def test_names_come_from_the_same_document(spark):
     elsewhere = price_document([], merchants=[{"merchant_uuid": 9, "name": "Elsewhere"}], categories=[])
     documents = parse_price_documents(fetches(spark, fetch(1, body), fetch(2, elsewhere)))
 
-    columns = ("product_id", "price_date", "category_name", "category_codes", "promo", "supplier_name", "merchant", "price")
+    columns = "product_id price_date category_name category_codes promo supplier_name merchant price".split()
     assert rows_of(price_observations(documents), *columns) == [
         ("001", date(2024, 12, 30), "Food, Dairy, Γάλα", "[1, 10, 100]", "False", "Hill Farm", "North", 1.5),
         ("001", date(2024, 12, 30), "Food, Dairy, Γάλα", "[1, 10, 100]", "False", "Hill Farm", "not found", 1.6),

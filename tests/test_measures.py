@@ -21,7 +21,8 @@ from tests.comparison import assert_same_rows, run_sql
 def least_squares_index(cells: dict[tuple[str, date], float]) -> dict[date, float | None]:
     """The index from a regression with one dummy per product and month."""
     products, months = (sorted({cell[side] for cell in cells}) for side in (0, 1))
-    design = np.array([[p == product for p in products] + [m == month for m in months] for product, month in cells], float)
+    dummies = [[p == product for p in products] + [m == month for m in months] for product, month in cells]
+    design = np.array(dummies, float)
     effects = np.linalg.lstsq(design, np.log(list(cells.values())))[0][len(products) :]
     linked = {months[0]}
     for _ in months:
@@ -59,7 +60,8 @@ def test_the_fixed_effects_index_on_the_sample_tables(spark, data_root):
     cells = defaultdict(dict)
     for row in run_sql(sql, data_root / "sf0.01").to_pylist():
         cells[row["category"]][row["product_id"], row["month_start"]] = row["price"]
-    assert_same_rows(measures.fixed_effects_price_index(spark, str(data_root / "sf0.01")).collect(), expected_indexes(cells))
+    index = measures.fixed_effects_price_index(spark, str(data_root / "sf0.01"))
+    assert_same_rows(index.collect(), expected_indexes(cells))
 
 
 def test_a_dearer_newcomer_moves_no_index(spark):
@@ -77,12 +79,14 @@ def test_a_dearer_newcomer_moves_no_index(spark):
 def test_median_polish_finds_the_common_movement_despite_an_outlier(spark):
     prices = {"a": [1, 1.1, 1.5], "b": [4, 4.4, 6], "c": [None, 22, 30], "d": [2, 200, 3]}
     index = indexes.median_polish_index(weekly_medians(history(spark, weekly_observations(prices))))
-    assert [value for _, value in rows_of(index, "week_start", "price_index")] == pytest.approx([100, 110, 150], rel=1e-3)
+    values = [value for _, value in rows_of(index, "week_start", "price_index")]
+    assert values == pytest.approx([100, 110, 150], rel=1e-3)
 
 
 def test_a_shrinking_pack_raises_the_unit_price(spark):
     shelf = [(0, "Rice 500g", 2.0), (0, "Rice 1kg", 3.0), (0, "Rice bags x4", 2.0), (1, "Rice 400g", 2.0)]
-    shelf += [(1, "Rice, loose", 9.0), (1, "Rice 0g", 9.0), (1, "Rice 400g", 0.0), (1, "Rice 400g", math.nan), (1, None, 9.0)]
+    shelf += [(1, name, 9.0) for name in ("Rice, loose", "Rice 0g", None)]
+    shelf += [(1, "Rice 400g", price) for price in (0.0, math.nan)]
     rows = history(spark, (observation(monday(week), price, product_name=name) for week, name, price in shelf))
     assert rows_of(distortions.unit_price_medians(rows, distortions.pack_sizes(rows))) == [
         ("milk", monday(0), "kg", 2, 3.5, 0.75),
@@ -116,7 +120,8 @@ def assert_rank_within(estimate: float, prices: list[float], quantile: float, er
 
 
 def test_approximate_quantiles_stay_within_their_rank_error(large_groups):
-    prices = {name: sorted(group["price"]) for name, group in large_groups.select("category", "price").toArrow().to_pandas().groupby("category")}
+    rows = large_groups.select("category_name", "price").toArrow().to_pandas()
+    prices = {name: sorted(group["price"]) for name, group in rows.groupby("category_name")}
     weekly = sketches.approx_weekly_medians(large_groups).collect()
     yearly = sketches.yearly_quantiles(sketches.monthly_price_sketches(large_groups)).collect()
     assert len(weekly) == len(yearly) == 2
@@ -130,7 +135,8 @@ def test_approximate_quantiles_stay_within_their_rank_error(large_groups):
 
 
 def test_stored_sketches_give_the_quantiles_of_the_sample_tables(spark, data_root):
-    sql = f"WITH {KEPT} SELECT category, year, list(price ORDER BY price) AS prices FROM kept WHERE price IS NOT NULL GROUP BY ALL"
+    sql = f"""WITH {KEPT} SELECT category, year, list(price ORDER BY price) AS prices FROM kept
+              WHERE price IS NOT NULL GROUP BY ALL"""
     prices = {(row["category"], row["year"]): row["prices"] for row in run_sql(sql, data_root / "sf0.01").to_pylist()}
     estimates = measures.approx_yearly_quantiles(spark, str(data_root / "sf0.01")).collect()
     assert {(row.category, row.year) for row in estimates} == set(prices)
@@ -140,11 +146,12 @@ def test_stored_sketches_give_the_quantiles_of_the_sample_tables(spark, data_roo
 
 
 def test_distinct_estimates_are_close_and_unmoved_by_repeats(large_groups):
-    estimates = rows_of(sketches.approx_coverage(large_groups), "category", "month_start", "product_count", "offer_count")
-    rows = large_groups.select("category", "price_date", "product_id", "merchant").toArrow().to_pandas()
+    estimates = rows_of(sketches.approx_coverage(large_groups).drop("row_count"))
+    rows = large_groups.select("category_name", "price_date", "product_id", "merchant").toArrow().to_pandas()
     for category, month, products, offers in estimates:
-        group = rows[(rows.category == category) & (rows.price_date.map(lambda day: day.replace(day=1)) == month)]
+        in_month = rows.price_date.map(lambda day: day.replace(day=1)) == month
+        group = rows[(rows.category_name == category) & in_month]
         assert products == pytest.approx(group.product_id.nunique(), rel=0.05)
         assert offers == pytest.approx(len(group[["product_id", "merchant"]].dropna().drop_duplicates()), rel=0.05)
     for repeated in (large_groups.union(large_groups).repartition(5), large_groups.coalesce(1)):
-        assert rows_of(sketches.approx_coverage(repeated), "category", "month_start", "product_count", "offer_count") == estimates
+        assert rows_of(sketches.approx_coverage(repeated).drop("row_count")) == estimates

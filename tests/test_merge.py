@@ -13,9 +13,10 @@ from shelfwatch.sources.archive import PRICE_FILES
 from tests.builders import archive, rows_of
 from tests.conftest import Stopped
 
+QUOTED_NAME = '"Milk ""fresh"",\n1L"'
 PRICE_ARCHIVE = {
-    "data_10_1_2025.csv": 'price,name,date,product_id\r\n1.50,"Milk ""fresh"",\n1L",9-1-2025,001\r\n2,Oil,1-12-2024\r\n',
-    "data_9_1_2025.csv": 'product_id,name,date,price\n001,"Milk ""fresh"",\n1L",09-01-2025,1.5\n\n002,12" pizza,2-1-2025,n/a',
+    "data_10_1_2025.csv": f"price,name,date,product_id\r\n1.50,{QUOTED_NAME},9-1-2025,001\r\n2,Oil,1-12-2024\r\n",
+    "data_9_1_2025.csv": f'product_id,name,date,price\n001,{QUOTED_NAME},09-01-2025,1.5\n\n002,12" pizza,2-1-2025,n/a',
     "data_backup.csv": "product_id,date\n003,31-2-2025\n004,\n",
     "data_empty.csv": "",
     "data_header.csv": "product_id,date\n",
@@ -60,7 +61,7 @@ def test_the_basket_merge_keeps_the_union_of_all_columns(spark, tmp_path):
     files = {
         "fresh_basket_b.csv": "item,Grade,retailer,from,to,never filled\nleeks,1,north,6-1-2025,12-1-2025,\n",
         "fresh_basket_a.csv": "to,from,grade,item,retailer\n5-1-2025,30-12-2024,2,leeks,north\n",
-        "fresh_basket_c.csv": "retailer,from,to,item,grade\nnorth,30-12-2024,05-01-2025,leeks,2\nnorth,30-12-2024,soon\n",
+        "fresh_basket_c.csv": "retailer,from,to,item,grade\nnorth,30-12-2024,05-01-2025,leeks,2\nnorth,,soon\n",
     }
     _, summary = merge.merge_basket_archive(archive(spark, files), str(tmp_path))
     assert summary == (3, 0, 1, 1, 2)

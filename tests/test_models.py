@@ -42,17 +42,20 @@ def repeatable_result(spark, data_root):
 
 def test_forecasts_are_no_worse_than_repeating_the_last_price(repeatable_result, data_root):
     rows = repeatable_result(models.forecast_category_prices)
-    sql = f"""WITH {SERIES}, split AS (SELECT *, week_index >= (SELECT count(*) - 8 FROM calendar) AS held_out FROM dense)
+    sql = f"""WITH {SERIES},
+        split AS (SELECT *, week_index >= (SELECT count(*) - 8 FROM calendar) AS held_out FROM dense)
         SELECT category, week_start, median_price, naive FROM split JOIN (
             SELECT category, last(median_price ORDER BY week_start) AS naive FROM split
             WHERE NOT held_out AND median_price > 0 GROUP BY ALL HAVING count(*) >= 8) USING (category)
         WHERE held_out"""
-    assert_same_rows([row[:4] for row in rows], [row.values() for row in run_sql(sql, data_root / "sf0.01").to_pylist()])
+    expected = [row.values() for row in run_sql(sql, data_root / "sf0.01").to_pylist()]
+    assert_same_rows([row[:4] for row in rows], expected)
     assert all(0 < row.forecast_median < math.inf for row in rows)
 
     known = [row for row in rows if (row.actual_median or 0) > 0]
     model, naive = (
-        statistics.mean(abs(row[name] / row.actual_median - 1) for row in known) for name in ("forecast_median", "naive_median")
+        statistics.mean(abs(row[name] / row.actual_median - 1) for row in known)
+        for name in ("forecast_median", "naive_median")
     )
     assert len(known) >= 200
     assert model <= 1.2 * naive
@@ -61,7 +64,8 @@ def test_forecasts_are_no_worse_than_repeating_the_last_price(repeatable_result,
 def test_a_steady_trend_is_continued_and_held_out_weeks_stay_unseen(spark):
     rising = [1.01**week for week in range(40)]
     for held_out in (rising[32:], [500.0] * 8):
-        series = series_of(spark, {"rising": rising[:32] + held_out, "brief": [None] * 25 + [1.0] * 15, "free": [0.0] * 40})
+        too_little_history = {"brief": [None] * 25 + [1.0] * 15, "free": [0.0] * 40}
+        series = series_of(spark, {"rising": rising[:32] + held_out, **too_little_history})
         forecasts = rows_of(forecast_prices(series, held_out_weeks=8), "week_start", "category", "forecast_median")
         assert_same_rows(forecasts, [(monday(week), "rising", rising[week]) for week in range(32, 40)])
 
@@ -150,7 +154,8 @@ def test_clusters_explain_most_of_the_variation(repeatable_result, data_root):
 
 
 def test_equal_trajectories_share_a_cluster(spark):
-    prices = {"a": [1] * 8 + [2, None], "b": [3] * 8 + [6, 6], "c": [1] * 10, "free": [0] * 10, "late": [None] * 8 + [1, 1]}
+    prices = {"a": [1] * 8 + [2, None], "b": [3] * 8 + [6, 6], "c": [1] * 10}
+    prices |= {"free": [0] * 10, "late": [None] * 8 + [1, 1]}
     clusters = dict(rows_of(cluster_trajectories(series_of(spark, prices)), "category", "cluster"))
     assert set(clusters) == {"a", "b", "c"}
     assert clusters["a"] == clusters["b"] != clusters["c"]

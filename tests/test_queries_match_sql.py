@@ -47,11 +47,12 @@ def statement(name: str) -> str | None:
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def run(request, spark, data_root, tmp_path_factory):
-    """A folder of tables, and the pending result of each selected query. Small queries overlap well, so they share a pool."""
+    """A folder of tables, and the pending result of each selected query. The queries share a pool of threads."""
     if request.param == "sample":
         folder = data_root / "sf0.001"
     else:
-        folder = write_tables(tmp_path_factory.mktemp(request.param), **(awkward_tables() if request.param == "awkward" else {}))
+        rows = awkward_tables() if request.param == "awkward" else {}
+        folder = write_tables(tmp_path_factory.mktemp(request.param), **rows)
 
     def result(name: str):
         session = spark.newSession()

@@ -46,7 +46,8 @@ def test_the_light_refresh_file_by_file(spark, tmp_path):
         ("skipped", False, [1.12, 3.0]),
         ("updated", True, [1.12, 3.0, None, 3.0]),
     ]
-    assert rows_of(refresh.active_week_table(spark, str(tmp_path)).read(), "product_id", "price") == [("a", 2.0), ("b", 4.0)]
+    active_rows = refresh.active_week_table(spark, str(tmp_path)).read()
+    assert rows_of(active_rows, "product_id", "price") == [("a", 2.0), ("b", 4.0)]
     assert (1.125,) in rows_of(stored.stored_series(spark, str(tmp_path)), "median_price")
 
 
@@ -72,7 +73,8 @@ def test_a_mostly_stale_file_is_applied_once_although_it_sets_the_mark_back(spar
 def test_only_an_empty_folder_is_bootstrapped(spark, tmp_path):
     summary = refresh.refresh_report(first_files(spark, 3), str(tmp_path), TODAY)
     assert summary == refresh.RefreshSummary("bootstrapped", date(2025, 1, 7), files_applied=3, duplicates_removed=1)
-    assert rows_of(stored.quarantine_table(spark, str(tmp_path)).read(), "price_date", "reason") == [("someday", "bad_date")]
+    quarantined = stored.quarantine_table(spark, str(tmp_path)).read()
+    assert rows_of(quarantined, "price_date", "reason") == [("someday", "bad_date")]
     assert refresh.refresh_report(first_files(spark), str(tmp_path), TODAY).action == "updated"
     assert reported_medians(tmp_path) == [4.0, None, 3.0]
 
@@ -138,7 +140,9 @@ def test_merging_daily_files_again_inserts_nothing(spark, tmp_path, stop_before_
 
 def test_upserting_cells_twice_leaves_the_series_the_same(spark, tmp_path):
     def cells(*rows):
-        records = ({"category": name, "week_start": date(2025, 1, day), "median_price": price} for name, day, price in rows)
+        records = (
+            {"category": name, "week_start": date(2025, 1, day), "median_price": price} for name, day, price in rows
+        )
         return local_table(spark, records, stored.SERIES_SCHEMA)
 
     stored.series_table(spark, str(tmp_path)).overwrite(cells(("milk", 6, 1.0), ("milk", 13, 2.0)))

@@ -71,7 +71,8 @@ def test_a_week_closes_seven_days_after_its_sunday(spark, tmp_path):
         (date(2025, 1, 20), 0, None),
         (date(2026, 6, 1), 1, 9.0),
     ]
-    assert rows_of(quarantine_table(spark, feed.output).read(), "reason", "price") == [("bad_date", 1.0), ("late", 50.0)]
+    set_aside = quarantine_table(spark, feed.output).read()
+    assert rows_of(set_aside, "reason", "price") == [("bad_date", 1.0), ("late", 50.0)]
 
 
 def test_a_stale_row_never_overwrites_the_current_price(spark, tmp_path):
