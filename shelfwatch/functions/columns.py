@@ -1,4 +1,6 @@
-"""The argument type that all column functions share."""
+"""Small conveniences for passing and naming columns."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, for `select` and `agg`."""
+    return [column.alias(name) for name, column in columns.items()]

@@ -1,5 +1,7 @@
 """Patterns of price development: k-means over the rows of the heatmap."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -8,29 +10,31 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.numbers import pct_change
 from shelfwatch.operators.growth import change_from_baseline
-from shelfwatch.operators.series import WeeklySeries, as_lists, fill_forward
-from shelfwatch.session import materialize
+from shelfwatch.operators.series import WeeklySeries, fill_forward, in_week_order
+from shelfwatch.session import concurrently, materialize
 
 CLUSTER_COUNT = 5
-SEED = 1
+SEEDS = (1, 2, 3, 4)
 TRAJECTORIES_PER_TASK = 100_000
 
 
 def trajectories(series: WeeklySeries) -> DataFrame:
     """Per key with a positive baseline: its change from it in every later week. A gap keeps the price before it."""
     calendar = series.calendar
-    filled = fill_forward(series)
-    cells = (
-        change_from_baseline(series, filled)
+    changes = in_week_order(pct_change("filled_median", "baseline"))
+    return (
+        change_from_baseline(series, fill_forward(series))
         .where("baseline > 0")
-        .withColumn("change", pct_change("filled_median", "baseline"))
+        .groupBy(*series.keys, "baseline")
+        .agg(F.slice(changes, calendar.baseline_weeks + 1, calendar.week_count).alias("trajectory"))
     )
-    trajectory = F.slice("change", calendar.baseline_weeks + 1, calendar.week_count).alias("trajectory")
-    return as_lists(cells, [*series.keys, "baseline"], ["change"]).select(*series.keys, "baseline", trajectory)
 
 
 def cluster_trajectories(series: WeeklySeries, clusters: int = CLUSTER_COUNT) -> DataFrame:
-    """Each key's `cluster`, and the Euclidean `distance` of its trajectory from the cluster's mean."""
+    """Each key's `cluster`, and the Euclidean `distance` of its trajectory from the cluster's mean.
+
+    K-means can settle on a poor grouping, above all around outliers, so the best of several seeds is taken.
+    """
     keys = series.keys
     paths = materialize(trajectories(series))
     count = paths.count()
@@ -40,7 +44,8 @@ def cluster_trajectories(series: WeeklySeries, clusters: int = CLUSTER_COUNT) ->
     # The seeding of k-means depends on the layout of the rows, so the layout is made to depend on the rows alone.
     laid_out = paths.repartition(count // TRAJECTORIES_PER_TASK + 1, *keys).sortWithinPartitions(*keys)
     points = materialize(laid_out.withColumn("features", array_to_vector("trajectory")))
-    model = KMeans(k=clusters, seed=SEED, maxIter=50, initSteps=3, predictionCol="cluster").fit(points)
+    fits = (partial(KMeans(k=clusters, seed=seed, predictionCol="cluster").fit, points) for seed in SEEDS)
+    model = min(concurrently(paths.sparkSession, *fits), key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
 
     assigned = model.transform(points)
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))

@@ -4,6 +4,7 @@ Each key's level and trend are fitted to its own log prices. How many weeks make
 trusted, are learned from all keys together by backtesting on the periods before the forecast.
 """
 
+from dataclasses import replace
 from itertools import product
 from typing import NamedTuple
 
@@ -48,7 +49,7 @@ def forecast_prices(series: WeeklySeries, held_out_weeks: int = 0, horizon: int
     """
     calendar, keys = series.calendar, list(series.keys)
     start = calendar.week_count - held_out_weeks
-    cells = fill_week_gaps(WeeklySeries(series.cells, series.keys, calendar.extended(horizon)))
+    cells = fill_week_gaps(replace(series, calendar=calendar.extended(max(horizon - held_out_weeks, 0))))
     training = cells.where(f"median_price > 0 AND week_index < {start}")
     fits = materialize(_fit(training, keys, [start - period * horizon for period in range(BACKTEST_PERIODS + 1)]))
 

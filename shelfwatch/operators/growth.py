@@ -57,41 +57,36 @@ def heatmap(series: WeeklySeries) -> DataFrame:
     return after_baseline(change_from_baseline(series, fill_week_gaps(series)), series.calendar)
 
 
-def baseline_growth(series: WeeklySeries, labels: DirectionLabels = GREEK_LABELS) -> DataFrame:
-    """Per key: its baseline, its last and its typical change from it, the direction, and compound annual growth."""
-    calendar = series.calendar
+def growth_aggregates(calendar: Calendar, labels: DirectionLabels = GREEK_LABELS) -> list[Column]:
+    """The columns of `baseline_growth`, as aggregates over one key's cells of `change_from_baseline`."""
     is_last = F.col("week_start") == date_literal(calendar.last)
     is_later = F.col("week_start") > date_literal(calendar.baseline_end)
-    change = F.col("pct_from_baseline")
-    summary = (
-        change_from_baseline(series)
-        .groupBy(*series.keys)
-        .agg(
-            F.max("baseline").alias("baseline"),
-            F.max(F.when(is_last, F.col("median_price"))).alias("last_median"),
-            F.max(F.when(is_last, change)).alias("last_change"),
-            F.median(F.when(is_later, change)).alias("typical_change"),
-        )
-    )
-    return summary.select(
-        *series.keys,
-        "baseline",
-        "last_median",
-        rounded("last_change", 1).alias("pct_from_baseline"),
-        rounded("typical_change", 1).alias("pct_typical"),
-        direction(denoised("last_change"), labels, null_label=labels.unchanged).alias("direction"),
-        rounded(_growth_since_baseline(calendar), 2).alias("cagr"),
-    )
-
-
-def _growth_since_baseline(calendar: Calendar) -> Column:
+    baseline = F.max("baseline")
+    last_median = F.max(F.when(is_last, F.col("median_price")))
+    last_change = pct_change(last_median, baseline)
+    return [
+        baseline.alias("baseline"),
+        last_median.alias("last_median"),
+        rounded(last_change, 1).alias("pct_from_baseline"),
+        rounded(F.median(F.when(is_later, F.col("pct_from_baseline"))), 1).alias("pct_typical"),
+        direction(denoised(last_change), labels, null_label=labels.unchanged).alias("direction"),
+        rounded(_growth_since_baseline(last_median, baseline, calendar), 2).alias("cagr"),
+    ]
+
+
+def _growth_since_baseline(last_median: Column, baseline: Column, calendar: Calendar) -> Column:
     """Unknown while the baseline is incomplete, and zero until time has passed since its end."""
     weeks_since = calendar.week_count - calendar.baseline_weeks
     if weeks_since > 0:
-        return compound_growth("last_median", "baseline", years=weeks_since * 7 / DAYS_PER_YEAR)
+        return compound_growth(last_median, baseline, years=weeks_since * 7 / DAYS_PER_YEAR)
     return F.lit(0.0 if weeks_since == 0 else None).cast("double")
 
 
+def baseline_growth(series: WeeklySeries, labels: DirectionLabels = GREEK_LABELS) -> DataFrame:
+    """Per key: its baseline, its last and its typical change from it, the direction, and compound annual growth."""
+    return change_from_baseline(series).groupBy(*series.keys).agg(*growth_aggregates(series.calendar, labels))
+
+
 def linear_trend(
     monthly: DataFrame, keys: Sequence[str] = CATEGORY, min_months: int | Column = MIN_MEDIAN_MONTHS
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.columns import aliased
 from shelfwatch.functions.dates import date_literal, same_week_last_year
 from shelfwatch.functions.numbers import denoised, pct_change, robust_scale, rounded, snap_to_zero
 from shelfwatch.operators.calendar import Calendar, find_calendar
@@ -20,23 +21,19 @@ TOP_COUNT = 5
 MIN_CHANGE_SCALE = 0.5
 
 
-def _compared_medians(calendar: Calendar) -> list[Column]:
-    weeks = {
-        "current_median": calendar.current,
-        "prev_median": calendar.previous,
-        "last_year_median": calendar.year_ago,
-    }
-    week, median = F.col("week_start"), F.col("median_price")
-    return [F.max(F.when(week == date_literal(monday), median)).alias(name) for name, monday in weeks.items()]
-
-
-def _with_changes(medians: DataFrame) -> DataFrame:
-    return medians.withColumns(
-        {
-            "wow_pct": pct_change("current_median", "prev_median"),
-            "yoy_pct": pct_change("current_median", "last_year_median"),
-        }
+def _comparison(calendar: Calendar) -> dict[str, Column]:
+    """The columns of `latest_changes`, as aggregates over one key's cells."""
+    current, previous, year_ago = (
+        F.max(F.when(F.col("week_start") == date_literal(monday), F.col("median_price")))
+        for monday in (calendar.current, calendar.previous, calendar.year_ago)
     )
+    return {
+        "current_median": current,
+        "prev_median": previous,
+        "last_year_median": year_ago,
+        "wow_pct": pct_change(current, previous),
+        "yoy_pct": pct_change(current, year_ago),
+    }
 
 
 def latest_changes(series: WeeklySeries) -> DataFrame:
@@ -44,7 +41,7 @@ def latest_changes(series: WeeklySeries) -> DataFrame:
 
     The three weeks are the same for all keys, and nothing is carried forward into them.
     """
-    return _with_changes(series.cells.groupBy(*series.keys).agg(*_compared_medians(series.calendar)))
+    return series.cells.groupBy(*series.keys).agg(*aliased(_comparison(series.calendar)))
 
 
 def recent_changes(observations: DataFrame, keys: Sequence[str] = CATEGORY) -> DataFrame:
@@ -57,7 +54,7 @@ def recent_changes(observations: DataFrame, keys: Sequence[str] = CATEGORY) -> D
     compared = days_of_weeks(filter(None, (calendar.current, calendar.previous, calendar.year_ago)))
     medians = weekly_medians(on_days(observations, compared), keys)
     with_all_keys = medians.unionByName(coverage.select(*keys), allowMissingColumns=True)
-    return _with_changes(with_all_keys.groupBy(*keys).agg(*_compared_medians(calendar)))
+    return with_all_keys.groupBy(*keys).agg(*aliased(_comparison(calendar)))
 
 
 def weekly_changes(series: WeeklySeries, fill_gaps: bool = True) -> DataFrame:
@@ -70,18 +67,26 @@ def weekly_changes(series: WeeklySeries, fill_gaps: bool = True) -> DataFrame:
     return with_before.withColumn("wow_pct", snap_to_zero((F.try_divide(price, "before") - 1) * 100)).drop("before")
 
 
+def centred_changes(series: WeeklySeries, fill_gaps: bool = True) -> DataFrame:
+    """`weekly_changes` with `centre`, the median of all of the key's changes."""
+    return weekly_changes(series, fill_gaps).withColumn("centre", F.median("wow_pct").over(series.per_key))
+
+
+def score_aggregates(calendar: Calendar, min_scale: float = MIN_CHANGE_SCALE) -> list[Column]:
+    """The columns of `change_scores`, as aggregates over one key's cells of `centred_changes`."""
+    latest = _comparison(calendar)
+    centre = snap_to_zero(F.max("centre"))
+    scale = robust_scale(F.expr("median(abs(wow_pct - centre))"), min_scale)
+    zscore = F.try_divide(latest["wow_pct"] - centre, scale)
+    return aliased({**latest, "centre": centre, "scale": scale, "zscore": zscore})
+
+
 def change_scores(series: WeeklySeries, fill_gaps: bool = True, min_scale: float = MIN_CHANGE_SCALE) -> DataFrame:
     """`latest_changes` with a robust `zscore`: how far the latest weekly change lies from the key's usual ones.
 
     `centre` is the median of all its weekly changes, and `scale` comes from their median absolute deviation.
     """
-    changes = weekly_changes(series, fill_gaps).withColumn("centre", F.median("wow_pct").over(series.per_key))
-    summary = changes.groupBy(*series.keys).agg(
-        snap_to_zero(F.max("centre")).alias("centre"),
-        robust_scale(F.expr("median(abs(wow_pct - centre))"), min_scale).alias("scale"),
-        *_compared_medians(series.calendar),
-    )
-    return _with_changes(summary).withColumn("zscore", F.expr("try_divide(wow_pct - centre, scale)"))
+    return centred_changes(series, fill_gaps).groupBy(*series.keys).agg(*score_aggregates(series.calendar, min_scale))
 
 
 def wow_summary(changes: DataFrame) -> DataFrame:
@@ -96,7 +101,7 @@ def wow_summary(changes: DataFrame) -> DataFrame:
 
 def _largest(rows: DataFrame, metric: str, keys: Sequence[str], count: int, **shown: Column) -> DataFrame:
     best = top(rows.where(F.isnotnull(metric)), [F.desc(denoised(metric)), *keys], count)
-    return best.select("rank", *keys, *(column.alias(name) for name, column in shown.items()))
+    return best.select("rank", *keys, *aliased(shown))
 
 
 def top_wow(changes: DataFrame, keys: Sequence[str] = CATEGORY, count: int = TOP_COUNT) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.columns import aliased
 from shelfwatch.functions.dates import date_literal, week_start
 from shelfwatch.functions.numbers import finite
 from shelfwatch.functions.text import leaf_category
@@ -57,7 +58,7 @@ def pre_aggregate(observations: DataFrame, keys: Sequence[str], *columns: str, *
         dated(observations)
         .where(" AND ".join(f"{key} IS NOT NULL" for key in stored_keys) or "true")
         .groupBy(*stored_keys, *columns)
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .agg(*aliased(aggregates))
     )
     if "category" not in keys:
         return partials

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.numbers import rounded
 from shelfwatch.operators.calendar import Calendar, find_calendar, week_label
-from shelfwatch.operators.frames import local_table, round_columns
-from shelfwatch.operators.growth import baseline_growth, change_from_baseline, linear_trend
-from shelfwatch.operators.highlights import change_scores, top_wow, top_yoy, top_zscore, wow_summary
+from shelfwatch.operators.frames import local_table
+from shelfwatch.operators.growth import change_from_baseline, growth_aggregates, linear_trend
+from shelfwatch.operators.highlights import centred_changes, score_aggregates, top_wow, top_yoy, top_zscore, wow_summary
 from shelfwatch.operators.observations import dated, latest_date, with_category
-from shelfwatch.operators.series import WeeklySeries, as_lists, fill_week_gaps
-from shelfwatch.session import materialize
+from shelfwatch.operators.series import WeeklySeries, in_week_order
+from shelfwatch.session import concurrently, materialize
 
 HEADER_SCHEMA = """
     last_data_date date, week_count bigint, category_count bigint, last_week string, prev_week string,
@@ -45,13 +45,21 @@ def report_header(history: DataFrame) -> DataFrame:
 
 
 def category_statistics(series: WeeklySeries, monthly: DataFrame) -> DataFrame:
-    """Per category: the unrounded `change_scores`, and its finished report `entry`. Trends are fitted to `monthly`."""
+    """Per category: the unrounded changes and score that the highlights rank, and its finished report `entry`.
+
+    All statistics of the series come from one pass over it. Trends are fitted to `monthly`.
+    """
     calendar = series.calendar
-    cells = round_columns(change_from_baseline(series, fill_week_gaps(series)), median_price=2, pct_from_baseline=1)
-    lists = as_lists(cells, series.keys, ["median_price", "pct_from_baseline"]).select(
-        "category",
-        F.col("median_price").alias("weekly_median"),
-        F.slice("pct_from_baseline", calendar.baseline_weeks + 1, calendar.week_count).alias("heatmap"),
+    changes = in_week_order(rounded("pct_from_baseline", 1))
+    summary = (
+        change_from_baseline(series, centred_changes(series))
+        .groupBy("category")
+        .agg(
+            *growth_aggregates(calendar),
+            *score_aggregates(calendar),
+            in_week_order(rounded("median_price", 2)).alias("weekly_median"),
+            F.slice(changes, calendar.baseline_weeks + 1, calendar.week_count).alias("heatmap"),
+        )
     )
     stats = F.struct(
         "cagr",
@@ -69,13 +77,7 @@ def category_statistics(series: WeeklySeries, monthly: DataFrame) -> DataFrame:
         F.col("heatmap").alias("pct_from_baseline"),
         stats.alias("stats"),
     )
-    scores = change_scores(series)
-    return (
-        scores.join(lists, "category")
-        .join(baseline_growth(series), "category")
-        .join(linear_trend(monthly), "category")
-        .select(*scores.columns, entry.alias("entry"))
-    )
+    return summary.join(linear_trend(monthly), "category").withColumn("entry", entry).drop("weekly_median", "heatmap")
 
 
 def weekly_highlights(statistics: DataFrame) -> dict:
@@ -84,9 +86,10 @@ def weekly_highlights(statistics: DataFrame) -> dict:
     def listed(top_five: DataFrame) -> list[dict]:
         return [row.asDict() for row in top_five.withColumnRenamed("category", "name").drop("rank").collect()]
 
-    return {
-        "top5_wow": listed(top_wow(statistics)),
-        "top5_yoy": listed(top_yoy(statistics)),
-        "wow_summary": wow_summary(statistics).first().asDict(),
-        "top5_zscore": listed(top_zscore(statistics)),
+    sections = {
+        "top5_wow": lambda: listed(top_wow(statistics)),
+        "top5_yoy": lambda: listed(top_yoy(statistics)),
+        "wow_summary": lambda: wow_summary(statistics).first().asDict(),
+        "top5_zscore": lambda: listed(top_zscore(statistics)),
     }
+    return dict(zip(sections, concurrently(statistics.sparkSession, *sections.values())))

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.columns import ColumnOrName, as_column
 from shelfwatch.functions.dates import date_literal, month_number
 from shelfwatch.operators.calendar import BASELINE_WEEKS, Calendar, find_calendar
 from shelfwatch.operators.medians import median_and_mean_prices, tally_median
@@ -95,10 +96,9 @@ def fill_forward(series: WeeklySeries) -> DataFrame:
     return fill_week_gaps(series).withColumn("filled_median", F.last("median_price", ignorenulls=True).over(so_far))
 
 
-def as_lists(cells: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key, with each of `values` as a list in week order. Nulls keep their places."""
-    weeks = cells.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("week_start", *values))).alias("weeks"))
-    return weeks.select(*keys, *(f"weeks.{name}" for name in values))
+def in_week_order(value: ColumnOrName) -> Column:
+    """An aggregate over one key's cells: their values as a list in week order. Nulls keep their places."""
+    return F.sort_array(F.collect_list(F.struct("week_start", as_column(value).alias("value"))))["value"]
 
 
 def weekly_and_monthly_prices(observations: DataFrame, keys: Sequence[str] = CATEGORY) -> DataFrame:

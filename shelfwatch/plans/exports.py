@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.calendar import week_label
 from shelfwatch.operators.observations import STORAGE_ORDER, with_finite_prices
-from shelfwatch.operators.series import WeeklySeries, as_lists, fill_week_gaps
+from shelfwatch.operators.series import WeeklySeries, fill_week_gaps, in_week_order
 from shelfwatch.operators.sketches import monthly_price_sketches
+from shelfwatch.session import materialize
 from shelfwatch.sources.csv_files import csv_writer
 from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import OBSERVATION_COLUMNS
@@ -31,10 +32,9 @@ def export_weekly_matrix(series: WeeklySeries, folder: str) -> DataFrame:
     """
     mondays = series.observed_weeks()
     labels = [week_label(monday) for monday in mondays]
-    unobserved = sorted(set(series.calendar.mondays).difference(mondays))
-    cells = fill_week_gaps(series).where(~F.col("week_start").isin(unobserved))
-    weeks = f"CAST(array({', '.join(map(repr, labels))}) AS array<string>) AS weeks"
-    matrix = as_lists(cells, series.keys, ["median_price"]).selectExpr(*series.keys, weeks, "median_price AS medians")
+    cells = fill_week_gaps(series).where(F.col("week_start").isin(mondays))
+    lists = materialize(cells.groupBy(*series.keys).agg(in_week_order("median_price").alias("medians")))
+    matrix = lists.select(*series.keys, F.lit(labels).cast("array<string>").alias("weeks"), "medians")
     columns = (f"medians[{index}] AS `{label}`" for index, label in enumerate(labels))
     csv_writer(matrix.orderBy(*series.keys).selectExpr(*series.keys, *columns)).save(folder)
     return matrix

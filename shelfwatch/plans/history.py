@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators.daily import first_copies, rejected_rows, valid_rows
 from shelfwatch.operators.observations import IDENTITY, with_finite_prices
 from shelfwatch.operators.series import WeeklySeries, fill_week_gaps
-from shelfwatch.session import materialize
+from shelfwatch.session import concurrently, materialize
 from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import DAILY_SCHEMA, IDENTITY_SCHEMA, OBSERVATION_SCHEMA
 
@@ -31,7 +31,7 @@ def series_table(spark: SparkSession, folder: str) -> Table:
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
     """The daily rows that were set aside, each with its reason."""
-    return Table(spark, f"{folder}/quarantine", f"{DAILY_SCHEMA}, reason string")
+    return Table(spark, f"{folder}/quarantine", f"{DAILY_SCHEMA}, reason string", date_column="landed_at")
 
 
 def quarantine_bad_dates(daily: DataFrame, folder: str) -> None:
@@ -48,9 +48,12 @@ def store_history(history: DataFrame, folder: str) -> None:
 
 def merge_daily_files(daily: DataFrame, folder: str) -> None:
     """Append the first copy of every observation that the stored price table lacks. A rerun adds nothing."""
-    quarantine_bad_dates(daily, folder)
     observations = first_copies(valid_rows(daily.drop("file_name")))
-    history_table(daily.sparkSession, folder).insert_missing(observations, IDENTITY)
+    concurrently(
+        daily.sparkSession,
+        lambda: history_table(daily.sparkSession, folder).insert_missing(observations, IDENTITY),
+        lambda: quarantine_bad_dates(daily, folder),
+    )
 
 
 def upsert_weekly_cells(incoming: DataFrame, folder: str) -> DataFrame:

@@ -15,22 +15,23 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import basket_file_name, date_literal, format_day_first, price_file_name
 from shelfwatch.operators.frames import attach
-from shelfwatch.session import materialize
+from shelfwatch.session import concurrently, materialize
 from shelfwatch.sources.basket_feed import basket_rows, parse_basket_documents
 from shelfwatch.sources.fetches import latest_fetches, unreadable
 from shelfwatch.sources.price_feed import parse_price_documents, price_observations
 from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import FETCH_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
+from tests.builders import fetches
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """How a feed's documents are read, which dates identify a snapshot, and how its rows are stored."""
+    """A feed: `check` gives each fetch its status and its `snapshot_dates`, and `flatten` turns fetches into rows."""
 
     name: str
-    parse: Callable[[DataFrame], DataFrame]
+    check: Callable[[DataFrame], DataFrame]
     flatten: Callable[[DataFrame], DataFrame]
     snapshot_dates: tuple[str, ...]
     row_schema: str
@@ -53,7 +54,8 @@ class Feed:
 
     def quarantine(self, spark: SparkSession, folder: str) -> Table:
         """The unreadable fetches, each with its reason."""
-        return Table(spark, f"{folder}/{self.name}/quarantine", f"{FETCH_SCHEMA}, reason string")
+        schema = f"{FETCH_SCHEMA}, reason string"
+        return Table(spark, f"{folder}/{self.name}/quarantine", schema, date_column="fetched_at")
 
     def ledger(self, spark: SparkSession, folder: str) -> Table:
         """Every fetch dealt with so far, and the snapshot that it belongs to."""
@@ -61,14 +63,21 @@ class Feed:
         return Table(spark, f"{folder}/{self.name}/ledger", schema)
 
 
-PRICE_FEED = Feed("prices", parse_price_documents, price_observations, ("run_date",), OBSERVATION_SCHEMA, "csv")
+PRICE_FEED = Feed(
+    name="prices",
+    check=lambda fetches: parse_price_documents(fetches, lists=()),
+    flatten=lambda fetches: price_observations(parse_price_documents(fetches)),
+    snapshot_dates=("run_date",),
+    row_schema=OBSERVATION_SCHEMA,
+    file_format="csv",
+)
 BASKET_FEED = Feed(
-    "basket",
-    parse_basket_documents,
-    basket_rows,
-    ("valid_from", "valid_to"),
-    "retailer string, position int, attributes map<string, string>",
-    "parquet",
+    name="basket",
+    check=parse_basket_documents,
+    flatten=lambda fetches: basket_rows(parse_basket_documents(fetches)),
+    snapshot_dates=("valid_from", "valid_to"),
+    row_schema="retailer string, position int, attributes map<string, string>",
+    file_format="parquet",
 )
 
 
@@ -88,17 +97,22 @@ def ingest_feed(feed: Feed, fetches: DataFrame, folder: str, run_date: date | No
     spark = fetches.sparkSession
     ledger = feed.ledger(spark, folder)
     pending = _pending(fetches, ledger, run_date)
-    checked = materialize(feed.parse(pending).selectExpr(*ledger.schema.names, "IF(status = 'ok', NULL, body) AS body"))
+    checked = materialize(feed.check(pending).selectExpr(*ledger.schema.names, "IF(status = 'ok', NULL, body) AS body"))
     summary = IngestSummary(*checked.selectExpr("count(*)", "count_if(status <> 'ok')").first())
     log.info("%s feed: %d new fetches, %d quarantined", feed.name, *summary)
     if not summary.new_fetches:
         return summary
 
-    feed.quarantine(spark, folder).insert_missing(unreadable(checked), ["fetch_id"])
-    latest = latest_fetches(ledger.read().unionByName(checked.drop("body")), feed.snapshot_dates)
-    winners = latest.join(ledger.read(), "fetch_id", "left_anti")
-    documents = feed.parse(attach(pending, winners.select("fetch_id"), ["fetch_id"], "left_semi"))
-    feed.snapshots(spark, folder).replace(winners.drop("fetch_id"), feed.flatten(documents))
+    def store_snapshots() -> None:
+        latest = latest_fetches(ledger.read().unionByName(checked.drop("body")), feed.snapshot_dates)
+        winners = latest.join(ledger.read(), "fetch_id", "left_anti")
+        rows = feed.flatten(attach(pending, winners.select("fetch_id"), ["fetch_id"], "left_semi"))
+        feed.snapshots(spark, folder).replace(winners.drop("fetch_id"), rows)
+
+    def store_failures() -> None:
+        feed.quarantine(spark, folder).insert_missing(unreadable(checked), ["fetch_id"])
+
+    concurrently(spark, store_snapshots, store_failures)
     ledger.append(checked)
     return summary
 
@@ -118,9 +132,13 @@ def run_daily_ingest(
     price_fetches: DataFrame, basket_fetches: DataFrame, folder: str, run_date: date | None = None
 ) -> DataFrame:
     """Ingest both feeds up to `run_date`, or all their days, and return `stored_snapshots`."""
-    ingest_feed(PRICE_FEED, price_fetches, folder, run_date)
-    ingest_feed(BASKET_FEED, basket_fetches, folder, run_date)
-    return stored_snapshots(price_fetches.sparkSession, folder)
+    spark = price_fetches.sparkSession
+    concurrently(
+        spark,
+        lambda: ingest_feed(PRICE_FEED, price_fetches, folder, run_date),
+        lambda: ingest_feed(BASKET_FEED, basket_fetches, folder, run_date),
+    )
+    return stored_snapshots(spark, folder)
 
 
 def stored_snapshots(spark: SparkSession, folder: str) -> DataFrame:

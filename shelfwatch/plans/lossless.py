@@ -12,19 +12,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import week_start
+from shelfwatch.functions.dates import date_literal, week_start
 from shelfwatch.operators.daily import valid_rows
-from shelfwatch.operators.frames import local_table
+from shelfwatch.operators.frames import attach
 from shelfwatch.operators.observations import IDENTITY, dated, days_of_weeks, on_days
 from shelfwatch.operators.series import weekly_medians
 from shelfwatch.plans.history import CELL, observation_table, quarantine_bad_dates, series_table
 from shelfwatch.plans.refresh import write_series_report
+from shelfwatch.session import concurrently, materialize
 from shelfwatch.sources.store import Table
 
 log = logging.getLogger(__name__)
 
-# A file that has grown or has landed again no longer matches its entry, and is taken once more.
-LEDGER_SCHEMA = "file_name string, row_count bigint, last_landed_at timestamp_ntz"
+# A file that has changed or has landed again no longer matches its entry, and is taken once more.
+LEDGER_SCHEMA = "file_name string, row_count bigint, row_id_total decimal(30, 0), first_landed_at timestamp_ntz"
 
 
 class LosslessSummary(NamedTuple):
@@ -54,26 +55,39 @@ def refresh_lossless(daily: DataFrame, folder: str, run_date: date, max_files: i
     """
     spark = daily.sparkSession
     ledger, observations, series = (table(spark, folder) for table in (file_ledger, observation_table, series_table))
-    files = daily.groupBy("file_name").agg(F.count("*").alias("row_count"), F.max("landed_at").alias("last_landed_at"))
-    unseen = files.join(ledger.read(), files.columns, "left_anti").collect()
-    taken = sorted(unseen, key=lambda file: (file.last_landed_at, file.file_name))[:max_files]
-
-    if taken:
-        rows = daily.where(F.col("file_name").isin([file.file_name for file in taken]))
-        quarantine_bad_dates(rows, folder)
-        observations.insert_missing(valid_rows(rows).select(*IDENTITY).distinct(), IDENTITY)
+    unseen = materialize(_unseen_files(daily, ledger))
+    unseen_count, first_day = unseen.selectExpr("count(*)", "date(min(first_landed_at))").first()
+    taken_count = unseen_count if max_files is None else min(unseen_count, max_files)
+    taken = unseen if max_files is None else unseen.orderBy("first_landed_at", "file_name").limit(max_files)
+
+    if taken_count:
+        recent = daily.where(F.to_date("landed_at") >= date_literal(first_day))
+        rows = attach(recent, taken.select("file_name"), ["file_name"], "left_semi")
+        concurrently(
+            spark,
+            lambda: observations.insert_missing(valid_rows(rows).select(*IDENTITY).distinct(), IDENTITY),
+            lambda: quarantine_bad_dates(rows, folder),
+        )
     weeks_updated = _catch_up(series, observations)
     if ledger.notes.get("series_version", 0) < series.version:
         last_data_date = series.notes["last_data_date"]
         write_series_report(series, last_data_date and date.fromisoformat(last_data_date), run_date, folder)
-        done = local_table(spark, (file.asDict() for file in taken), LEDGER_SCHEMA)
-        ledger.append(done, series_version=series.version)
+        ledger.append(taken, series_version=series.version)
 
-    summary = LosslessSummary(len(taken), len(unseen) - len(taken), weeks_updated)
+    summary = LosslessSummary(taken_count, unseen_count - taken_count, weeks_updated)
     log.info("Lossless refresh: %s", summary)
     return summary
 
 
+def _unseen_files(daily: DataFrame, ledger: Table) -> DataFrame:
+    files = daily.groupBy("file_name").agg(
+        F.count("*").alias("row_count"),
+        F.expr("sum(CAST(row_id AS decimal(20, 0))) AS row_id_total"),
+        F.min("landed_at").alias("first_landed_at"),
+    )
+    return files.join(ledger.read(), files.columns, "left_anti")
+
+
 def _catch_up(series: Table, observations: Table) -> int:
     """Recompute the weeks of the observations stored since the series was last written, and return their number."""
     reflected = series.notes.get("observations_version", 0)

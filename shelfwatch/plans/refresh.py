@@ -28,7 +28,7 @@ from shelfwatch.operators.daily import valid_rows
 from shelfwatch.operators.observations import IDENTITY, STORAGE_ORDER, latest_date
 from shelfwatch.operators.series import WeeklySeries, monthly_median_of_weeks, weekly_medians
 from shelfwatch.plans.history import CELL, quarantine_bad_dates, series_table
-from shelfwatch.session import materialize
+from shelfwatch.session import concurrently, materialize
 from shelfwatch.sources.filesystem import FileSystem
 from shelfwatch.sources.report_document import REPORT_FILE, read_report, report_series, write_report
 from shelfwatch.sources.store import Table
@@ -86,12 +86,9 @@ def refresh_report(daily: DataFrame, folder: str, run_date: date) -> RefreshSumm
     A folder that holds only a report is taken over by restoring the series from it. With nothing new to apply,
     nothing is written.
     """
-    spark = daily.sparkSession
-    active = active_week_table(spark, folder)
-    if not active.version:
-        if not FileSystem(spark).exists(f"{folder}/{REPORT_FILE}"):
-            return _bootstrap(daily, folder, active, run_date)
-        _take_over_report(spark, folder, active)
+    active = active_week_table(daily.sparkSession, folder)
+    if not active.version and not _take_over_report(folder, active):
+        return _bootstrap(daily, folder, active, run_date)
     return _update(daily, folder, active, run_date)
 
 
@@ -110,11 +107,14 @@ def _update(daily: DataFrame, folder: str, active: Table, run_date: date) -> Ref
 
     steps = plan_steps(files, before.active_week)
     stored_rows = active.read()
-    series = series_table(daily.sparkSession, folder)
-    series.upsert(final_medians(daily, steps, stored_rows), CELL)
-    write_series_report(series, mark, run_date, folder)
 
-    rows = materialize(final_rows(daily, steps, stored_rows))
+    def update_series_and_report() -> None:
+        series = series_table(daily.sparkSession, folder)
+        series.upsert(final_medians(daily, steps, stored_rows), CELL)
+        write_series_report(series, mark, run_date, folder)
+
+    active_rows = final_rows(daily, steps, stored_rows)
+    rows, _ = concurrently(daily.sparkSession, lambda: materialize(active_rows), update_series_and_report)
     active.overwrite(rows, **asdict(Progress(mark, files[-1].week_start, _place_in_line(files[-1]))))
     summary = RefreshSummary("updated", mark, len(files), rows.selectExpr("sum(copy_count - 1)").first()[0])
     log.info("Refreshed the report: %s", summary)
@@ -122,26 +122,42 @@ def _update(daily: DataFrame, folder: str, active: Table, run_date: date) -> Ref
 
 
 def _bootstrap(daily: DataFrame, folder: str, active: Table, run_date: date) -> RefreshSummary:
-    """Build the first series and report from the distinct observations of all files, whatever their names."""
-    quarantine_bad_dates(daily, folder)
-    observations = materialize(valid_rows(daily).groupBy(*IDENTITY).count())
+    """Build the first series and report from the distinct observations of all files, whatever their names.
+
+    Files without a single valid row give an empty report and record no progress, so the next run bootstraps again.
+    """
+    observations, file_count, _ = concurrently(
+        daily.sparkSession,
+        lambda: materialize(valid_rows(daily).groupBy(*IDENTITY).count()),
+        daily.select("file_name").distinct().count,
+        lambda: quarantine_bad_dates(daily, folder),
+    )
     mark, duplicates = observations.selectExpr("max(price_date)", "coalesce(sum(count - 1), 0)").first()
 
     series = series_table(daily.sparkSession, folder)
     series.overwrite(weekly_medians(observations))
     write_series_report(series, mark, run_date, folder)
-    active.annotate(**asdict(Progress(mark)))
-    summary = RefreshSummary("bootstrapped", mark, daily.select("file_name").distinct().count(), duplicates)
+    if mark:
+        active.annotate(**asdict(Progress(mark)))
+    summary = RefreshSummary("bootstrapped", mark, file_count, duplicates)
     log.info("Built the first report: %s", summary)
     return summary
 
 
-def _take_over_report(spark: SparkSession, folder: str, active: Table) -> None:
-    report = read_report(spark, f"{folder}/{REPORT_FILE}")
+def _take_over_report(folder: str, active: Table) -> bool:
+    """Restore the series and the mark from the folder's report. False if there is no report with any data."""
+    spark, path = active.spark, f"{folder}/{REPORT_FILE}"
+    if not FileSystem(spark).exists(path):
+        return False
+    report = read_report(spark, path)
+    (mark,) = report.select("last_data_date").first()
+    if mark is None:
+        return False
     series = series_table(spark, folder)
     if not series.version:
         series.overwrite(report_series(report).withColumn("observation_count", F.lit(None).cast("bigint")))
-    active.annotate(**asdict(Progress(report.select("last_data_date").first()[0])))
+    active.annotate(**asdict(Progress(mark)))
+    return True
 
 
 def accumulate_week(daily: DataFrame, folder: str) -> DataFrame:

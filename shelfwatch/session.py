@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,6 +46,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps side by side, so that their Spark jobs share the cluster, and return their results.
+
+    If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in pending]
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext

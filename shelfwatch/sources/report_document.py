@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.numbers import rounded
 from shelfwatch.operators.calendar import Calendar, week_label
-from shelfwatch.operators.frames import round_columns
 from shelfwatch.operators.report import category_statistics, header_fields, weekly_highlights
-from shelfwatch.operators.series import WeeklySeries, as_lists, fill_week_gaps
+from shelfwatch.operators.series import WeeklySeries, fill_week_gaps, in_week_order
 from shelfwatch.session import materialize, scratch_folder
 from shelfwatch.sources.filesystem import FileSystem
 
@@ -51,8 +51,8 @@ def write_report(
 
 def write_series_document(series: WeeklySeries, path: str) -> None:
     """Write just the part of a report that `report_series` restores: the week axis and the medians in cents."""
-    lists = as_lists(round_columns(fill_week_gaps(series), median_price=2), series.keys, ["median_price"])
-    _write_document(_week_axis(series.calendar), lists.toDF("name", "weekly_median"), path)
+    lists = fill_week_gaps(series).groupBy("category").agg(in_week_order(rounded("median_price", 2)))
+    _write_document(_week_axis(series.calendar), materialize(lists.toDF("name", "weekly_median")), path)
 
 
 def _week_axis(calendar: Calendar) -> dict:

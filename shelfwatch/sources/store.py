@@ -57,8 +57,8 @@ class Table:
         self.file_format = file_format
         self._files = FileSystem(spark)
         self._state = {"version": 0, "folders": [], "notes": {}}
-        for name in self._files.names(f"{path}/versions")[-1:]:
-            self._state = json.loads(self._files.read_text(f"{path}/versions/{name}"))
+        if latest := self._files.last_match(f"{path}/versions/[0-9]*.json"):
+            self._state = json.loads(self._files.read_text(latest))
 
     @property
     def version(self) -> int:
@@ -112,21 +112,29 @@ class Table:
     def replace(self, outdated: DataFrame, rows: DataFrame, **notes) -> None:
         """Swap the stored rows that match a row of `outdated` for `rows`. Untouched partitions are not rewritten."""
         days = self._days(outdated) if self.folders() else []
-        touched = self.folders(days)
-        if touched:
+        if self.folders(days):
             rows = _without(self.read(days), outdated).unionByName(rows.select(*self.schema.names))
-        untouched = [folder for folder in self._state["folders"] if f"{self.path}/{folder['path']}" not in touched]
-        self._commit(untouched + self._write(rows), notes)
+        self._rewrite(days, rows, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
         """Insert rows, replacing the stored ones with the same `keys`. Doing so again changes nothing."""
         rows = materialize(rows) if self.folders() else rows
         self.replace(rows.select(*keys), rows, **notes)
 
-    def _days(self, rows: DataFrame) -> list[date | None] | None:
+    def compact(self, days: Sequence[date | None]) -> None:
+        """Merge the many small files that frequent appends have left in the partitions of `days`."""
+        self._rewrite(days, self.read(days), {})
+
+    def _rewrite(self, days: Sequence[date | None], rows: DataFrame, notes: dict) -> None:
+        """Drop the partitions of `days` and add `rows`, in one change."""
+        periods = self._periods(days)
+        untouched = [folder for folder in self._state["folders"] if folder["period"] not in periods]
+        self._commit(untouched + self._write(rows), notes)
+
+    def _days(self, rows: DataFrame) -> list[date | None]:
         if self.date_column is None:
-            return None
-        return [day for (day,) in rows.select(self.date_column).distinct().collect()]
+            return [None]
+        return [day for (day,) in rows.select(F.to_date(self.date_column)).distinct().collect()]
 
     def _periods(self, days: Iterable[date | None]) -> set[str]:
         length = PERIOD_LENGTHS[self.period]

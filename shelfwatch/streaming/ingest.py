@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.operators.observations import IDENTITY
 from shelfwatch.plans.history import observation_table
 from shelfwatch.plans.ingest import PRICE_FEED
-from shelfwatch.session import materialize
+from shelfwatch.session import concurrently, materialize
 from shelfwatch.sources.fetches import unreadable
-from shelfwatch.sources.price_feed import parse_price_documents, price_observations
 from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import OBSERVATION_SCHEMA
 from shelfwatch.streaming.runner import append_once, start_batches
@@ -16,7 +15,8 @@ from shelfwatch.streaming.runner import append_once, start_batches
 
 def undated_row_table(spark: SparkSession, folder: str) -> Table:
     """The price entries that were set aside because their product has no valid date."""
-    return Table(spark, f"{folder}/undated_rows", f"source_id bigint, run_date date, {OBSERVATION_SCHEMA}")
+    schema = f"source_id bigint, run_date date, {OBSERVATION_SCHEMA}"
+    return Table(spark, f"{folder}/undated_rows", schema, date_column="run_date")
 
 
 def start_price_ingest(fetches: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
@@ -27,11 +27,14 @@ def start_price_ingest(fetches: DataFrame, folder: str, interval: str | None = N
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        documents = parse_price_documents(batch)
-        append_once(PRICE_FEED.quarantine(spark, folder), unreadable(documents), batch_id)
-        rows = materialize(price_observations(documents))
-        append_once(undated_row_table(spark, folder), rows.where("price_date IS NULL"), batch_id)
+        failures = unreadable(PRICE_FEED.check(batch))
+        rows = materialize(PRICE_FEED.flatten(batch))
         observations = rows.where("price_date IS NOT NULL").select(*IDENTITY).distinct()
-        observation_table(spark, folder).insert_missing(observations, IDENTITY, batch_id=batch_id)
+        concurrently(
+            spark,
+            lambda: observation_table(spark, folder).insert_missing(observations, IDENTITY, batch_id=batch_id),
+            lambda: append_once(PRICE_FEED.quarantine(spark, folder), failures, batch_id),
+            lambda: append_once(undated_row_table(spark, folder), rows.where("price_date IS NULL"), batch_id),
+        )
 
     return [start_batches(fetches, ingest, f"{folder}/checkpoints/price_ingest", interval)]

@@ -26,8 +26,8 @@ PRICE_ARCHIVE = {
 }
 
 
-def stored_lines(table) -> list[list[str]]:
-    parts = [part for folder in table.folders() for part in sorted(Path(folder).glob("*.csv"))]
+def stored_lines(folders) -> list[list[str]]:
+    parts = [part for folder in folders for part in sorted(Path(folder).glob("*.csv"))]
     return [line for part in parts for line in csv.reader(part.read_text().splitlines(keepends=True))]
 
 
@@ -53,7 +53,7 @@ def test_the_price_merge_accounts_for_every_file_and_row(spark, tmp_path):
 
     table = merge.merged_prices(spark, folder)
     assert rows_of(table.read()) == rows_of(rows)
-    stored_dates = [line[2] for line in stored_lines(table) if line[2] != "date"]
+    stored_dates = [line[2] for line in stored_lines(table.folders()) if line[2] != "date"]
     assert stored_dates == ["2024-12-01", "2025-01-02", "2025-01-09", ""]
 
 
@@ -63,9 +63,10 @@ def test_the_basket_merge_keeps_the_union_of_all_columns(spark, tmp_path):
         "fresh_basket_a.csv": "to,from,grade,item,retailer\n5-1-2025,30-12-2024,2,leeks,north\n",
         "fresh_basket_c.csv": "retailer,from,to,item,grade\nnorth,30-12-2024,05-01-2025,leeks,2\nnorth,,soon\n",
     }
-    _, summary = merge.merge_basket_archive(archive(spark, files), str(tmp_path))
+    rows, summary = merge.merge_basket_archive(archive(spark, files), str(tmp_path))
     assert summary == (3, 0, 1, 1, 2)
-    assert stored_lines(merge.merged_baskets(spark, str(tmp_path))) == [
+    assert rows_of(merge.read_merged_baskets(spark, str(tmp_path))) == rows_of(rows)
+    assert stored_lines(tmp_path.glob("basket/merged_csv/data/*")) == [
         ["retailer", "from", "to", "Grade", "grade", "item", "never filled"],
         ["north", "2024-12-30", "2025-01-05", "", "2", "leeks", ""],
         ["north", "2025-01-06", "2025-01-12", "1", "", "leeks", ""],

@@ -70,7 +70,8 @@ def test_a_mostly_stale_file_is_applied_once_although_it_sets_the_mark_back(spar
     assert refresh.refresh_report(files, str(tmp_path), TODAY).action == "skipped"
 
 
-def test_only_an_empty_folder_is_bootstrapped(spark, tmp_path):
+def test_only_a_folder_without_data_is_bootstrapped(spark, tmp_path):
+    assert refresh.refresh_report(first_files(spark, 0), str(tmp_path), TODAY).last_data_date is None
     summary = refresh.refresh_report(first_files(spark, 3), str(tmp_path), TODAY)
     assert summary == refresh.RefreshSummary("bootstrapped", date(2025, 1, 7), files_applied=3, duplicates_removed=1)
     quarantined = stored.quarantine_table(spark, str(tmp_path)).read()

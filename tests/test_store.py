@@ -53,6 +53,17 @@ def test_missing_rows_are_inserted_once_with_nulls_being_equal(spark, open_table
     assert table.read().count() == 3
 
 
+def test_compacting_leaves_one_folder_with_the_same_rows(spark, open_table):
+    table = open_table()
+    for price in (1.0, 2.0):
+        table.append(frame(spark, ("a", JANUARY, price), ("a", FEBRUARY, price)))
+    table.append(frame(spark))
+    before = rows_of(table.read())
+    table.compact([JANUARY])
+    assert [len(table.folders([day])) for day in (JANUARY, FEBRUARY)] == [1, 2]
+    assert rows_of(table.read()) == before
+
+
 def test_rows_and_notes_take_effect_together_or_not_at_all(spark, open_table, stop_before_write):
     open_table().append(frame(spark, ("a", JANUARY, 1.0)), mark=JANUARY)
     stop_before_write("versions")
