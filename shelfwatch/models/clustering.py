@@ -44,7 +44,8 @@ def cluster_trajectories(series: WeeklySeries, clusters: int = CLUSTER_COUNT) ->
     # The seeding of k-means depends on the layout of the rows, so the layout is made to depend on the rows alone.
     laid_out = paths.repartition(count // TRAJECTORIES_PER_TASK + 1, *keys).sortWithinPartitions(*keys)
     points = materialize(laid_out.withColumn("features", array_to_vector("trajectory")))
-    fits = (partial(KMeans(k=clusters, seed=seed, predictionCol="cluster").fit, points) for seed in SEEDS)
+    # The block solver fails if there are fewer distinct points than clusters.
+    fits = (partial(KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster").fit, points) for seed in SEEDS)
     model = min(concurrently(paths.sparkSession, *fits), key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
 
     assigned = model.transform(points)

@@ -19,6 +19,15 @@ from shelfwatch.streaming.runner import append_once, start_batches
 # How many days after its Sunday a week still takes rows.
 GRACE_DAYS = 7
 
+# The open weeks' observations are too many for the heap. `open_week_medians` relies on the lowest watermark applying.
+WEEKLY_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+}
+
 DAY = ("category", "price_date")
 DAILY_CHANGE_SCHEMA = "category string, price_date date, median_price double, baseline double, pct_from_baseline double"
 
@@ -37,7 +46,7 @@ def set_aside_rows(daily: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
 
 
 def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch. Streaming deduplication has no such step before its shuffle of its own."""
+    """Drop copies within each Arrow batch, since streaming deduplication would send every copy to the same task."""
 
     def distinct(batches):
         for batch in batches:
@@ -86,7 +95,7 @@ def start_weekly_medians(
         append_once(quarantine_table(rows.sparkSession, folder), rows, batch_id)
 
     medians, unusable = open_week_medians(daily, grace_days), set_aside_rows(daily, grace_days)
-    with temporary_settings(daily.sparkSession, {"spark.sql.streaming.multipleWatermarkPolicy": "min"}):
+    with temporary_settings(daily.sparkSession, WEEKLY_STATE_SETTINGS):
         return [
             start_batches(medians, upsert, f"{folder}/checkpoints/weekly_medians", interval, "update"),
             start_batches(unusable, set_aside, f"{folder}/checkpoints/set_aside", interval),

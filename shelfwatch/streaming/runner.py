@@ -18,8 +18,10 @@ from shelfwatch.sources.store import Table
 
 StreamingJob = Callable[[DataFrame, str], list[StreamingQuery]]
 
-# How much replayed input one partition of a job's state is sized for.
+# How much replayed input one delivery, and one partition of a job's state, is sized for.
+INPUT_BYTES_PER_DELIVERY = 256 << 30
 INPUT_BYTES_PER_STATE_PARTITION = 64 << 20
+MIN_DELIVERIES, MAX_DELIVERIES = 2, 500
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str | StructType, **options: str) -> DataFrame:
@@ -56,30 +58,44 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(rows: DataFrame, time_column: str, job: StreamingJob, folder: str, deliveries: int = 2) -> None:
+def replay(rows: DataFrame, time_column: str, job: StreamingJob, folder: str, deliveries: int | None = None) -> None:
     """Backfill a new streaming job from a stored table, as if its rows were landing in the order of `time_column`.
 
-    The rows are cut into deliveries of similar size. After each has landed, the job resumes from its checkpoint,
-    works off what is new, and stops.
+    The rows are cut into `deliveries` of similar size, by default as many as the table's size calls for. After each
+    has landed, the job resumes from its checkpoint, works off what is new, and stops.
     """
-    spark = rows.sparkSession
-    files, staging, inbox = FileSystem(spark), scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    cuts = rows.select(F.percentile_approx(time_column, shares)).first()[0] or []
-    delivery = " + ".join(["0", *(f"int({time_column} > TIMESTAMP_NTZ '{cut}')" for cut in cuts[:-1])])
-    rows.withColumn("delivery", F.expr(delivery)).write.partitionBy("delivery").parquet(staging)
+    spark, size = rows.sparkSession, input_bytes(rows)
+    deliveries = deliveries or min(max(size // INPUT_BYTES_PER_DELIVERY, MIN_DELIVERIES), MAX_DELIVERIES)
+    staged = _stage_deliveries(rows, time_column, deliveries)
 
     # The number of state partitions is fixed by a job's first batch, and every one of them is written on each batch.
-    partitions = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_STATE_PARTITION)
+    partitions = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_STATE_PARTITION)
     partitions = min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    names = sorted(files.names(staging), key=lambda name: int(name.partition("=")[2]))
-    for name in names:
-        files.rename(f"{staging}/{name}", f"{inbox}/{name.replace('=', '-')}")
+
+    files, inbox = FileSystem(spark), scratch_folder(spark, "inbox")
+    for number, delivery in enumerate(staged, start=1):
+        files.rename(delivery, f"{inbox}/{number}")
         settings = {
             "spark.sql.shuffle.partitions": str(partitions),
             # Each delivery drops the state that expired before it, so only the last needs an extra batch for that.
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(name == names[-1]),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(number == len(staged)),
         }
         with temporary_settings(spark, settings):
             queries = job(read_inbox(spark, inbox, rows.schema), folder)
         await_all(queries)
+
+
+def _stage_deliveries(rows: DataFrame, time_column: str, deliveries: int) -> list[str]:
+    """Write the rows to one folder per stretch of time, and return the folders in time order."""
+    spark = rows.sparkSession
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = rows.select(F.array_distinct(F.percentile_approx(time_column, shares))).scalar()
+    numbered = rows.withColumn("delivery", ends).withColumn(
+        "delivery", F.array_size(F.filter("delivery", lambda end: end < F.col(time_column)))
+    )
+    staging = scratch_folder(spark, "deliveries")
+    # With a few files open at a time, a task does not have to sort its rows by delivery.
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        numbered.write.partitionBy("delivery").parquet(staging)
+    names = sorted(FileSystem(spark).names(staging), key=lambda name: int(name.partition("=")[2]))
+    return [f"{staging}/{name}" for name in names]

@@ -160,3 +160,8 @@ def test_equal_trajectories_share_a_cluster(spark):
     assert set(clusters) == {"a", "b", "c"}
     assert clusters["a"] == clusters["b"] != clusters["c"]
     assert rows_of(cluster_trajectories(series_of(spark, {"a": [1] * 8}))) == [("a", 1.0, 0, 0.0)]
+
+
+def test_fewer_trajectories_than_clusters(spark):
+    series = series_of(spark, {"a": [1] * 8 + [2] * 50})
+    assert rows_of(cluster_trajectories(series)) == [("a", 1.0, 0, 0.0)]

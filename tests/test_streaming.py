@@ -10,10 +10,13 @@ from pyspark.errors import StreamingQueryException
 from shelfwatch.operators.frames import local_table
 from shelfwatch.plans.history import observation_table, quarantine_table, series_table
 from shelfwatch.plans.ingest import PRICE_FEED
-from shelfwatch.sources.tables import DAILY_SCHEMA, FETCH_SCHEMA
+from shelfwatch.queries import streams_sql
+from shelfwatch.sources.tables import DAILY_SCHEMA, FETCH_SCHEMA, daily_prices
 from shelfwatch.streaming import ingest, medians, monitor, offers
-from shelfwatch.streaming.runner import await_all, read_inbox
-from tests.builders import fetch, observation, price_document, product, rows_of, write_parquet
+from shelfwatch.streaming.runner import await_all, read_inbox, replay
+from tests.awkward_tables import awkward_tables
+from tests.builders import fetch, observation, price_document, product, rows_of, write_parquet, write_tables
+from tests.comparison import assert_same_table, run_sql
 
 
 class Feed:
@@ -58,6 +61,22 @@ def state_rows(query) -> int:
     return sum(operator["numRowsTotal"] for operator in json.loads(query.lastProgress.json)["stateOperators"])
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (medians.start_weekly_medians, series_table, streams_sql.STREAM_WEEKLY_MEDIAN),
+        (offers.start_price_changes, offers.price_change_table, streams_sql.STREAM_PRICE_CHANGES),
+    ],
+    ids=["weekly medians", "price changes"],
+)
+def test_batch_boundaries_do_not_matter(spark, tmp_path, job, table, sql):
+    folder = write_tables(tmp_path / "tables", daily_prices=awkward_tables(seed=1)["daily_prices"])
+    replay(daily_prices(spark, str(folder)), "landed_at", job, str(tmp_path / "output"), deliveries=5)
+    result = table(spark, str(tmp_path / "output"))
+    assert result.notes["batch_id"] >= 4
+    assert_same_table(result.read().toArrow(), run_sql(sql, folder).select(result.schema.names))
+
+
 def test_a_week_closes_seven_days_after_its_sunday(spark, tmp_path):
     feed = Feed(spark, tmp_path, medians.start_weekly_medians)
     feed.land_prices(6, ("a", "6-1-2025", 1.0), ("far ahead", "1-6-2026", 9.0), ("a", "never", 1.0)).run()
