@@ -87,7 +87,8 @@ def _refresh(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Follow the Parquet files that land in a folder with a streaming job."""
     start, schema = STREAMING_JOBS[args.job]
-    await_all(start(read_inbox(build_session(), args.inbox, schema), args.output, args.interval))
+    limits = {"maxFilesPerTrigger": str(args.batch_files)} if args.batch_files else {}
+    await_all(start(read_inbox(build_session(), args.inbox, schema, **limits), args.output, args.interval))
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -135,6 +136,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(_stream, "--inbox", "--output")
     options.add_argument("job", choices=STREAMING_JOBS)
     options.add_argument("--interval", help="such as '5 minutes'; default: work off what is there, then stop")
+    options.add_argument("--batch-files", type=int, metavar="N", help="the most files in one batch; default: all")
 
     options = command(_query, "--tables")
     options.add_argument("name", choices=all_queries(), metavar="name")

@@ -1,14 +1,27 @@
-"""What can distort a category's price: outliers, promotions and differing pack sizes."""
+"""What can distort a category's price: outliers, promotions, a changing product mix and differing pack sizes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.columns import aliased
 from shelfwatch.functions.numbers import pct_change, robust_scale, rounded
 from shelfwatch.functions.packs import pack_label, pack_quantity, pack_unit
 from shelfwatch.functions.text import is_set
+from shelfwatch.operators.calendar import observed_calendar
 from shelfwatch.operators.frames import attach, derive_once
+from shelfwatch.operators.highlights import latest_changes
 from shelfwatch.operators.medians import exact_median, tally_median
-from shelfwatch.operators.observations import CATEGORY, categorised, positively_priced, price_tally
+from shelfwatch.operators.observations import (
+    CATEGORY,
+    OFFER,
+    categorised,
+    days_of_weeks,
+    on_days,
+    positively_priced,
+    price_tally,
+)
+from shelfwatch.operators.offers import weekly_offer_prices
+from shelfwatch.operators.series import WeeklySeries, weekly_medians
 from shelfwatch.session import materialize
 
 OUTLIER_SCORE = 5.0
@@ -55,6 +68,32 @@ def promo_effect(observations: DataFrame) -> DataFrame:
     )
 
 
+def mix_effect(observations: DataFrame) -> DataFrame:
+    """Per category: its latest weekly change beside the like-for-like change, and the offers that came and went.
+
+    A median also moves when offers enter or leave. `like_for_like_pct` is the geometric mean change of the offers that
+    have a price in both weeks, so a large `wow_pct` with a small like-for-like change is no price rise.
+    """
+    calendar = observed_calendar(observations)
+    recent = on_days(observations, days_of_weeks(filter(None, (calendar.current, calendar.previous))))
+    offer_keys = (*OFFER, "category")
+    offer_cells = weekly_offer_prices(categorised(positively_priced(recent, OFFER)), offer_keys)
+    like_for_like = F.expr("100 * (exp(avg(ln(current_median / prev_median))) - 1)")
+    counts = {
+        "matched_count": F.count("wow_pct"),
+        "added_count": F.count_if(F.isnull("prev_median")),
+        "dropped_count": F.count_if(F.isnull("current_median")),
+    }
+    offers = (
+        latest_changes(WeeklySeries(offer_cells, offer_keys, calendar))
+        .groupBy("category")
+        .agg(rounded(like_for_like, 1).alias("like_for_like_pct"), *aliased(counts))
+    )
+    changes = latest_changes(WeeklySeries(weekly_medians(recent), CATEGORY, calendar)).where("wow_pct IS NOT NULL")
+    reported = changes.select("category", rounded("wow_pct", 1).alias("wow_pct"))
+    return reported.join(offers, "category", "left").fillna(0, list(counts))
+
+
 def pack_sizes(products: DataFrame) -> DataFrame:
     """The `base_unit` and `pack_quantity` of each distinct `product_name` that states a pack size."""
     names = products.select("product_name").distinct()

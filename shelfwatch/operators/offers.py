@@ -99,6 +99,30 @@ def repricing_activity(observations: DataFrame) -> DataFrame:
     )
 
 
+def check_promotions(observations: DataFrame) -> DataFrame:
+    """Per merchant and month: how deep its promotions are, and how many are no cheaper than the regular price.
+
+    Each promoted day of an offer is compared with the offer's latest regular price before that day, if it has one.
+    """
+    promoted, price = is_set("promo"), F.col("price")
+    days = (
+        priced_offers(observations)
+        .groupBy(*OFFER, "price_date")
+        .agg(F.min(F.when(promoted, price)).alias("price"), F.min(F.when(~promoted, price)).alias("regular"))
+    )
+    earlier_days = Window.partitionBy(*OFFER).orderBy("price_date").rowsBetween(Window.unboundedPreceding, -1)
+    discount = -pct_change("price", F.last("regular", ignorenulls=True).over(earlier_days))
+    promotions = dated(days).withColumn("discount", discount).where("discount IS NOT NULL")
+    counts = {"not_cheaper_count": F.expr("int(discount <= 0)")}
+    return exact_median(promotions, ["merchant", "month_start"], "discount", counts).select(
+        "merchant",
+        "month_start",
+        F.col("observation_count").alias("promotion_count"),
+        *counts,
+        rounded("median_discount", 1).alias("median_discount_pct"),
+    )
+
+
 def check_permanent_reductions(observations: DataFrame, lookback_days: int = REDUCTION_LOOKBACK_DAYS) -> DataFrame:
     """For each offer flagged as permanently reduced: its flagged price against its price shortly before the flag."""
     offers = priced_offers(observations)

@@ -9,11 +9,14 @@ from shelfwatch.operators.frames import attach
 from shelfwatch.session import materialize
 from shelfwatch.settings import WINDOW_GROUP_ROWS
 
+# Segments are assigned to tasks by hash, so it takes several per core to load all cores evenly.
+SEGMENTS_PER_CORE = 4
+
 
 def running_max_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the column `name`: the greatest `value` among the group's earlier rows. Keys must not be null.
 
-    Ordinary groups take one window. A group above `WINDOW_GROUP_ROWS` is cut into consecutive segments of about that
+    Ordinary groups take one window. A group above `WINDOW_GROUP_ROWS` is cut into consecutive segments of at most that
     size, which are scanned side by side; each then also takes in the maximum of the segments before it.
     """
     limit = WINDOW_GROUP_ROWS.value(rows.sparkSession)
@@ -25,7 +28,8 @@ def running_max_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     marked = attach(rows, hot_groups.selectExpr(*keys, "true AS is_hot"), keys, "left")
     ordinary = marked.where("is_hot IS NULL").withColumn(name, _max_before(value, keys, order))
 
-    in_ranges = marked.where("is_hot").repartitionByRange(hot_rows // limit + 1, *keys, *order)
+    segment_count = max(hot_rows // limit + 1, SEGMENTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    in_ranges = marked.where("is_hot").repartitionByRange(segment_count, *keys, *order)
     segmented = materialize(in_ranges.withColumn("segment", F.spark_partition_id()))
     segment = [*keys, "segment"]
     carried = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import basket_file_name, date_literal, format_day_first, price_file_name
-from shelfwatch.operators.frames import attach
+from shelfwatch.operators.frames import as_lookup, attach
 from shelfwatch.session import concurrently, materialize
 from shelfwatch.sources.basket_feed import basket_rows, parse_basket_documents
 from shelfwatch.sources.fetches import latest_fetches, unreadable
@@ -105,8 +105,8 @@ def ingest_feed(feed: Feed, fetches: DataFrame, folder: str, run_date: date | No
 
     def store_snapshots() -> None:
         latest = latest_fetches(ledger.read().unionByName(checked.drop("body")), feed.snapshot_dates)
-        winners = latest.join(ledger.read(), "fetch_id", "left_anti")
-        rows = feed.flatten(attach(pending, winners.select("fetch_id"), ["fetch_id"], "left_semi"))
+        winners = as_lookup(latest.join(ledger.read(), "fetch_id", "left_anti"))
+        rows = feed.flatten(pending.join(winners, "fetch_id", "left_semi"))
         feed.snapshots(spark, folder).replace(winners.drop("fetch_id"), rows)
 
     def store_failures() -> None:

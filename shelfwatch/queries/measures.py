@@ -50,6 +50,11 @@ def promo_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return distortions.promo_effect(tables.price_history(spark, data_dir))
 
 
+def mix_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each category's latest weekly change comes from prices or only from offers coming and going."""
+    return distortions.mix_effect(tables.price_history(spark, data_dir))
+
+
 def unit_price_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly category medians per kilogram, litre or piece, in which a shrinking pack shows as a price rise."""
     packs = distortions.pack_sizes(tables.price_history(spark, data_dir))

@@ -1,6 +1,6 @@
 """The exact results of `shelfwatch.queries.measures`, stated in DuckDB SQL."""
 
-from shelfwatch.queries.sql_fragments import KEPT, SERIES, WEEK_START, pct_change, rounded
+from shelfwatch.queries.sql_fragments import KEPT, SERIES, WEEK_START, pct_change, rounded, scores
 
 _CATEGORY_IDS = r"""CASE WHEN regexp_full_match(category_codes, '\s*\[\s*[+-]?\d+\s*(,\s*[+-]?\d+\s*)*\]\s*')
     THEN try_cast(regexp_extract_all(category_codes, '-?\d+') AS BIGINT[]) END"""
@@ -79,3 +79,16 @@ FROM (SELECT category, week_start, count(*) AS observation_count, count(*) FILTE
              median(price) AS median_price, median(price) FILTER (NOT promoted) AS regular_median,
              median(price) FILTER (promoted) AS promo_median
       FROM flagged GROUP BY ALL)"""
+
+MIX_EFFECT = f"""
+WITH {SERIES}, {scores()},
+offers AS (
+    SELECT category, median(price) FILTER (week_start IN (FROM current_week)) AS later,
+           median(price) FILTER (week_start IN (FROM previous_week)) AS earlier
+    FROM kept WHERE product_id IS NOT NULL AND merchant IS NOT NULL AND price > 0
+    GROUP BY category, product_id, merchant)
+SELECT category, {rounded("wow", 1)} AS wow_pct,
+       {rounded("100 * (geomean(later / earlier) - 1)", 1)} AS like_for_like_pct,
+       count(later / earlier) AS matched_count, count(later) FILTER (earlier IS NULL) AS added_count,
+       count(earlier) FILTER (later IS NULL) AS dropped_count
+FROM latest LEFT JOIN offers USING (category) WHERE wow IS NOT NULL GROUP BY category, wow"""

@@ -21,6 +21,11 @@ def repricing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.repricing_activity(tables.price_history(spark, data_dir))
 
 
+def promo_discount_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each merchant's promotions really take off the regular price, and how many take off nothing."""
+    return offers.check_promotions(tables.price_history(spark, data_dir))
+
+
 def permanent_reduction_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the offers advertised as permanently reduced are cheaper than in the eight weeks before."""
     return offers.check_permanent_reductions(tables.price_history(spark, data_dir))

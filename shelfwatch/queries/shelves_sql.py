@@ -40,6 +40,18 @@ SELECT merchant, date_trunc('month', price_date)::DATE AS month_start, count(*)
        {rounded("median(abs(price - earlier) / earlier * 100) FILTER (price <> earlier)", 1)} AS median_change_pct
 FROM steps WHERE earlier IS NOT NULL GROUP BY 1, 2"""
 
+PROMO_DISCOUNT_CHECK = f"""
+WITH {OFFERS},
+days AS (
+    SELECT product_id, merchant, price_date, coalesce(promo IN ('1', 'True'), false) AS promoted, min(price) AS price
+    FROM offers GROUP BY ALL)
+SELECT p.merchant, date_trunc('month', p.price_date)::DATE AS month_start, count(*) AS promotion_count,
+       count(*) FILTER (p.price >= r.price) AS not_cheaper_count,
+       {rounded("median((r.price - p.price) / r.price * 100)", 1)} AS median_discount_pct
+FROM (SELECT * FROM days WHERE promoted) p ASOF JOIN (SELECT * FROM days WHERE NOT promoted) r
+ON r.product_id = p.product_id AND r.merchant = p.merchant AND p.price_date > r.price_date
+GROUP BY 1, 2"""
+
 PERMANENT_REDUCTION_CHECK = f"""
 WITH {OFFERS},
 claims AS (

@@ -102,11 +102,11 @@ class Table:
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
         """Add the rows whose `keys` the table lacks, nulls being equal. Doing so again adds nothing.
 
-        Only the partitions of the incoming dates are read, and no stored file is rewritten.
+        Only the stored rows of the incoming dates are compared, and no stored file is rewritten.
         """
         if self.folders():
             rows = materialize(rows.select(*self.schema.names))
-            rows = _without(rows, self.read(self._days(rows)).select(*keys).distinct())
+            rows = _without(rows, self._read_days(self._days(rows)).select(*keys).distinct())
         self.append(rows, **notes)
 
     def replace(self, outdated: DataFrame, rows: DataFrame, **notes) -> None:
@@ -136,20 +136,30 @@ class Table:
             return [None]
         return [day for (day,) in rows.select(F.to_date(self.date_column)).distinct().collect()]
 
+    def _read_days(self, days: Sequence[date | None]) -> DataFrame:
+        if self.date_column is None:
+            return self.read()
+        day = F.to_date(self.date_column)
+        return self.read(days).where(day.isin([*filter(None, days)]) | day.isNull())
+
     def _periods(self, days: Iterable[date | None]) -> set[str]:
         length = PERIOD_LENGTHS[self.period]
         return {day.isoformat()[:length] if day and self.date_column else UNDATED for day in days}
 
     def _write(self, rows: DataFrame) -> list[dict]:
-        """Write rows to a new folder. Rebalancing merges small partitions and splits a hot one over several tasks."""
+        """Write rows to a new folder. A hot partition or sort key is split over tasks, by rebalancing or by a hash."""
         version = self.version + 1
         folder = f"data/{version:06d}-{uuid.uuid4().hex[:12]}"
-        rows = rows.select(*map(quoted, self.schema.names))
+        columns = [quoted(name) for name in self.schema.names]
+        rows = rows.select(*columns)
         partitions = [PARTITION_COLUMN] if self.date_column else []
         if partitions:
             period = F.substring(F.col(self.date_column).cast("string"), 1, PERIOD_LENGTHS[self.period])
             rows = rows.withColumn(PARTITION_COLUMN, F.coalesce(period, F.lit(UNDATED)))
-        rows = rows.orderBy(*partitions, *self.order_by) if self.order_by else rows.hint("rebalance", *partitions)
+        if self.order_by:
+            rows = rows.orderBy(*partitions, *self.order_by, F.xxhash64(*columns))
+        else:
+            rows = rows.hint("rebalance", *partitions)
         writer = csv_files.csv_writer(rows) if self.file_format == "csv" else rows.write.format("parquet")
         writer.save(f"{self.path}/{folder}", partitionBy=partitions or None)
 

@@ -78,8 +78,9 @@ def test_rebuild_from_a_merged_file_and_then_refresh(tmp_path):
 
 def test_stream(spark, tmp_path):
     write_parquet(daily_rows({"a.csv": [("001", "6-1-2025", 1.5)]}), DAILY_SCHEMA, tmp_path / "inbox" / "a.parquet")
-    main(["stream", "current-prices", "--inbox", str(tmp_path / "inbox"), "--output", str(tmp_path / "out")])
-    assert rows_of(current_price_table(spark, str(tmp_path / "out")).read(), "price") == [(1.5,)]
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "out")
+    main(["stream", "current-prices", "--inbox", inbox, "--output", output, "--batch-files", "1"])
+    assert rows_of(current_price_table(spark, output).read(), "price") == [(1.5,)]
 
 
 def test_query_and_list(spark, data_root, tmp_path, capsys):

@@ -76,6 +76,12 @@ def test_a_dearer_newcomer_moves_no_index(spark):
     ]
 
 
+def test_a_dearer_newcomer_shows_as_a_mix_effect(spark):
+    rows = [observation(monday(week), 1.0, product_id="old") for week in (0, 1)]
+    rows += [observation(monday(1), 9.0, product_id="new")]
+    assert rows_of(distortions.mix_effect(history(spark, rows))) == [("milk", 400.0, 0.0, 1, 1, 0)]
+
+
 def test_median_polish_finds_the_common_movement_despite_an_outlier(spark):
     prices = {"a": [1, 1.1, 1.5], "b": [4, 4.4, 6], "c": [None, 22, 30], "d": [2, 200, 3]}
     index = indexes.median_polish_index(weekly_medians(history(spark, weekly_observations(prices))))
