@@ -100,7 +100,7 @@ def _query(args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _list(args: argparse.Namespace) -> None:
+def _list(_: argparse.Namespace) -> None:
     """List the queries."""
     for name, query in all_queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")

@@ -10,10 +10,7 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.functions.numbers import rounded
 from shelfwatch.session import materialize
-from shelfwatch.settings import BROADCAST_BYTES
-
-# Below this much input per core, a scan may have fewer splits than there are cores.
-SPREAD_BYTES_PER_CORE = 32 << 20
+from shelfwatch.settings import BROADCAST_BYTES, SMALL_INPUT_BYTES_PER_CORE
 
 # What one field of a row occupies in memory, not counting its text.
 FIELD_BYTES = 16
@@ -25,12 +22,17 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether `rows` reads so little, for the size of the cluster, that shuffling it for a better layout pays off."""
+    spark = rows.sparkSession
+    return input_bytes(rows) <= spark.sparkContext.defaultParallelism * SMALL_INPUT_BYTES_PER_CORE.value(spark)
+
+
 def spread(documents: DataFrame, id_column: str) -> DataFrame:
     """Give every core a share of a small table whose rows are costly to parse. Large inputs are not shuffled."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.isStreaming or input_bytes(documents) > cores * SPREAD_BYTES_PER_CORE:
+    if documents.isStreaming or not has_small_input(documents):
         return documents
-    return documents.repartition(cores, id_column)
+    return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, id_column)
 
 
 def derive_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """Short-run price movements: weekly and yearly changes, how unusual they are, and the top movers."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -160,7 +161,7 @@ def year_over_year(cells: DataFrame, keys: Sequence[str] = CATEGORY) -> DataFram
 def past_top_wow(series: WeeklySeries, count: int = TOP_COUNT) -> DataFrame:
     """The top weekly risers as they would have been reported in every priced week but the first."""
     priced = series.cells.where("median_price IS NOT NULL")
-    mondays = WeeklySeries(priced, series.keys, series.calendar).observed_weeks()
+    mondays = replace(series, cells=priced).observed_weeks()
     steps = local_table(
         priced.sparkSession,
         ({"prev_week_start": before, "week_start": after} for before, after in zip(mondays, mondays[1:])),

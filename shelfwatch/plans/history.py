@@ -1,5 +1,7 @@
 """Keeping the stored price table and the stored weekly series current without rebuilding them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ SERIES_SCHEMA = "category string, week_start date, observation_count bigint, med
 
 def history_table(spark: SparkSession, folder: str) -> Table:
     """The stored price table, partitioned by month."""
-    return Table(spark, f"{folder}/price_history", OBSERVATION_SCHEMA, date_column="price_date")
+    return Table(spark, f"{folder}/price_history", OBSERVATION_SCHEMA, date_column="price_date", grouped_by_date=True)
 
 
 def observation_table(spark: SparkSession, folder: str) -> Table:
@@ -73,7 +75,7 @@ def upsert_weekly_cells(incoming: DataFrame, folder: str) -> DataFrame:
         .join(incoming.selectExpr(*CELL, "true AS came_in"), list(CELL), "left")
         .select(*CELL, "median_price", action.alias("action"))
     )
-    gapless = fill_week_gaps(WeeklySeries(cells, stored.keys, stored.calendar))
+    gapless = fill_week_gaps(replace(stored, cells=cells))
     return gapless.fillna({"action": "gap"}).drop("week_index")
 
 

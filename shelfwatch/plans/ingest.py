@@ -21,7 +21,6 @@ from shelfwatch.sources.fetches import latest_fetches, unreadable
 from shelfwatch.sources.price_feed import parse_price_documents, price_observations
 from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import FETCH_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
-from tests.builders import fetches
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +48,7 @@ class Feed:
             f"{self._snapshot_schema}, {self.row_schema}",
             date_column=self.snapshot_dates[0],
             period="day",
+            grouped_by_date=True,
             file_format=self.file_format,
         )
 

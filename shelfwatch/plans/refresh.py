@@ -83,8 +83,8 @@ def start_from_history(history: DataFrame, folder: str) -> None:
 def refresh_report(daily: DataFrame, folder: str, run_date: date) -> RefreshSummary:
     """Bring the report in `folder` up to date with the daily files: skip, update or bootstrap, as the state requires.
 
-    A folder that holds only a report is taken over by restoring the series from it. With nothing new to apply,
-    nothing is written.
+    A folder that holds only a report is taken over by restoring the series from it. If there is a report and
+    nothing new to apply, nothing is written.
     """
     active = active_week_table(daily.sparkSession, folder)
     if not active.version and not _take_over_report(folder, active):
@@ -102,7 +102,9 @@ def _update(daily: DataFrame, folder: str, active: Table, run_date: date) -> Ref
     waiting = [file for file in dated_files(daily) if _place_in_line(file) > before.last_file]
     files, mark = skip_covered_files(waiting, before.mark, before.active_week)
     if not files:
-        log.info("The report already covers the daily files, up to %s", mark)
+        log.info("The stored series already covers the daily files, up to %s", mark)
+        if not FileSystem(active.spark).exists(f"{folder}/{REPORT_FILE}"):
+            write_series_report(series_table(active.spark, folder), mark, run_date, folder)
         return RefreshSummary("skipped", mark)
 
     steps = plan_steps(files, before.active_week)

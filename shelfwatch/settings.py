@@ -19,6 +19,9 @@ class Limit(NamedTuple):
 # The largest measured size at which a lookup table is broadcast.
 BROADCAST_BYTES = Limit("spark.shelfwatch.broadcastBytes", 64 << 20)
 
+# Below this much input per core a shuffle costs little, and a scan may have fewer splits than there are cores.
+SMALL_INPUT_BYTES_PER_CORE = Limit("spark.shelfwatch.smallInputBytesPerCore", 32 << 20)
+
 # Up to this input size, one task could sort all distinct values, so medians do not look for crowded groups.
 MEDIAN_UNCHECKED_BYTES = Limit("spark.shelfwatch.median.uncheckedBytes", 256 << 20)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shelfwatch.functions.text import parse_integer, parse_number
 from shelfwatch.sources.tables import OBSERVATION_COLUMNS
@@ -18,9 +19,20 @@ WRITE_OPTIONS = {**_QUOTING, "lineSep": "\n", "ignoreLeadingWhiteSpace": "false"
 READ_OPTIONS = {**_QUOTING, "lineSep": "\n", "multiLine": "true", "mode": "FAILFAST", "nullValue": "\0null\0"}
 
 
+def _header(columns: list[str]) -> list[str]:
+    holds_observations = set(OBSERVATION_COLUMNS) <= set(columns)
+    return [HEADER_NAMES.get(name, name) for name in columns] if holds_observations else columns
+
+
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of CSV files with ISO dates and the header names of a price file."""
-    return rows.withColumnsRenamed(HEADER_NAMES).write.format("csv").options(**WRITE_OPTIONS)
+    """A writer of CSV files with ISO dates. Observations get the header names of a price file."""
+    return rows.toDF(*_header(rows.columns)).write.format("csv").options(**WRITE_OPTIONS)
+
+
+def read_csv(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    """The rows that `csv_writer` wrote with this schema."""
+    as_written = StructType([StructField(name, field.dataType) for name, field in zip(_header(schema.names), schema)])
+    return spark.read.load(folders, "csv", as_written, **READ_OPTIONS).toDF(*schema.names)
 
 
 def read_merged_prices(spark: SparkSession, path: str, **options: str) -> DataFrame:

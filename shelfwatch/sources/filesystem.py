@@ -17,7 +17,9 @@ class FileSystem:
 
     def _locate(self, path: str):
         located = self._hadoop.fs.Path(path)
-        return located.getFileSystem(self._conf), located
+        system = located.getFileSystem(self._conf)
+        # The checksum files of the local file system would go stale when another program replaces a report.
+        return system.getRawFileSystem() if system.getScheme() == "file" else system, located
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwatch.operators.frames import has_small_input
 from shelfwatch.session import materialize
 from shelfwatch.sources import csv_files
 from shelfwatch.sources.filesystem import FileSystem
@@ -35,6 +36,8 @@ class Table:
     """A Parquet or CSV table, optionally partitioned by the year, month or day of `date_column` and kept in order.
 
     Every change can carry `notes`: small JSON values, such as a progress mark, that are committed with the rows.
+    Writes are shuffled into files of even size. For a table whose rows come `grouped_by_date` as they are read, large
+    writes skip that shuffle.
     """
 
     def __init__(
@@ -46,6 +49,7 @@ class Table:
         date_column: str | None = None,
         period: Literal["year", "month", "day"] = "month",
         order_by: Sequence[str] = (),
+        grouped_by_date: bool = False,
         file_format: Literal["parquet", "csv"] = "parquet",
     ) -> None:
         self.spark = spark
@@ -54,6 +58,7 @@ class Table:
         self.date_column = date_column
         self.period = period
         self.order_by = tuple(order_by)
+        self.grouped_by_date = grouped_by_date
         self.file_format = file_format
         self._files = FileSystem(spark)
         self._state = {"version": 0, "folders": [], "notes": {}}
@@ -84,8 +89,9 @@ class Table:
         folders = self.folders(days, after_version)
         if not folders:
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
-        options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
-        return self.spark.read.load(folders, self.file_format, self.schema, **options)
+        if self.file_format == "csv":
+            return csv_files.read_csv(self.spark, folders, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def annotate(self, **notes) -> None:
         """Commit notes and leave the rows as they are."""
@@ -158,7 +164,7 @@ class Table:
             rows = rows.withColumn(PARTITION_COLUMN, F.coalesce(period, F.lit(UNDATED)))
         if self.order_by:
             rows = rows.orderBy(*partitions, *self.order_by, F.xxhash64(*columns))
-        else:
+        elif not self.grouped_by_date or has_small_input(rows):
             rows = rows.hint("rebalance", *partitions)
         writer = csv_files.csv_writer(rows) if self.file_format == "csv" else rows.write.format("parquet")
         writer.save(f"{self.path}/{folder}", partitionBy=partitions or None)

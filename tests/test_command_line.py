@@ -1,10 +1,14 @@
 """The commands, run on raw JSON and CSV files as collectors leave them."""
 
 import json
+import shutil
+import subprocess
+import sys
 from datetime import date
 
 import pytest
 
+import shelfwatch
 from shelfwatch.cli import main
 from shelfwatch.sources import landed
 from shelfwatch.sources.csv_files import read_merged_prices
@@ -83,8 +87,12 @@ def test_stream(spark, tmp_path):
     assert rows_of(current_price_table(spark, output).read(), "price") == [(1.5,)]
 
 
-def test_query_and_list(spark, data_root, tmp_path, capsys):
+def test_query(spark, data_root, tmp_path):
     main(["query", "top_wow", "--tables", str(data_root / "sf0.001"), "--output", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 5
-    main(["list"])
-    assert "top_wow: The five categories that rose most in the latest week." in capsys.readouterr().out
+
+
+def test_the_package_runs_on_its_own(tmp_path):
+    shutil.copytree(shelfwatch.__path__[0], tmp_path / "shelfwatch")
+    listing = subprocess.check_output([sys.executable, "-m", "shelfwatch", "list"], cwd=tmp_path, text=True)
+    assert "top_wow: The five categories that rose most in the latest week." in listing

@@ -59,7 +59,7 @@ def test_the_price_merge_accounts_for_every_file_and_row(spark, tmp_path):
 
 def test_the_basket_merge_keeps_the_union_of_all_columns(spark, tmp_path):
     files = {
-        "fresh_basket_b.csv": "item,Grade,retailer,from,to,never filled\nleeks,1,north,6-1-2025,12-1-2025,\n",
+        "fresh_basket_b.csv": "item,Grade,retailer,from,to,product_name\nleeks,1,north,6-1-2025,12-1-2025,\n",
         "fresh_basket_a.csv": "to,from,grade,item,retailer\n5-1-2025,30-12-2024,2,leeks,north\n",
         "fresh_basket_c.csv": "retailer,from,to,item,grade\nnorth,30-12-2024,05-01-2025,leeks,2\nnorth,,soon\n",
     }
@@ -67,7 +67,7 @@ def test_the_basket_merge_keeps_the_union_of_all_columns(spark, tmp_path):
     assert summary == (3, 0, 1, 1, 2)
     assert rows_of(merge.read_merged_baskets(spark, str(tmp_path))) == rows_of(rows)
     assert stored_lines(tmp_path.glob("basket/merged_csv/data/*")) == [
-        ["retailer", "from", "to", "Grade", "grade", "item", "never filled"],
+        ["retailer", "from", "to", "Grade", "grade", "item", "product_name"],
         ["north", "2024-12-30", "2025-01-05", "", "2", "leeks", ""],
         ["north", "2025-01-06", "2025-01-12", "1", "", "leeks", ""],
     ]

@@ -34,6 +34,7 @@ WITHOUT_SQL = {
 LARGE_INPUT_SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Chatham",
     settings.BROADCAST_BYTES.name: "0",
+    settings.SMALL_INPUT_BYTES_PER_CORE.name: "0",
     settings.MEDIAN_UNCHECKED_BYTES.name: "0",
     settings.MEDIAN_GROUP_VALUES.name: "12",
     settings.WINDOW_GROUP_ROWS.name: "10",

@@ -36,11 +36,12 @@ def reported_medians(folder) -> list[float | None]:
 def test_the_light_refresh_file_by_file(spark, tmp_path):
     refresh.start_from_history(history(spark, HISTORY), str(tmp_path))
     outcomes = []
-    for count in range(1, 5):
+    for count in range(5):
         before = files_under(tmp_path)
         summary = refresh.refresh_report(first_files(spark, count), str(tmp_path), TODAY)
         outcomes.append((summary.action, files_under(tmp_path) != before, reported_medians(tmp_path)))
     assert outcomes == [
+        ("skipped", True, [1.12]),
         ("updated", True, [1.12, 2.0]),
         ("updated", True, [1.12, 3.0]),
         ("skipped", False, [1.12, 3.0]),
