@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -19,7 +20,9 @@ class FileSystem:
         located = self._hadoop.fs.Path(path)
         system = located.getFileSystem(self._conf)
         # The checksum files of the local file system would go stale when another program replaces a report.
-        return system.getRawFileSystem() if system.getScheme() == "file" else system, located
+        if is_instance_of(self._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            system = system.getRawFileSystem()
+        return system, located
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
@@ -66,11 +69,16 @@ class FileSystem:
     def rename(self, source: str, target: str, replace: bool = False) -> None:
         """Give a file or folder a new name. Without `replace`, that name must be free."""
         (_, old), (system, new) = self._locate(source), self._locate(target)
-        system.mkdirs(new.getParent())
-        modes = self._hadoop.fs.Options.Rename
-        options = self._gateway.new_array(modes, 1)
-        options[0] = modes.OVERWRITE if replace else modes.NONE
-        self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._conf).rename(old, new, options)
+        if not system.exists(new):
+            if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+                raise OSError(f"Could not rename {source} to {target}")
+        elif replace:
+            modes = self._hadoop.fs.Options.Rename
+            overwrite = self._gateway.new_array(modes, 1)
+            overwrite[0] = modes.OVERWRITE
+            self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._conf).rename(old, new, overwrite)
+        else:
+            raise FileExistsError(target)
 
 
 class OutputFile:

@@ -6,7 +6,6 @@ from functools import partial
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
 
 from shelfwatch.operators.frames import local_table
 from shelfwatch.sources.store import Table
@@ -76,7 +75,7 @@ def test_rows_and_notes_take_effect_together_or_not_at_all(spark, open_table, st
 def test_a_second_writer_cannot_undo_the_first(spark, open_table):
     first, second = open_table(), open_table()
     first.append(frame(spark, ("a", JANUARY, 1.0)))
-    with pytest.raises(Py4JJavaError, match="already exists"):
+    with pytest.raises(FileExistsError):
         second.append(frame(spark, ("b", JANUARY, 1.0)))
     assert rows_of(open_table().read(), "name") == [("a",)]
 
