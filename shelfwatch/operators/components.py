@@ -7,6 +7,7 @@ every step, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.frames import splittable
 from shelfwatch.session import materialize
 
 
@@ -20,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return splittable(edges.groupBy("node").agg(F.min("root").alias("lowest")), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
