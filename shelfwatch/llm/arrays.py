@@ -18,13 +18,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every run of `width` consecutive hashes, by the position of its first."""
-    count = max(len(hashes) - width + 1, 0)
+def window_hashes(hashes: np.ndarray, width: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """A hash of the `width` consecutive hashes from each of the `starts`, by default from every possible one."""
+    count = max(len(hashes) - width + 1, 0) if starts is None else len(starts)
     windows = np.full(count, width, np.uint64)
     for step in range(width):
         windows *= GOLDEN
-        windows += hashes[step : step + count]
+        windows += hashes[step : step + count] if starts is None else hashes[starts + step]
     return mix(windows)
 
 

@@ -7,8 +7,8 @@ burdens one task. The texts move once, to meet the numbers of the lines that the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.frames import Scratch, join_findings, private_name, row_digest, splittable
-from shelfwatch.operators.frames import attach, derive_once
+from shelfwatch.llm.frames import Scratch, join_findings, private_name, row_digest
+from shelfwatch.operators.frames import attach, derive_once, splittable
 
 BOILERPLATE_RATIO = 0.01
 

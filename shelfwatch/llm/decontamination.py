@@ -24,8 +24,9 @@ from shelfwatch.llm.arrays import (
     run_starts,
     window_hashes,
 )
-from shelfwatch.llm.frames import Scratch, annotate, join_findings, row_digest, splittable
+from shelfwatch.llm.frames import Scratch, annotate, join_findings, row_digest
 from shelfwatch.llm.words import ALPHANUMERIC, Words
+from shelfwatch.operators.frames import splittable
 
 WINDOW_WORDS = 10
 

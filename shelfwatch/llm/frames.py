@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.llm.words import chunks
-from shelfwatch.operators.frames import derive_once
+from shelfwatch.operators.frames import splittable
 from shelfwatch.session import scratch_folder, temporary_settings
 
 # Once a table is written, nothing reads the shuffle files behind it again.
@@ -18,6 +18,8 @@ FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tru
 # Rows may be megabytes wide, so the size of a row group is checked from its first row on.
 TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
+ROW_KEY = "struct<high: long, low: long>"
+
 
 class Scratch:
     """The intermediate tables of one run of an operator, in a new folder of the shared scratch space."""
@@ -48,12 +50,6 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex.translate(str.maketrans('0123456789', 'ghijklmnop'))}"
 
 
-def unpack(rows: DataFrame, struct: Column, names: list[str]) -> DataFrame:
-    """Add the named fields of a struct as columns."""
-    whole = private_name()
-    return rows.withColumn(whole, struct).withColumns({name: F.col(whole)[name] for name in names}).drop(whole)
-
-
 def annotate(rows: DataFrame, describe: Callable[..., pa.StructArray], fields: str, *inputs: Column | str) -> DataFrame:
     """Add the columns `fields`, which `describe` derives from chunks of the `inputs`. The first input is the text.
 
@@ -64,16 +60,9 @@ def annotate(rows: DataFrame, describe: Callable[..., pa.StructArray], fields: s
     def describe_batch(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([describe(*(column[part] for column in columns)) for part in chunks(columns[0])])
 
-    return unpack(rows, F.arrow_udf(describe_batch, schema).asNondeterministic()(*inputs), schema.names)
-
-
-def splittable(totals: DataFrame, key: str) -> DataFrame:
-    """Prepare an aggregate for a join on its own key, in which one key may hold a large share of the other side.
-
-    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. Hiding that the
-    aggregate is partitioned already costs one shuffle of a row per key, and gives the join that shape.
-    """
-    return derive_once(totals, key, F.col(key))
+    whole = private_name()
+    described = rows.withColumn(whole, F.arrow_udf(describe_batch, schema).asNondeterministic()(*inputs))
+    return described.withColumns({name: F.col(whole)[name] for name in schema.names}).drop(whole)
 
 
 def with_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -96,3 +85,8 @@ def join_findings(docs: DataFrame, row_key: Column, findings: DataFrame) -> tupl
 def row_digest(*columns: Column | str) -> Column:
     """A 128-bit key of the values of these columns, which identifies a row even if ids are null or repeated."""
     return F.struct(F.xxhash64(*columns).alias("high"), F.xxhash64(F.lit(1), *columns).alias("low"))
+
+
+def document_key(id_column: str, text_column: str) -> Column:
+    """The `row_digest` of a document's id and text."""
+    return row_digest(F.col(id_column).cast("long"), F.col(text_column).cast("string"))

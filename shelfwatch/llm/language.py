@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import GOLDEN, owners, records, segment_sums
 from shelfwatch.llm.frames import Scratch, annotate
-from shelfwatch.llm.words import ALPHABETIC, chunks, concatenate
+from shelfwatch.llm.words import ALPHABETIC, chunks, concatenate, octets_of
 
 UNDETERMINED = "und"
 
@@ -92,7 +92,7 @@ def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     places = np.arange(len(data)) + 7 * owners(np.diff(bounds))
     spaced = np.zeros(len(data) + 7 * len(bounds) + 1, np.uint8)
     spaced[places + 7] = data
-    last_eight = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))[places]
+    last_eight = octets_of(spaced)[places]
     buckets = np.empty((len(NGRAM_ORDERS), len(data)), np.uint64)
     for row, order in zip(buckets, NGRAM_ORDERS):
         np.right_shift(last_eight, np.uint64(64 - 8 * order), out=row)

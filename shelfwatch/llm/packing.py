@@ -17,8 +17,8 @@ from shelfwatch.operators.frames import local_table
 
 SEQUENCE_TOKENS = 2048
 
-# Lengths are rounded up to this many classes, which bounds the linear program. At 2,048 tokens a class spans four.
-LENGTH_CLASSES = 512
+# Lengths are rounded up to this many classes, which bounds the linear program. At 2,048 tokens a class spans eight.
+LENGTH_CLASSES = 256
 
 # The pieces of a class are ranked in this many stripes, so that a very common length is shared by many tasks.
 STRIPES = 256

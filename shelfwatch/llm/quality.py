@@ -16,6 +16,7 @@ from shelfwatch.operators.frames import derive_once
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
+DOUBLED_WORD = r"(?<!\S)(\S++)\s++(?=\1(?!\S))"
 REPEAT_WINDOW_WORDS = 5
 
 SAMPLE_ROWS = 1000
@@ -83,6 +84,7 @@ def prose_rules(text: Column | str, measures: Mapping[str, Column]) -> list[Rule
         Rule("odd_word_length", ~F.try_divide(measures["word_chars"], measures["n_words"]).between(2, 15)),
         Rule("symbols", F.try_divide(measures["n_symbols"], F.length(text)) > 0.04),
         Rule("duplicate_lines", measures["n_dup_lines"] > F.greatest(0.3 * F.size(F.split(text, "\n")), F.lit(2))),
+        Rule("stutter", F.regexp_count(text, F.lit(DOUBLED_WORD)) > 0.3 * measures["n_words"]),
         Rule("capitals", share(r"\p{Lu}") > 0.4),
         Rule("exclamations", share(r"[!?]") > 0.08),
         Rule("few_letters", share(r"[^\p{L}\p{M}\s]") > 0.45),

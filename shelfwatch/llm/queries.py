@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from shelfwatch.llm import quality
 from shelfwatch.llm.boilerplate import strip_boilerplate
 from shelfwatch.llm.decontamination import find_contamination
+from shelfwatch.llm.jaccard import similarity_groups
+from shelfwatch.llm.katz import fit_katz_model, score_texts
 from shelfwatch.llm.language import fit_language_model, identify_languages
 from shelfwatch.llm.packing import SEQUENCE_TOKENS, pack_pieces
+from shelfwatch.llm.passages import remove_repeated_passages
 from shelfwatch.llm.sharding import assign_shards
 from shelfwatch.llm.tokens import tokenize_into_pieces
 from shelfwatch.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -47,6 +50,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has too, word for word or nearly."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed_words", "shares_passage", "source_ids", "spans", "clean_text")
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 24 shards of nearly equal bytes, in which equal texts are neighbours."""
     docs = read_table(spark, folder, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
@@ -106,3 +115,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     order = quality.cascade_order(quality.profile_rules(quality.sample_of(docs).withColumns(measures), rules))
     base_failed = reduce(or_, (rule.rejects for rule in base)).alias("base_failed")
     return quality.apply_cascade(docs.withColumns(measures), order).select("doc_id", *measures, base_failed, "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of at least 0.75 Jaccard similarity on five-word shingles."""
+    return similarity_groups(read_table(spark, folder, "documents")).drop("row_key")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a Katz model that has not seen the fifth of them that is held out."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 1)
+    model = fit_katz_model(docs.where(~held_out))
+    train_tokens = F.lit(model.unigrams.tokens).cast("long").alias("train_tokens")
+    columns = "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return score_texts(docs, model).select(*columns)

@@ -1,7 +1,7 @@
 """Toxicity by multiple-instance learning: learns from labels of whole documents, and points at sentences.
 
-A logistic model scores each sentence from its words and word pairs. A document is toxic unless all of its sentences
-are harmless (noisy-or), so one insult in a long text is not averaged away. Weights are never negative: harmless words
+A logistic model scores each sentence from its words, stems and word pairs. A document is toxic unless all its
+sentences are harmless (noisy-or), so one insult in a long text is not averaged away. Weights are never negative: harmless words
 around an insult cannot hide it.
 """
 
@@ -28,6 +28,9 @@ from shelfwatch.llm.words import ALPHANUMERIC, Words, chunks
 
 SENTENCE_ENDS = bytes(byte in b".!?\n" for byte in range(256))
 
+# The first so many bytes of a word are features too, so that its inflected forms share their evidence.
+STEM_BYTES = (4, 5, 6, 7)
+
 # The training sample holds at most so many documents, and so much text, of each class.
 SAMPLE_ROWS_PER_CLASS = 2000
 SAMPLE_BYTES_PER_CLASS = 6 << 20
@@ -62,10 +65,10 @@ class Sentences(NamedTuple):
         opens = np.zeros(len(words.starts) + 1, bool)
         opens[0] = opens[np.searchsorted(words.starts, stops)] = True
         bounds, sentence_of = np.flatnonzero(opens), np.cumsum(opens[:-1]) - 1
-        hashes, inner = words.hashes(), ~opens[1:-1]
-        features = np.concatenate([hashes, window_hashes(hashes, 2)[inner]])
-        holders = np.concatenate([sentence_of, sentence_of[1:][inner]])
-        return cls(words, words.text_of(bounds[:-1]), bounds, features, holders)
+        hashes, paired = words.hashes(), np.flatnonzero(~opens[1:-1])
+        kinds = (np.arange(len(hashes)), hashes), (paired, window_hashes(hashes, 2)[paired]), *map(words.stems, STEM_BYTES)
+        places, features = map(np.concatenate, zip(*kinds))
+        return cls(words, words.text_of(bounds[:-1]), bounds, features, sentence_of[places])
 
     def matches(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and a place in the sorted `vocabulary` of features."""

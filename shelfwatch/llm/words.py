@@ -33,6 +33,11 @@ def concatenate(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return b"\n".join([*parts, b""]), bounds_of(np.array([len(part) + 1 for part in parts], np.int64))
 
 
+def octets_of(data: bytes | np.ndarray) -> np.ndarray:
+    """The eight bytes from each position of a buffer as one little-endian number, without a copy."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+
 class Words(NamedTuple):
     """The words of several texts, numbered consecutively through all of them."""
 
@@ -62,10 +67,14 @@ class Words(NamedTuple):
         """The number of the text that each of these words is in."""
         return np.searchsorted(self.bounds, words, side="right") - 1
 
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of more than `length` bytes, which is at most eight, and a hash of that much of each."""
+        longer = np.flatnonzero(self.ends - self.starts > length)
+        return longer, mix(octets_of(self.lowered)[self.starts[longer]] & LOW_BYTES[length])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each lower-cased word, which is read eight bytes at a time."""
-        octets = np.ndarray(len(self.lowered) - 7, "<u8", self.lowered, strides=(1,))
-        lengths = self.ends - self.starts
+        octets, lengths = octets_of(self.lowered), self.ends - self.starts
         state = (octets[self.starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
