@@ -79,11 +79,16 @@ class Sentences(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted hashes of the offending words and word pairs, their weights, and the logit of a harmless sentence."""
+    """The sorted hashes of the offending features, their weights, and the bias of a sentence's logit.
+
+    `leak` is the chance that a text is toxic for a reason that the model does not know. It is charged once per text,
+    not once per sentence, so that no amount of harmless sentences adds up to a toxic document.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    leak: float
 
 
 def fit_toxicity_model(
@@ -99,7 +104,7 @@ def fit_toxicity_model(
 
     The model is fitted on whole documents, chosen by a hash of the id, up to `rows_per_class` and `bytes_per_class`.
     Null ids, labels and texts teach nothing. An id that is labelled both ways is toxic, and an id with several texts
-    lends one. Without examples of both classes no word is learned, and all texts score near 0.
+    lends one. Without examples of both classes no word is learned, and all texts score 0.
     """
     corpus = id_and_text(docs, id_column, text_column)
     marks = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -128,20 +133,18 @@ def score_toxicity(
     shared_model = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def describe(texts: pa.Array) -> pa.StructArray:
-        vocabulary, weights, bias = shared_model.value
+        vocabulary, weights, bias, leak = shared_model.value
         sentences = Sentences.of(texts)
         holders, features = sentences.matches(vocabulary)
-        hazards = np.logaddexp(0, bias + np.bincount(holders, weights[features], len(sentences.texts)))
-        chances = -np.expm1(-hazards)
+        logits = bias + np.bincount(holders, weights[features], len(sentences.texts))
+        hazards = np.logaddexp(0, logits) - np.logaddexp(0, bias)
+        chances, counts = -np.expm1(-hazards), np.bincount(sentences.texts, minlength=len(texts))
         offending = np.flatnonzero(chances >= sentence_threshold)
         spans = sentences.words.character_spans(sentences.bounds[offending], sentences.bounds[offending + 1])
         starts, ends = spans.flatten().flatten()
         located = nest(records(start=starts, end=ends, score=chances[offending]), spans.value_lengths().to_numpy())
-        return records(
-            score=1 - np.exp(-np.bincount(sentences.texts, hazards, len(texts))),
-            n_sentences=np.bincount(sentences.texts, minlength=len(texts)),
-            toxic_sentences=located,
-        )
+        harmless = np.exp(-np.bincount(sentences.texts, hazards, len(texts))) * (1 - leak * (counts > 0))
+        return records(score=1 - harmless, n_sentences=counts, toxic_sentences=located)
 
     return annotate(docs, describe, FINDINGS, F.col(text_column).cast("string"))
 
@@ -150,7 +153,7 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Maximise the penalised noisy-or likelihood of the labels, by projected gradient steps with Adam's scaling."""
     vocabulary, evidence = _suspects(texts, toxic)
     if not len(vocabulary):
-        return ToxicityModel(vocabulary, np.zeros(0), MIN_BIAS)
+        return ToxicityModel(vocabulary, np.zeros(0), MIN_BIAS, 0.0)
     pieces, count = [], 0
     for part in chunks(texts):
         sentences = Sentences.of(texts[part])
@@ -173,7 +176,9 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         change = momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.95**step)) + 0.1)
         parameters = np.clip(parameters - LEARNING_RATE * change, lowest, MAX_WEIGHT)
     used = parameters[:-1] > 0
-    return ToxicityModel(vocabulary[used], parameters[:-1][used], float(parameters[-1]))
+    unexplained = np.bincount(bags[holders], used[features], len(toxic)) == 0
+    leak = (toxic[unexplained].sum() + 1) / (unexplained.sum() + 3)
+    return ToxicityModel(vocabulary[used], parameters[:-1][used], float(parameters[-1]), float(leak))
 
 
 def _suspects(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
