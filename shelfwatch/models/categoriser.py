@@ -1,7 +1,7 @@
 """Product categories learned from product names, by a nearest-centroid classifier on TF-IDF weighted words.
 
-The model is a sparse table of weights, and prediction is a join, so neither the vocabulary nor the number of
-categories has to fit in one machine's memory.
+The model is a table with one sparse vector of weights per feature, and prediction is a join, so the vocabulary does
+not have to fit in one machine's memory.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import date_literal
 from shelfwatch.functions.text import UNKNOWN_CATEGORY
-from shelfwatch.operators.frames import attach, spread
+from shelfwatch.operators.frames import attach, splittable
 from shelfwatch.operators.observations import with_category
 from shelfwatch.session import materialize
 
@@ -22,9 +22,16 @@ ACCENTED, PLAIN = "άέήίϊόύϋώς", "αεηιιουυωσ"
 # A word also counts by this many first letters, which lets `Fam.` match `Family` and a plural match its singular.
 STEM_LENGTH = 3
 
-# A feature seen under more than this share of the labels, and under more than this many, is a stop word.
-STOP_WORD_SHARE = 0.25
-STOP_WORD_LABELS = 20
+# One pass over `entries`, which are sorted by label, adds up each label's weights and keeps the first with the most.
+_SCORE = "entry.weight + IF(entry.label = so_far.label, so_far.score, 0)"
+BEST_LABEL = f"""aggregate(
+    entries,
+    struct(string(NULL) AS label, 0L AS score, string(NULL) AS best, -1L AS best_score),
+    (so_far, entry) -> struct(
+        entry.label AS label, {_SCORE} AS score,
+        IF({_SCORE} > so_far.best_score, entry.label, so_far.best) AS best,
+        greatest({_SCORE}, so_far.best_score) AS best_score),
+    so_far -> so_far.best)"""
 
 
 def name_features(name: str) -> Column:
@@ -36,7 +43,7 @@ def name_features(name: str) -> Column:
 
 @dataclass(frozen=True)
 class Categoriser:
-    """A `weight` per feature and label, and the label given to a name that has no known feature."""
+    """Per feature a `vector` of labels and weights, and the label given to a name that has no known feature."""
 
     weights: DataFrame
     default_label: str | None
@@ -54,7 +61,6 @@ class Categoriser:
         rarity = (
             counts.groupBy("feature")
             .agg(F.count("*").alias("labels"))
-            .where(F.col("labels") <= max(STOP_WORD_LABELS, STOP_WORD_SHARE * label_count))
             .selectExpr("feature", f"ln(({label_count} + 1) / labels) AS rarity")
         )
         centroids = counts.join(rarity, "feature").withColumn("coordinate", F.expr("count * rarity"))
@@ -62,20 +68,21 @@ class Categoriser:
         lengths = squares.groupBy("label").agg(F.expr("sqrt(sum(square)) AS length"))
         # Whole-number weights add up to the same score in any order, so ties are real ties.
         weight = "bigint(1e9 * try_divide(rarity * coordinate, length)) AS weight"
-        return cls(centroids.join(lengths, "label").selectExpr("feature", "label", weight), default_label)
+        entries = centroids.join(lengths, "label").selectExpr("feature", f"struct(label, {weight}) AS entry")
+        return cls(entries.groupBy("feature").agg(F.collect_list("entry").alias("vector")), default_label)
 
     def predict(self, products: DataFrame) -> DataFrame:
-        """Add `predicted_category` to rows with a unique `product_id` and a `product_name`."""
-        features = spread(products, "product_id").withColumn("feature", F.explode(name_features("product_name")))
+        """Add `predicted_category` to rows with a `product_name`. Names with the same features are scored once."""
+        described = products.withColumn("features", F.sort_array(name_features("product_name")))
+        features = described.select("features").distinct().withColumn("feature", F.explode("features"))
         best = (
-            attach(features.select("product_id", "feature"), self.weights, ["feature"])
-            .groupBy("product_id", "label")
-            .agg(F.sum("weight").alias("score"))
-            .groupBy("product_id")
-            .agg(F.expr("min(struct(-score, label)).label AS predicted_category"))
+            attach(features, self.weights, ["feature"])
+            .groupBy("features")
+            .agg(F.sort_array(F.flatten(F.collect_list("vector"))).alias("entries"))
+            .selectExpr("features", f"{BEST_LABEL} AS predicted_category")
         )
-        predicted = F.coalesce("predicted_category", F.lit(self.default_label))
-        return products.join(best, "product_id", "left").withColumn("predicted_category", predicted)
+        predicted = F.coalesce("predicted_category", F.lit(self.default_label)).alias("predicted_category")
+        return described.join(splittable(best, "features"), "features", "left").select(*products.columns, predicted)
 
 
 def product_profiles(history: DataFrame) -> DataFrame:

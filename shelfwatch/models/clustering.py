@@ -15,7 +15,7 @@ from shelfwatch.session import concurrently, materialize
 
 CLUSTER_COUNT = 5
 SEEDS = (1, 2, 3, 4)
-TRAJECTORIES_PER_TASK = 100_000
+PARTITIONS = 8
 
 
 def trajectories(series: WeeklySeries) -> DataFrame:
@@ -30,19 +30,20 @@ def trajectories(series: WeeklySeries) -> DataFrame:
     )
 
 
-def cluster_trajectories(series: WeeklySeries, clusters: int = CLUSTER_COUNT) -> DataFrame:
+def cluster_trajectories(
+    series: WeeklySeries, clusters: int = CLUSTER_COUNT, partitions: int = PARTITIONS
+) -> DataFrame:
     """Each key's `cluster`, and the Euclidean `distance` of its trajectory from the cluster's mean.
 
     K-means can settle on a poor grouping, above all around outliers, so the best of several seeds is taken.
     """
     keys = series.keys
     paths = materialize(trajectories(series))
-    count = paths.count()
-    if not count or series.calendar.week_count <= series.calendar.baseline_weeks:
+    if paths.isEmpty() or series.calendar.week_count <= series.calendar.baseline_weeks:
         return paths.selectExpr(*keys, "baseline", "0 AS cluster", "0D AS distance")
 
-    # The seeding of k-means depends on the layout of the rows, so the layout is made to depend on the rows alone.
-    laid_out = paths.repartition(count // TRAJECTORIES_PER_TASK + 1, *keys).sortWithinPartitions(*keys)
+    # The seeding of k-means depends on the layout of the rows, so the layout is fixed, whatever their number.
+    laid_out = paths.repartition(partitions, *keys).sortWithinPartitions(*keys)
     points = materialize(laid_out.withColumn("features", array_to_vector("trajectory")))
     # The block solver fails if there are fewer distinct points than clusters.
     fits = (partial(KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster").fit, points) for seed in SEEDS)

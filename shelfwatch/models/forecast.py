@@ -1,7 +1,7 @@
 """Weekly price forecasts: a robust recent level, moved on by a damped long-run trend.
 
-Each key's level and trend are fitted to its own log prices. How many weeks make the level, and how far the trend is
-trusted, are learned from all keys together by backtesting on the periods before the forecast.
+Each key's level and trend are fitted to all its earlier log prices. How many weeks make the level, and how far the
+trend is trusted, are learned from all keys together by backtesting on every period before the forecast.
 """
 
 from dataclasses import replace
@@ -11,17 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.numbers import SIGNIFICANT_DECIMALS
+from shelfwatch.functions.numbers import SIGNIFICANT_DECIMALS, finite
 from shelfwatch.operators.series import WeeklySeries, fill_week_gaps
 from shelfwatch.session import materialize
 
 HORIZON_WEEKS = 8
 MIN_HISTORY_WEEKS = 8
-BACKTEST_PERIODS = 6
-TREND_WEEKS = 78
-
-# The most that a trend may move a forecast, as a natural logarithm: a factor of about 2.7.
-MAX_DRIFT = 1.0
 
 
 class Recipe(NamedTuple):
@@ -34,11 +29,11 @@ class Recipe(NamedTuple):
     def log_forecast(self) -> Column:
         """The forecast for `week_index`, from the columns that `_fit` makes."""
         drift = f"{self.damping}D * slope * (week_index - centre_{self.level_weeks})"
-        return F.expr(f"level_{self.level_weeks} + greatest(least({drift}, {MAX_DRIFT}D), -{MAX_DRIFT}D)")
+        return F.expr(f"level_{self.level_weeks} + {drift}")
 
 
-# The first recipe repeats the latest price. It wins ties, and is used when there is too little history to backtest.
-RECIPES = [Recipe(*choice) for choice in product((1, 3, 5, 9), (0.0, 0.5, 1.0))]
+# The first recipe stays close to the latest price. It wins ties, and is used when the history is too short to backtest.
+RECIPES = [Recipe(*choice) for choice in product((1, 3, 5, 9), (0.1, 0.5, 1.0))]
 
 
 def forecast_prices(series: WeeklySeries, held_out_weeks: int = 0, horizon: int = HORIZON_WEEKS) -> DataFrame:
@@ -46,21 +41,23 @@ def forecast_prices(series: WeeklySeries, held_out_weeks: int = 0, horizon: int
 
     The last `held_out_weeks` of the calendar are hidden from the model, and the forecast starts with them; with none
     it starts after the calendar. `actual_median` is the true value where known, and `naive_median` the last one seen.
+    That is also the forecast where a trend would run out of the range of a double.
     """
     calendar, keys = series.calendar, list(series.keys)
     start = calendar.week_count - held_out_weeks
     cells = fill_week_gaps(replace(series, calendar=calendar.extended(max(horizon - held_out_weeks, 0))))
     training = cells.where(f"median_price > 0 AND week_index < {start}")
-    fits = materialize(_fit(training, keys, [start - period * horizon for period in range(BACKTEST_PERIODS + 1)]))
+    fits = materialize(_fit(training, keys, [start, *range(start - horizon, 0, -horizon)]))
 
     # Each training week is an outcome for the fit that ends at the start of its own period.
     outcomes = training.withColumn("origin", F.expr(f"week_index - pmod(week_index - {start}, {horizon})"))
     recipe = _best_recipe(outcomes.join(fits, [*keys, "origin"]))
+    forecast = F.coalesce(F.nullif(finite(F.exp(recipe.log_forecast)), F.lit(0.0)), "naive_median")
 
     return (
         cells.where(f"week_index BETWEEN {start} AND {start + horizon - 1}")
         .join(fits.where(f"origin = {start}"), keys)
-        .withColumn("forecast_median", F.exp(recipe.log_forecast))
+        .withColumn("forecast_median", forecast)
         .selectExpr(*keys, "week_start", "median_price AS actual_median", "naive_median", "forecast_median")
     )
 
@@ -72,7 +69,6 @@ def _fit(training: DataFrame, keys: list[str], origins: list[int]) -> DataFrame:
         training.select("*", F.log("median_price").alias("level"), F.explode(F.lit(origins)).alias("origin"))
         .where("week_index < origin")
         .withColumn("age", F.row_number().over(latest_first))
-        .where(f"age <= {TREND_WEEKS}")
     )
     spans = sorted({recipe.level_weeks for recipe in RECIPES})
     return (

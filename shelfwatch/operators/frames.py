@@ -15,6 +15,9 @@ from shelfwatch.settings import BROADCAST_BYTES, SMALL_INPUT_BYTES_PER_CORE
 # What one field of a row occupies in memory, not counting its text.
 FIELD_BYTES = 16
 
+# A nested value occupies up to about this many times the length of its JSON text.
+NESTED_FACTOR = 4
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of everything that `rows` reads, from Spark's statistics. An unknown size counts as huge."""
@@ -54,14 +57,15 @@ def splittable(totals: DataFrame, key: str) -> DataFrame:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare a flat table for joins to a large one, which is then not shuffled if this one proves small.
+    """Prepare a table for joins to a large one, which is then not shuffled if this one proves small.
 
     The table is computed and measured first, and broadcast only within `BROADCAST_BYTES`. Beyond that both sides of
     a join are plain shuffles, the shape in which adaptive execution splits a hot key over many tasks.
     """
     lookup = materialize(rows)
-    text_bytes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{FIELD_BYTES * len(lookup.columns)}L", *text_bytes])
+    texts = [f"octet_length(`{name}`)" for name, kind in lookup.dtypes if kind == "string"]
+    nested = [f"{NESTED_FACTOR} * octet_length(to_json(`{name}`))" for name, kind in lookup.dtypes if "<" in kind]
+    row_bytes = " + ".join([f"{FIELD_BYTES * len(lookup.columns)}L", *(f"coalesce({n}, 0)" for n in texts + nested)])
     (size,) = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
     return F.broadcast(lookup) if size <= BROADCAST_BYTES.value(rows.sparkSession) else lookup.hint("merge")
 

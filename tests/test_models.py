@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.models.categoriser import categorise_products
+from shelfwatch.models.categoriser import Categoriser, categorise_products
 from shelfwatch.models.clustering import cluster_trajectories
 from shelfwatch.models.forecast import forecast_prices
 from shelfwatch.models.imputation import impute_prices
@@ -70,6 +70,16 @@ def test_a_steady_trend_is_continued_and_held_out_weeks_stay_unseen(spark):
         assert_same_rows(forecasts, [(monday(week), "rising", rising[week]) for week in range(32, 40)])
 
 
+def test_the_oldest_price_still_counts_and_a_steep_trend_is_not_clamped(spark):
+    def last_forecast(prices):
+        return rows_of(forecast_prices(series_of(spark, {"a": prices})), "week_start", "forecast_median")[-1][1]
+
+    steep = [1.2**week for week in range(100)]
+    assert last_forecast(steep) == pytest.approx(1.2**107)
+    assert last_forecast([50.0, *steep[1:]]) < 0.99 * 1.2**107
+    assert last_forecast([10.0 ** (30 * week) for week in range(11)]) == pytest.approx(1e300)
+
+
 def test_without_held_out_weeks_the_forecast_looks_ahead(spark):
     forecasts = forecast_prices(series_of(spark, {"flat": [2.0] * 10}), horizon=2)
     assert_same_rows(forecasts.collect(), [("flat", monday(week), None, 2.0, 2.0) for week in (10, 11)])
@@ -138,6 +148,15 @@ def test_categories_are_learned_from_train_names_whatever_their_case(spark):
     ]
 
 
+def test_a_word_that_many_labels_use_keeps_its_weight(spark):
+    names = [(f"Fresh {'x' * number}", f"label {number}") for number in range(4, 34)]
+    names += [("Fresh", "salad"), ("Soap", "soap"), ("Soap bar", "soap")]
+    examples = history(spark, (observation(None, 1.0, label, product_name=name) for name, label in names))
+    model = Categoriser.fit(examples.withColumnRenamed("category_name", "label"))
+    assert len(model.weights.where("feature = 'fresh'").first().vector) == 31
+    assert rows_of(model.predict(examples.where("product_name = 'Fresh'")), "predicted_category") == [("salad",)]
+
+
 def test_clusters_explain_most_of_the_variation(repeatable_result, data_root):
     rows = repeatable_result(models.cluster_price_trajectories)
     sql = f"""WITH {SERIES}, {growth()}, {scores()}
