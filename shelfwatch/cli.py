@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.plans import ingest, lossless, merge, rebuild, refresh
+from shelfwatch.plans import chains, ingest, lossless, merge, rebuild, refresh
 from shelfwatch.queries.catalog import all_queries
 from shelfwatch.session import build_session
 from shelfwatch.sources import landed, tables
@@ -28,17 +28,27 @@ STREAMING_JOBS = {
     "load-monitor": (start_load_monitor, tables.DAILY_SCHEMA),
 }
 
+
+def _read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The price table that a merge has stored in the folder `path`, or else the merged CSV files there."""
+    merges = (merge.merged_prices(spark, path, file_format) for file_format in ("parquet", "csv"))
+    stored = [table for table in merges if table.version]
+    if len(stored) > 1:
+        raise ValueError(f"{path} holds merges in both formats, and either may be out of date")
+    return stored[0].read() if stored else read_merged_prices(spark, path)
+
+
 # Each kind of input with its schema as a Parquet table, and its reader for raw files.
 INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], DataFrame]]] = {
     "fetches": (tables.FETCH_SCHEMA, landed.read_fetches),
     "archive": (tables.ARCHIVE_SCHEMA, landed.read_archive),
     "daily": (tables.DAILY_SCHEMA, landed.read_daily_files),
-    "history": (tables.OBSERVATION_SCHEMA, read_merged_prices),
+    "history": (tables.OBSERVATION_SCHEMA, _read_history),
 }
 
 
 def _read(kind: str, path: str) -> DataFrame:
-    """A path that ends in `.parquet` is a table; any other holds raw JSON or CSV files."""
+    """A path that ends in `.parquet` is a table; any other holds raw JSON or CSV files, or the output of a merge."""
     spark = build_session()
     schema, read_files = INPUTS[kind]
     return spark.read.schema(schema).parquet(path) if path.rstrip("/").endswith(".parquet") else read_files(spark, path)
@@ -52,10 +62,22 @@ def _ingest(args: argparse.Namespace) -> None:
 
 
 def _merge(args: argparse.Namespace) -> None:
-    """Merge the CSV archive into one price table and one basket table."""
+    """Merge the CSV archive, and the ingested snapshots, into one price table and the two basket tables."""
+    files = _read("archive", args.archive)
+    prices, baskets = (
+        feed.snapshots(build_session(), args.ingested).read() if args.ingested else None
+        for feed in (ingest.PRICE_FEED, ingest.BASKET_FEED)
+    )
+    print(merge.merge_price_archive(files, args.output, args.format, prices).summary)
+    print(merge.merge_basket_archive(files, args.output, baskets).summary)
+    print(merge.merge_basket_history(files, args.output, baskets).summary)
+
+
+def _chain(args: argparse.Namespace) -> None:
+    """Ingest both feeds, merge them with the archive, and build the report and the yearly and basket analyses."""
     files = _read("archive", args.archive)
-    print(merge.merge_price_archive(files, args.output, args.format).summary)
-    print(merge.merge_basket_archive(files, args.output).summary)
+    chains.run_price_chain(_read("fetches", args.prices), files, args.output, args.run_date)
+    chains.run_basket_chain(_read("fetches", args.baskets), files, args.output)
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -122,7 +144,10 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     command(_ingest, "--prices", "--baskets", "--output", dated=True)
-    command(_merge, "--archive", "--output").add_argument("--format", choices=("csv", "parquet"), default="csv")
+    options = command(_merge, "--archive", "--output")
+    options.add_argument("--ingested", metavar="PATH", help="the output folder of the ingest command")
+    options.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    command(_chain, "--prices", "--baskets", "--archive", "--output", dated=True)
     command(_rebuild, "--history", "--report", dated=True)
     command(_publish, "--archive", "--output", "--publish-to", dated=True)
 

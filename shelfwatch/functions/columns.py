@@ -1,6 +1,6 @@
 """Small conveniences for passing and naming columns."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,8 @@ def as_column(value: ColumnOrName) -> Column:
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their names, for `select` and `agg`."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

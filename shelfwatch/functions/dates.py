@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.columns import ColumnOrName, as_column
 
 DAY_FIRST_PATTERN = r"\A\d{1,2}-\d{1,2}-(?!0000)\d{4}\z"
+ISO_PATTERN = r"\A(?:\d{4}|[+-]\d{4,7})-\d\d-\d\d\z"
 FILE_STAMP_PATTERN = r"data_(\d{1,2}_\d{1,2}_\d{4})\.csv\z"
-SECONDS_PER_DAY = 86_400
 
 
 def date_literal(day: date | None) -> Column:
@@ -22,6 +22,13 @@ def parse_day_first(text: ColumnOrName) -> Column:
     return F.when(as_column(text).rlike(DAY_FIRST_PATTERN), F.try_to_date(text, "d-M-yyyy"))
 
 
+def require_iso_date(text: ColumnOrName) -> Column:
+    """The day written as `yyyy-mm-dd`, or null for null or empty text. Any other text fails the job."""
+    text = F.nullif(as_column(text), F.lit(""))
+    failure = F.raise_error(F.concat(F.lit("Not a date of the form yyyy-mm-dd: "), text))
+    return F.when(text.isNotNull(), F.coalesce(F.when(text.rlike(ISO_PATTERN), text.try_cast("date")), failure))
+
+
 def format_day_first(day: ColumnOrName) -> Column:
     """The day as `dd-mm-yyyy`, the form in which the feeds write it."""
     return F.date_format(day, "dd-MM-yyyy")
@@ -55,14 +62,9 @@ def month_number(day: ColumnOrName) -> Column:
     return (F.year(day) - 1970) * 12 + F.month(day) - 1
 
 
-def utc_midnight(day: ColumnOrName) -> Column:
-    """The instant at which the day starts in UTC, whatever the session's time zone. Watermarks need instants."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
-
-
-def utc_day(instant: ColumnOrName) -> Column:
-    """The UTC day of an instant, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+def utc_time(instant: ColumnOrName) -> Column:
+    """An instant as a time without zone that means UTC, whatever the session's time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
 def file_date(file_name: ColumnOrName) -> Column:

@@ -1,59 +1,76 @@
-"""Pack sizes read from product names, such as `500g`, `1,5L`, `6x330ml`, `12 τεμ.` or `x6`."""
+"""Pack sizes read from product names, such as `500g`, `1.000 γρ.`, `0,75lt`, `6 x 330ml`, `12 τεμ.` or `x6`.
+
+All functions take a name that has been through `folded`, so case and accents do not matter.
+"""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import ColumnOrName
+from shelfwatch.functions.columns import ColumnOrName, let
+from shelfwatch.functions.numbers import finite
 
 # Each unit spelling with its base unit, and how many of it make one base unit.
 UNITS = {
     "kg": ("kg", 1),
+    "κιλο": ("kg", 1),
+    "κιλα": ("kg", 1),
     "g": ("kg", 1000),
     "gr": ("kg", 1000),
     "γρ": ("kg", 1000),
     "l": ("l", 1),
     "lt": ("l", 1),
-    "cl": ("l", 100),
+    "litre": ("l", 1),
+    "litres": ("l", 1),
+    "λιτρο": ("l", 1),
+    "λιτρα": ("l", 1),
     "ml": ("l", 1000),
-    "pc": ("pc", 1),
     "pcs": ("pc", 1),
     "τεμ": ("pc", 1),
 }
 
-_TIMES = "[x×χ]"
-_WORD_START = r"(?<![\p{L}\d])(?<!\d[.,])"
-_WORD_END = r"(?![\p{L}\d])"
-_MEASURED_PACK = (
-    rf"{_WORD_START}(?:(\d++) ?{_TIMES} ?)?(\d++(?:[.,]\d++)?) ?({'|'.join(UNITS)})(?: ?{_TIMES} ?(\d++))?{_WORD_END}"
-)
-_COUNTED_PACK = rf"{_WORD_START}{_TIMES} ?(\d++){_WORD_END}"
+# The further spellings that a lenient reading takes.
+RARE_UNITS = {"cl": ("l", 100), "pc": ("pc", 1)}
 
+_SPACE = r"\p{IsWhite_Space}*+"
+_TIMES = f"{_SPACE}[xχ×*]{_SPACE}"
 
-def pack_label(product_name: ColumnOrName) -> Column:
-    """The last pack size in a name, in lower case; a bare count such as `x6` becomes `6pc`. Null if there is none."""
-    name = F.lower(product_name)
-    measured = F.try_element_at(F.regexp_extract_all(name, F.lit(_MEASURED_PACK), 0), F.lit(-1))
-    counted = F.try_element_at(F.regexp_extract_all(name, F.lit(_COUNTED_PACK), 1), F.lit(-1))
-    return F.coalesce(measured, F.concat(counted, F.lit("pc")))
 
+def pack_of(name: ColumnOrName, lenient: bool = False) -> Column:
+    """The last size in a name as a struct of `base_unit` (`kg`, `l` or `pc`) and `pack_size`; null if none or zero.
 
-def _unit_of(label: ColumnOrName) -> Column:
-    entries = ", ".join(
-        f"'{unit}', struct('{base}' AS base, {parts} AS parts)" for unit, (base, parts) in UNITS.items()
-    )
-    return F.try_element_at(F.expr(f"map({entries})"), F.regexp_extract(label, _MEASURED_PACK, 3))
+    A multipack counts whole, so `6x330ml` is 1.98 litres. In grams and millilitres, a point or comma before exactly
+    three digits separates thousands; anywhere else it is a decimal mark. A `lenient` reading also takes `RARE_UNITS`,
+    and a multiplier after the unit, as in `330 ml x 6`.
+    """
+    spellings = (UNITS | RARE_UNITS).items()
+    entries = ", ".join(f"'{unit}', struct('{base}' AS base, {parts} AS parts)" for unit, (base, parts) in spellings)
 
+    def measure(fields: Column) -> Column:
+        before, number, spelling, after, pieces = (F.get(fields, index) for index in range(5))
+        unit = F.try_element_at(F.expr(f"map({entries})"), F.when(pieces != "", "pcs").otherwise(spelling))
+        has_thousands = (unit["parts"] == 1000) & number.rlike(r"[.,]\d{3}\z")
+        digits = F.when(has_thousands, F.translate(number, ".,", "")).otherwise(F.translate(number, ",", "."))
+        factors = (F.coalesce(text.try_cast("double"), F.lit(1.0)) for text in (before, digits, after, pieces))
+        return F.struct(unit["base"].alias("base_unit"), (math.prod(factors) / unit["parts"]).alias("pack_size"))
 
-def pack_unit(label: ColumnOrName) -> Column:
-    """The base unit of a pack label: `kg`, `l` or `pc`."""
-    return _unit_of(label)["base"]
+    pattern = _size_pattern(lenient)
+    label = F.try_element_at(F.regexp_extract_all(name, F.lit(pattern), 0), F.lit(-1))
+    pack = let(F.split(F.regexp_replace(label, pattern, "$1;$2;$3;$4;$5"), ";"), measure)
+    return let(pack, lambda found: F.when(finite(found["pack_size"]) > 0, found))
 
 
-def pack_quantity(label: ColumnOrName) -> Column:
-    """How many base units a pack label stands for, multipacks included: `6x330ml` is 1.98."""
+def without_pack(name: ColumnOrName) -> Column:
+    """The name with a space in place of the size that `pack_of` reads, if it reads one."""
+    pattern = _size_pattern(lenient=False)
+    sizes, texts = F.regexp_extract_all(name, F.lit(pattern), 0), F.split(name, pattern)
+    unread = F.slice(sizes, 1, F.size(sizes) - pack_of(name).isNotNull().cast("int"))
+    return F.array_join(F.zip_with(texts, unread, lambda text, size: F.concat_ws("", text, size)), " ")
 
-    def number(group: int) -> Column:
-        return F.translate(F.regexp_extract(label, _MEASURED_PACK, group), ",", ".").try_cast("double")
 
-    packs = F.coalesce(number(1), F.lit(1.0)) * F.coalesce(number(4), F.lit(1.0))
-    return packs * number(2) / _unit_of(label)["parts"]
+def _size_pattern(lenient: bool) -> str:
+    """A size that touches no letter or digit. Its groups: multiplier, number, unit, later multiplier, bare count."""
+    units, later = (UNITS | RARE_UNITS, rf"(?:{_TIMES}(\d++))?") if lenient else (UNITS, "()")
+    measured = rf"(?:(\d++){_TIMES})?(\d++(?:[.,]\d++)?){_SPACE}({'|'.join(units)}){later}"
+    return rf"(?<![\p{{L}}\p{{Nd}}])(?:{measured}|x(\d++))(?![\p{{L}}\p{{Nd}}])"

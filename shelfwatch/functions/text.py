@@ -1,5 +1,7 @@
 """Values that arrive as text: category paths, id lists, numbers, flags and open sets of attributes."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,19 @@ SET_FLAGS = ("1", "True")
 DECIMAL_PATTERN = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 ID_LIST_PATTERN = r"(?U)\A\s*+\[\s*+[+-]?+[0-9]++\s*+(?:,\s*+[+-]?+[0-9]++\s*+)*+\]\s*+\z"
 
+# Each accented small letter of the alphabetic scripts with its plain form, and the final sigma with the ordinary one.
+PLAIN_LETTERS = {
+    letter: plain
+    for letter in map(chr, range(0xC0, 0x2000))
+    if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]) != letter
+} | {"ς": "σ"}
+
+
+def folded(text: ColumnOrName) -> Column:
+    """The text in small letters without accents, whether those were composed with their letters or not."""
+    unmarked = F.regexp_replace(F.lower(text), r"\p{M}", "")
+    return F.translate(unmarked, "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values()))
+
 
 def leaf_category(category_path: ColumnOrName) -> Column:
     """The text after a path's last comma, with white space trimmed; null if nothing is left."""

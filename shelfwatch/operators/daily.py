@@ -62,6 +62,17 @@ def first_copies(observations: DataFrame, order: Sequence[str] = ARRIVAL) -> Dat
     )
 
 
+def newly_landed(daily: DataFrame, seen_files: Sequence[str], seen_until: str | None) -> DataFrame:
+    """The rows of files with other names than those seen, and the rows that have landed after the time `seen_until`.
+
+    This is a plain filter on name and landing time, so a scan skips the files and row groups that fail it.
+    """
+    if not seen_files:
+        return daily
+    landed_again = F.col("landed_at") > F.lit(seen_until or "0001-01-01").cast("timestamp_ntz")
+    return daily.where(landed_again | ~F.col("file_name").isin(list(seen_files)))
+
+
 def file_summaries(daily: DataFrame) -> DataFrame:
     """One row per file: the `file_date` in its name, its `latest_date`, and its dominant week.
 

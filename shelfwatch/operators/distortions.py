@@ -1,16 +1,15 @@
-"""What can distort a category's price: outliers, promotions, a changing product mix and differing pack sizes."""
+"""What can distort a category's price: outliers, promotions and a changing product mix."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import aliased
 from shelfwatch.functions.numbers import pct_change, robust_scale, rounded
-from shelfwatch.functions.packs import pack_label, pack_quantity, pack_unit
 from shelfwatch.functions.text import is_set
 from shelfwatch.operators.calendar import observed_calendar
-from shelfwatch.operators.frames import attach, derive_once
+from shelfwatch.operators.frames import attach
 from shelfwatch.operators.highlights import latest_changes
-from shelfwatch.operators.medians import exact_median, tally_median
+from shelfwatch.operators.medians import tally_median
 from shelfwatch.operators.observations import (
     CATEGORY,
     OFFER,
@@ -92,28 +91,3 @@ def mix_effect(observations: DataFrame) -> DataFrame:
     changes = latest_changes(WeeklySeries(weekly_medians(recent), CATEGORY, calendar)).where("wow_pct IS NOT NULL")
     reported = changes.select("category", rounded("wow_pct", 1).alias("wow_pct"))
     return reported.join(offers, "category", "left").fillna(0, list(counts))
-
-
-def pack_sizes(products: DataFrame) -> DataFrame:
-    """The `base_unit` and `pack_quantity` of each distinct `product_name` that states a pack size."""
-    names = products.select("product_name").distinct()
-    return (
-        derive_once(names, "label", pack_label("product_name"))
-        .select("product_name", pack_unit("label").alias("base_unit"), pack_quantity("label").alias("pack_quantity"))
-        .where("pack_quantity > 0 AND pack_quantity < double('inf')")
-    )
-
-
-def unit_price_medians(observations: DataFrame, packs: DataFrame) -> DataFrame:
-    """Per category, week and base unit: the median price of one kilogram, litre or piece, and the mean pack size.
-
-    `packs` is `pack_sizes`, or a catalogue with the same columns. Products of unknown size have no unit price.
-    """
-    sized = attach(categorised(positively_priced(observations)), packs, ["product_name"])
-    medians = exact_median(
-        sized.withColumn("unit_price", F.expr("price / pack_quantity")),
-        ["category", "week_start", "base_unit"],
-        "unit_price",
-        {"quantity_total": F.col("pack_quantity")},
-    )
-    return medians.withColumn("mean_pack_quantity", F.expr("quantity_total / observation_count")).drop("quantity_total")

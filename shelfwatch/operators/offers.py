@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import date_literal
 from shelfwatch.functions.numbers import pct_change, rounded
-from shelfwatch.functions.text import SET_FLAGS, is_set
+from shelfwatch.functions.text import UNKNOWN_NAME, is_set
 from shelfwatch.operators.calendar import observed_calendar
-from shelfwatch.operators.frames import attach
 from shelfwatch.operators.highlights import change_scores
-from shelfwatch.operators.medians import exact_median
+from shelfwatch.operators.medians import exact_median, tally, tally_median
 from shelfwatch.operators.observations import OFFER, dated, priced_offers
 from shelfwatch.operators.series import WeeklySeries
 
 REDUCTION_LOOKBACK_DAYS = 56
 
+# A rise within this many days of another merchant's counts as following it.
+FOLLOW_DAYS = 14
+
 
 def weekly_offer_prices(offers: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
     """Each offer's `median_price` per week and `cluster_by`, partitioned and sorted by that for the next step."""
@@ -125,20 +127,16 @@ def check_promotions(observations: DataFrame) -> DataFrame:
 
 def check_permanent_reductions(observations: DataFrame, lookback_days: int = REDUCTION_LOOKBACK_DAYS) -> DataFrame:
     """For each offer flagged as permanently reduced: its flagged price against its price shortly before the flag."""
-    offers = priced_offers(observations)
-    spans = (
-        offers.where(F.col("monimi_meiosi").isin(*SET_FLAGS))
-        .groupBy(*OFFER)
-        .agg(F.min("price_date").alias("flagged_from"), F.max("price_date").alias("flagged_to"))
-    )
+    offers = priced_offers(observations).withColumn("flagged", is_set("monimi_meiosi"))
+    flagged_day, whole = F.expr("IF(flagged, price_date, NULL)"), Window.partitionBy(*OFFER)
     relevant = (
-        attach(offers, spans, OFFER)
-        .withColumn("flagged", is_set("monimi_meiosi"))
+        tally(offers, [*OFFER, "price_date", "flagged"])
+        .withColumns({"flagged_from": F.min(flagged_day).over(whole), "flagged_to": F.max(flagged_day).over(whole)})
         .where(f"flagged OR datediff(flagged_from, price_date) BETWEEN 1 AND {lookback_days}")
     )
     claim = [*OFFER, "flagged_from", "flagged_to"]
     return (
-        exact_median(relevant, [*claim, "flagged"], cluster_by=OFFER)
+        tally_median(relevant, [*claim, "flagged"], cluster_by=OFFER)
         .groupBy(*claim)
         .agg(
             F.expr("max(IF(flagged, NULL, median_price)) AS before_median"),
@@ -147,3 +145,32 @@ def check_permanent_reductions(observations: DataFrame, lookback_days: int = RED
         .withColumn("pct_change", rounded(pct_change("flagged_median", "before_median"), 1))
         .withColumn("is_reduced", F.expr("pct_change < 0"))
     )
+
+
+def rise_followers(observations: DataFrame, follow_days: int = FOLLOW_DAYS) -> DataFrame:
+    """Per ordered pair of merchants: how many of the leader's regular price rises the follower matched, and how soon.
+
+    A rise concerns the merchants that list the product both on or before its date and on or after it. An offer is
+    first reduced to one row with its rises, so the join is bounded by the merchants of a product, not by its rows.
+    """
+    regular = observations.where(~is_set("promo") & (F.col("merchant") != UNKNOWN_NAME))
+    before = F.lag("price").over(Window.partitionBy(*OFFER).orderBy("price_date"))
+    offers = (
+        daily_offer_prices(regular)
+        .repartition("product_id")
+        .withColumn("rise", F.when(F.col("price") > before, F.col("price_date")))
+        .groupBy(*OFFER)
+        .agg(F.min("price_date"), F.max("price_date"), F.collect_list("rise"))
+        .toDF("product_id", "follower", "first_date", "last_date", "rises")
+    )
+    rises = offers.selectExpr("product_id", "follower AS leader", "explode(rises) AS day")
+    lags = (
+        rises.join(offers, "product_id")
+        .where("leader <> follower AND day BETWEEN first_date AND last_date")
+        .withColumn("lag", F.expr("datediff(array_min(filter(rises, own -> own >= day)), day)"))
+        .withColumn("lag_days", F.expr(f"IF(lag BETWEEN 1 AND {follow_days}, double(lag), NULL)"))
+    )
+    counts = {"rise_count": F.lit(1), "same_day_count": F.expr("int(lag <=> 0)")}
+    return exact_median(lags, ["leader", "follower"], "lag_days", counts).selectExpr(
+        "leader", "follower", *counts, "observation_count AS followed_count", "median_lag_days"
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import ColumnOrName, as_column
 from shelfwatch.functions.dates import date_literal, month_number
-from shelfwatch.operators.calendar import BASELINE_WEEKS, Calendar, find_calendar
+from shelfwatch.operators.calendar import BASELINE_WEEKS, Calendar, find_calendar, observed_calendar
 from shelfwatch.operators.medians import median_and_mean_prices, tally_median
 from shelfwatch.operators.observations import CATEGORY, price_tally
 from shelfwatch.session import materialize
@@ -43,6 +43,18 @@ class WeeklySeries:
         cells = weekly_medians(observations, keys).drop("observation_count")
         return cls.from_cells(materialize(cells), keys, baseline_weeks)
 
+    @classmethod
+    def of_fine_keys(
+        cls, observations: DataFrame, keys: Sequence[str], baseline_weeks: int = BASELINE_WEEKS
+    ) -> "WeeklySeries":
+        """The series of keys such as products, which have nearly as many cells as observations.
+
+        The cells are not stored, and come partitioned by key, so one statistic can follow without another shuffle.
+        """
+        cells = tally_median(price_tally(observations, keys, "week_start"), [*keys, "week_start"], cluster_by=keys)
+        keyed = observations.dropna(subset=list(keys))
+        return cls(cells.drop("observation_count"), tuple(keys), observed_calendar(keyed, (), baseline_weeks))
+
     @property
     def per_key(self) -> WindowSpec:
         """The window of all weeks of one key."""

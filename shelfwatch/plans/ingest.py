@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import basket_file_name, date_literal, format_day_first, price_file_name
 from shelfwatch.operators.frames import as_lookup, attach
-from shelfwatch.session import concurrently, materialize
+from shelfwatch.session import concurrently, materialize, materialize_columns
 from shelfwatch.sources.basket_feed import basket_rows, parse_basket_documents
 from shelfwatch.sources.fetches import latest_fetches, unreadable
 from shelfwatch.sources.price_feed import parse_price_documents, price_observations
@@ -27,10 +27,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed: `check` gives each fetch its status and its `snapshot_dates`, and `flatten` turns fetches into rows."""
+    """A feed: `parse` gives each fetch its status, `snapshot_dates` and content, and `flatten` turns that into rows."""
 
     name: str
-    check: Callable[[DataFrame], DataFrame]
+    parse: Callable[[DataFrame], DataFrame]
     flatten: Callable[[DataFrame], DataFrame]
     snapshot_dates: tuple[str, ...]
     row_schema: str
@@ -40,6 +40,10 @@ class Feed:
     def _snapshot_schema(self) -> str:
         return ", ".join(["source_id bigint", *(f"{name} date" for name in self.snapshot_dates)])
 
+    def documents(self, fetches: DataFrame) -> DataFrame:
+        """The fetches, parsed once and stored for all that follows. Only the unreadable ones keep their body."""
+        return materialize_columns(self.parse(fetches).withColumn("body", F.expr("IF(status = 'ok', NULL, body)")))
+
     def snapshots(self, spark: SparkSession, folder: str) -> Table:
         """The stored rows, in one folder per snapshot day."""
         return Table(
@@ -48,7 +52,6 @@ class Feed:
             f"{self._snapshot_schema}, {self.row_schema}",
             date_column=self.snapshot_dates[0],
             period="day",
-            grouped_by_date=True,
             file_format=self.file_format,
         )
 
@@ -65,16 +68,16 @@ class Feed:
 
 PRICE_FEED = Feed(
     name="prices",
-    check=lambda fetches: parse_price_documents(fetches, lists=()),
-    flatten=lambda fetches: price_observations(parse_price_documents(fetches)),
+    parse=parse_price_documents,
+    flatten=price_observations,
     snapshot_dates=("run_date",),
     row_schema=OBSERVATION_SCHEMA,
     file_format="csv",
 )
 BASKET_FEED = Feed(
     name="basket",
-    check=parse_basket_documents,
-    flatten=lambda fetches: basket_rows(parse_basket_documents(fetches)),
+    parse=parse_basket_documents,
+    flatten=basket_rows,
     snapshot_dates=("valid_from", "valid_to"),
     row_schema="retailer string, position int, attributes map<string, string>",
     file_format="parquet",
@@ -96,21 +99,21 @@ def ingest_feed(feed: Feed, fetches: DataFrame, folder: str, run_date: date | No
     """
     spark = fetches.sparkSession
     ledger = feed.ledger(spark, folder)
-    pending = _pending(fetches, ledger, run_date)
-    checked = materialize(feed.check(pending).selectExpr(*ledger.schema.names, "IF(status = 'ok', NULL, body) AS body"))
+    documents = feed.documents(_pending(fetches, ledger, run_date))
+    checked = documents.select(*ledger.schema.names)
     summary = IngestSummary(*checked.selectExpr("count(*)", "count_if(status <> 'ok')").first())
     log.info("%s feed: %d new fetches, %d quarantined", feed.name, *summary)
     if not summary.new_fetches:
         return summary
 
     def store_snapshots() -> None:
-        latest = latest_fetches(ledger.read().unionByName(checked.drop("body")), feed.snapshot_dates)
+        latest = latest_fetches(ledger.read().unionByName(checked), feed.snapshot_dates)
         winners = as_lookup(latest.join(ledger.read(), "fetch_id", "left_anti"))
-        rows = feed.flatten(pending.join(winners, "fetch_id", "left_semi"))
+        rows = feed.flatten(documents.join(winners, "fetch_id", "left_semi"))
         feed.snapshots(spark, folder).replace(winners.drop("fetch_id"), rows)
 
     def store_failures() -> None:
-        feed.quarantine(spark, folder).insert_missing(unreadable(checked), ["fetch_id"])
+        feed.quarantine(spark, folder).insert_missing(unreadable(documents), ["fetch_id"])
 
     concurrently(spark, store_snapshots, store_failures)
     ledger.append(checked)
@@ -162,13 +165,14 @@ def stored_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def snapshots_as_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """The stored price snapshots in the shape that the refreshes take: one daily file per run date.
 
-    A snapshot has no row order, so `row_id` is a hash of the row.
+    A file lands when its snapshot is written. A snapshot has no row order, so `row_id` is a hash of the row.
     """
-    rows = PRICE_FEED.snapshots(spark, folder).read()
+    snapshots = PRICE_FEED.snapshots(spark, folder)
+    rows = snapshots.read_with_origin()
     arrival = {
-        "row_id": F.xxhash64(*rows.columns),
-        "file_name": price_file_name("run_date"),
-        "landed_at": F.col("run_date").cast("timestamp_ntz"),
+        "row_id": F.xxhash64(*snapshots.schema.names),
+        "file_name": price_file_name(F.to_date("stored_period")),
+        "landed_at": F.col("written_at"),
     }
     as_text = {"price_date": format_day_first("price_date")}
     return rows.withColumns(arrival | as_text).select(*arrival, *OBSERVATION_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import date_literal, week_start
-from shelfwatch.operators.daily import valid_rows
+from shelfwatch.operators.daily import newly_landed, valid_rows
 from shelfwatch.operators.frames import attach
 from shelfwatch.operators.observations import IDENTITY, dated, days_of_weeks, on_days
 from shelfwatch.operators.series import weekly_medians
@@ -24,7 +24,7 @@ from shelfwatch.sources.store import Table
 
 log = logging.getLogger(__name__)
 
-# A file that has changed or has landed again no longer matches its entry, and is taken once more.
+# A file that has landed again no longer matches its entry, and is taken once more.
 LEDGER_SCHEMA = "file_name string, row_count bigint, row_id_total decimal(30, 0), first_landed_at timestamp_ntz"
 
 
@@ -42,9 +42,10 @@ def file_ledger(spark: SparkSession, folder: str) -> Table:
 
 
 def add_history(history: DataFrame, folder: str) -> None:
-    """Add the merged price table to the stored observations. The next refresh computes its weeks."""
-    observations = dated(history).select(*IDENTITY).distinct()
-    observation_table(history.sparkSession, folder).insert_missing(observations, IDENTITY)
+    """Add the merged price table to the stored observations, once. The next refresh computes its weeks."""
+    observations = observation_table(history.sparkSession, folder)
+    if not observations.notes.get("has_history"):
+        observations.insert_missing(dated(history).select(*IDENTITY).distinct(), IDENTITY, has_history=True)
 
 
 def refresh_lossless(daily: DataFrame, folder: str, run_date: date, max_files: int | None = None) -> LosslessSummary:
@@ -56,7 +57,8 @@ def refresh_lossless(daily: DataFrame, folder: str, run_date: date, max_files: i
     spark = daily.sparkSession
     ledger, observations, series = (table(spark, folder) for table in (file_ledger, observation_table, series_table))
     unseen = materialize(_unseen_files(daily, ledger))
-    unseen_count, first_day = unseen.selectExpr("count(*)", "date(min(first_landed_at))").first()
+    extent = "count(*)", "date(min(first_landed_at))", "string(max(last_landed_at))"
+    unseen_count, first_day, last_landing = unseen.selectExpr(*extent).first()
     taken_count = unseen_count if max_files is None else min(unseen_count, max_files)
     taken = unseen if max_files is None else unseen.orderBy("first_landed_at", "file_name").limit(max_files)
 
@@ -72,7 +74,9 @@ def refresh_lossless(daily: DataFrame, folder: str, run_date: date, max_files: i
     if ledger.notes.get("series_version", 0) < series.version:
         last_data_date = series.notes["last_data_date"]
         write_series_report(series, last_data_date and date.fromisoformat(last_data_date), run_date, folder)
-        ledger.append(taken, series_version=series.version)
+        settled = (ledger.notes.get("seen_until"), taken_count == unseen_count and last_landing)
+        ledger.append(taken, series_version=series.version, seen_until=max(filter(None, settled), default=None))
+        ledger.compact()
 
     summary = LosslessSummary(taken_count, unseen_count - taken_count, weeks_updated)
     log.info("Lossless refresh: %s", summary)
@@ -80,12 +84,20 @@ def refresh_lossless(daily: DataFrame, folder: str, run_date: date, max_files: i
 
 
 def _unseen_files(daily: DataFrame, ledger: Table) -> DataFrame:
-    files = daily.groupBy("file_name").agg(
-        F.count("*").alias("row_count"),
-        F.expr("sum(CAST(row_id AS decimal(20, 0))) AS row_id_total"),
-        F.min("landed_at").alias("first_landed_at"),
+    """Only the rows that have landed since the last run that left nothing waiting, or under a new name, are read."""
+    entries = ledger.read()
+    seen_files = [name for (name,) in entries.select("file_name").distinct().collect()]
+    files = (
+        newly_landed(daily, seen_files, ledger.notes.get("seen_until"))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.expr("sum(CAST(row_id AS decimal(20, 0))) AS row_id_total"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
     )
-    return files.join(ledger.read(), files.columns, "left_anti")
+    return files.join(entries, entries.columns, "left_anti")
 
 
 def _catch_up(series: Table, observations: Table) -> int:

@@ -8,7 +8,7 @@ matters, use `shelfwatch.plans.lossless`.
 """
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Literal, NamedTuple
 
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.active_week import (
-    DailyFile,
     dated_files,
     final_medians,
     final_rows,
@@ -24,7 +23,7 @@ from shelfwatch.operators.active_week import (
     running_medians,
     skip_covered_files,
 )
-from shelfwatch.operators.daily import valid_rows
+from shelfwatch.operators.daily import newly_landed, valid_rows
 from shelfwatch.operators.observations import IDENTITY, STORAGE_ORDER, latest_date
 from shelfwatch.operators.series import WeeklySeries, monthly_median_of_weeks, weekly_medians
 from shelfwatch.plans.history import CELL, quarantine_bad_dates, series_table
@@ -39,17 +38,31 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Progress:
-    """How far the refresh has come. `mark` is the latest data date; `last_file` is the last file applied."""
+    """How far the refresh has come: `mark` is the latest data date.
+
+    The files that were applied or skipped are not read again, unless they land anew after the time `seen_until`.
+    """
 
     mark: date | None
     active_week: date | None = None
-    last_file: tuple[str, ...] = ()
+    seen_files: tuple[str, ...] = ()
+    seen_until: str | None = None
 
     @classmethod
     def from_notes(cls, notes: dict) -> "Progress":
         """The progress that a table's notes record."""
         mark, active_week = (notes[name] and date.fromisoformat(notes[name]) for name in ("mark", "active_week"))
-        return cls(mark, active_week, tuple(notes["last_file"]))
+        return cls(mark, active_week, tuple(notes.get("seen_files", ())), notes.get("seen_until"))
+
+    def unseen_files(self, daily: DataFrame) -> dict[str, str]:
+        """The name and latest landing time of each file that has yet to be dealt with."""
+        files = newly_landed(daily, self.seen_files, self.seen_until).groupBy("file_name")
+        return dict(files.agg(F.max("landed_at").cast("string")).collect())
+
+    def having_seen(self, landings: dict[str, str]) -> "Progress":
+        """This progress once the `unseen_files` are dealt with."""
+        seen_until = max(filter(None, (self.seen_until, *landings.values())), default=None)
+        return replace(self, seen_files=tuple(sorted({*self.seen_files, *landings})), seen_until=seen_until)
 
 
 class RefreshSummary(NamedTuple):
@@ -92,14 +105,10 @@ def refresh_report(daily: DataFrame, folder: str, run_date: date) -> RefreshSumm
     return _update(daily, folder, active, run_date)
 
 
-def _place_in_line(file: DailyFile) -> tuple[str, ...]:
-    """Sorts as files are applied. A file that is saved again with later dates sorts after its earlier self."""
-    return file.file_date.isoformat(), file.file_name, file.latest_date.isoformat()
-
-
 def _update(daily: DataFrame, folder: str, active: Table, run_date: date) -> RefreshSummary:
     before = Progress.from_notes(active.notes)
-    waiting = [file for file in dated_files(daily) if _place_in_line(file) > before.last_file]
+    landings = before.unseen_files(daily)
+    waiting = dated_files(daily.where(F.col("file_name").isin(list(landings)))) if landings else []
     files, mark = skip_covered_files(waiting, before.mark, before.active_week)
     if not files:
         log.info("The stored series already covers the daily files, up to %s", mark)
@@ -117,7 +126,8 @@ def _update(daily: DataFrame, folder: str, active: Table, run_date: date) -> Ref
 
     active_rows = final_rows(daily, steps, stored_rows)
     rows, _ = concurrently(daily.sparkSession, lambda: materialize(active_rows), update_series_and_report)
-    active.overwrite(rows, **asdict(Progress(mark, files[-1].week_start, _place_in_line(files[-1]))))
+    after = replace(before.having_seen(landings), mark=mark, active_week=files[-1].week_start)
+    active.overwrite(rows, **asdict(after))
     summary = RefreshSummary("updated", mark, len(files), rows.selectExpr("sum(copy_count - 1)").first()[0])
     log.info("Refreshed the report: %s", summary)
     return summary
@@ -128,10 +138,10 @@ def _bootstrap(daily: DataFrame, folder: str, active: Table, run_date: date) ->
 
     Files without a single valid row give an empty report and record no progress, so the next run bootstraps again.
     """
-    observations, file_count, _ = concurrently(
+    observations, landings, _ = concurrently(
         daily.sparkSession,
         lambda: materialize(valid_rows(daily).groupBy(*IDENTITY).count()),
-        daily.select("file_name").distinct().count,
+        lambda: Progress(None).unseen_files(daily),
         lambda: quarantine_bad_dates(daily, folder),
     )
     mark, duplicates = observations.selectExpr("max(price_date)", "coalesce(sum(count - 1), 0)").first()
@@ -140,8 +150,8 @@ def _bootstrap(daily: DataFrame, folder: str, active: Table, run_date: date) ->
     series.overwrite(weekly_medians(observations))
     write_series_report(series, mark, run_date, folder)
     if mark:
-        active.annotate(**asdict(Progress(mark)))
-    summary = RefreshSummary("bootstrapped", mark, file_count, duplicates)
+        active.annotate(**asdict(Progress(mark).having_seen(landings)))
+    summary = RefreshSummary("bootstrapped", mark, len(landings), duplicates)
     log.info("Built the first report: %s", summary)
     return summary
 

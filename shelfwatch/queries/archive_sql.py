@@ -4,12 +4,14 @@ CSV text is cut up by counting quotes: a comma or line break separates only afte
 right for files that use quotes for quoting alone.
 """
 
+from shelfwatch.queries.feeds_sql import BASKET_DOCUMENTS
 from shelfwatch.queries.sql_fragments import FINITE_PRICE, day_first
 
 # Outside quotes, commas become the ASCII unit separator and line breaks the record separator.
 _MARKED = r"""array_to_string(list_transform(string_split(regexp_replace(body, '^\x{FEFF}', ''), '"'), lambda piece, n:
     IF(n % 2 = 0, piece, regexp_replace(replace(piece, ',', chr(31)), '[\r\n]', chr(30), 'g'))), '"')"""
 _UNQUOTED = """nullif(IF(starts_with(raw, '"'), replace(raw[2:-2], '""', '"'), raw), '')"""
+_TYPED_FIELDS = ("item", "price", "unit", "origin")
 
 
 def _field(header_name: str) -> str:
@@ -65,4 +67,24 @@ SELECT DISTINCT {_field("retailer")} AS retailer, {day_first(_field("from"))} AS
            IF pair[2] IS NOT NULL AND pair[1] NOT IN ('retailer', 'from', 'to')], '|'), '') AS attributes
 FROM records WHERE kind = 'basket' AND NOT bad_date"""
 
+INGEST_MERGE_BASKETS = f"""
+WITH {_ARCHIVE}, {BASKET_DOCUMENTS},
+entries AS (
+    SELECT {_field("retailer")} AS retailer, {day_first(_field("from"))} AS valid_from,
+           {day_first(_field("to"))} AS valid_to, [[pair[1], pair[2]] FOR pair IN list_zip(header, fields)] AS pairs
+    FROM records WHERE kind = 'basket' AND NOT bad_date
+    UNION ALL
+    SELECT nullif(retailer, ''), valid_from, valid_to, [[field.key, nullif(field.value, '')] FOR field IN fields]
+    FROM basket_entries WHERE is_current),
+typed AS (
+    SELECT *, {", ".join(f"[p[2] FOR p IN pairs IF p[1] = '{name}'][1] AS {name}" for name in _TYPED_FIELDS)}
+    FROM entries)
+SELECT DISTINCT retailer, valid_from, valid_to, item,
+       CASE WHEN isfinite(try_cast(price AS DOUBLE)) THEN try_cast(price AS DOUBLE) END AS price, unit, origin,
+       coalesce(array_to_string([
+           pair[1] || '=' || pair[2] FOR pair IN list_sort(pairs)
+           IF pair[2] IS NOT NULL AND pair[1] NOT IN {("retailer", "from", "to", *_TYPED_FIELDS)}], '|'), '')
+           AS other_fields
+FROM typed"""
+
 EXPORT_PRICE_HISTORY = f"SELECT * REPLACE ({FINITE_PRICE} AS price) FROM price_history"

@@ -12,6 +12,7 @@ from shelfwatch.queries import (
     highlights,
     measures,
     models,
+    packs,
     reports,
     series,
     shelves,
@@ -22,7 +23,7 @@ from shelfwatch.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (feeds, archive, daily, series, highlights, yearly, shelves, measures, reports, updates, streams, models)
+TOPICS = feeds, archive, daily, series, highlights, yearly, shelves, measures, packs, reports, updates, streams, models
 
 
 def all_queries() -> dict[str, Query]:

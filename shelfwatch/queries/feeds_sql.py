@@ -86,7 +86,7 @@ observations AS (
     LEFT JOIN parties s ON s.fetch_id = p.fetch_id AND s.kind = 'supplier' AND s.id = supplier_code
     LEFT JOIN parties m ON m.fetch_id = p.fetch_id AND m.kind = 'merchant' AND m.id = merchant_id)"""
 
-_BASKET_DOCUMENTS = f"""
+BASKET_DOCUMENTS = f"""
 basket_documents AS (
     SELECT *, {day_first("content ->> 'from'")} AS valid_from, {day_first("content ->> 'to'")} AS valid_to,
            CASE {_FAILURES}
@@ -110,7 +110,7 @@ WITH {PRICE_DOCUMENTS}
 SELECT * EXCLUDE (fetch_id) FROM current_fetches JOIN observations USING (fetch_id)"""
 
 INGEST_BASKET_FEED = f"""
-WITH {_BASKET_DOCUMENTS}
+WITH {BASKET_DOCUMENTS}
 SELECT source_id, valid_from, valid_to, retailer, entry_at AS position,
        coalesce(array_to_string([
            field.key || '=' || field.value FOR field IN list_sort(fields)
@@ -142,7 +142,7 @@ SELECT fetch_id, source_id, run_date, status, sizes.* EXCLUDE (fetch_id),
 FROM documents LEFT JOIN sizes USING (fetch_id)"""
 
 VALIDATE_BASKET_FEEDS = f"""
-WITH {_BASKET_DOCUMENTS},
+WITH {BASKET_DOCUMENTS},
 sizes AS (
     SELECT fetch_id, is_current, len(json_keys(content, 'retailers')) AS retailer_count,
            (SELECT count(*) FROM basket_entries WHERE basket_entries.fetch_id = baskets.fetch_id) AS entry_count
@@ -188,7 +188,7 @@ SELECT source_id, kind, id, (row_number() OVER days)::INT AS version, name, run_
 FROM versions WINDOW days AS (PARTITION BY source_id, kind, id ORDER BY run_date)"""
 
 BASKET_FIELD_PROFILE = f"""
-WITH {_BASKET_DOCUMENTS}
+WITH {BASKET_DOCUMENTS}
 SELECT pair.key AS field, count(*) AS entry_count, count(*) FILTER (pair.value IS NULL) AS null_count,
        count(DISTINCT pair.value) AS distinct_values, count(DISTINCT retailer) AS retailer_count,
        min(valid_from) AS first_from, max(valid_from) AS last_from

@@ -55,12 +55,6 @@ def mix_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return distortions.mix_effect(tables.price_history(spark, data_dir))
 
 
-def unit_price_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly category medians per kilogram, litre or piece, in which a shrinking pack shows as a price rise."""
-    packs = distortions.pack_sizes(tables.price_history(spark, data_dir))
-    return distortions.unit_price_medians(tables.price_history(spark, data_dir), packs)
-
-
 def approx_weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly category medians in bounded memory and one shuffle."""
     return sketches.approx_weekly_medians(tables.price_history(spark, data_dir))

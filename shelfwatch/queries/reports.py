@@ -3,9 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.operators import report
-from shelfwatch.plans import ingest, rebuild, refresh
+from shelfwatch.operators.observations import CATEGORY, pre_aggregate
+from shelfwatch.plans import chains, ingest, merge, rebuild, refresh
 from shelfwatch.queries.inputs import category_series
 from shelfwatch.session import scratch_folder
 from shelfwatch.sources import tables
@@ -58,3 +60,16 @@ def ingest_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.ingest_feed(ingest.PRICE_FEED, tables.price_feeds(spark, data_dir), f"{folder}/feeds")
     refresh.refresh_report(ingest.snapshots_as_daily_files(spark, f"{folder}/feeds"), f"{folder}/state", date.today())
     return report_statistics(read_report(spark, f"{folder}/state/{REPORT_FILE}"))
+
+
+def ingest_merge_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price chain: ingest, merge with the archive, rebuild and study; returns each category's figures from both."""
+    folder = scratch_folder(spark, "price-chain")
+    fetches, files = tables.price_feeds(spark, data_dir), tables.archive_files(spark, data_dir)
+    chains.run_price_chain(fetches, files, folder, date.today())
+
+    partials = pre_aggregate(merge.merged_prices(spark, folder, "parquet").read(), CATEGORY, rows=F.count("*"))
+    sizes = partials.groupBy("category").agg(F.sum("rows").alias("row_count"))
+    study = chains.read_analysis(spark, folder, chains.YEARLY_STUDY)
+    reported = sizes.join(report_statistics(read_report(spark, f"{folder}/{REPORT_FILE}")), "category")
+    return reported.join(study.select("category", "pct_change_25_26", "pct_change_24_26"), "category", "left")

@@ -14,6 +14,8 @@ from shelfwatch.queries.sql_fragments import (
     scores,
     series,
 )
+from shelfwatch.queries.yearly_sql import YEARLY_PRICE_ANALYSIS
+from shelfwatch.sources.tables import OBSERVATION_TYPES
 
 
 def _statistics(observations: str, trend_basis: str) -> str:
@@ -48,3 +50,11 @@ ARCHIVE_TO_REPORT = _statistics(f"({MERGE_PRICE_ARCHIVE})", "median")
 BOOTSTRAP_REPORT = _statistics(f"(WITH {DAILY} SELECT DISTINCT {IDENTITY} FROM valid)", "median_of_weeks")
 
 INGEST_TO_REPORT = _statistics(f"(SELECT DISTINCT {IDENTITY} FROM ({INGEST_PRICE_FEED}))", "median_of_weeks")
+
+_INGESTED = ", ".join(f"nullif({name}, '')" if kind == "string" else name for name, kind in OBSERVATION_TYPES.items())
+
+INGEST_MERGE_REBUILD = f"""
+WITH price_history AS MATERIALIZED (({MERGE_PRICE_ARCHIVE}) UNION SELECT {_INGESTED} FROM ({INGEST_PRICE_FEED}))
+SELECT * FROM (SELECT category, count(*) AS row_count FROM ({categorised("price_history")}) GROUP BY ALL)
+JOIN ({REBUILD_REPORT}) USING (category)
+LEFT JOIN (SELECT category, pct_change_25_26, pct_change_24_26 FROM ({YEARLY_PRICE_ANALYSIS})) USING (category)"""

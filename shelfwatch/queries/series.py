@@ -54,7 +54,7 @@ def baseline_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """`baseline_growth` for every single product, over all its merchants."""
-    products = series.WeeklySeries.from_observations(tables.price_history(spark, data_dir), ["product_id"])
+    products = series.WeeklySeries.of_fine_keys(tables.price_history(spark, data_dir), ["product_id"])
     return growth.baseline_growth(products).drop("direction")
 
 

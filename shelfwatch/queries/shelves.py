@@ -21,6 +21,11 @@ def repricing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.repricing_activity(tables.price_history(spark, data_dir))
 
 
+def price_rise_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which merchants raise prices in step: how often one's rise on a product is matched by another, and how soon."""
+    return offers.rise_followers(tables.price_history(spark, data_dir))
+
+
 def promo_discount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each merchant's promotions really take off the regular price, and how many take off nothing."""
     return offers.check_promotions(tables.price_history(spark, data_dir))

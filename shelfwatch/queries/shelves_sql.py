@@ -113,3 +113,22 @@ prices AS (
 weeks AS (SELECT item, week_start, count(*) AS retailer_count, median(price) AS median_price FROM prices GROUP BY ALL)
 SELECT * EXCLUDE (previous), {rounded(pct_change("median_price", "previous"), 1)} AS pct_change
 FROM (SELECT *, lag(median_price) OVER (PARTITION BY item ORDER BY week_start) AS previous FROM weeks)"""
+
+PRICE_RISE_FOLLOWERS = f"""
+WITH {OFFERS},
+days AS (
+    SELECT product_id, merchant, price_date, min(price) AS price FROM offers
+    WHERE merchant <> 'not found' AND coalesce(promo NOT IN ('1', 'True'), true) GROUP BY ALL),
+rises AS (FROM days QUALIFY price > lag(price) OVER (PARTITION BY product_id, merchant ORDER BY price_date)),
+spans AS (SELECT product_id, merchant, min(price_date) AS since, max(price_date) AS until FROM days GROUP BY ALL),
+lags AS (
+    SELECT rises.merchant AS leader, spans.merchant AS follower, (
+        SELECT min(own.price_date) FROM rises AS own
+        WHERE own.product_id = spans.product_id AND own.merchant = spans.merchant AND own.price_date >= rises.price_date
+    ) - rises.price_date AS days
+    FROM rises JOIN spans USING (product_id)
+    WHERE rises.merchant <> spans.merchant AND rises.price_date BETWEEN since AND until)
+SELECT leader, follower, count(*) AS rise_count, count(*) FILTER (days = 0) AS same_day_count,
+       count(*) FILTER (days BETWEEN 1 AND 14) AS followed_count,
+       median(days::DOUBLE) FILTER (days BETWEEN 1 AND 14) AS median_lag_days
+FROM lags GROUP BY ALL"""

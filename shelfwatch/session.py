@@ -82,3 +82,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared scratch space, where they outlive any executor."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: for wide rows of which most later steps read only a few columns."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from shelfwatch.functions.dates import require_iso_date
 from shelfwatch.functions.text import parse_integer, parse_number
 from shelfwatch.sources.tables import OBSERVATION_COLUMNS
 
@@ -38,8 +39,8 @@ def read_csv(spark: SparkSession, folders: list[str], schema: StructType) -> Dat
 def read_merged_prices(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The observations in a merged price CSV with ISO dates. Columns are found by name, and absent ones are null.
 
-    Only the columns that a query uses are parsed. `options` go to Spark's CSV reader: a file without quoted line
-    breaks can be split over many tasks with `multiLine="false"`.
+    A date in any other form is an error. Only the columns that a query uses are parsed. `options` go to Spark's CSV
+    reader: a file without quoted line breaks can be split over many tasks with `multiLine="false"`.
     """
     first_line = spark.read.text(path, lineSep="\n").first()
     line_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
@@ -47,7 +48,7 @@ def read_merged_prices(spark: SparkSession, path: str, **options: str) -> DataFr
     named = text.withColumnsRenamed({header: name for name, header in HEADER_NAMES.items()})
     absent = {name: F.lit(None).cast("string") for name in OBSERVATION_COLUMNS if name not in named.columns}
     typed = {
-        "price_date": F.col("price_date").try_cast("date"),
+        "price_date": require_iso_date("price_date"),
         "supplier_code": parse_integer("supplier_code"),
         "price": parse_number("price"),
     }

@@ -37,11 +37,10 @@ class FileSystem:
         names = (status.getPath().getName() for status in system.listStatus(located))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those that match a glob pattern."""
-        system, located = self._locate(pattern)
-        matches = system.globStatus(located)
-        return matches[-1].getPath().toString() if matches else None
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        system, located = self._locate(folder)
+        return system.getContentSummary(located).getLength()
 
     def open(self, path: str) -> closing:
         """A file's Java input stream, for use in a `with` block."""

@@ -3,34 +3,45 @@
 Any job that takes one of the tables therefore also runs straight on folders of JSON and CSV files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.frames import local_table
+from shelfwatch.functions.dates import utc_time
 from shelfwatch.sources.archive import price_records
 from shelfwatch.sources.tables import OBSERVATION_COLUMNS
 
 
+def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def _location(uri: str) -> list[Column]:
+    path = F.expr(f"url_decode(replace(regexp_replace({uri}, ':/+', ':/'), '+', '%2B'))")
+    folder, file_name = F.regexp_replace(path, "/[^/]*$", ""), F.substring_index(path, "/", -1)
+    return [path.alias("path"), folder.alias("folder"), file_name.alias("file_name")]
+
+
+def _contents(scan: DataFrame) -> DataFrame:
+    """One row per file that is not empty: its `path`, `folder`, `file_name`, `landed_at` in UTC, and `body`.
+
+    A file that fails a filter on any of these but its body is not opened.
+    """
+    landed_at = utc_time("_metadata.file_modification_time").alias("landed_at")
+    body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
+    return scan.select(*_location("_metadata.file_path"), landed_at, body)
+
+
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row per matching file under `folder`: its `path`, `folder`, `file_name`, `landed_at` in UTC, and `body`."""
-    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = scan.selectExpr(
-        "_metadata.file_path AS uri",
-        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS landed_at",
-        "make_valid_utf8(CAST(content AS string)) AS body",
-    )
-    # A scan returns nothing for a file of zero bytes, which is just the kind that must be reported.
-    listed = local_table(spark, ({"uri": uri} for uri in scan.inputFiles()), "uri string")
-    path = F.expr("url_decode(replace(regexp_replace(uri, ':/+', ':/'), '+', '%2B'))")
-    files, listed = (rows.withColumn("path", path).drop("uri") for rows in (files, listed))
+    """The `_contents` of the matching files under `folder`, and a row with a null body for each empty one."""
+    scan, jvm = _scan(spark, folder, pattern), spark._jvm
+    files = _contents(scan)
+    # A scan returns nothing for a file of zero bytes, which is just the kind that must be reported. Those files are
+    # taken from the listing that Spark holds for the scan anyway.
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    listed = DataFrame(as_table, spark).select(*_location("value"))
     empty = listed.join(files, "path", "left_anti").withColumn("landed_at", F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return files.unionByName(empty, allowMissingColumns=True).selectExpr(
-        "path",
-        "regexp_replace(path, '/[^/]*$', '') AS folder",
-        "substring_index(path, '/', -1) AS file_name",
-        "landed_at",
-        "body",
-    )
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def read_fetches(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +58,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the readable `data_*.csv` files. `row_id` is a hash of the path followed by the record's number."""
-    files = _whole_files(spark, folder, "data_*.csv").withColumn("file_id", F.xxhash64("path", "landed_at"))
+    files = _contents(_scan(spark, folder, "data_*.csv")).withColumn("file_id", F.xxhash64("path", "landed_at"))
     records = price_records(files).where("record IS NOT NULL")
     return records.selectExpr(
         "shiftleft(file_id, 28) | record_number AS row_id", "file_name", "landed_at", *OBSERVATION_COLUMNS

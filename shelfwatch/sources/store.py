@@ -2,21 +2,24 @@
 
 Overwriting partitions in place loses rows if a job stops halfway. Here each write goes to a new folder, and a small
 numbered file in `versions/` then lists the folders that make up the table. Readers see only listed folders, so an
-unfinished write is never read, and a DataFrame taken before a change stays valid. Nothing is ever deleted: folders
-that the latest version does not list are left to the storage's retention rules. A table has one writer at a time.
+unfinished write is never read, and a DataFrame taken before a change stays valid. Nothing is ever deleted: data
+folders that the latest version does not list are left to the storage's retention rules. A table has one writer.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from itertools import groupby
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwatch.operators.frames import has_small_input
+from shelfwatch.functions.dates import utc_time
+from shelfwatch.operators.frames import attach
 from shelfwatch.session import materialize
 from shelfwatch.sources import csv_files
 from shelfwatch.sources.filesystem import FileSystem
@@ -26,6 +29,11 @@ PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 PARTITION_COLUMN = "stored_period"
 UNDATED = "undated"
 
+FILE_METADATA = "struct<file_path: string, file_modification_time: timestamp>"
+
+# `compact` leaves a partition alone until it has more folders than this.
+MAX_FOLDERS = 8
+
 
 def quoted(name: str) -> str:
     """A column name in a form that Spark takes literally, dots and all."""
@@ -36,8 +44,7 @@ class Table:
     """A Parquet or CSV table, optionally partitioned by the year, month or day of `date_column` and kept in order.
 
     Every change can carry `notes`: small JSON values, such as a progress mark, that are committed with the rows.
-    Writes are shuffled into files of even size. For a table whose rows come `grouped_by_date` as they are read, large
-    writes skip that shuffle.
+    Writes are shuffled into files of even size.
     """
 
     def __init__(
@@ -49,7 +56,6 @@ class Table:
         date_column: str | None = None,
         period: Literal["year", "month", "day"] = "month",
         order_by: Sequence[str] = (),
-        grouped_by_date: bool = False,
         file_format: Literal["parquet", "csv"] = "parquet",
     ) -> None:
         self.spark = spark
@@ -58,12 +64,11 @@ class Table:
         self.date_column = date_column
         self.period = period
         self.order_by = tuple(order_by)
-        self.grouped_by_date = grouped_by_date
         self.file_format = file_format
         self._files = FileSystem(spark)
         self._state = {"version": 0, "folders": [], "notes": {}}
-        if latest := self._files.last_match(f"{path}/versions/[0-9]*.json"):
-            self._state = json.loads(self._files.read_text(latest))
+        if latest := self._latest_version():
+            self._state = json.loads(self._files.read_text(self._version_file(latest)))
 
     @property
     def version(self) -> int:
@@ -86,12 +91,14 @@ class Table:
 
     def read(self, days: Iterable[date | None] | None = None, after_version: int = 0) -> DataFrame:
         """The rows of the chosen `folders`."""
-        folders = self.folders(days, after_version)
-        if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
-        if self.file_format == "csv":
-            return csv_files.read_csv(self.spark, folders, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._combine(self._read_folders(self.folders(days, after_version)))
+
+    def read_with_origin(self) -> DataFrame:
+        """All rows with their `stored_period` and the UTC time `written_at`. A filter on these skips whole files."""
+        origin = F.col("_metadata") if self.folders() else F.lit(None).cast(FILE_METADATA)
+        period = F.regexp_extract(origin["file_path"], f"{PARTITION_COLUMN}=([^/]*)/[^/]*$", 1)
+        written_at = utc_time(origin["file_modification_time"])
+        return self.read().withColumns({PARTITION_COLUMN: period, "written_at": written_at})
 
     def annotate(self, **notes) -> None:
         """Commit notes and leave the rows as they are."""
@@ -120,23 +127,60 @@ class Table:
         days = self._days(outdated) if self.folders() else []
         if self.folders(days):
             rows = _without(self.read(days), outdated).unionByName(rows.select(*self.schema.names))
-        self._rewrite(days, rows, notes)
+        self.rewrite(days, rows, **notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
         """Insert rows, replacing the stored ones with the same `keys`. Doing so again changes nothing."""
         rows = materialize(rows) if self.folders() else rows
         self.replace(rows.select(*keys), rows, **notes)
 
-    def compact(self, days: Sequence[date | None]) -> None:
-        """Merge the many small files that frequent appends have left in the partitions of `days`."""
-        self._rewrite(days, self.read(days), {})
+    def compact(self) -> None:
+        """Merge the small folders of partitions in which frequent appends have left more than `MAX_FOLDERS`.
 
-    def _rewrite(self, days: Sequence[date | None], rows: DataFrame, notes: dict) -> None:
+        A large folder is rewritten only once the smaller ones together have caught up with it.
+        """
+        merged = []
+        for _, group in groupby(self._state["folders"], lambda folder: folder["period"]):
+            paths = [f"{self.path}/{folder['path']}" for folder in group]
+            total = 0
+            for place, (size, path) in enumerate(self._by_size(paths) if len(paths) > MAX_FOLDERS else ()):
+                if place <= len(paths) - MAX_FOLDERS or size <= total:
+                    merged.append(path)
+                    total += size
+        if merged:
+            kept = [folder for folder in self._state["folders"] if f"{self.path}/{folder['path']}" not in merged]
+            self._commit(kept + self._write(self._combine(self._read_folders(merged))), {})
+
+    def rewrite(self, days: Sequence[date | None], rows: DataFrame, **notes) -> None:
         """Drop the partitions of `days` and add `rows`, in one change."""
         periods = self._periods(days)
         untouched = [folder for folder in self._state["folders"] if folder["period"] not in periods]
         self._commit(untouched + self._write(rows), notes)
 
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/versions/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the last is found by doubling and bisecting, without listing them all."""
+        absent = 1
+        while self._files.exists(self._version_file(absent)):
+            absent *= 2
+        unknown = range(absent // 2 + 1, absent)
+        return absent // 2 + bisect_left(unknown, True, key=lambda n: not self._files.exists(self._version_file(n)))
+
+    def _by_size(self, folders: Sequence[str]) -> list[tuple[int, str]]:
+        return sorted((self._files.size(folder), folder) for folder in folders)
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
+        if self.file_format == "csv":
+            return csv_files.read_csv(self.spark, folders, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
     def _days(self, rows: DataFrame) -> list[date | None]:
         if self.date_column is None:
             return [None]
@@ -164,7 +208,7 @@ class Table:
             rows = rows.withColumn(PARTITION_COLUMN, F.coalesce(period, F.lit(UNDATED)))
         if self.order_by:
             rows = rows.orderBy(*partitions, *self.order_by, F.xxhash64(*columns))
-        elif not self.grouped_by_date or has_small_input(rows):
+        else:
             rows = rows.hint("rebalance", *partitions)
         writer = csv_files.csv_writer(rows) if self.file_format == "csv" else rows.write.format("parquet")
         writer.save(f"{self.path}/{folder}", partitionBy=partitions or None)
@@ -183,11 +227,32 @@ class Table:
             "notes": {**self.notes, **notes},
         }
         text = json.dumps(state, default=date.isoformat, ensure_ascii=False)
-        with self._files.create(f"{self.path}/versions/{state['version']:010d}.json") as file:
+        with self._files.create(self._version_file(state["version"])) as file:
             file.write(text)
         self._state = json.loads(text)
 
 
+class CombiningTable(Table):
+    """A table that is updated by appending partial results, such as sums or maxima per key.
+
+    `combine` merges them when the table is read or compacted, so an update costs only as much as its own rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame], **layout: str
+    ) -> None:
+        super().__init__(spark, path, schema, **layout)
+        self.combine = combine
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The combined rows of some distinct keys. The other rows are dropped as they are scanned."""
+        stored = self._read_folders(self.folders())
+        return self.combine(attach(stored, keys, keys.columns, "left_semi") if self.folders() else stored)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows)
+
+
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match no row of `keys` in its columns, nulls being equal."""
     matches = " AND ".join(f"kept.{name} <=> other.{name}" for name in keys.columns)

@@ -1,4 +1,4 @@
-"""The six input tables, read from `<data_dir>/<name>.parquet` with declared schemas."""
+"""The input tables, read from `<data_dir>/<name>.parquet` with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +60,8 @@ def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged basket table: one row per retailer, period and produce item."""
     return _read(spark, data_dir, "basket_history", BASKET_SCHEMA)
+
+
+def pack_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of further products, whose names and packs change over time."""
+    return _read(spark, data_dir, "pack_history", OBSERVATION_SCHEMA)

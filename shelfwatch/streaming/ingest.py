@@ -27,14 +27,15 @@ def start_price_ingest(fetches: DataFrame, folder: str, interval: str | None = N
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        failures = unreadable(PRICE_FEED.check(batch))
-        rows = materialize(PRICE_FEED.flatten(batch))
+        documents, stored = PRICE_FEED.documents(batch), observation_table(spark, folder)
+        failures, rows = unreadable(documents), materialize(PRICE_FEED.flatten(documents))
         observations = rows.where("price_date IS NOT NULL").select(*IDENTITY).distinct()
         concurrently(
             spark,
-            lambda: observation_table(spark, folder).insert_missing(observations, IDENTITY, batch_id=batch_id),
+            lambda: stored.insert_missing(observations, IDENTITY, batch_id=batch_id),
             lambda: append_once(PRICE_FEED.quarantine(spark, folder), failures, batch_id),
             lambda: append_once(undated_row_table(spark, folder), rows.where("price_date IS NULL"), batch_id),
         )
+        stored.compact()
 
     return [start_batches(fetches, ingest, f"{folder}/checkpoints/price_ingest", interval)]

@@ -1,105 +1,98 @@
 """Category medians kept up to date from the stream of daily rows."""
 
-import pyarrow as pa
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwatch.functions.dates import parse_day_first, utc_midnight, week_start
-from shelfwatch.functions.numbers import pct_change, rounded
+from shelfwatch.functions.dates import date_literal, parse_day_first, week_start
+from shelfwatch.functions.numbers import finite, pct_change, rounded
 from shelfwatch.operators.daily import valid_rows
 from shelfwatch.operators.frames import derive_once
 from shelfwatch.operators.medians import tally_median
-from shelfwatch.operators.observations import IDENTITY, categorised, on_days, price_tally
+from shelfwatch.operators.observations import IDENTITY, on_days, price_tally
+from shelfwatch.operators.series import weekly_medians
 from shelfwatch.plans.history import CELL, observation_table, quarantine_table, series_table
-from shelfwatch.session import materialize, temporary_settings
+from shelfwatch.session import concurrently, materialize
 from shelfwatch.sources.store import Table
-from shelfwatch.streaming.runner import append_once, start_batches
+from shelfwatch.sources.tables import IDENTITY_SCHEMA
+from shelfwatch.streaming.runner import append_once, has_batch, start_batches
 
 # How many days after its Sunday a week still takes rows.
 GRACE_DAYS = 7
 
-# The open weeks' observations are too many for the heap. `open_week_medians` relies on the lowest watermark applying.
-WEEKLY_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-}
-
 DAY = ("category", "price_date")
 DAILY_CHANGE_SCHEMA = "category string, price_date date, median_price double, baseline double, pct_from_baseline double"
 
 
-def _closing_day(day: str, grace_days: int) -> Column:
-    """The first day on which a row of this day's week is late."""
-    return F.date_add(week_start(day), 7 + grace_days)
-
-
-def set_aside_rows(daily: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
-    """The daily rows that cannot count towards a week, with the `reason`: `bad_date` or `late`."""
-    parsed = derive_once(daily, "day", parse_day_first("price_date"))
-    is_late = F.to_date("landed_at") >= _closing_day("day", grace_days)
-    reason = F.when(F.isnull("day"), "bad_date").when(is_late, "late")
-    return parsed.withColumn("reason", reason).where("reason IS NOT NULL").drop("day")
-
-
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch, since streaming deduplication would send every copy to the same task."""
+def open_week_table(spark: SparkSession, folder: str) -> Table:
+    """The state of `start_weekly_medians`: the distinct observations of the weeks that still take rows, by week."""
+    schema = f"week_start date, {IDENTITY_SCHEMA}"
+    return Table(spark, f"{folder}/open_weeks", schema, date_column="week_start", period="day")
 
-    def distinct(batches):
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+def sort_out(daily: DataFrame, today: date | None, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Reduce daily rows, in one pass, to distinct observations and the rows set `aside`, with their `landing_day`.
 
+    A row is set aside for a `bad_date`, as `late` if it landed after its week closed, or as `closed` if it landed in
+    time but comes only now, when earlier batches have moved on to `today` and its week's state is gone.
+    """
 
-def open_week_medians(daily: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
-    """A stream of updated weekly cells, computed from the distinct observations that landed in time.
+    def is_closed_on(day: Column) -> Column:
+        return F.datediff(day, "week_start") >= 7 + grace_days
 
-    State is keyed by the instant at which a week closes, so Spark drops it when the watermark passes that instant.
-    The watermark must follow the landing time, though: one row with a far-off date must not close every week. A second
-    branch, which passes no rows on, contributes the landing time, and the lower of the two watermarks applies.
-    """
-    closing_day = _closing_day("price_date", grace_days)
-    observations = (
-        _thin_out_copies(valid_rows(daily).where(F.to_date("landed_at") < closing_day).select(*IDENTITY))
-        .withColumn("closes_at", utc_midnight(closing_day))
-        .withWatermark("closes_at", "0 seconds")
-    )
-    clock = (
-        daily.select(utc_midnight(F.to_date("landed_at")).alias("closes_at"))
-        .withWatermark("closes_at", "0 seconds")
-        .where("closes_at IS NULL")
+    reason = (
+        F.when(F.isnull("day"), "bad_date")
+        .when(is_closed_on(F.to_date("landed_at")), "late")
+        .when(is_closed_on(date_literal(today)), "closed")
     )
-    distinct = observations.unionByName(clock, allowMissingColumns=True).dropDuplicates([*IDENTITY, "closes_at"])
     return (
-        categorised(distinct)
-        .groupBy("closes_at", *CELL)
-        .agg(F.count("price").alias("observation_count"), F.median("price").alias("median_price"))
-        .drop("closes_at")
+        derive_once(daily, "day", parse_day_first("price_date"))
+        .withColumn("week_start", week_start("day"))
+        .withColumn("reason", reason)
+        .withColumn("aside", F.when(F.isnotnull("reason"), F.struct(*daily.columns, "reason")))
+        .withColumns({"price_date": F.col("day"), "price": finite("price")})
+        .groupBy("week_start", *IDENTITY, "aside")
+        .agg(F.max(F.to_date("landed_at")).alias("landing_day"))
     )
 
 
 def start_weekly_medians(
     daily: DataFrame, folder: str, interval: str | None = None, grace_days: int = GRACE_DAYS
 ) -> list[StreamingQuery]:
-    """Upsert weekly medians into `series_table`, and append late and undated rows to `quarantine_table`."""
+    """Upsert weekly medians into `series_table`, and append the rows that cannot count to `quarantine_table`.
 
-    def upsert(cells: DataFrame, batch_id: int) -> None:
-        series_table(cells.sparkSession, folder).upsert(cells, CELL, batch_id=batch_id)
+    Each batch is read once, and recomputes only the weeks that it has rows for. Time follows the landing of rows, so a
+    far-off price date closes nothing. The state is committed last, and the steps before it can be repeated.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state = open_week_table(spark, folder)
+        if has_batch(state, batch_id):
+            return
+        before = state.notes.get("today") and date.fromisoformat(state.notes["today"])
+        rows = materialize(sort_out(batch, before, grace_days))
+        latest_day = F.greatest(F.max("landing_day"), date_literal(before))
+        touched, today = rows.agg(F.expr("collect_set(IF(aside IS NULL, week_start, NULL))"), latest_day).first()
+
+        observations = rows.where("aside IS NULL").select(*state.schema.names)
+        if state.folders(touched):
+            observations = observations.unionByName(state.read(touched)).distinct()
+        set_aside = rows.where("aside IS NOT NULL").select("aside.*")
+        concurrently(
+            spark,
+            lambda: series_table(spark, folder).upsert(weekly_medians(observations), CELL, batch_id=batch_id),
+            lambda: append_once(quarantine_table(spark, folder), set_aside, batch_id),
+        )
 
-    def set_aside(rows: DataFrame, batch_id: int) -> None:
-        append_once(quarantine_table(rows.sparkSession, folder), rows, batch_id)
+        weeks = {*touched, *map(date.fromisoformat, state.notes.get("weeks", ()))}
+        still_open = sorted(monday for monday in weeks if (today - monday).days < 7 + grace_days)
+        kept = observations.where(F.col("week_start").isin(still_open))
+        state.rewrite([*touched, *weeks.difference(still_open)], kept, batch_id=batch_id, today=today, weeks=still_open)
 
-    medians, unusable = open_week_medians(daily, grace_days), set_aside_rows(daily, grace_days)
-    with temporary_settings(daily.sparkSession, WEEKLY_STATE_SETTINGS):
-        return [
-            start_batches(medians, upsert, f"{folder}/checkpoints/weekly_medians", interval, "update"),
-            start_batches(unusable, set_aside, f"{folder}/checkpoints/set_aside", interval),
-        ]
+    return [start_batches(daily, update, f"{folder}/checkpoints/open_weeks", interval)]
 
 
 def daily_change_table(spark: SparkSession, folder: str) -> Table:
@@ -126,6 +119,7 @@ def start_baseline_changes(
             "pct_from_baseline", rounded(pct_change("median_price", "baseline"), 1)
         )
         daily_change_table(rows.sparkSession, folder).upsert(changes, DAY, batch_id=batch_id)
+        observations.compact()
 
     priced = valid_rows(daily).where("price IS NOT NULL AND category_name IS NOT NULL").select(*IDENTITY)
     return [start_batches(priced, upsert, f"{folder}/checkpoints/baseline_changes", interval)]

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwatch.functions.dates import utc_day, utc_midnight
 from shelfwatch.functions.numbers import finite
 from shelfwatch.functions.text import UNKNOWN_NAME
 from shelfwatch.operators.daily import with_parsed_dates
-from shelfwatch.sources.store import Table
-from shelfwatch.streaming.runner import start_batches
+from shelfwatch.sources.store import CombiningTable
+from shelfwatch.streaming.runner import append_once, start_batches
 
 WINDOW_DAYS = 7
 
@@ -19,39 +18,42 @@ STALE_DAYS = 7
 HEALTH_SCHEMA = """
     window_start date, merchant string,
     row_count bigint, bad_date_count bigint, no_price_count bigint, stale_count bigint"""
+CELL = ("window_start", "merchant")
+COUNTS = ("row_count", "bad_date_count", "no_price_count", "stale_count")
 
 
-def load_health_table(spark: SparkSession, folder: str) -> Table:
+def load_health_table(spark: SparkSession, folder: str) -> CombiningTable:
     """The counts of each window and merchant."""
-    return Table(spark, f"{folder}/load_health", HEALTH_SCHEMA, date_column="window_start", period="year")
+    path = f"{folder}/load_health"
+    return CombiningTable(spark, path, HEALTH_SCHEMA, _add_up, date_column="window_start", period="year")
 
 
 def load_health(daily: DataFrame, window_days: int = WINDOW_DAYS, stale_days: int = STALE_DAYS) -> DataFrame:
     """Rows, bad dates, missing prices and stale rows per merchant and window. A window starts at every midnight.
 
-    Works on a stream or on a table. A stream keeps a window's state until rows have landed a window's length past it.
+    Rows are counted by day first, and only those counts are repeated for each window.
     """
     flagged = with_parsed_dates(daily).select(
-        utc_midnight(F.to_date("landed_at")).alias("landed"),
+        F.to_date("landed_at").alias("landed"),
         F.coalesce("merchant", F.lit(UNKNOWN_NAME)).alias("merchant"),
         F.isnull("price_date").alias("bad_date"),
         F.isnull(finite("price")).alias("no_price"),
         F.expr(f"datediff(date(landed_at), price_date) > {stale_days} AS stale"),
     )
     counts = [F.count_if(flag).alias(f"{flag}_count") for flag in ("bad_date", "no_price", "stale")]
-    return (
-        flagged.withWatermark("landed", f"{window_days} days")
-        .groupBy(F.window("landed", f"{window_days} days", "1 day"), "merchant")
-        .agg(F.count("*").alias("row_count"), *counts)
-        .withColumn("window_start", utc_day("window.start"))
-        .drop("window")
-    )
+    days = flagged.groupBy("landed", "merchant").agg(F.count("*").alias("row_count"), *counts)
+    in_windows = days.withColumn("age", F.explode(F.lit(list(range(window_days)))))
+    return _add_up(in_windows.withColumn("window_start", F.date_sub("landed", "age")))
 
 
 def start_load_monitor(daily: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep `load_health_table` up to date, windows that are still open included."""
+    """Add each batch's counts to `load_health_table`. Sums need no watermark, so a row counts however late it comes."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_once(load_health_table(batch.sparkSession, folder), load_health(batch), batch_id)
+
+    return [start_batches(daily, add, f"{folder}/checkpoints/load_counts", interval)]
 
-    def upsert(counts: DataFrame, batch_id: int) -> None:
-        load_health_table(counts.sparkSession, folder).upsert(counts, ["window_start", "merchant"], batch_id=batch_id)
 
-    return [start_batches(load_health(daily), upsert, f"{folder}/checkpoints/load_monitor", interval, "update")]
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in COUNTS))

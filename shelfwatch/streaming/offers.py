@@ -2,7 +2,8 @@
 
 An offer's current row is the greatest by price date, landing time and row id. Taking a maximum can be split up and
 repeated freely, so neither arrival order, batch boundaries nor a retried batch change it. The state is a table, not a
-per-key state store, so a batch is reduced before its shuffle and a very busy offer is no hot spot.
+per-key state store, so a batch is reduced before its shuffle and a very busy offer is no hot spot. A batch only
+appends its own winners, which are merged with the stored ones now and then.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from shelfwatch.operators.daily import ARRIVAL, valid_rows
 from shelfwatch.operators.observations import OFFER, positively_priced
 from shelfwatch.operators.scans import running_max_before
 from shelfwatch.session import materialize
-from shelfwatch.sources.store import Table
+from shelfwatch.sources.store import CombiningTable, Table
 from shelfwatch.streaming.runner import append_once, start_batches
 
 # Of two rows of an offer, the one that is greater in these columns is the more current.
@@ -29,9 +30,9 @@ EVENT_SCHEMA = """
     old_price double, new_price double, pct_change double"""
 
 
-def current_price_table(spark: SparkSession, folder: str) -> Table:
+def current_price_table(spark: SparkSession, folder: str) -> CombiningTable:
     """The current row of every offer."""
-    return Table(spark, f"{folder}/current_prices", CURRENT_SCHEMA)
+    return CombiningTable(spark, f"{folder}/current_prices", CURRENT_SCHEMA, most_current)
 
 
 def price_change_table(spark: SparkSession, folder: str) -> Table:
@@ -72,8 +73,7 @@ def start_current_prices(daily: DataFrame, folder: str, interval: str | None = N
     """Keep `current_price_table` up to date. A same-date correction wins; an older date that lands later does not."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = current_price_table(batch.sparkSession, folder)
-        current.overwrite(most_current(current.read().unionByName(batch)), batch_id=batch_id)
+        append_once(current_price_table(batch.sparkSession, folder), most_current(batch), batch_id)
 
     return [start_batches(usable_rows(daily), upsert, f"{folder}/checkpoints/current_prices", interval)]
 
@@ -84,7 +84,8 @@ def start_price_changes(daily: DataFrame, folder: str, interval: str | None = No
     def emit(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch)
         current = current_price_table(rows.sparkSession, folder)
-        append_once(price_change_table(rows.sparkSession, folder), price_changes(rows, current.read()), batch_id)
-        current.overwrite(most_current(current.read().unionByName(rows)), batch_id=batch_id)
+        known = current.lookup(rows.select(*OFFER).distinct())
+        append_once(price_change_table(rows.sparkSession, folder), price_changes(rows, known), batch_id)
+        append_once(current, most_current(rows), batch_id)
 
     return [start_batches(usable_rows(daily), emit, f"{folder}/checkpoints/price_changes", interval)]

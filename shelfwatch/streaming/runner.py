@@ -18,9 +18,8 @@ from shelfwatch.sources.store import Table
 
 StreamingJob = Callable[[DataFrame, str], list[StreamingQuery]]
 
-# How much replayed input one delivery, and one partition of a job's state, is sized for.
+# How much replayed input one delivery is sized for.
 INPUT_BYTES_PER_DELIVERY = 256 << 30
-INPUT_BYTES_PER_STATE_PARTITION = 64 << 20
 MIN_DELIVERIES, MAX_DELIVERIES = 2, 500
 
 
@@ -30,21 +29,23 @@ def read_inbox(spark: SparkSession, inbox: str, schema: str | StructType, **opti
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    interval: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Pass each micro-batch to `handle`: every `interval`, or without one until all available input is done."""
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether the table reflects this batch already, as it may when a batch is retried after a stop."""
+    return table.notes.get("batch_id", -1) >= batch_id
+
+
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows unless the table has them already, as it may when a batch is retried after a stop."""
-    if table.notes.get("batch_id", -1) < batch_id:
+    """Append a batch's rows unless the table has them already, and keep its number of folders bounded."""
+    if not has_batch(table, batch_id):
         table.append(rows, batch_id=batch_id)
+    table.compact()
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
@@ -66,23 +67,10 @@ def replay(rows: DataFrame, time_column: str, job: StreamingJob, folder: str, de
     """
     spark, size = rows.sparkSession, input_bytes(rows)
     deliveries = deliveries or min(max(size // INPUT_BYTES_PER_DELIVERY, MIN_DELIVERIES), MAX_DELIVERIES)
-    staged = _stage_deliveries(rows, time_column, deliveries)
-
-    # The number of state partitions is fixed by a job's first batch, and every one of them is written on each batch.
-    partitions = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_STATE_PARTITION)
-    partitions = min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
     files, inbox = FileSystem(spark), scratch_folder(spark, "inbox")
-    for number, delivery in enumerate(staged, start=1):
+    for number, delivery in enumerate(_stage_deliveries(rows, time_column, deliveries), start=1):
         files.rename(delivery, f"{inbox}/{number}")
-        settings = {
-            "spark.sql.shuffle.partitions": str(partitions),
-            # Each delivery drops the state that expired before it, so only the last needs an extra batch for that.
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(number == len(staged)),
-        }
-        with temporary_settings(spark, settings):
-            queries = job(read_inbox(spark, inbox, rows.schema), folder)
-        await_all(queries)
+        await_all(job(read_inbox(spark, inbox, rows.schema), folder))
 
 
 def _stage_deliveries(rows: DataFrame, time_column: str, deliveries: int) -> list[str]:

@@ -225,8 +225,14 @@ def _basket_history(rng: random.Random) -> list[dict]:
     ]
 
 
+def _pack_history(rng: random.Random) -> list[dict]:
+    names = [*NAMES, "Soap 400g", "SOAP 0g", "soap 1.000 γρ."]
+    days = [FIRST_MONDAY + timedelta(days=rng.randrange(30)) for _ in range(200)]
+    return [_observation(rng, day) | {"product_name": rng.choice(names)} for day in days]
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """The rows of all six input tables."""
+    """The rows of all input tables."""
     rng = random.Random(seed)
     return {
         "price_history": _history(rng),
@@ -235,4 +241,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "basket_feeds": _basket_feeds(rng),
         "archive_files": _archive(rng),
         "basket_history": _basket_history(rng),
+        "pack_history": _pack_history(rng),
     }

@@ -23,6 +23,7 @@ SCHEMAS = {
     "basket_feeds": tables.FETCH_SCHEMA,
     "archive_files": tables.ARCHIVE_SCHEMA,
     "basket_history": tables.BASKET_SCHEMA,
+    "pack_history": tables.OBSERVATION_SCHEMA,
 }
 
 
@@ -110,7 +111,7 @@ def write_parquet(rows: Iterable[Mapping], schema: str, path: Path) -> None:
 
 
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> Path:
-    """Write all six input tables; those that are not given are empty."""
+    """Write all input tables; those that are not given are empty."""
     for name, schema in SCHEMAS.items():
         write_parquet(rows.get(name, ()), schema, folder / f"{name}.parquet")
     return folder

@@ -5,16 +5,20 @@ import shutil
 import subprocess
 import sys
 from datetime import date
+from itertools import chain
 
 import pytest
 
 import shelfwatch
 from shelfwatch.cli import main
+from shelfwatch.plans import chains
+from shelfwatch.plans.merge import merged_basket_history, read_merged_baskets
 from shelfwatch.sources import landed
 from shelfwatch.sources.csv_files import read_merged_prices
 from shelfwatch.sources.tables import DAILY_SCHEMA
 from shelfwatch.streaming.offers import current_price_table
 from tests.builders import basket_document, daily_rows, price_document, product, rows_of, write_parquet
+from tests.conftest import Stopped
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -52,6 +56,60 @@ def test_ingest_and_refresh_from_the_snapshots(tmp_path, capsys):
     assert reported(tmp_path / "state" / "report.json") == {"Food": [1.5]}
 
 
+@pytest.fixture
+def collected(tmp_path) -> dict[str, str]:
+    """Folders with both feeds, and with an archive that repeats one row of each."""
+    fed = product("001", [1.5, 3.5], "9-1-2025", name="", supplier=None, monimi_meiosi=None, promo=None)
+    entries = [{"item": "leeks", "price": 2.5, "origin": ""}, {"item": "pears", "price": "n/a", "Grade": 1}]
+    archive = {
+        "data_1.csv": "product_id,date,unit,category_name,category_codes,supplier_name,merchant,price\n"
+        "001,09-01-2025,l,Food,[1],not found,North,1.50\n001,2-1-2025,l,Food,[1],not found,North,1\n",
+        "fresh_basket_1.csv": "price,item,retailer,from,to\n2.50,leeks,north,30-12-2024,5-1-2025\n3,leeks,,,\n",
+    }
+    return {
+        "--prices": land(tmp_path / "prices", {"a.json": price_document([fed])}),
+        "--baskets": land(tmp_path / "baskets", {"a.json": basket_document({"north": entries})}),
+        "--archive": land(tmp_path / "archive", archive),
+    }
+
+
+def test_ingest_merge_and_rebuild_each_read_the_one_before(spark, tmp_path, collected):
+    feeds, merged, archive = str(tmp_path / "feeds"), str(tmp_path / "merged"), collected.pop("--archive")
+    main(["ingest", *chain(*collected.items()), "--output", feeds, "--run-date", "9999-01-01"])
+    main(["merge", "--archive", archive, "--ingested", feeds, "--output", merged])
+    main(["rebuild", "--history", merged, "--report", str(tmp_path / "report.json")])
+    assert reported(tmp_path / "report.json") == {"Food": [1.0, 2.5]}
+    attributes = [row.attributes for row in read_merged_baskets(spark, merged).collect()]
+    assert {"Grade": "1", "item": "pears", "price": "n/a"} in attributes
+    assert rows_of(merged_basket_history(spark, merged).read(), "retailer", "item", "price", "other_fields") == [
+        (None, "leeks", 3.0, ""),
+        ("north", "leeks", 2.5, ""),
+        ("north", "pears", None, "Grade=1"),
+    ]
+
+
+def test_a_stopped_chain_writes_no_report_and_resumes(spark, tmp_path, collected, stop_before_write):
+    output = tmp_path / "out"
+    command = ["chain", *chain(*collected.items()), "--output", str(output)]
+    stop_before_write("merged_parquet")
+    with pytest.raises(Stopped):
+        main(command)
+    assert not (output / "report.json").exists()
+    main(command)
+    assert reported(output / "report.json") == {"Food": [1.0, 2.5]}
+    assert rows_of(chains.read_analysis(spark, str(output), chains.YEARLY_STUDY), "median_2025") == [(1.5,)]
+    assert rows_of(chains.read_analysis(spark, str(output), chains.BASKET_RETAILER_COST), "basket_cost") == [(2.5,)]
+    assert rows_of(chains.read_analysis(spark, str(output), chains.BASKET_WEEKLY_PRICES), "median_price") == [(2.5,)]
+
+
+@pytest.mark.parametrize("day", ["09-01-2025", "2025", "2025-01-09 junk", "2025-02-30"])
+def test_a_history_with_a_bad_date_is_an_error_and_leaves_the_report(tmp_path, day):
+    land(tmp_path, {"merged.csv": f"price,date,category_name\n1,2025-01-02,milk\n1,{day},milk\n", "report.json": "{}"})
+    with pytest.raises(Exception, match=f"Not a date of the form yyyy-mm-dd: {day}"):
+        main(["rebuild", "--history", str(tmp_path / "merged.csv"), "--report", str(tmp_path / "report.json")])
+    assert (tmp_path / "report.json").read_text() == "{}"
+
+
 def test_publish(tmp_path, capsys):
     archive = land(tmp_path / "archive", {"data_9_1_2025.csv": DAILY_FILE, "data_8_1_2025.csv": ""})
     main(["publish", "--archive", archive, "--output", str(tmp_path / "out"), "--publish-to", str(tmp_path / "site")])

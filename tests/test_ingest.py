@@ -1,9 +1,11 @@
 """Flattening the feeds, and the daily ingest's reruns and stops."""
 
+import time
 from datetime import date
 
 import pytest
 
+from shelfwatch.operators.feed_quality import basket_field_profile, name_history, unresolved_ids
 from shelfwatch.plans.ingest import BASKET_FEED, PRICE_FEED, ingest_feed, run_daily_ingest
 from shelfwatch.sources.basket_feed import basket_rows, parse_basket_documents
 from shelfwatch.sources.price_feed import category_nodes, category_paths, parse_price_documents, price_observations
@@ -58,6 +60,34 @@ def test_basket_entries_keep_any_field_but_those_of_the_document(spark):
     ]
 
 
+def test_basket_numbers_keep_their_spelling(spark):
+    numbers = ["0.0005", "12345678.5", "2.50", "1e3", "-0.12345678901234567890"]
+    entries = [f'{{"n": {text}}}' for number in numbers for text in (number, f'"{number}"')]
+    entries.append(r'{"note": "\"5\" 6\\", "sizes": [1.10, {"k": 2}]}')
+    body = f'{{"from": "30-12-2024", "to": "5-1-2025", "retailers": {{"n1": {{"basket": [{", ".join(entries)}]}}}}}}'
+    # Deliberately broken: a number as a name, and one with a leading zero.
+    broken = fetch(2, body.replace('"n1"', "1")), fetch(3, body.replace(" 2.50", " 02.50"))
+    documents = parse_basket_documents(fetches(spark, fetch(1, body), *broken))
+    assert rows_of(documents, "fetch_id", "status") == [(1, "ok"), (2, "malformed"), (3, "malformed")]
+    *plain, nested = (attributes for _, attributes in rows_of(basket_rows(documents), "position", "attributes"))
+    assert plain == [{"n": number} for number in numbers for _ in range(2)]
+    assert nested == {"note": '"5" 6\\', "sizes": '[1.10,{"k":2}]'}
+    assert ("n", 5) in rows_of(basket_field_profile(documents), "field", "distinct_values")
+
+
+def test_a_whole_catalogue_in_one_document_is_flattened_in_seconds(spark):
+    ids = range(80_000)
+    suppliers = [{"id": number, "name": str(number)} for number in reversed(ids[1:])]
+    body = price_document([product(str(number), [1.0], supplier=number) for number in ids], suppliers=suppliers)
+    prices = parse_price_documents(fetches(spark, fetch(1, body)))
+    baskets = parse_basket_documents(fetches(spark, fetch(1, basket_document({str(n): [{"v": n}] for n in ids}))))
+    started = time.perf_counter()
+    assert price_observations(prices).where("supplier_name = product_id").count() == len(ids) - 1
+    assert rows_of(unresolved_ids(prices), "kind", "id") == [("supplier", 0)]
+    assert name_history(prices).count() == basket_rows(baskets).count() == len(ids)
+    assert time.perf_counter() - started < 90
+
+
 def test_a_rerun_replaces_only_its_own_source_and_day(spark, tmp_path):
     first = [
         fetch(1, offering(1.0), "2025-01-06T12:00"),

@@ -9,7 +9,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from shelfwatch.operators import distortions, indexes, sketches
+from shelfwatch.operators import distortions, indexes, packs, sketches
 from shelfwatch.operators.series import weekly_medians
 from shelfwatch.queries import measures
 from shelfwatch.queries.sql_fragments import KEPT
@@ -94,9 +94,10 @@ def test_a_shrinking_pack_raises_the_unit_price(spark):
     shelf += [(1, name, 9.0) for name in ("Rice, loose", "Rice 0g", None)]
     shelf += [(1, "Rice 400g", price) for price in (0.0, math.nan)]
     rows = history(spark, (observation(monday(week), price, product_name=name) for week, name, price in shelf))
-    assert rows_of(distortions.unit_price_medians(rows, distortions.pack_sizes(rows))) == [
+    assert rows_of(packs.unit_price_medians(rows)) == [
         ("milk", monday(0), "kg", 2, 3.5, 0.75),
         ("milk", monday(0), "pc", 1, 0.5, 4.0),
+        ("milk", monday(1), None, 3, None, None),
         ("milk", monday(1), "kg", 1, 5.0, 0.4),
     ]
 
@@ -104,7 +105,7 @@ def test_a_shrinking_pack_raises_the_unit_price(spark):
 def test_nearly_all_sample_products_have_a_pack_size_in_their_own_unit(spark, data_root):
     rows = spark.read.parquet(str(data_root / "sf0.01" / "price_history.parquet")).where("unit IN ('kg', 'l', 'pc')")
     products = rows.select("product_name", "unit").dropna().distinct()
-    agreeing = products.join(distortions.pack_sizes(rows), "product_name").where("unit = base_unit")
+    agreeing = products.join(packs.pack_sizes(rows), "product_name").where("unit = base_unit")
     assert agreeing.count() >= 0.85 * products.count()
 
 

@@ -1,14 +1,18 @@
 """Every query against its DuckDB statement: on the sample tables, on awkward rows, and on empty tables.
 
 The awkward rows are run in a session far from UTC whose size limits are tiny, so that the strategies meant for very
-large inputs are the ones being compared.
+large inputs are the ones being compared. The plan of everything that a query stores or returns is checked as well.
 """
 
+import math
+import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfwatch import settings
 from shelfwatch.queries.catalog import all_queries
@@ -17,18 +21,22 @@ from tests.builders import write_tables
 from tests.comparison import assert_same_table, run_sql
 
 QUERIES = all_queries()
+QUERY_NAME = "spark.shelfwatch.test.queryName"
 
-# The queries whose results SQL cannot state. They have tests of their own.
+# The queries whose results SQL cannot state, with their keys. Their values have tests of their own.
 WITHOUT_SQL = {
-    "approx_distinct_products",
-    "approx_weekly_median",
-    "approx_yearly_quantiles",
-    "cluster_price_trajectories",
-    "fixed_effects_price_index",
-    "forecast_category_prices",
-    "impute_missing_prices",
-    "predict_product_category",
-    "unit_price_medians",
+    "approx_distinct_products": ["category", "month_start"],
+    "approx_weekly_median": ["category", "week_start"],
+    "approx_yearly_quantiles": ["category", "year"],
+    "cluster_price_trajectories": ["category"],
+    "fixed_effects_price_index": ["category", "month_start"],
+    "forecast_category_prices": ["category", "week_start"],
+    "impute_missing_prices": ["product_id", "merchant", "price_date"],
+    "pack_sizes": ["product_name"],
+    "predict_product_category": ["product_id"],
+    "relaunched_products": ["product_id"],
+    "shrinking_packs": ["product_id", "change_date"],
+    "unit_price_medians": ["category", "week_start", "base_unit"],
 }
 
 LARGE_INPUT_SETTINGS = {
@@ -46,8 +54,29 @@ def statement(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def plans(spark):
+    """By query name, the physical plans of all DataFrames that are written, checkpointed or fetched."""
+    noted = defaultdict(list)
+
+    def noting(method, position):
+        def call(*arguments):
+            rows = arguments[position]
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            noted[rows.sparkSession.conf.get(QUERY_NAME, None)].append(plan)
+            return method(*arguments)
+
+        return call
+
+    frame = type(spark.range(1))
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name, position in (frame, "checkpoint", 0), (frame, "toArrow", 0), (DataFrameWriter, "__init__", 1):
+            patch.setattr(owner, name, noting(getattr(owner, name), position))
+        yield noted
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def run(request, spark, data_root, tmp_path_factory):
+def run(request, spark, data_root, tmp_path_factory, plans):
     """A folder of tables, and the pending result of each selected query. The queries share a pool of threads."""
     if request.param == "sample":
         folder = data_root / "sf0.001"
@@ -57,6 +86,7 @@ def run(request, spark, data_root, tmp_path_factory):
 
     def result(name: str):
         session = spark.newSession()
+        session.conf.set(QUERY_NAME, name)
         for setting, value in LARGE_INPUT_SETTINGS.items() if request.param == "awkward" else ():
             session.conf.set(setting, value)
         return QUERIES[name](session, str(folder)).toArrow()
@@ -68,11 +98,20 @@ def run(request, spark, data_root, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_sql(run, name):
+def test_query_matches_sql(run, plans, name):
     folder, results = run
     actual = results[name].result()
+    for plan in plans.pop(name):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|InArrow|InPandas", plan)
+        # The columns of a table that was never written are null constants, which need no partitioning.
+        assert not re.search(r"Sort \[(?!null ).*\n.*Exchange SinglePartition", plan)
     if name not in WITHOUT_SQL:
         assert_same_table(actual, run_sql(statement(name), folder))
+        return
+    assert actual.group_by(WITHOUT_SQL[name]).aggregate([]).num_rows == actual.num_rows
+    assert all(math.isfinite(value) for row in actual.to_pylist() for value in row.values() if isinstance(value, float))
+    if not folder.name.startswith("awkward"):
+        assert (actual.num_rows == 0) == folder.name.startswith("empty")
 
 
 def test_only_the_known_queries_lack_sql():

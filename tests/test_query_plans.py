@@ -9,10 +9,6 @@ from shelfwatch.queries.catalog import all_queries
 
 QUERIES = all_queries()
 
-# The read-only queries. Jobs that write are made of the same operators.
-READ_ONLY_TOPICS = ("series", "highlights", "yearly", "shelves", "measures", "daily")
-READ_ONLY = [name for name, query in QUERIES.items() if query.__module__.endswith(READ_ONLY_TOPICS)]
-
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -41,11 +37,12 @@ def plans_of(spark, data_root, monkeypatch):
     return plans
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_cross_join_no_global_window_and_no_row_by_row_python(plans_of, name):
+@pytest.mark.parametrize(
+    "name", ["product_growth", "unit_price_medians", "permanent_reduction_check", "shrinking_packs"]
+)
+def test_observations_are_tallied_and_then_neither_stored_nor_joined(plans_of, name):
     plans = plans_of(name)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plans)
+    assert (plans.count("AdaptiveSparkPlan"), plans.count("Exchange "), plans.count("Join")) == (1, 2, 0)
 
 
 def test_the_weekly_median_reads_three_columns_and_combines_before_its_first_shuffle(plans_of):

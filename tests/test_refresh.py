@@ -9,6 +9,8 @@ from shelfwatch.operators.frames import local_table
 from shelfwatch.plans import history as stored
 from shelfwatch.plans import lossless, refresh
 from shelfwatch.plans.rebuild import rebuild_report
+from shelfwatch.session import temporary_settings
+from shelfwatch.sources.landed import read_daily_files
 from tests.builders import daily, daily_rows, files_under, history, observation, rows_of
 from tests.conftest import Stopped
 
@@ -71,6 +73,32 @@ def test_a_mostly_stale_file_is_applied_once_although_it_sets_the_mark_back(spar
     assert refresh.refresh_report(files, str(tmp_path), TODAY).action == "skipped"
 
 
+@pytest.mark.parametrize("first_name", ["data_8_1_2025.csv", "data_6_1_2052.csv"])
+def test_a_new_date_is_applied_although_its_file_sorts_before_the_last_one(spark, tmp_path, first_name):
+    first, second = daily_rows({first_name: [("a", "6-1-2025", 1.0)], "data_7_1_2025.csv": [("b", "9-1-2025", 3.0)]})
+    refresh.start_from_history(history(spark, HISTORY), str(tmp_path))
+    refresh.refresh_report(daily(spark, [first]), str(tmp_path), TODAY)
+    assert refresh.refresh_report(daily(spark, [first, second]), str(tmp_path), TODAY).files_applied == 1
+    assert reported_medians(tmp_path) == [1.12, 2.0]
+
+
+@pytest.mark.parametrize("run", [refresh.refresh_report, lossless.refresh_lossless])
+def test_a_file_is_opened_again_only_if_it_is_saved_anew(spark, tmp_path, run):
+    def refresh_from_files():
+        run(read_daily_files(spark, str(tmp_path / "daily")), str(tmp_path), TODAY)
+        return reported_medians(tmp_path)
+
+    file = tmp_path / "daily" / "data_6_1_2025.csv"
+    file.parent.mkdir()
+    file.write_text("date,category_name,price\n6-1-2025,milk,1\n")
+    assert refresh_from_files() == [1.0]
+    # With this limit, opening any file is an error.
+    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        assert refresh_from_files() == [1.0]
+    file.write_text("date,category_name,price\n6-1-2025,milk,1\n7-1-2025,milk,2\n")
+    assert refresh_from_files() == [1.5]
+
+
 def test_only_a_folder_without_data_is_bootstrapped(spark, tmp_path):
     assert refresh.refresh_report(first_files(spark, 0), str(tmp_path), TODAY).last_data_date is None
     summary = refresh.refresh_report(first_files(spark, 3), str(tmp_path), TODAY)

@@ -8,8 +8,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfwatch.operators.frames import local_table
+from shelfwatch.plans.history import store_history
+from shelfwatch.session import temporary_settings
+from shelfwatch.settings import SMALL_INPUT_BYTES_PER_CORE
+from shelfwatch.sources import store
 from shelfwatch.sources.store import Table
-from tests.builders import files_under, rows_of
+from tests.builders import files_under, history, observation, rows_of
 from tests.conftest import Stopped
 
 SCHEMA = "name string, day date, price double"
@@ -52,15 +56,26 @@ def test_missing_rows_are_inserted_once_with_nulls_being_equal(spark, open_table
     assert table.read().count() == 3
 
 
-def test_compacting_leaves_one_folder_with_the_same_rows(spark, open_table):
-    table = open_table()
-    for price in (1.0, 2.0):
-        table.append(frame(spark, ("a", JANUARY, price), ("a", FEBRUARY, price)))
-    table.append(frame(spark))
-    before = rows_of(table.read())
-    table.compact([JANUARY])
-    assert [len(table.folders([day])) for day in (JANUARY, FEBRUARY)] == [1, 2]
-    assert rows_of(table.read()) == before
+def test_compacting_bounds_the_folders_and_spares_the_large_one(spark, open_table, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
+    rows = [("a", FEBRUARY, 0.0), *((str(number), JANUARY, 0.5 + number) for number in range(5000))]
+    open_table().append(frame(spark, *rows))
+    first_folders = open_table().folders()
+    for price in range(8):
+        rows.append(("b", JANUARY, float(price)))
+        table = open_table()
+        table.append(frame(spark, rows[-1]))
+        table.compact()
+        assert len(table.folders([JANUARY])) <= 3 and open_table().version == table.version
+    assert set(first_folders) < set(table.folders())
+    assert rows_of(table.read()) == sorted(rows)
+
+
+def test_a_shuffled_history_is_written_as_one_file_per_month_however_large_it_counts(spark, tmp_path):
+    shuffled = history(spark, (observation(date(2025, 1 + n % 6, 1), 1.0) for n in range(600))).repartition(12)
+    with temporary_settings(spark, {SMALL_INPUT_BYTES_PER_CORE.name: "0"}):
+        store_history(shuffled, str(tmp_path))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 6
 
 
 def test_rows_and_notes_take_effect_together_or_not_at_all(spark, open_table, stop_before_write):

@@ -1,6 +1,5 @@
 """Streaming jobs across batches, restarts and retried batches."""
 
-import json
 from datetime import date, datetime
 from functools import partial
 
@@ -11,6 +10,7 @@ from shelfwatch.operators.frames import local_table
 from shelfwatch.plans.history import observation_table, quarantine_table, series_table
 from shelfwatch.plans.ingest import PRICE_FEED
 from shelfwatch.queries import streams_sql
+from shelfwatch.sources import store
 from shelfwatch.sources.tables import DAILY_SCHEMA, FETCH_SCHEMA, daily_prices
 from shelfwatch.streaming import ingest, medians, monitor, offers
 from shelfwatch.streaming.runner import await_all, read_inbox, replay
@@ -57,10 +57,6 @@ class Feed:
             (commits / f".{last}.crc").unlink()
 
 
-def state_rows(query) -> int:
-    return sum(operator["numRowsTotal"] for operator in json.loads(query.lastProgress.json)["stateOperators"])
-
-
 @pytest.mark.parametrize(
     ("job", "table", "sql"),
     [
@@ -80,10 +76,10 @@ def test_batch_boundaries_do_not_matter(spark, tmp_path, job, table, sql):
 def test_a_week_closes_seven_days_after_its_sunday(spark, tmp_path):
     feed = Feed(spark, tmp_path, medians.start_weekly_medians)
     feed.land_prices(6, ("a", "6-1-2025", 1.0), ("far ahead", "1-6-2026", 9.0), ("a", "never", 1.0)).run()
-    medians_query, _ = feed.land_prices(19, ("a", "06-01-2025", 1.0), ("b", "12-1-2025", 2.0)).run()
-    assert state_rows(medians_query) == 3 + 2
-    medians_query, _ = feed.land_prices(20, ("c", "12-1-2025", 50.0), ("a", "20-1-2025", None)).run()
-    assert state_rows(medians_query) == 2 + 2
+    feed.land_prices(19, ("a", "06-01-2025", 1.0), ("b", "12-1-2025", 2.0)).run()
+    assert rows_of(medians.open_week_table(spark, feed.output).read(), "price") == [(1.0,), (2.0,), (9.0,)]
+    feed.land_prices(20, ("c", "12-1-2025", 50.0), ("a", "20-1-2025", None)).run()
+    assert rows_of(medians.open_week_table(spark, feed.output).read(), "price") == [(None,), (9.0,)]
 
     assert rows_of(series_table(spark, feed.output).read(), "week_start", "observation_count", "median_price") == [
         (date(2025, 1, 6), 2, 1.5),
@@ -94,6 +90,41 @@ def test_a_week_closes_seven_days_after_its_sunday(spark, tmp_path):
     assert rows_of(set_aside, "reason", "price") == [("bad_date", 1.0), ("late", 50.0)]
 
 
+def test_rows_delivered_out_of_order_are_counted_or_set_aside_once(spark, tmp_path, stop_before_write):
+    feed = Feed(spark, tmp_path, medians.start_weekly_medians)
+    feed.land_prices(7, ("a", "6-1-2025", 1.0)).land_prices(21, ("a", "14-1-2025", 2.0)).run()
+    feed.land_prices(15, ("b", "7-1-2025", 3.0), ("b", "15-1-2025", 4.0))
+    stop_before_write("open_weeks/versions")
+    feed.run_into_a_stop()
+    (query,) = feed.run()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2
+    feed.forget_last_commit()
+    feed.run()
+    assert rows_of(series_table(spark, feed.output).read(), "observation_count", "median_price") == [(1, 1.0), (2, 3.0)]
+    assert rows_of(quarantine_table(spark, feed.output).read(), "reason", "price") == [("closed", 3.0)]
+
+
+def test_the_monitor_counts_a_file_that_is_delivered_weeks_late(spark, tmp_path):
+    feed = Feed(spark, tmp_path, monitor.start_load_monitor)
+    for day in (1, 30, 31, 1):
+        feed.land_prices(day, ("a", f"{day}-1-2025", 1.0)).run()
+    counts = dict(rows_of(monitor.load_health_table(spark, feed.output).read(), "window_start", "row_count"))
+    assert (counts[date(2025, 1, 1)], sum(counts.values())) == (2, 4 * 7)
+
+
+@pytest.mark.parametrize("job", [offers.start_current_prices, offers.start_price_changes])
+def test_small_batches_leave_the_stored_offers_in_place(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+    feed = Feed(spark, tmp_path, job)
+    feed.land_prices(1, *((str(number), "1-1-2025", 1.0) for number in range(3000))).run()
+    (first_folder,) = offers.current_price_table(spark, feed.output).folders()
+    for day in (2, 3, 4):
+        feed.land_prices(day, ("7", f"{day}-1-2025", float(day))).run()
+    current = offers.current_price_table(spark, feed.output)
+    assert first_folder in current.folders() and len(current.folders()) == 2
+    assert rows_of(current.read().groupBy("price").count()) == [(1.0, 2999), (4.0, 1)]
+
+
 def test_a_stale_row_never_overwrites_the_current_price(spark, tmp_path):
     feed = Feed(spark, tmp_path, offers.start_current_prices)
     feed.land_prices(7, ("a", "7-1-2025", 1.0), ("b", "7-1-2025", 1.0), ("c", "7-1-2025", 1.0)).run()
