@@ -1,5 +1,7 @@
 """Small NumPy helpers for the work inside a task: hashes, ragged ranges and intervals."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -59,6 +61,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut a sequence into at least one slice. A slice weighs at most `limit`, not counting its last element."""
+    cuts = np.flatnonzero(run_starts(bounds_of(weights)[:-1] // limit))[1:].tolist()
+    return map(slice, [0, *cuts], [*cuts, len(weights)])
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values and each value's place among them. Only the distinct values are sorted."""
     encoded = pa.array(values).dictionary_encode()
@@ -101,6 +109,17 @@ def merge_intervals(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return groups[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)
 
 
+def depths(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """How many of the half-open intervals cover each position below `length`."""
+    return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1))[:length]
+
+
+def count_within(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many flags are set in each half-open interval."""
+    before = bounds_of(flags)
+    return before[ends] - before[starts]
+
+
 def nest(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut `values` into consecutive lists of these lengths."""
     return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), values)

@@ -49,7 +49,7 @@ class Corpus(NamedTuple):
 
 
 def encode_corpus(docs: DataFrame, scratch: Scratch, id_column: str, text_column: str) -> Corpus:
-    """Cut the texts into words at ASCII white space, with A-Z lower-cased, and store them as blocks without a shuffle."""
+    """Cut the texts into words at ASCII white space, with A-Z lower-cased, and store them. Nothing is shuffled."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() * BLOCKS_PER_TASK)
@@ -78,19 +78,21 @@ def encode_corpus(docs: DataFrame, scratch: Scratch, id_column: str, text_column
 
 def pack(arrays: Arrays, transpose: bool = True) -> bytes:
     """Compress named arrays into one value. Sorted or small numbers shrink more with their bytes transposed."""
-    header = json.dumps([transpose, [(name, array.dtype.str, len(array)) for name, array in arrays.items()]])
+    order = "F" if transpose else "C"
+    header = json.dumps([order, [(name, array.dtype.str, len(array)) for name, array in arrays.items()]])
     grids = (np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize) for array in arrays.values())
-    return zstandard.compress(b"".join([header.encode(), b"\n", *(g.tobytes("F" if transpose else "C") for g in grids)]), 1)
+    contents = (grid.tobytes(order) for grid in grids)
+    return zstandard.compress(b"".join([header.encode(), b"\n", *contents]), level=1)
 
 
 def unpack(value: pa.Scalar) -> Arrays:
     """The arrays that `pack` was given."""
     header, _, data = zstandard.decompress(value.as_buffer()).partition(b"\n")
-    transposed, entries = json.loads(header)
+    order, entries = json.loads(header)
     arrays, offset = {}, 0
     for name, kind, length in entries:
         width = np.dtype(kind).itemsize
-        grid = np.frombuffer(data, np.uint8, length * width, offset).reshape(length, width, order="F" if transposed else "C")
+        grid = np.frombuffer(data, np.uint8, length * width, offset).reshape(length, width, order=order)
         arrays[name], offset = grid.flatten().view(kind), offset + length * width
     return arrays
 
@@ -117,9 +119,7 @@ def for_each(rows: DataFrame, work: Callable[[Row], Iterable[Mapping]], schema:
     return rows.mapInArrow(run, schema)
 
 
-def with_block(
-    rows: DataFrame, blocks: DataFrame, work: Callable[[pa.Table, Row], Mapping], schema: str
-) -> DataFrame:
+def with_block(rows: DataFrame, blocks: DataFrame, work: Callable[[pa.Table, Row], Mapping], schema: str) -> DataFrame:
     """Bring the rows of each `block` to that block, and turn them into the columns that `work` returns."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -146,7 +146,8 @@ def tabulate(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(received: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([{"part": received["part"][0].as_py(), **combine(_open(received, layout))}], arrow_schema)
+        row = {"part": received["part"][0].as_py(), **combine(_open(received, layout))}
+        return pa.Table.from_pylist([row], arrow_schema)
 
     sent = for_each(rows, lambda row: [_by_part(*emit(row), layout)], f"part long, {_columns(layout)}")
     return sent.groupBy("part").applyInArrow(run, schema)

@@ -37,8 +37,8 @@ def strip_boilerplate(
     site = F.xxhash64(host.isNull(), host)
     row_key = row_digest(site, text)
 
-    hashed = F.transform(F.split(text, "\n"), _line_hash)
-    hashed_pages = docs.where(text.isNotNull()).select(row_key.alias("row_key"), site.alias("site"), hashed.alias("lines"))
+    hashed = F.transform(F.split(text, "\n"), _line_hash).alias("lines")
+    hashed_pages = docs.where(text.isNotNull()).select(row_key.alias("row_key"), site.alias("site"), hashed)
     pages = Scratch(docs.sparkSession, "boilerplate").save(hashed_pages.distinct())
     lines = pages.select("row_key", "site", F.posexplode("lines").alias("number", "line"))
     dropped = attach(lines, _frequent_lines(pages, ratio, min_pages), ["site", "line"])

@@ -4,13 +4,14 @@ All sets list their shingles from the rarest in the corpus to the commonest, so
 both lists. Small sets enumerate the pairs among their early shingles, and meet where they share a pair. Large sets
 scan the inverted list of each early shingle. The size that parts them is the one with the lowest estimated cost.
 
-Copies never give rise to all their pairs. Equal sets are joined as one. Each set is first compared with one hub of
-each of its lists; after that, only sets of different components are compared, which loses no component.
+Equal sets are joined as one. To find groups, near copies never give rise to all their pairs either: each set is first
+compared with one hub of each of its lists, and after that only with sets of other components, which loses no group.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,71 +25,119 @@ from shelfwatch.llm.arrays import (
     nest,
     owners,
     ranges,
-    records,
     run_starts,
     segment_sums,
+    slices,
     window_hashes,
 )
 from shelfwatch.llm.blocks import Arrays, Corpus, Row, consult, encode_corpus, for_each, short_keys, unpack
 from shelfwatch.llm.frames import ROW_KEY, Scratch, document_key, private_name, with_totals
 from shelfwatch.operators.components import connected_components
-from shelfwatch.operators.frames import splittable
+from shelfwatch.operators.frames import derive_once, splittable
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
-# An enumerated pair is stored, shuffled and sorted; an entry of a list is only passed over in a join.
-SUBSET_COST = 50
+# Putting a set on a list means storing, shuffling and sorting a row. That costs as much as this many steps of a scan.
+POSTING_COST = 10
 
 # The boundary is chosen among sizes that grow by this factor.
 SIZE_STEP = 1.25
 
-SETS_PER_CHUNK = 200
+POSTINGS_PER_CHUNK = 500_000
 BATCHES_PER_CONTRACTION = 200
 
 SETS = f"id long, row_key {ROW_KEY}, size long, digest {ROW_KEY}, shingles array<long>, frequencies array<long>"
 POSTINGS = "signature long, node long, size long, reach long, probes boolean"
 
 
-def similarity_groups(
-    docs: DataFrame,
-    threshold: float = THRESHOLD,
-    shingle_words: int = SHINGLE_WORDS,
-    boundary: int | None = None,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """Per row: `doc_id`, `n_shingles`, the least id `component_id` that links lead to, and that `component_size`.
-
-    Two texts link if the Jaccard similarity of their shingle sets is at least `threshold`, which must exceed one half.
-    Words lie between ASCII white space, with A-Z lower-cased. A text of fewer than `shingle_words` is one shingle.
-    `boundary` overrides the largest size of a small set; the result does not depend on it.
-
-    A text that is null or has no word links with nothing. Rows with null or repeated ids are grouped by their texts
-    like any others, and `row_key` tells them apart; a component whose ids are all null has a null id.
-    """
-    if not 0.5 < threshold <= 1:
-        raise ValueError("threshold must be above 0.5 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    scratch = Scratch(docs.sparkSession, "jaccard")
-    rows = _ordered_sets(encode_corpus(docs, scratch, id_column, text_column), ratio, shingle_words, scratch)
-    sets = scratch.save(_distinct_sets(rows, ratio))
-    roots = _components(sets.where(F.col("shingles").isNotNull()), ratio, boundary, scratch)
-
-    rooted = sets.join(roots, "node", "left").select("digest", "id", "copies", F.coalesce("root", "node").alias("root"))
-    groups = with_totals(rooted, "root", F.min("id").alias("least"), F.sum("copies").alias("members"))
-    described = rows.select("id", "row_key", "size", "digest")
-    grouped = described.join(groups.select("digest", "least", "members"), "digest")
-    alone = described.where(F.col("digest").isNull()).withColumns({"least": F.col("id"), "members": F.lit(1)})
-    names = "id AS doc_id", "size AS n_shingles", "least AS component_id", "members AS component_size", "row_key"
-    return grouped.unionByName(alone).selectExpr(*names)
+class JaccardJoin(NamedTuple):
+    """A corpus prepared for the join: its `rows`, their distinct `sets`, and the lists that those are on."""
+
+    rows: DataFrame
+    sets: DataFrame
+    postings: DataFrame
+    ratio: Fraction
+    boundary: int
+    scratch: Scratch
+
+    @classmethod
+    def of(
+        cls,
+        docs: DataFrame,
+        threshold: float = THRESHOLD,
+        shingle_words: int = SHINGLE_WORDS,
+        boundary: int | None = None,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+    ) -> "JaccardJoin":
+        """Two texts link if the Jaccard similarity of their shingle sets is at least `threshold`, which is over half.
+
+        Words lie between ASCII white space, with A-Z lower-cased. A text of fewer than `shingle_words` is one shingle.
+        A text that is null or has no word links with nothing. `boundary` overrides the largest size of a small set; no
+        result depends on it.
+        """
+        if not 0.5 < threshold <= 1:
+            raise ValueError("threshold must be above 0.5 and at most 1")
+        ratio = Fraction(threshold).limit_denominator(10_000)
+        scratch = Scratch(docs.sparkSession, "jaccard")
+        rows = _ordered_sets(encode_corpus(docs, scratch, id_column, text_column), ratio, shingle_words, scratch)
+        sets = scratch.save(_distinct_sets(rows, ratio))
+        hopeful = sets.where("early > 0").select("node", "size", "early", "shingles")
+        chosen = choose_boundary(_costs(hopeful)) if boundary is None else boundary
+        postings = scratch.save(hopeful.mapInArrow(lambda batches: _postings(batches, ratio, chosen), POSTINGS))
+        return cls(rows.select("id", "row_key", "size", "digest"), sets, postings, ratio, chosen, scratch)
+
+    def groups(self) -> DataFrame:
+        """Per row: `doc_id`, `n_shingles`, the least id `component_id` that links lead to, and its `component_size`.
+
+        `copy_of` is the least id with the same set. Rows with null or repeated ids are grouped by their texts like any
+        others, and `row_key` tells them apart; a component whose ids are all null has a null id.
+        """
+        rooted = self.sets.join(self._roots(), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        totals = F.min("id").alias("component_id"), F.sum("copies").alias("component_size")
+        groups = with_totals(rooted.select("digest", "id", "copies", "root"), "root", *totals)
+        grouped = self.rows.join(groups.withColumnRenamed("id", "copy_of").drop("root", "copies"), "digest")
+        own = {"copy_of": F.col("id"), "component_id": F.col("id"), "component_size": F.lit(1)}
+        return grouped.unionByName(self.rows.where("digest IS NULL").withColumns(own)).selectExpr(
+            "id AS doc_id", "size AS n_shingles", "component_id", "component_size", "copy_of", "row_key"
+        )
+
+    def pairs(self) -> DataFrame:
+        """Every link between different sets, with its `similarity`, as `doc_a` and `doc_b`: the least ids with them.
+
+        Exact copies are not expanded, but a group of near copies has quadratically many links. `groups` avoids those.
+        """
+        candidates = _pairs_across_components(self.postings.withColumn("root", F.col("node")))
+        links = self._compare(candidates).where("similar")
+        return links.selectExpr("least(id_a, id_b) AS doc_a", "greatest(id_a, id_b) AS doc_b", "similarity")
+
+    def _roots(self) -> DataFrame:
+        """Each linked `node` with the `root` of its component. Roots have no row."""
+        tried = self.scratch.save(self._compare(_hub_pairs(self.postings)).select("a", "b", "similar"))
+        roots = _components(tried.where("similar").select("a", "b"))
+        placed = self.postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        untried = self.scratch.save(_pairs_across_components(placed).join(tried, ["a", "b"], "left_anti"))
+        if untried.isEmpty():
+            return roots
+        return _components(roots.toDF("a", "b").union(self._compare(untried).where("similar").select("a", "b")))
+
+    def _compare(self, pairs: DataFrame) -> DataFrame:
+        """Add to pairs of nodes `a` and `b` their `similarity`, and whether that makes them `similar`."""
+        sets = self.sets.where("early > 0").select("node", "id", "size", "shingles")
+        for side in "ab":
+            pairs = pairs.join(sets.toDF(side, f"id_{side}", f"size_{side}", f"shingles_{side}").hint("merge"), side)
+        counted = derive_once(pairs, "common", F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long"))
+        common, union = F.col("common"), F.expr("size_a + size_b - common")
+        similar = common * self.ratio.denominator >= union * self.ratio.numerator
+        return counted.withColumns({"similarity": common / union, "similar": similar})
 
 
 def drop_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: float
 ) -> DataFrame:
-    """Keep the row with the least id of each of the `similarity_groups`; of repeated rows, keep one."""
-    groups = similarity_groups(docs, id_column=id_column, text_column=text_column, **options)
+    """Keep the row with the least id of each of the `JaccardJoin.groups`; of repeated rows, keep one."""
+    groups = JaccardJoin.of(docs, id_column=id_column, text_column=text_column, **options).groups()
     key, copy = private_name(), private_name()
     keepers = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("row_key").alias(key))
     kept = docs.withColumn(key, document_key(id_column, text_column)).join(keepers, key, "left_semi")
@@ -162,40 +211,41 @@ def _ordered_sets(corpus: Corpus, ratio: Fraction, shingle_words: int, scratch:
 
 
 def _distinct_sets(rows: DataFrame, ratio: Fraction) -> DataFrame:
-    """One numbered `node` per distinct set. Shingles that only its `copies` hold are dropped, and all if too few stay."""
-    merged = rows.where(F.col("digest").isNotNull()).groupBy("digest", "size")
+    """One numbered `node` per distinct set, with the `shingles` that more documents hold than its own `copies`.
+
+    A partner must share one of the first `early` of them. A set for which that is not positive has none.
+    """
+    merged = rows.where("digest IS NOT NULL").groupBy("digest", "size")
     firsts = (F.first(name).alias(name) for name in ("shingles", "frequencies"))
     sets = merged.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *firsts)
-    sets = sets.withColumn("frequencies", F.filter("frequencies", lambda frequency: frequency > F.col("copies")))
-    shared = F.size("frequencies")
-    spare = shared - F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}").cast("int")
-    list_entries = F.aggregate(F.slice("frequencies", 1, spare + 1), F.lit(0.0), lambda total, more: total + more)
-    return sets.select(
-        F.monotonically_increasing_id().alias("node"),
-        *("digest", "id", "copies", "size"),
-        F.when(spare >= 0, F.slice("shingles", -shared, shared)).alias("shingles"),
-        F.when(spare >= 0, (spare + 2.0) * (spare + 1) / 2).alias("subsets"),
-        F.when(spare >= 0, list_entries).alias("list_entries"),
+    needed = f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}"
+    return (
+        sets.withColumn("shared", F.size(F.filter("frequencies", lambda frequency: frequency > F.col("copies"))))
+        .withColumn("early", F.expr(f"int(shared - {needed} + 1)"))
+        .withColumn("shingles", F.expr("IF(early > 0, slice(shingles, -shared, shared), NULL)"))
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "id", "copies", "size", "early", "shingles")
     )
 
 
-def _components(sets: DataFrame, ratio: Fraction, boundary: int | None, scratch: Scratch) -> DataFrame:
-    """Each linked `node` with the `root` of its component. Roots have no row."""
-    if boundary is None:
-        classes = sets.groupBy(F.floor(F.log(SIZE_STEP, "size")).alias("class"))
-        costs = classes.agg(F.max("size"), F.sum("subsets") * SUBSET_COST, F.sum("list_entries")).drop("class")
-        boundary = choose_boundary(costs.collect())
-    sets = sets.select("node", "size", "shingles")
-    postings = scratch.save(sets.mapInArrow(lambda batches: _postings(batches, ratio, boundary), POSTINGS))
-
-    tried = scratch.save(_compare(_hub_pairs(postings), sets, ratio))
-    links = tried.where("similar").select("a", "b")
-    roots = connected_components(links.mapInArrow(_contract, "a long, b long"))
-    untried = scratch.save(_pairs_across_components(postings, roots).join(tried, ["a", "b"], "left_anti"))
-    if untried.isEmpty():
-        return roots
-    links = roots.toDF("a", "b").union(_compare(untried, sets, ratio).where("similar").select("a", "b"))
-    return connected_components(links.hint("rebalance").mapInArrow(_contract, "a long, b long"))
+def _costs(sets: DataFrame) -> list[tuple[int, float, float]]:
+    """For each class of sizes: its largest size, the cost of enumerating its pairs, and that of scanning its lists.
+
+    A scan takes one step per component on a list. Near copies mostly agree in their least shingle hash, so the number
+    of different ones on a list estimates its components, and a huge group of near copies counts as cheap.
+    """
+    entries = sets.select(
+        F.floor(F.log(SIZE_STEP, "size")).alias("class"),
+        "size",
+        ((F.col("early") + 1) / 2).alias("pairs"),
+        F.array_min("shingles").alias("family"),
+        F.slice("shingles", 1, F.col("early")).alias("shingles"),
+    ).withColumn("shingles", F.explode("shingles"))
+    steps = F.count("*").cast("double") * (POSTING_COST + F.count_distinct("family"))
+    lists = entries.groupBy("class", "shingles").agg(
+        F.max("size").alias("size"), F.sum("pairs").alias("pairs"), steps.alias("steps")
+    )
+    classes = lists.groupBy("class").agg(F.max("size"), F.sum("pairs") * POSTING_COST, F.sum("steps"))
+    return classes.drop("class").collect()
 
 
 def _postings(batches: Iterator[pa.RecordBatch], ratio: Fraction, boundary: int) -> Iterator[pa.RecordBatch]:
@@ -204,8 +254,14 @@ def _postings(batches: Iterator[pa.RecordBatch], ratio: Fraction, boundary: int)
     `reach` is the size of the largest partner that is possible if the two share nothing before this signature. A small
     set is on an inverted list only to be found by large sets, and `probes` none itself.
     """
-    for sets in (batch[first : first + SETS_PER_CHUNK] for batch in batches for first in range(0, len(batch), SETS_PER_CHUNK)):
-        shingles, counts = sets["shingles"].flatten().to_numpy().view(np.uint64), sets["shingles"].value_lengths().to_numpy()
+
+    def bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes, early = batch["size"].to_numpy(), batch["early"].to_numpy().astype(np.int64)
+        return (batch[part] for part in slices(sizes + (sizes <= boundary) * early**2 // 2, POSTINGS_PER_CHUNK))
+
+    for sets in chain.from_iterable(map(bounded, batches)):
+        shingles = sets["shingles"].flatten().to_numpy().view(np.uint64)
+        counts = sets["shingles"].value_lengths().to_numpy()
         owner, rank = owners(counts), ranges(np.zeros_like(counts), counts)
         nodes, sizes, left = sets["node"].to_numpy()[owner], sets["size"].to_numpy()[owner], counts[owner] - rank
         reaches = left * (ratio.numerator + ratio.denominator) // ratio.numerator - sizes
@@ -237,12 +293,11 @@ def _hub_pairs(postings: DataFrame) -> DataFrame:
     return _unordered_pairs(matches.where("node <> other.node AND other.size <= reach AND size <= other.reach"))
 
 
-def _pairs_across_components(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """All candidates whose sets are not connected yet.
+def _pairs_across_components(placed: DataFrame) -> DataFrame:
+    """From postings with the `root` of their component, all candidates whose sets are not connected yet.
 
     A list is scanned by component: a set passes over its own component, and any whose sizes rule it out, in one step.
     """
-    placed = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     members = _as_smaller(placed).withColumnRenamed("root", "other_root")
     extents = members.groupBy("signature", "other_root").agg(F.min("size").alias("least"), F.max("reach").alias("most"))
     promising = placed.where("probes").join(extents, "signature")
@@ -252,13 +307,8 @@ def _pairs_across_components(postings: DataFrame, roots: DataFrame) -> DataFrame
     return _unordered_pairs(matches.where("other.size <= least(size, reach) AND size <= other.reach"))
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Add to pairs of nodes `a` and `b` whether they are `similar`."""
-    for side in "ab":
-        pairs = pairs.join(sets.toDF(side, f"size_{side}", f"shingles_{side}").hint("merge"), side)
-    common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    similar = common * (ratio.numerator + ratio.denominator) >= (F.col("size_a") + F.col("size_b")) * ratio.numerator
-    return pairs.select("a", "b", similar.alias("similar"))
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.hint("rebalance").mapInArrow(_contract, "a long, b long"))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

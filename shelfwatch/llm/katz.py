@@ -136,8 +136,8 @@ def fit_katz_model(
 def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `n_known` tokens, and the text's log10 probability `score` under the model.
 
-    `base_score` is the log10 probability under single-word counts with one half added, as a yardstick. Scores are always
-    finite. A null text scores as an empty one, and rows with null or repeated ids each get their own score.
+    `base_score` is the log10 probability under single-word counts with one half added, as a yardstick. Scores are
+    always finite. A null text scores as an empty one, and rows with null or repeated ids each get their own score.
     """
     scratch = Scratch(docs.sparkSession, "katz-scores")
     blocks = _number_words(encode_corpus(docs, scratch, id_column, text_column).blocks, model, scratch)
@@ -174,7 +174,8 @@ class Tokens(NamedTuple):
     def ngrams(self, length: int) -> Arrays:
         """The n-gram that ends at each token."""
         before = ranges(np.zeros(len(self.bounds) - 1, np.int64), np.diff(self.bounds))
-        shifted = (np.where(before >= lag, np.roll(self.numbers, lag), self.boundary) for lag in reversed(range(length)))
+        lags = reversed(range(length))
+        shifted = (np.where(before >= lag, np.roll(self.numbers, lag), self.boundary) for lag in lags)
         return {f"word{place}": numbers for place, numbers in enumerate(shifted)}
 
 
@@ -275,8 +276,8 @@ def _number_words(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> Data
         return {"number": numbers, "count": np.append(entries["count"], 0)[places]}
 
     reply = {"number": numbering.layout(1)["word0"], "count": np.int64}
-    table = model.vocabulary.select("part", "entries")
-    answers = scratch.save(consult(blocks.select("block", "vocabulary"), ask, {"hash": np.uint64}, answer, reply, table))
+    words, table = blocks.select("block", "vocabulary"), model.vocabulary.select("part", "entries")
+    answers = scratch.save(consult(words, ask, {"hash": np.uint64}, answer, reply, table))
     numbered = scratch.save(blocks.drop("vocabulary").join(answers.toDF("block", "vocabulary"), "block"))
     scratch.discard(blocks, answers)
     return numbered
@@ -304,7 +305,8 @@ def _count_ngrams(blocks: DataFrame, model: KatzModel) -> DataFrame:
         }
 
     layout = {**words, "count": np.uint32, "shorter": np.float64}
-    return tabulate(blocks.drop("rows"), emit, layout, combine, "entries binary, shorter binary, frequencies array<long>")
+    fields = "entries binary, shorter binary, frequencies array<long>"
+    return tabulate(blocks.drop("rows"), emit, layout, combine, fields)
 
 
 def _weigh_contexts(counts: DataFrame, numbering: Numbering, length: int, discounts: np.ndarray) -> DataFrame:
@@ -315,7 +317,8 @@ def _weigh_contexts(counts: DataFrame, numbering: Numbering, length: int, discou
     def emit(part: Row) -> tuple[np.ndarray, Arrays]:
         grams = unpack(part["entries"])
         parts, rows, places = numbering.distinct(grams, length)
-        terms = grams["count"], grams["count"] - _discounted(grams["count"], discounts), unpack(part["shorter"])["probability"]
+        freed = grams["count"] - _discounted(grams["count"], discounts)
+        terms = grams["count"], freed, unpack(part["shorter"])["probability"]
         partial = {name: np.bincount(places, term) for name, term in zip(sums, terms)}
         return parts, {**{name: grams[name][rows] for name in words}, **partial}
 
@@ -343,7 +346,12 @@ def _look_up_levels(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> Da
 
 
 def _look_up(
-    blocks: DataFrame, table: DataFrame, numbering: Numbering, length: int, keyed: int, defaults: Mapping[str, np.generic]
+    blocks: DataFrame,
+    table: DataFrame,
+    numbering: Numbering,
+    length: int,
+    keyed: int,
+    defaults: Mapping[str, np.generic],
 ) -> DataFrame:
     """Fetch the values, or else the `defaults`, for the first `keyed` words of the blocks' distinct n-grams."""
 

@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import GOLDEN, owners, records, segment_sums
+from shelfwatch.llm.arrays import GOLDEN, bounds_of, records, segment_sums
 from shelfwatch.llm.frames import Scratch, annotate
-from shelfwatch.llm.words import ALPHABETIC, chunks, concatenate, octets_of
+from shelfwatch.llm.words import ALPHABETIC, CHUNK_BYTES, chunks, concatenate, octets_of
 
 UNDETERMINED = "und"
 
@@ -50,11 +50,12 @@ class LanguageModel(NamedTuple):
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Each classifier's signed confidence for each text."""
-        buckets, bounds = ngram_buckets(texts)
-        margins = np.zeros((len(texts), len(self.weights)))
-        for bit, weights in enumerate(self.weights):
-            margins[:, bit] = segment_sums(weights.take(buckets).sum(axis=0), bounds)
-        return margins / (len(NGRAM_ORDERS) * (np.diff(bounds)[:, None] + HALF_MARGIN_BYTES))
+        sums, lengths = np.zeros((len(texts), len(self.weights))), np.zeros((len(texts), 1))
+        for buckets, bounds in ngram_buckets(texts):
+            lengths[:, 0] += np.diff(bounds)
+            for bit, weights in enumerate(self.weights):
+                sums[:, bit] += segment_sums(weights.take(buckets).sum(axis=0), bounds)
+        return sums / (len(NGRAM_ORDERS) * (lengths + HALF_MARGIN_BYTES))
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """The probability of each language, from the trust-weighted logistic loss between margins and codeword."""
@@ -79,27 +80,27 @@ def design_codewords(languages: int) -> np.ndarray:
     return hadamard[:languages, 1:]
 
 
-def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each order, the bucket of the n-gram that ends at each byte; and the bounds of the texts among the bytes.
+def ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the bucket of the n-gram that ends at each byte, and the bounds of the texts among those bytes.
 
-    Texts are lower-cased, and every run of ASCII characters other than letters becomes one word break.
+    Texts are lower-cased, and every run of ASCII characters other than letters becomes one word break. The bytes come
+    in stretches of a bounded length, so a very long text needs little memory.
     """
-    joined, bounds = concatenate(pc.utf8_lower(texts))
-    letters = np.frombuffer(b"\0" + joined.translate(ALPHABETIC), bool)
-    kept = np.flatnonzero(letters[1:] | letters[:-1])
-    data, bounds = (np.frombuffer(joined, np.uint8) * letters[1:])[kept], np.searchsorted(kept, bounds)
     # Seven word breaks go before each text, so that no n-gram reaches into the text before.
-    places = np.arange(len(data)) + 7 * owners(np.diff(bounds))
-    spaced = np.zeros(len(data) + 7 * len(bounds) + 1, np.uint8)
-    spaced[places + 7] = data
-    last_eight = octets_of(spaced)[places]
-    buckets = np.empty((len(NGRAM_ORDERS), len(data)), np.uint64)
-    for row, order in zip(buckets, NGRAM_ORDERS):
-        np.right_shift(last_eight, np.uint64(64 - 8 * order), out=row)
-        row += np.uint64(order << 56)
-        row *= GOLDEN
-        row >>= np.uint64(64 - BUCKET_BITS)
-    return buckets.view(np.int64), bounds
+    joined, bounds = concatenate(pc.utf8_lower(texts), ending=b" " * 7)
+    letters = np.frombuffer(b"\0" + joined.translate(ALPHABETIC), bool)
+    kept = letters[1:] | letters[:-1]
+    kept[bounds[1:, None] - np.arange(1, 8)] = True
+    last_eight = octets_of(np.append(np.zeros(7, np.uint8), (np.frombuffer(joined, np.uint8) * letters[1:])[kept]))
+    bounds = bounds_of(segment_sums(kept, bounds, np.int32))
+    for first in range(0, len(last_eight), CHUNK_BYTES):
+        stretch = last_eight[first : first + CHUNK_BYTES].copy()
+        in_or_after_word = np.flatnonzero(stretch >= 1 << 48)
+        grams = stretch[in_or_after_word]
+        buckets = np.stack([grams >> np.uint64(64 - 8 * order) | np.uint64(order << 56) for order in NGRAM_ORDERS])
+        buckets *= GOLDEN
+        buckets >>= np.uint64(64 - BUCKET_BITS)
+        yield buckets.view(np.int64), np.searchsorted(in_or_after_word, bounds - first)
 
 
 def fit_language_model(
@@ -124,12 +125,10 @@ def fit_language_model(
     sample = scratch.save(labelled.where(chosen & F.col("text").rlike(r"\p{L}")).distinct())
 
     counted = sample.mapInArrow(_count_ngrams, "label string, bucket long, count long")
-    counts = counted.groupBy("label", "bucket").agg(F.sum("count").alias("count")).toArrow()
-    languages = sorted(counts["label"].unique().to_pylist())
-    frequencies = np.zeros((len(languages), BUCKETS), np.float32)
-    rows = pc.index_in(counts["label"], pa.array(languages, pa.string())).to_numpy()
-    frequencies[rows, counts["bucket"].to_numpy()] = counts["count"].to_numpy()
-    frequencies /= frequencies.sum(axis=1, keepdims=True)
+    counts = counted.groupBy("label", "bucket").agg(F.sum("count").alias("count"))
+    profiles = dict(counts.groupBy("label").applyInArrow(_profile, "label string, frequencies binary").collect())
+    languages = sorted(profiles)
+    frequencies = np.array([np.frombuffer(profiles[language], np.float32) for language in languages])
 
     codewords = design_codewords(len(languages))
     weights = np.array([_fit_bit(frequencies, sides) for sides in codewords.T], np.float32)
@@ -176,12 +175,19 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for label in batch["label"].unique():
             texts, counts = batch["text"].filter(pc.equal(batch["label"], label)), np.zeros(BUCKETS, np.int64)
-            for part in chunks(texts):
-                counts += np.bincount(ngram_buckets(texts[part])[0].ravel(), minlength=BUCKETS)
+            for buckets, _ in (stretch for part in chunks(texts) for stretch in ngram_buckets(texts[part])):
+                counts += np.bincount(buckets.ravel(), minlength=BUCKETS)
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"label": pa.repeat(label, len(seen)), "bucket": seen, "count": counts[seen]})
 
 
+def _profile(counts: pa.Table) -> pa.Table:
+    """The counts of one language's buckets as a single row of relative frequencies."""
+    totals = np.bincount(counts["bucket"].to_numpy(), counts["count"].to_numpy(), BUCKETS)
+    frequencies = (totals / totals.sum()).astype(np.float32)
+    return pa.table({"label": counts["label"][:1], "frequencies": [frequencies.tobytes()]})
+
+
 def _fit_bit(frequencies: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """Weights whose mean over a text's n-grams is near `TYPICAL_MARGIN`, with the sign of its language's side."""
     smoothing = SHARED_SMOOTHING * frequencies.mean(axis=0) + UNIFORM_SMOOTHING / BUCKETS

@@ -18,7 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import bounds_of, merge_intervals, owners, ranges, records, run_starts, window_hashes
+from shelfwatch.llm.arrays import (
+    bounds_of,
+    count_within,
+    depths,
+    merge_intervals,
+    owners,
+    ranges,
+    records,
+    run_starts,
+    window_hashes,
+)
 from shelfwatch.llm.blocks import Arrays, Corpus, Row, consult, encode_corpus, for_each, short_keys, unpack, with_block
 from shelfwatch.llm.compact_windows import Windows, compact_windows
 from shelfwatch.llm.frames import ROW_KEY, Scratch, annotate, document_key, join_findings, with_totals
@@ -35,6 +45,7 @@ PLACE_BITS = 24
 # Documents are ranked by id, and those without one come last.
 LAST_RANK = (1 << 63) - 1
 
+PLACE = {"rank": np.int64, "address": np.int64, "position": np.int32}
 CANDIDATES = "block long, text long, start long, count long, source long, excerpt long, offset long"
 EXCERPTS = f"source long, excerpt long, source_id long, source_key {ROW_KEY}, shingles binary"
 VERDICTS = f"id long, row_key {ROW_KEY}, start long, end long, hash long, source_id long, source_key {ROW_KEY}"
@@ -117,6 +128,15 @@ class Shingled(NamedTuple):
         addresses = (block["block"].as_py() << PLACE_BITS) + np.arange(len(sizes))
         return cls(hashes[ranges(bounds_of(texts["counts"])[:-1], sizes)], bounds_of(sizes), ranks, addresses)
 
+    def text_of(self, positions: np.ndarray) -> np.ndarray:
+        """The number of the text that each of these shingles is in."""
+        return np.searchsorted(self.bounds, positions, side="right") - 1
+
+    def places(self, windows: Windows) -> Arrays:
+        """Where in the corpus the centre of each window is, in the terms of `PLACE`."""
+        position = windows.centre - self.bounds[windows.text]
+        return {"rank": self.ranks[windows.text], "address": self.addresses[windows.text], "position": position}
+
     def windows(self, rules: PassageRules, parts: int) -> tuple[Windows, np.ndarray, np.ndarray]:
         """The compact windows with short keys, the first window of each key, and each window's place among the keys."""
         windows = compact_windows(self.shingles, np.diff(self.bounds), rules.width, rules.hash_functions)
@@ -135,72 +155,75 @@ def _earliest(keys: np.ndarray, *criteria: np.ndarray) -> tuple[np.ndarray, np.n
     return least, places
 
 
-def _depths(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """How many of the half-open intervals cover each position."""
-    return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1))[:length]
-
-
 def _origins(corpus: Corpus, rules: PassageRules) -> DataFrame:
-    """For each block's distinct min-hashes, where the first is. To keep replies small, it is relative to the block's."""
-    parts, place = corpus.parts, {"rank": np.int64, "address": np.int64, "position": np.int32}
+    """The origin of each distinct min-hash of each block, as an offset from its first place there, mostly zero."""
+    parts = corpus.parts
 
     def ask(block: Row) -> tuple[np.ndarray, Arrays]:
         texts = Shingled.of(block, rules)
         windows, firsts, _ = texts.windows(rules, parts)
-        return windows.key[firsts] >> 32, {"fingerprint": windows.key[firsts], **_places(texts, windows, firsts)}
+        entries = {"fingerprint": windows.key, **texts.places(windows)}
+        return windows.key[firsts] >> 32, {name: column[firsts] for name, column in entries.items()}
 
     def answer(asked: Arrays, _: None) -> Arrays:
         firsts, keys = _earliest(asked["fingerprint"], asked["rank"], asked["position"], asked["address"])
-        return {name: asked[name][firsts][keys] - asked[name] for name in place}
+        return {name: asked[name][firsts][keys] - asked[name] for name in PLACE}
 
-    return consult(corpus.blocks, ask, {"fingerprint": np.uint32, **place}, answer, place)
-
-
-def _places(texts: Shingled, windows: Windows, chosen: np.ndarray | slice) -> Arrays:
-    text = windows.text[chosen]
-    return {"rank": texts.ranks[text], "address": texts.addresses[text], "position": windows.centre[chosen] - texts.bounds[text]}
+    return consult(corpus.blocks, ask, {"fingerprint": np.uint32, **PLACE}, answer, PLACE)
 
 
 def _candidates(blocks: DataFrame, parts: int, rules: PassageRules) -> DataFrame:
     """Runs of `count` subsequences from `start`, each aligned with those from `offset` in an `excerpt` of a `source`.
 
-    Runs without a source are the subsequences of which no min-hash is new.
+    Runs without a source are the stale subsequences: those of which no min-hash is new.
     """
 
     def join_intervals(block: Row) -> Iterator[Mapping]:
-        texts, shifts = Shingled.of(block, rules), unpack(block["answers"])
+        texts = Shingled.of(block, rules)
         windows, firsts, keys = texts.windows(rules, parts)
-        own = _places(texts, windows, slice(None))
-        origin = {name: (own[name][firsts] + shift)[keys] for name, shift in shifts.items()}
+        own = texts.places(windows)
+        origin = {name: (own[name][firsts] + offsets)[keys] for name, offsets in unpack(block["answers"]).items()}
         starts, ends = windows.starts(rules.width)
 
-        def runs(text: np.ndarray, start: np.ndarray, count: np.ndarray, *source: np.ndarray) -> Mapping:
-            where = {"block": pa.repeat(block["block"], len(text)), "text": text, "start": start, "count": count}
-            return where | dict(zip(("source", "excerpt", "offset"), source))
-
         borrowed = origin["rank"] < own["rank"]
-        enough = bounds_of(_depths(starts[borrowed], ends[borrowed], len(texts.shingles)) >= rules.min_collisions)
-        chosen = np.flatnonzero(borrowed & (enough[ends] > enough[starts]))
-        text, source, diagonal = windows.text, origin["address"], origin["position"] - windows.centre
-        chosen = chosen[np.lexsort((diagonal[chosen], source[chosen], text[chosen]))]
-        new = run_starts(text[chosen], source[chosen], diagonal[chosen])
-        alignments, first, end = merge_intervals(np.cumsum(new) - 1, starts[chosen], ends[chosen])
-        window = chosen[new][alignments]
-        first, end = np.maximum(first + diagonal[window], 0), np.maximum(end + diagonal[window], 0)
-        pieces = np.where(end > first, (end - 1) // EXCERPT_STARTS - first // EXCERPT_STARTS + 1, 0)
-        run, excerpt = owners(pieces), ranges(first // EXCERPT_STARTS, pieces)
-        first, end = np.maximum(first[run], excerpt * EXCERPT_STARTS), np.minimum(end[run], (excerpt + 1) * EXCERPT_STARTS)
-        window = window[run]
-        yield runs(text[window], first - diagonal[window], end - first, source[window], excerpt, first % EXCERPT_STARTS)
+        enough = depths(starts[borrowed], ends[borrowed], len(texts.shingles)) >= rules.min_collisions
+        chosen = borrowed & (count_within(enough, starts, ends) > 0)
+        alignments = windows.text, origin["address"], origin["position"] - windows.centre, starts, ends
+        sourced = _aligned_runs(*(column[chosen] for column in alignments))
 
         old = borrowed | (origin["position"] != own["position"])
-        stale = np.flatnonzero(_depths(starts[old], ends[old], len(texts.shingles)) == rules.hash_functions)
-        text, first, end = merge_intervals(np.searchsorted(texts.bounds, stale, "right") - 1, stale, stale + 1)
-        yield runs(text, first, end - first, *[pa.nulls(len(text))] * 3)
+        stale = np.flatnonzero(depths(starts[old], ends[old], len(texts.shingles)) == rules.hash_functions)
+        text, first, end = merge_intervals(texts.text_of(stale), stale, stale + 1)
+        unsourced = dict.fromkeys(sourced, pa.nulls(len(text))) | {"text": text, "start": first, "count": end - first}
+        return ({"block": pa.repeat(block["block"], len(runs["text"])), **runs} for runs in (sourced, unsourced))
 
     return for_each(blocks, join_intervals, CANDIDATES)
 
 
+def _aligned_runs(
+    texts: np.ndarray, sources: np.ndarray, shifts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> Arrays:
+    """Unite the intervals of a text that the same shift maps into the same source, and cut them by excerpt."""
+    order = np.lexsort((shifts, sources, texts))
+    new = run_starts(texts[order], sources[order], shifts[order])
+    alignment, first, end = merge_intervals(np.cumsum(new) - 1, starts[order], ends[order])
+    rows = order[new][alignment]
+
+    first, end = np.maximum(first + shifts[rows], 0), np.maximum(end + shifts[rows], 0)
+    pieces = np.where(end > first, (end - 1) // EXCERPT_STARTS - first // EXCERPT_STARTS + 1, 0)
+    run, excerpts = owners(pieces), ranges(first // EXCERPT_STARTS, pieces)
+    first = np.maximum(first[run], excerpts * EXCERPT_STARTS)
+    end = np.minimum(end[run], (excerpts + 1) * EXCERPT_STARTS)
+    return {
+        "text": texts[rows[run]],
+        "start": first - shifts[rows[run]],
+        "count": end - first,
+        "source": sources[rows[run]],
+        "excerpt": excerpts,
+        "offset": first % EXCERPT_STARTS,
+    }
+
+
 def _excerpts(candidates: DataFrame, blocks: DataFrame, rules: PassageRules) -> DataFrame:
     """The shingles of each excerpt that any candidate names, once."""
 
@@ -210,55 +233,63 @@ def _excerpts(candidates: DataFrame, blocks: DataFrame, rules: PassageRules) ->
         starts = texts.bounds[text] + wanted["excerpt"].to_numpy() * EXCERPT_STARTS
         lengths = np.clip(texts.bounds[text + 1] - starts, 0, EXCERPT_STARTS + rules.width - 1)
         ids, keys = block["rows"].values.take(text).flatten()
-        shingles = byte_strings(texts.shingles[ranges(starts, lengths)], lengths * 8)
-        return {"source": wanted["source"], "excerpt": wanted["excerpt"], "source_id": ids, "source_key": keys, "shingles": shingles}
+        return {
+            "source": wanted["source"],
+            "excerpt": wanted["excerpt"],
+            "source_id": ids,
+            "source_key": keys,
+            "shingles": byte_strings(texts.shingles[ranges(starts, lengths)], lengths * 8),
+        }
 
     wanted = candidates.where("source IS NOT NULL").select("source", "excerpt").distinct()
     return with_block(wanted.withColumn("block", F.shiftright("source", PLACE_BITS)), blocks, extract, EXCERPTS)
 
 
 def _verify(candidates: DataFrame, excerpts: DataFrame, blocks: DataFrame, rules: PassageRules) -> DataFrame:
-    """The verified ranges of words, each with its source, and the stale subsequences outside them, each with a `hash`."""
+    """The verified ranges of words with their sources, and the stale subsequences outside them with their `hash`."""
 
     def verify(runs: pa.Table, block: Row) -> Mapping:
-        texts, sourced = Shingled.of(block, rules), runs.filter(runs["source"].is_valid())
-        matches = [np.zeros((3, 0), np.int64)]
-        for skipped in range(0, len(sourced), CANDIDATES_PER_CHUNK):
-            run, first, end = _similar_ranges(texts.shingles, sourced[skipped : skipped + CANDIDATES_PER_CHUNK], rules)
-            matches.append(np.stack([run + skipped, first, end]))
-        run, first, end = np.concatenate(matches, axis=1)
-        _, passage_first, passage_end = merge_intervals(sourced["text"].to_numpy()[run], first, end)
-        long_enough = (passage_end - passage_first >= rules.width)[np.searchsorted(passage_first, first, "right") - 1]
-        run, first, end = run[long_enough], first[long_enough], end[long_enough]
-
-        unsourced = runs.filter(runs["source"].is_null())
+        texts = Shingled.of(block, rules)
+        sourced, unsourced = runs.filter(runs["source"].is_valid()), runs.filter(runs["source"].is_null())
+        run, first, end = _passages(texts.shingles, sourced, rules)
+
         stale = ranges(unsourced["start"].to_numpy(), unsourced["count"].to_numpy())
-        removed = bounds_of(_depths(first, end, len(texts.shingles)) > 0)
-        stale = stale[removed[stale + rules.width] - removed[stale] < rules.width]
-        hashes = window_hashes(texts.shingles, rules.width, stale).view(np.int64)
+        stale = stale[count_within(depths(first, end, len(texts.shingles)) == 0, stale, stale + rules.width) > 0]
+        hashes = pa.array(window_hashes(texts.shingles, rules.width, stale).view(np.int64))
 
-        first, end = np.append(first, stale), np.append(end, stale + rules.width) + rules.shingle_words - 1
-        text = np.searchsorted(texts.bounds, first, "right") - 1
-        sources = sourced.select(["source_id", "source_key"]).take(pa.concat_arrays([pa.array(run), pa.nulls(len(stale), pa.int64())]))
+        first, end = np.append(first, stale), np.append(end, stale + rules.width)
+        text, source = texts.text_of(first), pa.concat_arrays([pa.array(run), pa.nulls(len(stale), pa.int64())])
         ids, keys = block["rows"].values.take(text).flatten()
         return {
             "id": ids,
             "row_key": keys,
             "start": first - texts.bounds[text],
-            "end": end - texts.bounds[text],
-            "hash": pa.concat_arrays([pa.nulls(len(run), pa.int64()), pa.array(hashes)]),
-            "source_id": sources["source_id"],
-            "source_key": sources["source_key"],
+            "end": end - texts.bounds[text] + rules.shingle_words - 1,
+            "hash": pa.concat_arrays([pa.nulls(len(run), pa.int64()), hashes]),
+            "source_id": sourced["source_id"].take(source),
+            "source_key": sourced["source_key"].take(source),
         }
 
-    sourced = candidates.join(excerpts.hint("merge"), ["source", "excerpt"])
     needed = F.substring("shingles", F.expr("int(offset * 8 + 1)"), F.expr(f"int((count + {rules.width - 1}) * 8)"))
-    runs = sourced.withColumn("shingles", needed).unionByName(candidates.where("source IS NULL"), allowMissingColumns=True)
-    return with_block(runs, blocks, verify, VERDICTS)
+    with_source = candidates.join(excerpts.hint("merge"), ["source", "excerpt"]).withColumn("shingles", needed)
+    all_runs = with_source.unionByName(candidates.where("source IS NULL"), allowMissingColumns=True)
+    return with_block(all_runs, blocks, verify, VERDICTS)
+
+
+def _passages(shingles: np.ndarray, runs: pa.Table, rules: PassageRules) -> np.ndarray:
+    """The `_similar_ranges` that are part of a passage of at least the least length."""
+    found = [np.zeros((3, 0), np.int64)]
+    for skipped in range(0, len(runs), CANDIDATES_PER_CHUNK):
+        run, first, end = _similar_ranges(shingles, runs[skipped : skipped + CANDIDATES_PER_CHUNK], rules)
+        found.append(np.stack([run + skipped, first, end]))
+    run, first, end = similar = np.concatenate(found, axis=1)
+    _, passage_first, passage_end = merge_intervals(runs["text"].to_numpy()[run], first, end)
+    passage = np.searchsorted(passage_first, first, side="right") - 1
+    return similar[:, (passage_end - passage_first)[passage] >= rules.width]
 
 
 def _similar_ranges(shingles: np.ndarray, runs: pa.Table, rules: PassageRules) -> tuple[np.ndarray, ...]:
-    """The ranges of `shingles` that lie in subsequences similar to their aligned source, each with its run's number."""
+    """The ranges of `shingles` in subsequences that are similar to their source: run numbers, starts and ends."""
     width, theirs = rules.width, np.frombuffer(b"".join(runs["shingles"].to_pylist()), np.uint64)
     lengths = pc.binary_length(runs["shingles"]).to_numpy() // 8
     positions = ranges(runs["start"].to_numpy(), lengths)
@@ -268,16 +299,15 @@ def _similar_ranges(shingles: np.ndarray, runs: pa.Table, rules: PassageRules) -
     # Equal subsequences need no sets, and neither do those with too little in common with the whole run.
     salts = owners(lengths).view(np.uint64)
     shared = pc.is_in(ours + salts, pa.array(theirs + salts)).to_numpy(zero_copy_only=False)
-    equal_before, shared_before = bounds_of(ours == theirs), bounds_of(shared)
-    similar = equal_before[starts + width] - equal_before[starts] == width
-    unsure = np.flatnonzero(~similar & (shared_before[starts + width] - shared_before[starts] >= rules.similarity * width))
+    similar = count_within(ours == theirs, starts, starts + width) == width
+    unsure = np.flatnonzero(~similar & (count_within(shared, starts, starts + width) >= rules.similarity * width))
     left, right = (side[starts[unsure, None] + np.arange(width)] for side in (ours, theirs))
     union = _distinct_per_row(np.hstack([left, right]))
     similar[unsure] = _distinct_per_row(left) + _distinct_per_row(right) - union >= rules.similarity * union
 
     run, first, end = merge_intervals(run[similar], starts[similar], starts[similar] + width)
-    common = np.flatnonzero(shared)
-    return run, positions[common[shared_before[first]]], positions[common[shared_before[end] - 1]] + 1
+    common, common_before = positions[shared], bounds_of(shared)
+    return run, common[common_before[first]], common[common_before[end] - 1] + 1
 
 
 def _distinct_per_row(values: np.ndarray) -> np.ndarray:
@@ -288,7 +318,8 @@ def _findings(verdicts: DataFrame) -> DataFrame:
     """Per `row_key` that shares a passage: the `pieces` that it loses and their `source_ids`, which a source lacks."""
     rank = F.coalesce("id", F.lit(LAST_RANK))
     first_holder = F.min(F.struct(rank.alias("source_id"), F.col("row_key").alias("source_key"))).alias("first")
-    repeats = with_totals(verdicts.where("hash IS NOT NULL"), "hash", first_holder).where(rank > F.col("first.source_id"))
+    stale = with_totals(verdicts.where("hash IS NOT NULL"), "hash", first_holder)
+    repeats = stale.where(rank > F.col("first.source_id"))
     verified = verdicts.where("hash IS NULL").select("row_key", "start", "end", "source_id", "source_key")
     pieces = verified.unionByName(repeats.select("row_key", "start", "end", "first.*"))
     both_sides = pieces.selectExpr(

@@ -5,12 +5,13 @@ decides the cost but not the verdict: rules run in order of rejections per secon
 """
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.columns import let
 from shelfwatch.llm.frames import Scratch, private_name
 from shelfwatch.operators.frames import derive_once
 
@@ -56,8 +57,8 @@ def text_measures(text: Column | str) -> dict[str, Column]:
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-        "n_dup_lines": _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": _let(_let(words, _windows), _repeated_words),
+        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_repeat_words": let(let(words, _windows), _repeated_words),
     }
     return {name: measure.cast("long") for name, measure in measures.items()}
 
@@ -140,11 +141,6 @@ def judge_quality(
     return apply_cascade(docs, cascade_order(profile_rules(docs, rules, sample_rows)))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` evaluated once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _windows(words: Column) -> Column:
     count = F.size(words) - (REPEAT_WINDOW_WORDS - 1)
     starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
@@ -152,7 +148,7 @@ def _windows(words: Column) -> Column:
 
 
 def _repeated_words(windows: Column) -> Column:
-    """The words that repeated windows cover. Sorting brings equal windows together; most texts have none and skip it."""
+    """The words that repeated windows cover. Sorting brings equal windows together; most texts need no sort."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -161,9 +157,9 @@ def _repeated_words(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW_WORDS)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+        gaps = F.transform(starts, lambda start, at: start - F.get(starts, at - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW_WORDS)))
 
     numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    repeats = _let(_let(F.sort_array(numbered), repeated_starts), covered)
+    repeats = let(let(F.sort_array(numbered), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwatch.llm import quality
 from shelfwatch.llm.boilerplate import strip_boilerplate
 from shelfwatch.llm.decontamination import find_contamination
-from shelfwatch.llm.jaccard import similarity_groups
+from shelfwatch.llm.jaccard import JaccardJoin
 from shelfwatch.llm.katz import fit_katz_model, score_texts
 from shelfwatch.llm.language import fit_language_model, identify_languages
 from shelfwatch.llm.packing import SEQUENCE_TOKENS, pack_pieces
@@ -100,7 +100,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
     model = fit_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "toxic_sentences")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "toxic_sentences")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +120,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group under links of at least 0.75 Jaccard similarity on five-word shingles."""
-    return similarity_groups(read_table(spark, folder, "documents")).drop("row_key")
+    return JaccardJoin.of(read_table(spark, folder, "documents")).groups().drop("row_key")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

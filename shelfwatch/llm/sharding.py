@@ -91,7 +91,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet partition per shard with files in slot order."""
+    """Write the result of `assign_shards` to a new folder: a Parquet partition per shard, in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

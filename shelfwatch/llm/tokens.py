@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfwatch.llm.arrays import bounds_of, owners, ranges
+from shelfwatch.llm.arrays import owners, ranges
 from shelfwatch.llm.frames import id_and_text
-from shelfwatch.llm.words import byte_strings, chunks
+from shelfwatch.llm.words import byte_strings, chunks, concatenate
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
@@ -43,16 +44,15 @@ class FragmentEncoder:
         settings = json.loads(definition)
         splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", [])
         byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        spaced = any(token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        spaced = any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
         if byte_level and not (splitter.get("add_prefix_space") or settings.get("normalizer") or spaced):
             self._starts_word[0x21:] = True
             self._starts_word[[*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
-        parts = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        data = np.frombuffer(b"".join(parts), np.uint8)
-        text_bounds = bounds_of(np.array([len(part) for part in parts], np.int64))
+        joined, text_bounds = concatenate(texts, ending=b"")
+        data = np.frombuffer(joined, np.uint8)
         cuts = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         cuts[spaces] = self._starts_word[data[spaces + 1]]

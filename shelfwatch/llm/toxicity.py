@@ -1,11 +1,10 @@
 """Toxicity by multiple-instance learning: learns from labels of whole documents, and points at sentences.
 
 A logistic model scores each sentence from its words, stems and word pairs. A document is toxic unless all its
-sentences are harmless (noisy-or), so one insult in a long text is not averaged away. Weights are never negative: harmless words
-around an insult cannot hide it.
+sentences are harmless (noisy-or), so one insult in a long text is not averaged away. Weights are never negative:
+harmless words around an insult cannot hide it.
 """
 
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -13,16 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import (
-    factorize,
-    find,
-    hash_filter,
-    may_hold,
-    nest,
-    records,
-    run_starts,
-    window_hashes,
-)
+from shelfwatch.llm.arrays import factorize, find, hash_filter, may_hold, nest, records, run_starts, window_hashes
 from shelfwatch.llm.frames import Scratch, annotate, id_and_text
 from shelfwatch.llm.words import ALPHANUMERIC, Words, chunks
 
@@ -66,8 +56,8 @@ class Sentences(NamedTuple):
         opens[0] = opens[np.searchsorted(words.starts, stops)] = True
         bounds, sentence_of = np.flatnonzero(opens), np.cumsum(opens[:-1]) - 1
         hashes, paired = words.hashes(), np.flatnonzero(~opens[1:-1])
-        kinds = (np.arange(len(hashes)), hashes), (paired, window_hashes(hashes, 2)[paired]), *map(words.stems, STEM_BYTES)
-        places, features = map(np.concatenate, zip(*kinds))
+        kinds = (np.arange(len(hashes)), hashes), (paired, window_hashes(hashes, 2)[paired])
+        places, features = map(np.concatenate, zip(*kinds, *map(words.stems, STEM_BYTES)))
         return cls(words, words.text_of(bounds[:-1]), bounds, features, sentence_of[places])
 
     def matches(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,8 +100,8 @@ def fit_toxicity_model(
     marks = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("int").alias("label"))
     known = marks.groupBy("id").agg(F.max("label").alias("label")).join(corpus.select("id"), "id", "left_semi")
     shuffled = F.xxhash64("id"), "id"
-    classes = [known.where(F.col("label") == label).orderBy(*shuffled).limit(rows_per_class) for label in (0, 1)]
-    drawn = corpus.where(F.octet_length("text") <= bytes_per_class).join(F.broadcast(reduce(DataFrame.union, classes)), "id")
+    harmless, toxic = (known.where(f"label = {label}").orderBy(*shuffled).limit(rows_per_class) for label in (0, 1))
+    drawn = corpus.where(F.octet_length("text") <= bytes_per_class).join(F.broadcast(harmless.union(toxic)), "id")
 
     scratch = Scratch(docs.sparkSession, "toxicity-sample")
     texts = scratch.save(drawn.groupBy("id", "label").agg(F.max("text").alias("text")))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfwatch.llm.arrays import GOLDEN, bounds_of, mix, nest, owners, ranges, records, run_starts, segment_sums
+from shelfwatch.llm.arrays import GOLDEN, bounds_of, mix, nest, owners, ranges, records, segment_sums, slices
 
 # Which bytes belong to a word, after A-Z have been lower-cased. Bytes of non-ASCII characters always do.
 NON_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
@@ -22,15 +22,13 @@ LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a batch between texts, into at least one slice. A slice holds at most `size` bytes and one more text."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-    cuts = np.flatnonzero(run_starts(bounds_of(lengths)[:-1] // size))[1:].tolist()
-    return map(slice, [0, *cuts], [*cuts, len(texts)])
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, size)
 
 
-def concatenate(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-    """The texts in one buffer, each followed by a line feed, and their bounds in it. Null counts as empty."""
+def concatenate(texts: pa.Array, ending: bytes = b"\n") -> tuple[bytes, np.ndarray]:
+    """The texts in one buffer, each followed by the `ending`, and their bounds in it. Null counts as empty."""
     parts = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    return b"\n".join([*parts, b""]), bounds_of(np.array([len(part) + 1 for part in parts], np.int64))
+    return ending.join([*parts, b""]), bounds_of(np.array([len(part) + len(ending) for part in parts], np.int64))
 
 
 def octets_of(data: bytes | np.ndarray) -> np.ndarray:

@@ -14,7 +14,9 @@ ODD_TEXTS = [None, "", " \t\r\n", "one", "One  two\tthree", "ÉTÉ été Σ 
 CLASHING_NAMES = ("id", "row", "row_key", "Key", "site", "label", "block", "rank", "count", "piece", "hash", "a.b c")
 
 
-def corpus(spark: SparkSession, texts: Sequence[str | None], ids: Iterable | None = None, **columns: Sequence) -> DataFrame:
+def corpus(
+    spark: SparkSession, texts: Sequence[str | None], ids: Iterable | None = None, **columns: Sequence
+) -> DataFrame:
     """Documents with these texts, numbered from zero unless `ids` are given, and further text columns."""
     arrays = {name: pa.array(values, pa.string()) for name, values in {"text": texts, **columns}.items()}
     doc_ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
@@ -33,8 +35,8 @@ def kept_own_columns(rows: Sequence) -> bool:
 
 def random_words(count: int, seed: int, vocabulary: int = 50_000) -> list[str]:
     """Words of one to twenty or so bytes."""
-    chance = random.Random(seed)
-    return [f"{'é' * (number % 3)}{'w' * (number % 13)}{number}" for number in chance.choices(range(vocabulary), k=count)]
+    numbers = random.Random(seed).choices(range(vocabulary), k=count)
+    return [f"{'é' * (number % 3)}{'w' * (number % 13)}{number}" for number in numbers]
 
 
 def random_text(count: int, seed: int, vocabulary: int = 50_000) -> str:

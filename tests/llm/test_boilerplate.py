@@ -46,9 +46,9 @@ def test_the_query_matches_a_plain_count(spark, samples):
     docs = sorted(queries.read_table(spark, samples, "documents").collect())
     pages = {(doc.source, doc.text) for doc in docs}
     totals = Counter(host for host, _ in pages)
-    counts = Counter((host, line) for host, text in pages for line in {line.strip() for line in text.split("\n")} - {""})
-    boilerplate = {key for key, count in counts.items() if count >= 5 and count / totals[key[0]] > 0.01}
-    expected = [[line for line in doc.text.split("\n") if (doc.source, line.strip()) not in boilerplate] for doc in docs]
+    counts = Counter((host, line) for host, text in pages for line in set(map(str.strip, text.split("\n"))) - {""})
+    frequent = {key for key, count in counts.items() if count >= 5 and count / totals[key[0]] > 0.01}
+    expected = [[line for line in doc.text.split("\n") if (doc.source, line.strip()) not in frequent] for doc in docs]
     rows = sorted(queries.boilerplate_lines(spark, samples).collect())
-    assert boilerplate and [row.clean_text for row in rows] == ["\n".join(lines) for lines in expected]
+    assert frequent and [row.clean_text for row in rows] == ["\n".join(lines) for lines in expected]
     assert [row.n_lines - row.n_removed_lines for row in rows] == [len(lines) for lines in expected]

@@ -55,7 +55,8 @@ def test_packed_arrays_come_back_unchanged():
 
 def test_scratch_discards_only_its_own_tables(spark):
     scratch = Scratch(spark, "test")
-    first, second, foreign = scratch.save(spark.range(3)), scratch.save(spark.range(4)), Scratch(spark, "test").save(spark.range(5))
+    first, second = scratch.save(spark.range(3)), scratch.save(spark.range(4))
+    foreign = Scratch(spark, "test").save(spark.range(5))
     folder = Path(urlparse(first.inputFiles()[0]).path).parent
     scratch.discard(first, foreign)
     assert (folder.exists(), second.count(), foreign.count()) == (False, 4, 5)

@@ -15,7 +15,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Made-up test items: long, short, overlapping, repeated, empty and nameless ones.
 QUESTION = "What is the sum of three and four if three is doubled first"
-ITEMS = [(10, QUESTION), (9, f"Tell me: {QUESTION}"), (9, f"Tell me: {QUESTION}"), (3, "Été two"), (4, None), (5, "?!"), (None, "lone")]
+ITEMS = [(10, QUESTION), *[(9, f"Tell me: {QUESTION}")] * 2, (3, "Été two"), (4, None), (5, "?!"), (None, "lone")]
 TEXTS = [
     f"Ünï {QUESTION.upper().replace(' ', ', ')}. The end",
     "what is the sum of three and four if",

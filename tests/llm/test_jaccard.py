@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from shelfwatch.llm import blocks, queries
-from shelfwatch.llm.jaccard import choose_boundary, drop_near_duplicates, similarity_groups
+from shelfwatch.llm.jaccard import JaccardJoin, choose_boundary, drop_near_duplicates
 from tests.llm.corpora import (
     ODD_TEXTS,
     corpus,
@@ -49,15 +49,25 @@ def families():
 def test_groups_match_all_pairs_wherever_the_boundary_lies(spark, monkeypatch, boundary):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
     texts = families()
-    rows = sorted(similarity_groups(corpus(spark, texts), boundary=boundary).collect())
+    rows = sorted(JaccardJoin.of(corpus(spark, texts), boundary=boundary).groups().collect())
     assert [(row.n_shingles, row.component_id) for row in rows] == all_pairs(texts)
     assert all(row.component_size == sum(other.component_id == row.component_id for other in rows) for row in rows)
 
 
 def test_dense_sets_of_single_words(spark):
     texts = [random_text(3 + seed % 9, seed, 22) for seed in range(300)]
-    rows = sorted(similarity_groups(corpus(spark, texts), threshold=0.6, shingle_words=1, boundary=5).collect())
-    assert [(row.n_shingles, row.component_id) for row in rows] == all_pairs(texts, 60, 1)
+    join = JaccardJoin.of(corpus(spark, texts), threshold=0.6, shingle_words=1, boundary=5)
+    assert [(row.n_shingles, row.component_id) for row in sorted(join.groups().collect())] == all_pairs(texts, 60, 1)
+
+    first_ids = {frozenset(text.split()): number for number, text in reversed(list(enumerate(texts)))}
+    pairs = [(*sorted((first_ids[a], first_ids[b])), len(a & b) / len(a | b)) for a, b in combinations(first_ids, 2)]
+    assert sorted(join.pairs().collect()) == sorted(pair for pair in pairs if pair[2] >= 0.6)
+
+
+def test_unrelated_sets_on_long_lists_count_as_small_but_a_crowd_of_near_copies_does_not(spark):
+    short_texts = [random_text(8, seed, 40) for seed in range(2000)]
+    near_copies = [f"{random_text(200, 0)} copy{number}" for number in range(2000)]
+    assert 8 <= JaccardJoin.of(corpus(spark, short_texts + near_copies), shingle_words=1).boundary < 100
 
 
 def test_the_boundary_is_where_the_total_cost_is_least():

@@ -4,10 +4,17 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwatch.llm import queries
-from shelfwatch.llm.language import LanguageModel, design_codewords, fit_language_model, identify_languages, keep_identified
+from shelfwatch.llm.language import (
+    LanguageModel,
+    design_codewords,
+    fit_language_model,
+    identify_languages,
+    keep_identified,
+)
 from tests.llm.corpora import corpus, kept_own_columns, with_clashing_columns
 
 # Made-up languages, each with letters of its own.
@@ -41,6 +48,13 @@ def test_decoding_outvotes_any_one_wrong_bit():
         assert model.decode(3 * codewords * wrong).argmax(axis=1).tolist() == [0, 1, 2, 3]
 
 
+def test_margins_depend_neither_on_neighbours_nor_on_where_a_long_text_is_cut(model, monkeypatch):
+    texts = pa.array([prose("a", 40), None, f"!! {prose('e', 3)} 12", prose("g", 90)])
+    together = model.margins(texts)
+    monkeypatch.setattr("shelfwatch.llm.language.CHUNK_BYTES", 37)
+    assert np.vstack([model.margins(texts[row : row + 1]) for row in range(4)]) == pytest.approx(together)
+
+
 def test_predictions_and_ambiguity(spark, model):
     clear = [*(prose(label, 8).upper() for label in ALPHABETS), f"{prose('a', 500)} {prose('b', 150_000)}"]
     unclear = [f"{prose('a', 300)} {prose('c', 300)}", "zzyzx qqq"]
@@ -55,7 +69,9 @@ def test_predictions_and_ambiguity(spark, model):
     assert (kept.columns, sorted(row.doc_id for row in kept.collect())) == (docs.columns, sorted([*range(8)] * 2))
 
 
-@pytest.mark.parametrize("labels, expected", [([], ("und", 0, True)), (["a"], ("a", 1, False)), (["b", "a"], ("a", 0.5, True))])
+@pytest.mark.parametrize(
+    ("labels", "expected"), [([], ("und", 0, True)), (["a"], ("a", 1, False)), (["b", "a"], ("a", 0.5, True))]
+)
 def test_no_language_one_language_and_a_tie(spark, labels, expected):
     model = fit_language_model(corpus(spark, ["same text"] * len(labels), lang=labels))
     assert identify_languages(corpus(spark, ["same text"]), model).first()[2:] == expected
@@ -63,6 +79,7 @@ def test_no_language_one_language_and_a_tie(spark, labels, expected):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, samples):
-    rows = queries.document_languages(spark, samples).join(queries.read_table(spark, samples, "documents"), "doc_id").collect()
+    docs = queries.read_table(spark, samples, "documents")
+    rows = queries.document_languages(spark, samples).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.99

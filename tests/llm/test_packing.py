@@ -19,7 +19,7 @@ from shelfwatch.llm.packing import assemble_sequences, pack_pieces
 from shelfwatch.llm.tokens import DEFAULT_TOKENIZER, FragmentEncoder, tokenize_into_pieces
 from tests.llm.corpora import ODD_TEXTS, corpus, kept_own_columns, random_text, with_clashing_columns
 
-SCRAPS = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "　", "'s", "'", "the", "É", "7", ".", "😀", "<|endoftext|>"]
+SCRAPS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "'s", "'", "the", "É", "7", ".", "😀", "<|endoftext|>"]
 
 
 def definition(name=DEFAULT_TOKENIZER):
@@ -68,20 +68,23 @@ def test_a_plan_meets_the_demand_exactly(demand):
 
 def test_documents_can_be_read_back_from_their_sequences(spark):
     texts = [*ODD_TEXTS, random_text(5000, 0), *["a tie"] * 50, *(random_text(size, size) for size in range(60))]
-    packed = pack_pieces(tokenize_into_pieces(with_clashing_columns(corpus(spark, texts)), 100, 1), 100, length_classes=32)
+    docs = with_clashing_columns(corpus(spark, texts))
+    packed = pack_pieces(tokenize_into_pieces(docs, 100, 1), 100, length_classes=32)
     sequences, pieces = sorted(assemble_sequences(packed, 0x010203, 100).collect()), []
     for number, sequence in enumerate(sequences):
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         assert (sequence.sequence_id, ids[sequence.n_tokens :]) == (number, [0x010203] * (100 - sequence.n_tokens))
         pieces += [(piece.doc_id, piece.start, ids[piece.offset :][: piece.length]) for piece in sequence.pieces]
-    documents = [[token for *_, ids in own for token in ids] for _, own in groupby(sorted(pieces), lambda piece: piece[0])]
+    by_document = groupby(sorted(pieces), lambda piece: piece[0])
+    documents = [[token for *_, ids in own for token in ids] for _, own in by_document]
     assert documents == plain_ids(texts)
 
 
 def test_odd_pieces(spark):
     pieces = tokenize_into_pieces(corpus(spark, ["a", "a", "a", None], [1, 1, None, None]), 8, 1)
     rows = pack_pieces(with_clashing_columns(pieces, "size", "Offset"), 8).collect()
-    assert sorted((row.sequence_id, row.offset, row.length) for row in rows) == [(0, 0, 2), (0, 2, 2), (0, 4, 2), (0, 6, 1)]
+    assert sorted((row.offset, row.length) for row in rows) == [(0, 2), (2, 2), (4, 2), (6, 1)]
+    assert {row.sequence_id for row in rows} == {0}
     assert kept_own_columns(rows)
     assert queries.packing_layout(corpus(spark, [])).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):

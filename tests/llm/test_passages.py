@@ -32,7 +32,8 @@ def test_every_long_subsequence_is_in_one_window_whose_centre_is_its_minimum(alp
     windows, ranks, bounds = compact_windows(tokens, sizes, width, 1), token_ranks(tokens, 0), bounds_of(sizes)
     for first, last in zip(bounds, bounds[1:]):
         for start, end in ((start, end) for start in range(first, last) for end in range(start + width, last + 1)):
-            holds = (windows.left <= start) & (start <= windows.centre) & (windows.centre < end) & (end <= windows.right)
+            spans = (windows.left <= start) & (end <= windows.right)
+            holds = spans & (start <= windows.centre) & (windows.centre < end)
             assert ranks[windows.centre[holds]].tolist() == [ranks[start:end].min()]
 
 
@@ -49,7 +50,8 @@ def test_planted_passages_go_and_the_first_stays(spark, monkeypatch):
     texts = [embedded(passage, seed) for seed, passage in enumerate(planted, 1)]
     texts += [f"{random_text(100_000, 99)}\n{' '.join(PASSAGE).replace('w', 'W')}", *ODD_TEXTS]
 
-    rows = sorted(remove_repeated_passages(with_clashing_columns(corpus(spark, texts), "spans", "Source_ids")).collect())
+    docs = with_clashing_columns(corpus(spark, texts), "spans", "Source_ids")
+    rows = sorted(remove_repeated_passages(docs).collect())
     assert [row.n_removed_words for row in rows[:9]] == [0, 120, 120, 121, 50, 0, 0, 0, 120]
     assert [row.shares_passage for row in rows[:9]] == [True] * 5 + [False] * 3 + [True]
     assert (rows[1].source_ids, [texts[1][start:end] for start, end in rows[1].spans]) == ([0], [" ".join(PASSAGE)])
@@ -59,7 +61,7 @@ def test_planted_passages_go_and_the_first_stays(spark, monkeypatch):
 
 
 def test_a_repeat_is_found_although_all_its_shingles_came_earlier_in_scraps(spark):
-    scraps = [f"{random_text(10, start)} {' '.join(PASSAGE[max(start - 20, 0) : start + 20])} x" for start in range(20, 100, 3)]
+    scraps = [f"{random_text(10, at)} {' '.join(PASSAGE[at - 20 : at + 20])} x" for at in range(20, 100, 3)]
     texts = [*scraps, embedded(PASSAGE[35:85], 500), embedded(PASSAGE[35:85], 501)]
     rows = sorted(remove_repeated_passages(corpus(spark, texts), PassageRules(hash_functions=2)).collect())
     assert [row.n_removed_words for row in rows] == [0] * (len(texts) - 1) + [50]
@@ -84,7 +86,8 @@ def test_the_query_removes_all_exact_repeats_and_only_what_was_seen(spark, sampl
     for row in sorted(queries.repeated_passages(spark, samples).collect()):
         text = texts[row.doc_id]
         edges = [0, *(offset for span in row.spans for offset in span), len(text)]
-        left = {hash(run) for start, end in zip(edges[::2], edges[1::2]) for run in runs_of(words_of(text[start:end]), 50)}
+        stretches = (words_of(text[start:end]) for start, end in zip(edges[::2], edges[1::2]))
+        left = {hash(run) for stretch in stretches for run in runs_of(stretch, 50)}
         assert not left & passages
         for cut in (runs_of(words_of(text[start:end]), 5) for start, end in row.spans):
             assert len(cut) >= 46 and sum(shingle in shingles for shingle in cut) >= 0.75 * len(cut)

@@ -6,7 +6,15 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import queries
-from shelfwatch.llm.quality import Rule, RuleProfile, apply_cascade, cascade_order, judge_quality, profile_rules, text_measures
+from shelfwatch.llm.quality import (
+    Rule,
+    RuleProfile,
+    apply_cascade,
+    cascade_order,
+    judge_quality,
+    profile_rules,
+    text_measures,
+)
 from tests.llm.corpora import ODD_TEXTS, corpus, kept_own_columns, random_text, runs_of, with_clashing_columns
 
 PROSE = "The market opens early, and traders set out their fruit before the first buyers walk in from town."
@@ -48,13 +56,15 @@ def test_profiles_hold_measured_selectivity_and_cost(spark):
 
 
 def test_a_later_rule_is_not_evaluated_for_a_rejected_row(spark):
-    rules = [Rule("zero", F.col("id") == 0), Rule("unknown", F.lit(None).cast("boolean")), Rule("big", F.expr("10 / id < 6"))]
-    assert sorted(apply_cascade(spark.range(3), rules).collect()) == [(0, "zero", False), (1, None, True), (2, "big", False)]
+    rules = [Rule("zero", F.expr("id = 0")), Rule("unknown", F.expr("id = NULL")), Rule("big", F.expr("10 / id < 6"))]
+    verdicts = sorted(apply_cascade(spark.range(3), rules).collect())
+    assert verdicts == [(0, "zero", False), (1, None, True), (2, "big", False)]
 
 
 def test_junk_and_odd_rows_are_rejected_and_prose_is_kept(spark):
     # Deliberately corrupted versions of a made-up sentence.
-    junk = [PROSE.upper(), PROSE.replace(" ", " | "), PROSE.replace(" ", "!! "), re.sub(r"\S+", r"\g<0> \g<0>", PROSE), PROSE * 3]
+    stutter = re.sub(r"\S+", r"\g<0> \g<0>", PROSE)
+    junk = [PROSE.upper(), PROSE.replace(" ", " | "), PROSE.replace(" ", "!! "), stutter, PROSE * 3]
     texts = [PROSE, PROSE, " ".join(PROSE.split()[:10]), " ".join(PROSE.split()[:9]), *junk, *ODD_TEXTS]
     rows = sorted(judge_quality(with_clashing_columns(corpus(spark, texts), "Kept", "n_words")).collect())
     assert [row.kept for row in rows] == [True] * 3 + [False] * (len(texts) - 3)

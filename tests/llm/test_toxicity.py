@@ -19,7 +19,8 @@ def story(seed, toxic):
 
 
 def training_tables(spark, count):
-    docs = corpus(spark, [*(story(seed, seed % 4 == 0) for seed in range(count)), None, INSULT], [*range(count), -1, None])
+    stories = [story(seed, seed % 4 == 0) for seed in range(count)]
+    docs = corpus(spark, [*stories, None, INSULT], [*range(count), -1, None])
     labels = docs.select("doc_id", F.expr("IF(doc_id = 1, NULL, int(doc_id % 4 = 0)) AS toxic"))
     return with_clashing_columns(docs, "toxic"), with_clashing_columns(labels.union(labels), "text")
 
@@ -31,7 +32,8 @@ def model(spark):
 
 def test_the_offending_sentence_is_located_even_in_a_very_long_text(spark, model):
     long_text = "\n".join(story(seed, False) for seed in range(200, 700))
-    texts = [f"Ünïcode first. You {INSULT.upper()} there! Fine?", f"{long_text}\nsuch a {INSULT}", long_text, *ODD_TEXTS]
+    texts = [f"Ünïcode first. You {INSULT.upper()} there! Fine?", f"{long_text}\nsuch a {INSULT}"]
+    texts += [long_text, *ODD_TEXTS]
     rows = sorted(score_toxicity(with_clashing_columns(corpus(spark, texts), "Score"), model).collect())
     located = [[row.text[start:end] for start, end, _ in row.toxic_sentences] for row in rows]
     assert located == [[f"You {INSULT.upper()} there"], [f"such a {INSULT}"]] + [[]] * (len(texts) - 2)
@@ -42,7 +44,8 @@ def test_the_offending_sentence_is_located_even_in_a_very_long_text(spark, model
 
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     weak = model._replace(weights=model.weights / 2)
-    first, again = score_toxicity(corpus(spark, [f"{INSULT}. calm. {INSULT}"] * 2, [1, 1]), weak, sentence_threshold=0).collect()
+    docs = corpus(spark, [f"{INSULT}. calm. {INSULT}"] * 2, [1, 1])
+    first, again = score_toxicity(docs, weak, sentence_threshold=0).collect()
     assert first == again and len(first.toxic_sentences) == 3
     causes = [model.leak, *(sentence.score for sentence in first.toxic_sentences)]
     assert first.score == pytest.approx(1 - np.prod([1 - chance for chance in causes]))
