@@ -115,12 +115,16 @@ class JaccardJoin(NamedTuple):
     def _roots(self) -> DataFrame:
         """Each linked `node` with the `root` of its component. Roots have no row."""
         tried = self.scratch.save(self._compare(_hub_pairs(self.postings)).select("a", "b", "similar"))
-        roots = _components(tried.where("similar").select("a", "b"))
+        roots = self._components(tried.where("similar").select("a", "b"))
         placed = self.postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         untried = self.scratch.save(_pairs_across_components(placed).join(tried, ["a", "b"], "left_anti"))
         if untried.isEmpty():
             return roots
-        return _components(roots.toDF("a", "b").union(self._compare(untried).where("similar").select("a", "b")))
+        return self._components(roots.toDF("a", "b").union(self._compare(untried).where("similar").select("a", "b")))
+
+    def _components(self, links: DataFrame) -> DataFrame:
+        """The stars are stored first: they depend on the order of the links, which a retried task need not repeat."""
+        return connected_components(self.scratch.save(links.hint("rebalance").mapInArrow(_contract, "a long, b long")))
 
     def _compare(self, pairs: DataFrame) -> DataFrame:
         """Add to pairs of nodes `a` and `b` their `similarity`, and whether that makes them `similar`."""
@@ -307,10 +311,6 @@ def _pairs_across_components(placed: DataFrame) -> DataFrame:
     return _unordered_pairs(matches.where("other.size <= least(size, reach) AND size <= other.reach"))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links.hint("rebalance").mapInArrow(_contract, "a long, b long"))
-
-
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a bounded number of links at a time by stars that connect the same nodes, which saves whole rounds."""
     while some := list(islice(batches, BATCHES_PER_CONTRACTION)):

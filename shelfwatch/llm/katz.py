@@ -30,19 +30,24 @@ SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score dou
 
 
 class Numbering(NamedTuple):
-    """How n-grams are keyed: as columns of word numbers below `words`, in `parts` hash parts. Unknown is `words`."""
+    """How n-grams are keyed: as columns of word numbers. Each of the `parts` of a table has `stride` numbers."""
 
-    words: int
     parts: int
+    stride: int
+
+    @property
+    def unknown(self) -> int:
+        """The highest number, which stands for any word that the model has not seen."""
+        return self.parts * self.stride
 
     def layout(self, length: int) -> Layout:
         """The columns of an n-gram, earliest word first."""
-        return {f"word{place}": np.uint32 if self.words < 1 << 32 else np.uint64 for place in range(length)}
+        return {f"word{place}": np.uint32 if self.unknown < 1 << 32 else np.uint64 for place in range(length)}
 
     def keys(self, grams: Arrays, length: int) -> np.ndarray:
         """One number for the first `length` words of each n-gram. Beyond 64 bits it wraps around, and is a hash."""
         keys = np.zeros(len(grams["word0"]), np.uint64)
-        base = np.uint64(self.words + 1) if (self.words + 1) ** length < 1 << 64 else GOLDEN
+        base = np.uint64(self.unknown + 1) if (self.unknown + 1) ** length < 1 << 64 else GOLDEN
         for name in self.layout(length):
             keys = keys * base + grams[name].astype(np.uint64)
         return keys
@@ -60,9 +65,10 @@ class Numbering(NamedTuple):
 
 
 class Unigrams(NamedTuple):
-    """The end of the recursion: the training tokens, the discounts of their counts, and what those discounts free."""
+    """The end of the recursion: the training tokens, the distinct ones, their discounts, and what those free."""
 
     tokens: int
+    distinct: int
     discounts: np.ndarray
     freed: float
 
@@ -81,10 +87,9 @@ class Level(NamedTuple):
 
 
 class KatzModel(NamedTuple):
-    """A table of words with counts, the first word number of each of its parts, and the levels from bigrams up."""
+    """A table of words with their counts, and the levels from bigrams up."""
 
     vocabulary: DataFrame
-    first_numbers: np.ndarray
     numbering: Numbering
     unigrams: Unigrams
     levels: tuple[Level, ...]
@@ -115,13 +120,12 @@ def fit_katz_model(
     scratch = Scratch(docs.sparkSession, "katz-model")
     corpus = encode_corpus(docs, scratch, id_column, text_column)
     vocabulary = scratch.save(_count_words(corpus.blocks, corpus.parts))
-    sizes, tokens = np.zeros(corpus.parts, np.int64), 0
-    for part, words, part_tokens in vocabulary.select("part", "words", "tokens").collect():
-        sizes[part], tokens = words, tokens + part_tokens
+    sizes = vocabulary.agg(F.sum("tokens"), F.sum("words"), F.max("words")).first()
+    tokens, words, stride = (size or 0 for size in sizes)
     frequencies = _count_frequencies(vocabulary)
     discounts = good_turing_discounts(frequencies)
-    unigrams = Unigrams(tokens, discounts, float(frequencies @ (np.arange(len(discounts)) * (1 - discounts))))
-    model = KatzModel(vocabulary, bounds_of(sizes), Numbering(int(sizes.sum()), corpus.parts), unigrams, ())
+    freed = float(frequencies @ (np.arange(len(discounts)) * (1 - discounts)))
+    model = KatzModel(vocabulary, Numbering(corpus.parts, stride), Unigrams(tokens, words, discounts, freed), ())
 
     blocks = _number_words(corpus.blocks, model, scratch)
     for length in range(2, order + 1):
@@ -142,7 +146,7 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
     scratch = Scratch(docs.sparkSession, "katz-scores")
     blocks = _number_words(encode_corpus(docs, scratch, id_column, text_column).blocks, model, scratch)
     evaluator = Evaluator.of(model)
-    smoothed_total = model.unigrams.tokens + 0.5 * (model.numbering.words + 1)
+    smoothed_total = model.unigrams.tokens + 0.5 * (model.unigrams.distinct + 1)
 
     def score(block: Row) -> Iterator[Mapping]:
         tokens = Tokens.of(block)
@@ -261,7 +265,7 @@ def _count_words(blocks: DataFrame, parts: int) -> DataFrame:
 
 def _number_words(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> DataFrame:
     """Replace saved blocks by ones whose vocabulary holds each word's `number` and `count` in the model."""
-    numbering, first_numbers = model.numbering, model.first_numbers
+    numbering = model.numbering
 
     def ask(block: Row) -> tuple[np.ndarray, Arrays]:
         hashes = _token_hashes(block)
@@ -269,10 +273,10 @@ def _number_words(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> Data
 
     def answer(asked: Arrays, part: Row | None) -> Arrays:
         if part is None:
-            return {"number": np.full(len(asked["hash"]), numbering.words), "count": np.zeros(len(asked["hash"]))}
+            return {"number": np.full(len(asked["hash"]), numbering.unknown), "count": np.zeros(len(asked["hash"]))}
         entries = unpack(part["entries"])
         places = find(entries["hash"], asked["hash"])
-        numbers = np.where(places >= 0, first_numbers[part["part"].as_py()] + places, numbering.words)
+        numbers = np.where(places >= 0, part["part"].as_py() * numbering.stride + places, numbering.unknown)
         return {"number": numbers, "count": np.append(entries["count"], 0)[places]}
 
     reply = {"number": numbering.layout(1)["word0"], "count": np.int64}

@@ -10,10 +10,12 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.columns import aliased
 from shelfwatch.llm.cutting_stock import Pattern, plan_patterns
 from shelfwatch.llm.frames import Scratch
 from shelfwatch.llm.tokens import ID_TYPE
 from shelfwatch.operators.frames import local_table
+from shelfwatch.sources.store import quoted
 
 SEQUENCE_TOKENS = 2048
 
@@ -37,14 +39,15 @@ def pack_pieces(
     Pieces are not cut again, so a document that fits into a sequence stays whole. Only the histogram is collected, and
     what is broadcast has at most `length_classes` times `stripes` rows, or one row per pattern and length.
 
-    Equal lengths are ranked by id and start. Repeated pieces, and pieces with a null id, each get a place of their
+    Equal lengths are ranked by id and content. Repeated pieces, and pieces with a null id, each get a place of their
     own. A length that is null, below 1 or above `sequence_tokens` raises a ValueError.
     """
     capacity = min(length_classes, sequence_tokens)
     size = F.when(F.col("length").between(1, sequence_tokens), F.ceil(F.col("length") * capacity / sequence_tokens))
     stripe = F.pmod(F.xxhash64("doc_id", "start"), F.lit(stripes))
     stored = Scratch(pieces.sparkSession, "packing").save(pieces.drop("sequence_id", "offset"))
-    rows = stored.select(F.struct("*").alias("piece"), size.cast("int").alias("size"), stripe.alias("stripe"))
+    content = F.xxhash64(*(quoted(name) for name, kind in stored.dtypes if "map<" not in kind))
+    rows = stored.select(*aliased({"piece": F.struct("*"), "size": size.cast("int"), "stripe": stripe, "tie": content}))
 
     demand = dict(rows.groupBy("size").count().collect())
     if None in demand:
@@ -53,8 +56,7 @@ def pack_pieces(
 
     earlier_stripes = F.sum("count").over(Window.partitionBy("size").orderBy("stripe")) - F.col("count")
     stripe_ranks = rows.groupBy("size", "stripe").count().select("size", "stripe", earlier_stripes.alias("rank"))
-    identity = "piece.doc_id", "piece.start", "piece.length"
-    in_stripe = F.row_number().over(Window.partitionBy("size", "stripe").orderBy(*identity, F.xxhash64("piece"))) - 1
+    in_stripe = F.row_number().over(Window.partitionBy("size", "stripe").orderBy("piece.doc_id", "tie")) - 1
     ranked = rows.join(F.broadcast(stripe_ranks), ["size", "stripe"]).withColumn("rank", F.col("rank") + in_stripe)
 
     placed = ranked.join(F.broadcast(places), "size").where("rank >= first_rank AND rank < end_rank")
