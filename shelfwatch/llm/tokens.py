@@ -18,7 +18,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 BATCH_BYTES = 4 << 20
-CACHED_FRAGMENTS = 600_000
+CACHED_FRAGMENTS = 800_000
+CACHED_FRAGMENT_BYTES = 40
 FRAGMENTS_PER_CALL = 2000
 
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
@@ -30,8 +31,9 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 class FragmentEncoder:
     """Gives the ids that a tokenizer gives, but runs it only once for each distinct word.
 
-    A byte-level tokenizer never merges across the start of the space or line feed that directly precedes a word, so
-    texts are cut into fragments there. For any other kind of tokenizer, each text is a single fragment.
+    A byte-level tokenizer never merges across the start of the space or line feed that directly precedes a word, nor
+    a small ASCII letter with a comma or full stop, so texts are cut into fragments there. For any other kind of
+    tokenizer, each text is a single fragment.
     """
 
     def __init__(self, definition: str):
@@ -39,14 +41,14 @@ class FragmentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self._starts_word = np.zeros(256, bool)
+        self._starts_word, self._ends_word = np.zeros((2, 256), bool)
 
         settings = json.loads(definition)
         splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", [])
         byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        spaced = any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
-        if byte_level and not (splitter.get("add_prefix_space") or settings.get("normalizer") or spaced):
-            self._starts_word[0x21:] = True
+        fragile = any(token["lstrip"] or token["rstrip"] or re.search(r"[\s,.]", token["content"]) for token in added)
+        if byte_level and not (splitter.get("add_prefix_space") or settings.get("normalizer") or fragile):
+            self._starts_word[ord("!") :] = self._ends_word[ord("a") : ord("z") + 1] = True
             self._starts_word[[*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +58,8 @@ class FragmentEncoder:
         cuts = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         cuts[spaces] = self._starts_word[data[spaces + 1]]
+        before_marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        cuts[before_marks + 1] = self._ends_word[data[before_marks]]
         cuts[text_bounds] = True
         edges = np.flatnonzero(cuts)
 
@@ -67,15 +71,21 @@ class FragmentEncoder:
 
     def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
         if len(self._known) > CACHED_FRAGMENTS:
-            self._known.clear()
-        new = [fragment for fragment in fragments if fragment not in self._known]
+            # Frequent words were met early, so it is the later half that goes.
+            for _ in range(len(self._known) // 2):
+                self._known.popitem()
+        encoded = list(map(self._known.get, fragments))
+        new = [place for place, ids in enumerate(encoded) if ids is None]
         for first in range(0, len(new), FRAGMENTS_PER_CALL):
-            some = new[first : first + FRAGMENTS_PER_CALL]
-            words = [fragment.decode(errors="replace") for fragment in some]
+            places = new[first : first + FRAGMENTS_PER_CALL]
+            words = [fragments[place].decode(errors="replace") for place in places]
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)) * ID_TYPE.itemsize
-            self._known.update(zip(some, byte_strings(np.array(encoding.ids, ID_TYPE), lengths).to_pylist()))
-        return [self._known[fragment] for fragment in fragments]
+            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)) * ID_TYPE.itemsize
+            for place, ids in zip(places, byte_strings(np.array(encoding.ids, ID_TYPE), lengths).to_pylist()):
+                encoded[place] = ids
+                if len(fragments[place]) <= CACHED_FRAGMENT_BYTES:
+                    self._known[fragments[place]] = ids
+        return encoded
 
 
 def tokenize_into_pieces(
@@ -95,13 +105,14 @@ def tokenize_into_pieces(
     A null or empty text is one piece of only `end_id`. Every row gets its pieces, also with a null or repeated id.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that its encoder has learned.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = FragmentEncoder(shared.value["definition"])
         for rows in (batch[part] for batch in batches for part in chunks(batch["text"], BATCH_BYTES)):
-            encoder = encoder or FragmentEncoder(definition.value)
-            ids, bounds = encoder.encode(rows["text"])
+            ids, bounds = shared.value["encoder"].encode(rows["text"])
             totals = np.diff(bounds) + 1
             counts = -(-totals // piece_tokens)
             row, starts = owners(counts), ranges(np.zeros_like(counts), counts) * piece_tokens

@@ -19,7 +19,7 @@ from shelfwatch.llm.packing import assemble_sequences, pack_pieces
 from shelfwatch.llm.tokens import DEFAULT_TOKENIZER, FragmentEncoder, tokenize_into_pieces
 from tests.llm.corpora import ODD_TEXTS, corpus, kept_own_columns, random_text, with_clashing_columns
 
-SCRAPS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "'s", "'", "the", "É", "7", ".", "😀", "<|endoftext|>"]
+SCRAPS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "'s", "'", "the", "É", "7", ".", ",", "😀", "<|endoftext|>"]
 
 
 def definition(name=DEFAULT_TOKENIZER):
