@@ -5,8 +5,9 @@ decides the cost but not the verdict: rules run in order of rejections per secon
 """
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,8 @@ from shelfwatch.functions.columns import let
 from shelfwatch.llm.frames import Scratch, private_name
 from shelfwatch.operators.frames import derive_once
 
-WORD = r"[^\x20\x09-\x0D]+"
+OTHER_WHITE_SPACE = "\t\n\v\f\r"
 SYMBOL = r"[#*$%&|<>]"
-DOUBLED_WORD = r"(?<!\S)(\S++)\s++(?=\1(?!\S))"
 REPEAT_WINDOW_WORDS = 5
 
 SAMPLE_ROWS = 1000
@@ -25,6 +25,9 @@ SAMPLE_ROWS = 1000
 # A rule that takes no measurable time is charged this much, so that free rules are ordered by their rejections.
 MIN_SECONDS = 0.005
 
+# Evaluates a value once and passes it to a function that may use it many times, as `let` does.
+Binder = Callable[[Column, Callable[[Column], Column]], Column]
+
 
 @dataclass(frozen=True, eq=False)
 class Rule:
@@ -43,26 +46,46 @@ class RuleProfile:
     seconds: float
 
 
-def text_measures(text: Column | str) -> dict[str, Column]:
+def text_measures(text: Column | str, bind: Binder = let) -> dict[str, Column]:
     """Expressions for the counts that the rules are stated in. All are 0 for a null or blank text.
 
     `n_words` and `word_chars` count the runs of anything but ASCII white space and their code points. `n_symbols`
-    counts markup characters, `n_dup_lines` the lines with a word that equal an earlier line, and `n_repeat_words` the
-    words in five-word windows that occur more than once.
+    counts markup characters, `n_dup_lines` the lines with a word that equal an earlier line, `n_repeat_words` the
+    words in five-word windows that occur more than once, and `n_doubled_words` the words that equal the next.
     """
     text = F.coalesce(text, F.lit(""))
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), OTHER_WHITE_SPACE, text)
+    words = F.array_remove(F.split(spaced, " "), "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     measures = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
+        "n_words": bind(words, F.size),
+        "word_chars": F.length(F.replace(spaced, F.lit(" "))),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": let(let(words, _windows), _repeated_words),
+        "n_dup_lines": bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_repeat_words": bind(words, lambda found: _repeated_words(found, bind)),
+        "n_doubled_words": bind(words, lambda found: F.size(F.filter(found, lambda w, at: w == F.get(found, at + 1)))),
     }
     return {name: measure.cast("long") for name, measure in measures.items()}
 
 
+def with_text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """Add all `text_measures` as columns.
+
+    Their intermediate arrays become working columns. Spark compiles the code for those, while it only interprets
+    whatever stands inside a lambda, and the measures share them.
+    """
+    steps: dict[int, tuple[str, Column]] = {}
+
+    def as_column(value: Column, body: Callable[[Column], Column]) -> Column:
+        name, _ = steps.setdefault(id(value), (private_name(), value))
+        return body(F.col(name))
+
+    measures = text_measures(text_column, as_column)
+    for name, value in steps.values():
+        docs = docs.withColumn(name, value)
+    return docs.withColumns(measures).drop(*dict(steps.values()))
+
+
 def base_rules(measures: Mapping[str, Column]) -> list[Rule]:
     """Reject texts of under ten words, and those with over a fifth of their words in repeated windows."""
     return [
@@ -85,17 +108,26 @@ def prose_rules(text: Column | str, measures: Mapping[str, Column]) -> list[Rule
         Rule("odd_word_length", ~F.try_divide(measures["word_chars"], measures["n_words"]).between(2, 15)),
         Rule("symbols", F.try_divide(measures["n_symbols"], F.length(text)) > 0.04),
         Rule("duplicate_lines", measures["n_dup_lines"] > F.greatest(0.3 * F.size(F.split(text, "\n")), F.lit(2))),
-        Rule("stutter", F.regexp_count(text, F.lit(DOUBLED_WORD)) > 0.3 * measures["n_words"]),
+        Rule("stutter", measures["n_doubled_words"] > 0.3 * measures["n_words"]),
         Rule("capitals", share(r"\p{Lu}") > 0.4),
         Rule("exclamations", share(r"[!?]") > 0.08),
         Rule("few_letters", share(r"[^\p{L}\p{M}\s]") > 0.45),
     ]
 
 
-def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[RuleProfile]:
-    """Measure each rule on a random sample of about `sample_rows` rows. The time to read the sample is not charged."""
+def profile_rules(
+    docs: DataFrame,
+    rules: Sequence[Rule],
+    sample_rows: int = SAMPLE_ROWS,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> list[RuleProfile]:
+    """Measure each rule on about `sample_rows` random rows from all over the table.
+
+    The time to read the sample is not charged, and neither is that for the columns that `prepare` adds to it.
+    """
     scratch = Scratch(docs.sparkSession, "rule-sample")
-    sample = scratch.save(sample_of(docs, sample_rows))
+    drawn = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0).hint("rebalance")
+    sample = scratch.save(prepare(drawn) if prepare else drawn)
 
     def measure(condition: Column) -> tuple[float, float]:
         started = time.perf_counter()
@@ -108,11 +140,6 @@ def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAM
     return [RuleProfile(rule, rate, max(seconds - overhead, MIN_SECONDS)) for rule, rate, seconds in measured]
 
 
-def sample_of(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """About `rows` random rows from all over the table, or all of a smaller one."""
-    return docs.sample(min(1.0, rows / max(docs.count(), 1)), seed=0)
-
-
 def cascade_order(profiles: Sequence[RuleProfile]) -> list[Rule]:
     """The rules by rejections per second, highest first. Ties go to the cheaper rule, then to the earlier one."""
     ranked = sorted(profiles, key=lambda profile: (-profile.rejection_rate / profile.seconds, profile.seconds))
@@ -141,25 +168,39 @@ def judge_quality(
     return apply_cascade(docs, cascade_order(profile_rules(docs, rules, sample_rows)))
 
 
-def _windows(words: Column) -> Column:
-    count = F.size(words) - (REPEAT_WINDOW_WORDS - 1)
-    starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, REPEAT_WINDOW_WORDS), " "))
+def _repeated_words(words: Column, bind: Binder) -> Column:
+    """The words that repeated windows cover.
 
+    Each window is first sorted as one number, its hash followed by its start. Only windows whose hash recurs are
+    spelled out and compared exactly.
+    """
+    width = REPEAT_WINDOW_WORDS
 
-def _repeated_words(windows: Column) -> Column:
-    """The words that repeated windows cover. Sorting brings equal windows together; most texts need no sort."""
+    def hashed(word: Column, start: Column) -> Column:
+        window = F.hash(word, *(F.get(words, start + step) for step in range(1, width)))
+        return F.shiftleft(window.cast("long"), 32) + start
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << 32) - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, start + 1, width), " ").alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, at: start - F.get(starts, at - 1))
-        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW_WORDS)))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(width)))
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
+    suspects = _recurring(F.transform(first_words, hashed), lambda number: F.shiftright(number, 32), bind)
+    repeats = _recurring(F.transform(suspects, spelled), lambda entry: entry["window"], bind)
+    return bind(F.sort_array(repeats["start"]), covered)
+
+
+def _recurring(entries: Column, key: Callable[[Column], Column], bind: Binder) -> Column:
+    """The entries whose `key`, by which they sort first, occurs more than once."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    repeats = let(let(F.sort_array(numbered), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
+    return bind(F.sort_array(entries), with_twin)

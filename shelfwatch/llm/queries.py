@@ -109,13 +109,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
     The counts are reported for every document, so the rules read them as columns and are not charged for them.
     """
-    docs, measures = read_table(spark, folder, "documents").select("doc_id", "text"), quality.text_measures("text")
-    columns = {name: F.col(name) for name in measures}
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    columns = {name: F.col(name) for name in quality.text_measures("text")}
     base = quality.base_rules(columns)
     rules = [*base, *quality.prose_rules("text", columns)]
-    order = quality.cascade_order(quality.profile_rules(quality.sample_of(docs).withColumns(measures), rules))
+    profiles = quality.profile_rules(docs, rules, prepare=quality.with_text_measures)
+    judged = quality.apply_cascade(quality.with_text_measures(docs), quality.cascade_order(profiles))
     base_failed = reduce(or_, (rule.rejects for rule in base)).alias("base_failed")
-    return quality.apply_cascade(docs.withColumns(measures), order).select("doc_id", *measures, base_failed, "kept")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, base_failed, "kept")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from shelfwatch.llm.quality import (
     judge_quality,
     profile_rules,
     text_measures,
+    with_text_measures,
 )
 from tests.llm.corpora import ODD_TEXTS, corpus, kept_own_columns, random_text, runs_of, with_clashing_columns
 
@@ -34,11 +35,13 @@ def test_measures_match_plain_counting(spark):
         *ODD_TEXTS,
         *("a " * count for count in (4, 5, 6, 50_000)),
         *(random_text(200, seed, 3) for seed in range(10)),
+        random_text(400_000, 0),
         "a\n\n \n\na\na \nA\r\n<b>#1 & $2|",
         "a b c d e x A b c d e y a b c d e",
     ]
-    rows = sorted(corpus(spark, texts).withColumns(text_measures("text")).collect())
-    assert [row[2:] for row in rows] == [counted(text) for text in texts]
+    rows = sorted(with_text_measures(corpus(spark, texts)).collect())
+    assert [row[2:7] for row in rows] == [counted(text) for text in texts]
+    assert sorted(corpus(spark, texts).withColumns(text_measures("text")).collect()) == rows
 
 
 def test_rules_are_ordered_by_rejections_per_second():
