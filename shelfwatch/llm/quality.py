@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import let
-from shelfwatch.llm.frames import Scratch, private_name
+from shelfwatch.llm.frames import private_name
 from shelfwatch.operators.frames import derive_once
+from shelfwatch.session import materialize
 
 OTHER_WHITE_SPACE = "\t\n\v\f\r"
 SYMBOL = r"[#*$%&|<>]"
@@ -125,18 +126,16 @@ def profile_rules(
 
     The time to read the sample is not charged, and neither is that for the columns that `prepare` adds to it.
     """
-    scratch = Scratch(docs.sparkSession, "rule-sample")
     drawn = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0).hint("rebalance")
-    sample = scratch.save(prepare(drawn) if prepare else drawn)
+    sample = materialize(prepare(drawn) if prepare else drawn)
 
     def measure(condition: Column) -> tuple[float, float]:
         started = time.perf_counter()
         rejected, rows = sample.agg(F.count_if(condition), F.count("*")).first()
         return rejected / max(rows, 1), time.perf_counter() - started
 
-    overhead = min(measure(F.hash("*") == 0)[1] for _ in range(2))
+    overhead = min(measure(F.lit(False))[1] for _ in range(2))
     measured = [(rule, *measure(rule.rejects)) for rule in rules]
-    scratch.discard(sample)
     return [RuleProfile(rule, rate, max(seconds - overhead, MIN_SECONDS)) for rule, rate, seconds in measured]
 
 

@@ -75,6 +75,10 @@ def test_junk_and_odd_rows_are_rejected_and_prose_is_kept(spark):
     assert judge_quality(corpus(spark, [])).collect() == []
 
 
+def test_untyped_nulls_and_maps_pass_through(spark):
+    assert judge_quality(spark.sql("SELECT NULL AS text, map(1, 2)")).collect() == [(None, {1: 2}, "too_short", False)]
+
+
 def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, samples):
     texts = dict(queries.read_table(spark, samples, "documents").select("doc_id", "text").collect())
     labels = dict(queries.read_table(spark, samples, "labels").select("doc_id", "quality").collect())
