@@ -39,6 +39,9 @@ WITHOUT_SQL = {
     "unit_price_medians": ["category", "week_start", "base_unit"],
 }
 
+# The only query that runs any Python on the executors: it solves a linear system per category.
+SOLVED_WITH_NUMPY = "fixed_effects_price_index"
+
 LARGE_INPUT_SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Chatham",
     settings.BROADCAST_BYTES.name: "0",
@@ -102,7 +105,8 @@ def test_query_matches_sql(run, plans, name):
     folder, results = run
     actual = results[name].result()
     for plan in plans.pop(name):
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|InArrow|InPandas", plan)
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+        assert name == SOLVED_WITH_NUMPY or not re.search("Python|InArrow|InPandas", plan)
         # The columns of a table that was never written are null constants, which need no partitioning.
         assert not re.search(r"Sort \[(?!null ).*\n.*Exchange SinglePartition", plan)
     if name not in WITHOUT_SQL:
@@ -115,4 +119,4 @@ def test_query_matches_sql(run, plans, name):
 
 
 def test_only_the_known_queries_lack_sql():
-    assert {name for name in QUERIES if statement(name) is None} == WITHOUT_SQL
+    assert {name for name in QUERIES if statement(name) is None} == WITHOUT_SQL.keys()
