@@ -4,6 +4,7 @@ Each round counts the exact bytes below some probe keys, on a table of only keys
 between the two that enclose a splitter which is still too far from its target. Only built-in functions are used.
 """
 
+import math
 import os
 from bisect import bisect_right
 from collections.abc import Sequence
@@ -18,11 +19,13 @@ from shelfwatch.llm.frames import Scratch, private_name
 # What a record occupies besides its text: its length prefix.
 RECORD_OVERHEAD_BYTES = 8
 
-# A sort key is two 64-bit numbers in hexadecimal. A round refines by two digits, which makes 256 probes per interval.
+# A sort key is two 64-bit numbers in hexadecimal.
 KEY_DIGITS = 16
-PROBE_DIGITS = 2
 AFTER_ALL_KEYS = "G"
 
+# A round refines each interval by at least one digit, and by more as long as that makes at most this many probes.
+PROBES_PER_ROUND = 8192
+
 
 @dataclass(frozen=True, order=True)
 class Interval:
@@ -81,9 +84,8 @@ def assign_shards(
     first_slots = [str(splitter.rows_below - start.rows_below) for splitter, start in zip(splitters, shard_starts)]
     order, part = private_name(), private_name()
     place = F.row_number().over(Window.partitionBy(part).orderBy(order)) - 1
-    ranged = docs.withColumn(order, sort_key).withColumn(part, _range_number(F.col(order), splitters))
+    ranged = docs.withColumns({order: sort_key, "size": size}).withColumn(part, _range_number(F.col(order), splitters))
     placed = {
-        "size": size,
         "shard": F.floor(F.col(part) / ranges_per_shard).cast("int"),
         "slot": F.get(_constant_array(first_slots).cast("array<long>"), F.col(part)) + place,
     }
@@ -98,7 +100,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def find_splitters(sizes: DataFrame, parts: int, tolerance: float) -> list[Splitter]:
     """Where each of `parts` ranges of `sizes` (`key`, `size`) starts, within the share `tolerance` of all bytes.
 
-    A round collects at most 256 intervals per splitter, and there are at most 16 rounds; hashed keys take two or three.
+    A round collects `PROBES_PER_ROUND` intervals, or 16 per splitter if that is more. Hashed keys take a few rounds.
     """
     intervals = _histogram(sizes, [""])
     total = sum(interval.size for interval in intervals)
@@ -131,11 +133,12 @@ def _divisible(interval: Interval, largest_row: int) -> bool:
 
 
 def _histogram(sizes: DataFrame, prefixes: Sequence[str]) -> list[Interval]:
-    """Measure the rows under each prefix, between probes that extend it by `PROBE_DIGITS`."""
+    """Measure the rows under each prefix, between probes that extend it by some digits."""
+    digits = max(1, int(math.log(PROBES_PER_ROUND / len(prefixes), 16)))
     probes = [
         F.when(
             F.substring("key", 1, length).isin([prefix for prefix in prefixes if len(prefix) == length]),
-            F.substring("key", 1, length + PROBE_DIGITS),
+            F.substring("key", 1, length + digits),
         )
         for length in sorted({len(prefix) for prefix in prefixes})
     ]
