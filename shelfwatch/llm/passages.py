@@ -88,9 +88,10 @@ def remove_repeated_passages(
     corpus = encode_corpus(docs, scratch, id_column, text_column)
     origins = scratch.save(_origins(corpus, rules))
     candidates = scratch.save(_candidates(corpus.blocks.join(origins, "block"), corpus.parts, rules))
+    scratch.discard(origins)
     excerpts = scratch.save(_excerpts(candidates, corpus.blocks, rules))
     verdicts = scratch.save(_verify(candidates, excerpts, corpus.blocks, rules))
-    scratch.discard(corpus.blocks, origins, candidates, excerpts)
+    scratch.discard(corpus.blocks, candidates, excerpts)
 
     def cut(texts: pa.Array, pieces: pa.ListArray) -> pa.StructArray:
         words, rows = Words.of(texts), pc.list_parent_indices(pieces).to_numpy()
