@@ -94,9 +94,8 @@ class JaccardJoin(NamedTuple):
         `copy_of` is the least id with the same set. Rows with null or repeated ids are grouped by their texts like any
         others, and `row_key` tells them apart; a component whose ids are all null has a null id.
         """
-        rooted = self.sets.join(self._roots(), "node", "left").withColumn("root", F.coalesce("root", "node"))
         totals = F.min("id").alias("component_id"), F.sum("copies").alias("component_size")
-        groups = with_totals(rooted.select("digest", "id", "copies", "root"), "root", *totals)
+        groups = with_totals(self._rooted_sets(), "root", *totals)
         grouped = self.rows.join(groups.withColumnRenamed("id", "copy_of").drop("root", "copies"), "digest")
         own = {"copy_of": F.col("id"), "component_id": F.col("id"), "component_size": F.lit(1)}
         return grouped.unionByName(self.rows.where("digest IS NULL").withColumns(own)).selectExpr(
@@ -106,11 +105,37 @@ class JaccardJoin(NamedTuple):
     def pairs(self) -> DataFrame:
         """Every link between different sets, with its `similarity`, as `doc_a` and `doc_b`: the least ids with them.
 
-        Exact copies are not expanded, but a group of near copies has quadratically many links. `groups` avoids those.
+        The lower id comes first, and a null id before any other. Exact copies are not expanded, but a group of near
+        copies has quadratically many links. `groups` avoids those.
         """
+        ids = F.sort_array(F.array("id_a", "id_b"))
+        return self._links().select(ids[0].alias("doc_a"), ids[1].alias("doc_b"), "similarity")
+
+    def link_counts(self) -> DataFrame:
+        """Per row: `doc_id`, `n_links` to other rows, exact copies and repeated rows included, and its `row_key`.
+
+        This compares the same distinct sets as `pairs`, and weighs each by its copies.
+        """
+        to_others = self._links().selectExpr("stack(2, a, copies_b, b, copies_a) AS (node, n_links)")
+        to_copies = self.sets.selectExpr("node", "copies - 1 AS n_links")
+        counts = to_others.union(to_copies).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        linked = self.rows.join(self.sets.join(counts, "node").select("digest", "n_links"), "digest")
+        alone = self.rows.where("digest IS NULL").withColumn("n_links", F.lit(0))
+        return linked.unionByName(alone).selectExpr("id AS doc_id", "n_links", "row_key")
+
+    def keepers(self) -> DataFrame:
+        """The `row_key` of the row with the least id in each group. Null ids come last, and ties go by the key."""
+        members = self.rows.join(self._rooted_sets().select("digest", "root"), "digest")
+        firsts = members.groupBy("root").agg(F.min(F.struct(F.isnull("id"), "id", "row_key")).alias("first"))
+        return firsts.select("first.row_key").union(self.rows.where("digest IS NULL").select("row_key")).distinct()
+
+    def _links(self) -> DataFrame:
         candidates = _pairs_across_components(self.postings.withColumn("root", F.col("node")))
-        links = self._compare(candidates).where("similar")
-        return links.selectExpr("least(id_a, id_b) AS doc_a", "greatest(id_a, id_b) AS doc_b", "similarity")
+        return self._compare(candidates).where("similar")
+
+    def _rooted_sets(self) -> DataFrame:
+        rooted = self.sets.join(self._roots(), "node", "left")
+        return rooted.select("digest", "id", "copies", F.coalesce("root", "node").alias("root"))
 
     def _roots(self) -> DataFrame:
         """Each linked `node` with the `root` of its component. Roots have no row."""
@@ -128,9 +153,10 @@ class JaccardJoin(NamedTuple):
 
     def _compare(self, pairs: DataFrame) -> DataFrame:
         """Add to pairs of nodes `a` and `b` their `similarity`, and whether that makes them `similar`."""
-        sets = self.sets.where("early > 0").select("node", "id", "size", "shingles")
+        details = "id", "copies", "size", "shingles"
+        sets = self.sets.where("early > 0").select("node", *details)
         for side in "ab":
-            pairs = pairs.join(sets.toDF(side, f"id_{side}", f"size_{side}", f"shingles_{side}").hint("merge"), side)
+            pairs = pairs.join(sets.toDF(side, *(f"{name}_{side}" for name in details)).hint("merge"), side)
         counted = derive_once(pairs, "common", F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long"))
         common, union = F.col("common"), F.expr("size_a + size_b - common")
         similar = common * self.ratio.denominator >= union * self.ratio.numerator
@@ -140,13 +166,15 @@ class JaccardJoin(NamedTuple):
 def drop_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: float
 ) -> DataFrame:
-    """Keep the row with the least id of each of the `JaccardJoin.groups`; of repeated rows, keep one."""
-    groups = JaccardJoin.of(docs, id_column=id_column, text_column=text_column, **options).groups()
+    """Keep exactly one row of each of the `JaccardJoin.groups`, as its `keepers` chooses. Texts without words stay.
+
+    Rows that repeat both id and text become one. Each task drops its own repeats before the texts are shuffled.
+    """
     key, copy = private_name(), private_name()
-    keepers = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("row_key").alias(key))
-    kept = docs.withColumn(key, document_key(id_column, text_column)).join(keepers, key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    keepers = JaccardJoin.of(docs, id_column=id_column, text_column=text_column, **options).keepers().toDF(key)
+    keyed = docs.withColumn(key, document_key(id_column, text_column))
+    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(copy) == 1).join(keepers, key).drop(key, copy)
 
 
 def choose_boundary(costs: Sequence[tuple[int, float, float]]) -> int:

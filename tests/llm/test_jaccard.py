@@ -63,6 +63,18 @@ def test_dense_sets_of_single_words(spark):
     pairs = [(*sorted((first_ids[a], first_ids[b])), len(a & b) / len(a | b)) for a, b in combinations(first_ids, 2)]
     assert sorted(join.pairs().collect()) == sorted(pair for pair in pairs if pair[2] >= 0.6)
 
+    sets = [set(text.split()) for text in texts]
+    link_counts = [sum(10 * len(a & b) >= 6 * len(a | b) for b in sets) - 1 for a in sets]
+    assert [row.n_links for row in sorted(join.link_counts().collect())] == link_counts
+
+
+def test_links_of_repeated_rows_null_ids_and_texts_without_words(spark):
+    text = random_text(100, 1)
+    join = JaccardJoin.of(corpus(spark, [text, text, f"{text} more", None, "", "alone"], [1, 1, None, 2, 3, 4]))
+    counts = sorted((row.doc_id or 0, row.n_links) for row in join.link_counts().collect())
+    assert counts == [(0, 2), (1, 2), (1, 2), (2, 0), (3, 0), (4, 0)]
+    assert join.pairs().collect() == [(None, 1, 96 / 97)]
+
 
 def test_unrelated_sets_on_long_lists_count_as_small_but_a_crowd_of_near_copies_does_not(spark):
     short_texts = [random_text(8, seed, 40) for seed in range(2000)]
@@ -80,7 +92,9 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(3, text), (3, text), (None, text), (None, other), (1, None), (2, None)]
     rows += [(number, f"{text} {number // 2}") for number in range(10, 400)]
     docs = with_clashing_columns(corpus(spark, [text for _, text in rows], [doc for doc, _ in rows]), "component_id")
-    kept = drop_near_duplicates(docs).collect()
+    deduplicated = drop_near_duplicates(docs)
+    assert "row_number(), 1, Partial" in deduplicated._jdf.queryExecution().executedPlan().toString()
+    kept = deduplicated.collect()
     assert sorted((row.doc_id or 0, row.text) for row in kept) == [(0, other), (1, None), (2, None), (3, text)]
     assert kept_own_columns(kept) and list(kept[0].asDict()) == docs.columns
 
@@ -92,3 +106,9 @@ def test_an_empty_table(spark):
 def test_the_query_matches_all_pairs(spark, samples):
     texts = [doc.text for doc in sorted(queries.read_table(spark, samples, "documents").collect())]
     assert [row[1:3] for row in sorted(queries.near_duplicate_groups(spark, samples).collect())] == all_pairs(texts)
+
+
+def test_near_copies_with_equal_or_no_ids_still_leave_one_document(spark):
+    texts = [f"{random_text(100, seed)} {ending}" for seed in (1, 2) for ending in "abc"]
+    kept = drop_near_duplicates(corpus(spark, texts, [None] * 3 + [7] * 3)).collect()
+    assert sorted((row.doc_id or 0, texts.index(row.text) // 3) for row in kept) == [(0, 0), (7, 1)]
