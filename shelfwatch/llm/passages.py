@@ -316,7 +316,10 @@ def _distinct_per_row(values: np.ndarray) -> np.ndarray:
 
 
 def _findings(verdicts: DataFrame) -> DataFrame:
-    """Per `row_key` that shares a passage: the `pieces` that it loses and their `source_ids`, which a source lacks."""
+    """Per `row_key` that shares a passage: the `pieces` that it loses and their `source_ids`, which a source lacks.
+
+    Both are sets, so they do not grow with the number of times that a row is repeated.
+    """
     rank = F.coalesce("id", F.lit(LAST_RANK))
     first_holder = F.min(F.struct(rank.alias("source_id"), F.col("row_key").alias("source_key"))).alias("first")
     stale = with_totals(verdicts.where("hash IS NOT NULL"), "hash", first_holder)
@@ -326,5 +329,5 @@ def _findings(verdicts: DataFrame) -> DataFrame:
     both_sides = pieces.selectExpr(
         "stack(2, row_key, struct(start, end), source_id, source_key, NULL, NULL) AS (row_key, piece, source_id)"
     )
-    gathered = F.collect_list("piece").alias("pieces"), F.sort_array(F.collect_set("source_id")).alias("source_ids")
+    gathered = F.collect_set("piece").alias("pieces"), F.sort_array(F.collect_set("source_id")).alias("source_ids")
     return splittable(both_sides.groupBy("row_key").agg(*gathered), "row_key")

@@ -6,6 +6,7 @@ import pytest
 from shelfwatch.llm import blocks, queries
 from shelfwatch.llm.arrays import bounds_of, mix
 from shelfwatch.llm.compact_windows import compact_windows, token_ranks
+from shelfwatch.llm.frames import join_findings
 from shelfwatch.llm.passages import PassageRules, remove_repeated_passages
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -76,6 +77,19 @@ def test_many_copies_repeated_rows_and_null_ids(spark):
     assert {tuple(row.source_ids) for row in rows if not row.clean_text} == {(5,)}
 
 
+def test_what_is_gathered_for_a_row_does_not_grow_with_its_repeats(spark, monkeypatch):
+    gathered = []
+
+    def note_findings(docs, row_key, findings):
+        gathered.extend(row.pieces for row in findings.collect())
+        return join_findings(docs, row_key, findings)
+
+    monkeypatch.setattr("shelfwatch.llm.passages.join_findings", note_findings)
+    ids = [1, 2, *[3] * 200]
+    remove_repeated_passages(corpus(spark, [" ".join(PASSAGE)] * len(ids), ids))
+    assert sorted(gathered) == [[], [(0, 120)], [(0, 120)]]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(corpus(spark, [])).collect() == []
 
