@@ -19,7 +19,7 @@ from shelfwatch.llm.frames import Scratch, private_name
 # What a record occupies besides its text: its length prefix.
 RECORD_OVERHEAD_BYTES = 8
 
-# A sort key is two 64-bit numbers in hexadecimal.
+# A sort key is three 64-bit numbers in hexadecimal: the key, the id and a hash of the text.
 KEY_DIGITS = 16
 AFTER_ALL_KEYS = "G"
 
@@ -65,14 +65,15 @@ def assign_shards(
     share `tolerance`, or by the largest document if that is more. Rows with one key are ordered by id; they stay
     together unless that would break this bound. A shard is sorted as several ranges, so few shards use many tasks.
 
-    Null keys and ids sort first, and null texts count as empty. Rows that agree in key and id are never parted and get
-    consecutive slots. With few rows, some shards stay empty.
+    Null keys and ids sort first, and null texts count as empty. Equal ids are ordered by a hash of the text. Only rows
+    that agree in all three are never parted, and weigh as one document. With few rows, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     spark = docs.sparkSession
     ranges_per_shard = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards)
-    sort_key = F.concat(_digits(F.xxhash64(id_column) if key is None else key), _digits(F.col(id_column)))
+    criteria = F.xxhash64(id_column) if key is None else key, F.col(id_column), F.xxhash64(text_column)
+    sort_key = F.concat(*map(_digits, criteria))
     size = record_size(text_column)
 
     scratch = Scratch(spark, "sharding")

@@ -61,3 +61,10 @@ def test_the_query_gives_even_shards_with_checksums(spark, samples):
     described = {row.doc_id: (row.size, row.text_crc32) for shard in shards for row in shard}
     assert described == {doc: (len(text) + 8, zlib.crc32(text)) for doc, text in texts.items()}
     assert len(shards) == 24 and imbalance(shards) <= max(described.values())[0]
+
+
+def test_documents_without_an_id_or_with_one_shared_id_are_spread_too(spark):
+    ids = [*[None] * 200, *[7] * 200, *range(100, 300)]
+    sharded = assign_shards(corpus(spark, [f"text {number:03d}" for number in range(600)], ids), 6)
+    counts = [count for _, count in sharded.groupBy("shard").count().collect()]
+    assert len(counts) == 6 and all(99 <= count <= 101 for count in counts)
