@@ -21,6 +21,13 @@ TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "pa
 ROW_KEY = "struct<high: long, low: long>"
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Compute `rows` into a new Parquet table, and read that."""
+    with temporary_settings(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.options(**TABLE_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Scratch:
     """The intermediate tables of one run of an operator, in a new folder of the shared scratch space."""
 
@@ -31,10 +38,7 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once into a table that outlives any executor, and read that."""
-        path = f"{self._folder}/{len(self._tables)}"
-        with temporary_settings(self._spark, FREE_SHUFFLES):
-            rows.write.options(**TABLE_OPTIONS).parquet(path)
-        self._tables.append(self._spark.read.schema(rows.schema).parquet(path))
+        self._tables.append(write_table(rows, f"{self._folder}/{len(self._tables)}"))
         return self._tables[-1]
 
     def discard(self, *tables: DataFrame) -> None:
