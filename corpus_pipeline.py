@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.boilerplate import strip_boilerplate
 from shelfwatch.llm.decontamination import decontaminate
-from shelfwatch.llm.frames import Scratch
 from shelfwatch.llm.jaccard import drop_near_duplicates
 from shelfwatch.llm.language import fit_language_model, keep_identified
 from shelfwatch.llm.queries import packing_layout, read_table
+from shelfwatch.llm.stages import file_fingerprint, run_stages
+from shelfwatch.session import scratch_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,12 +57,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, writing each one's result as Parquet in the shared scratch space.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`, writing each one's result as Parquet under `output`.
+
+    That is a new folder of the shared scratch space by default. Given the same `output` again, a run resumes after the
+    last finished stage, unless the files of `documents` or `benchmark` have changed.
 
     Columns beyond those of `documents` pass through every stage but the last. No documents give no pieces.
     """
-    scratch, docs = Scratch(spark, "corpus-pipeline"), read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch.save(stage(spark, docs, sf_dir))
-    return docs
+    docs = read_table(spark, sf_dir, "documents")
+    fingerprint = file_fingerprint(docs, read_table(spark, sf_dir, "benchmark"))
+    return run_stages(STAGES, docs, sf_dir, output or scratch_folder(spark, "corpus-pipeline"), fingerprint)
