@@ -26,7 +26,7 @@ def strip_boilerplate(
     """Add `clean_text` without the lines that are on more than `ratio` of the host's pages and on `min_pages` or more.
 
     Also adds `n_lines` and `removed_lines`, the dropped lines' numbers from zero. Lines end at line feeds and are
-    compared without the white space around them. Blank lines always stay. For web pages, pass the host of the URL.
+    compared without the white space around them. Blank lines always stay. For web pages, pass their `url_host`.
 
     A line counts once per page. Pages of a host with the same text count once, so copies of an article, or repeated
     rows, do not turn it into boilerplate. Rows with a null host form one host. A null text is no page: it has no lines
@@ -56,6 +56,11 @@ def strip_boilerplate(
     return derive_once(joined, own_lines, F.split(text, "\n")).withColumns(results).drop(found, own_lines)
 
 
+def url_host(url: Column | str) -> Column:
+    """The host of a URL in lower case, without a leading `www.`; null if it has none or cannot be parsed."""
+    return F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
+
+
 def _line_hash(line: Column) -> Column:
     """A hash of the trimmed line; null for a blank one."""
     return F.nullif(F.xxhash64(F.btrim(line, F.lit(" \t\v\f\r"))), F.xxhash64(F.lit("")))
