@@ -55,5 +55,6 @@ def test_each_stage_takes_effect_on_what_the_one_before_has_kept(spark, tmp_path
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [])
-    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
     assert pieces.collect() == [] and "sequence_id" in pieces.columns
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output")).inputFiles() == pieces.inputFiles()
