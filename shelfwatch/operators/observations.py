@@ -103,6 +103,11 @@ def on_days(observations: DataFrame, days: Iterable[date]) -> DataFrame:
     return observations.where(" OR ".join(ranges) or "false")
 
 
-def latest_date(observations: DataFrame) -> date | None:
-    """The latest price date of all rows, whatever their category or price."""
+def latest_date(observations: DataFrame, at_least: date | None = None) -> date | None:
+    """The latest price date of all rows, whatever their category or price.
+
+    If it is known to be `at_least` some day, a Parquet scan skips the data before that day.
+    """
+    if at_least:
+        observations = observations.where(F.col("price_date") >= date_literal(at_least))
     return observations.agg(F.max("price_date")).first()[0]

@@ -44,9 +44,8 @@ def rebuild_report(
     monthly = months.selectExpr("category", "period_start AS month_start", "median_price AS price")
     series = WeeklySeries.from_cells(cells, baseline_weeks=baseline_weeks)
 
-    summary = RebuildSummary(
-        series.calendar.week_count, [week_label(monday) for monday in series.missing_weeks()], latest_date(history)
-    )
+    missing_weeks = [week_label(monday) for monday in series.missing_weeks()]
+    summary = RebuildSummary(series.calendar.week_count, missing_weeks, latest_date(history, series.calendar.last))
     if summary.missing_weeks:
         log.warning("Weeks without data: %s", ", ".join(summary.missing_weeks))
     write_report(series, monthly, summary.last_data_date, run_date, path)

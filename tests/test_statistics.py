@@ -153,3 +153,9 @@ def test_the_earlier_of_two_equally_close_prices_represents_the_category(spark):
     ]
     chosen = representatives.representative_products(history(spark, rows))
     assert rows_of(chosen, "product_id", "price") == [("earlier", 3.3)]
+
+
+@pytest.mark.parametrize("last_day", [monday(11), date(2025, 1, 19), monday(14)])
+def test_the_last_data_date_also_counts_rows_without_category_or_price(spark, tmp_path, last_day):
+    rows = [*weekly_observations(MARKET), observation(last_day, None, None), observation(None, 1.0)]
+    assert rebuild_report(history(spark, rows), str(tmp_path / "report.json"), monday(15)).last_data_date == last_day
