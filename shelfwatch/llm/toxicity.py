@@ -21,15 +21,26 @@ SENTENCE_ENDS = bytes(byte in b".!?\n" for byte in range(256))
 # The first so many bytes of a word are features too, so that its inflected forms share their evidence.
 STEM_BYTES = (4, 5, 6, 7)
 
+# A feature counts at most this often in a sentence: a second rude word removes doubt, and a stutter adds nothing.
+MAX_REPEATS = 2
+
 # The training sample holds at most so many documents, and so much text, of each class.
 SAMPLE_ROWS_PER_CLASS = 2000
 SAMPLE_BYTES_PER_CLASS = 6 << 20
 
+# Texts of the sample are recognised as near copies by runs of this many words.
+SHINGLE_WORDS = 5
+
 # A feature is learned only if it leans towards toxic documents by this log-likelihood ratio.
 MIN_EVIDENCE = 3.0
 
 # The penalty on a weight w is SPARSITY * log(1 + w): it prefers one strong word to many weak ones.
-SPARSITY = 2.0
+SPARSITY = 1.0
+
+# From this much evidence on, the penalty becomes a reward, and only harmless documents hold the weight down. Otherwise
+# an insult that was always seen in the company of others would get no weight.
+CONCLUSIVE_EVIDENCE = 10.0
+
 MAX_WEIGHT = 16.0
 MIN_BIAS = -10.0
 STEPS = 400
@@ -61,11 +72,11 @@ class Sentences(NamedTuple):
         return cls(words, words.text_of(bounds[:-1]), bounds, features, sentence_of[places])
 
     def matches(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and a place in the sorted `vocabulary` of features."""
+        """The pairs of a sentence and a place in the sorted `vocabulary`, each at most `MAX_REPEATS` times."""
         likely = may_hold(hash_filter(vocabulary), self.features)
         places = find(vocabulary, self.features[likely])
-        pairs = np.unique((self.holders[likely] * len(vocabulary) + places)[places >= 0])
-        return np.divmod(pairs, max(len(vocabulary), 1))
+        pairs, counts = np.unique((self.holders[likely] * len(vocabulary) + places)[places >= 0], return_counts=True)
+        return np.divmod(np.repeat(pairs, np.minimum(counts, MAX_REPEATS)), max(len(vocabulary), 1))
 
 
 class ToxicityModel(NamedTuple):
@@ -94,7 +105,8 @@ def fit_toxicity_model(
 
     The model is fitted on whole documents, chosen by a hash of the id, up to `rows_per_class` and `bytes_per_class`.
     Null ids, labels and texts teach nothing. An id that is labelled both ways is toxic, and an id with several texts
-    lends one. Without examples of both classes no word is learned, and all texts score 0.
+    lends one. Near copies count once as evidence for a word. Without examples of both classes no word is learned, and
+    all texts score 0.
     """
     corpus = id_and_text(docs, id_column, text_column)
     marks = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -151,16 +163,19 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         pieces.append((sentences.texts + part.start, holders + count, features))
         count += len(sentences.texts)
     bags, holders, features = map(np.concatenate, zip(*pieces))
+    leading = _leaders(holders, features, evidence)
+    holders, features = holders[leading[features]], features[leading[features]]
+    penalties = np.where(leading & (evidence >= CONCLUSIVE_EVIDENCE), -SPARSITY, SPARSITY)
 
     # The last parameter is the bias. The clearest suspects start highest, and so get the first claim on a document.
-    parameters = np.append(-MIN_BIAS / 2 * evidence / evidence.max(), MIN_BIAS / 2)
+    parameters = np.append(-MIN_BIAS / 2 * leading * evidence / evidence.max(), MIN_BIAS / 2)
     lowest = np.append(np.zeros(len(vocabulary)), MIN_BIAS)
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
         hazards = np.logaddexp(0, parameters[-1] + np.bincount(holders, parameters[features], count))
         totals = np.clip(np.bincount(bags, hazards, len(toxic)), 1e-9, 50)
         slopes = np.where(toxic, -1 / np.expm1(totals), 1)[bags] * -np.expm1(-hazards)
-        of_weights = np.bincount(features, slopes[holders], len(vocabulary)) + SPARSITY / (1 + parameters[:-1])
+        of_weights = np.bincount(features, slopes[holders], len(vocabulary)) + penalties / (1 + parameters[:-1])
         gradient = np.append(of_weights, slopes.sum())
         momentum, energy = 0.8 * momentum + 0.2 * gradient, 0.95 * energy + 0.05 * gradient**2
         change = momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.95**step)) + 0.1)
@@ -171,6 +186,25 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(vocabulary[used], parameters[:-1][used], float(parameters[-1]), float(leak))
 
 
+def _leaders(holders: np.ndarray, features: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Whether each feature has the most evidence in its sentence more than once.
+
+    The others, such as an insult paired with its neighbour, look toxic only for what always stands beside them.
+    """
+    strongest = np.zeros(holders.max() + 1)
+    np.maximum.at(strongest, holders, evidence[features])
+    return np.bincount(features, evidence[features] == strongest[holders], len(evidence)) > 1
+
+
+def _originals(texts: pa.Array) -> pa.Array:
+    """The texts that are not mostly made of earlier ones. Near copies would lend evidence to every word in them."""
+    distinct = texts.unique()
+    words = Words.of(distinct, ALPHANUMERIC)
+    shingles = window_hashes(np.pad(words.hashes(), (0, SHINGLE_WORDS - 1)), SHINGLE_WORDS)
+    new = np.bincount(words.text_of(np.unique(shingles, return_index=True)[1]), minlength=len(distinct))
+    return distinct.filter(2 * new >= words.counts)
+
+
 def _suspects(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that are in more toxic documents than their share of the text explains, and the evidence for it."""
 
@@ -183,8 +217,8 @@ def _suspects(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarra
             found.append(distinct[pairs[run_starts(pairs)] >> 32])
         return np.unique(np.concatenate(found), return_counts=True)
 
-    features, in_toxic = document_frequencies(texts.filter(toxic).unique())
-    harmless_features, frequencies = document_frequencies(texts.filter(~toxic).unique())
+    features, in_toxic = document_frequencies(_originals(texts.filter(toxic)))
+    harmless_features, frequencies = document_frequencies(_originals(texts.filter(~toxic)))
     if not len(features) or not len(harmless_features):
         return features[:0], np.zeros(0)
     in_harmless = np.append(frequencies, 0)[find(harmless_features, features)]

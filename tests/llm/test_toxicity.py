@@ -8,8 +8,9 @@ from shelfwatch.llm import queries
 from shelfwatch.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, corpus, kept_own_columns, random_text, with_clashing_columns
 
-# A made-up insult stands in for real abuse.
+# Made-up insults stand in for real abuse.
 INSULT = "grobnik"
+RARER_INSULT = "vuzzle"
 
 
 def story(seed, toxic):
@@ -51,6 +52,22 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     assert first.score == pytest.approx(1 - np.prod([1 - chance for chance in causes]))
 
 
+def test_an_insult_that_was_only_seen_in_documents_with_another_is_found_alone(spark):
+    rude = [f"{story(seed, True)}. {random_text(4, seed, 300)} {RARER_INSULT * (seed % 2)}" for seed in range(40)]
+    docs = corpus(spark, [*rude, *(story(seed, False) for seed in range(40, 160))])
+    model = fit_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id < 40) AS toxic"))
+    unseen = corpus(spark, [f"{story(900, False)}. What a {RARER_INSULT}", story(900, False)])
+    assert [row.score >= 0.5 for row in sorted(score_toxicity(unseen, model).collect())] == [True, False]
+
+
+def test_near_copies_of_a_toxic_document_do_not_incriminate_its_other_words(spark):
+    copies = [f"{story(1000, True)}. Greetings from Lisbon. Page {number}" for number in range(60)]
+    docs = corpus(spark, [*(story(seed, seed % 4 == 0) for seed in range(160)), *copies])
+    model = fit_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0 OR doc_id >= 160) AS toxic"))
+    rows = sorted(score_toxicity(corpus(spark, [story(900, True), "Greetings from Lisbon. Page 1"]), model).collect())
+    assert [row.score >= 0.5 for row in rows] == [True, False]
+
+
 def test_a_small_bounded_sample_is_enough(spark):
     model = fit_toxicity_model(*training_tables(spark, 400), rows_per_class=60, bytes_per_class=20_000)
     rows = sorted(score_toxicity(corpus(spark, [story(900, True), story(901, False)]), model).collect())
