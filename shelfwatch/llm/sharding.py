@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.frames import Scratch, private_name
+from shelfwatch.session import materialize
 
 # What a record occupies besides its text: its length prefix.
 RECORD_OVERHEAD_BYTES = 8
 
-# A sort key is three 64-bit numbers in hexadecimal: the key, the id and a hash of the text.
+# A sort key is 64-bit numbers in hexadecimal: the key, the id, a hash of the text and, if needed, a serial number.
 KEY_DIGITS = 16
 AFTER_ALL_KEYS = "G"
 
@@ -40,10 +41,11 @@ class Interval:
 
 @dataclass(frozen=True)
 class Splitter:
-    """The lowest sort key of a range, and the number of rows before it."""
+    """The lowest sort key of a range, the rows before it, and whether a run of equal keys keeps it off its target."""
 
     key: str
     rows_below: int
+    blocked: bool = False
 
 
 def record_size(text: Column | str) -> Column:
@@ -65,8 +67,9 @@ def assign_shards(
     share `tolerance`, or by the largest document if that is more. Rows with one key are ordered by id; they stay
     together unless that would break this bound. A shard is sorted as several ranges, so few shards use many tasks.
 
-    Null keys and ids sort first, and null texts count as empty. Equal ids are ordered by a hash of the text. Only rows
-    that agree in all three are never parted, and weigh as one document. With few rows, some shards stay empty.
+    Null keys and ids sort first, and null texts count as empty. Equal ids are ordered by a hash of the text. If rows
+    that agree in all three must be parted, the corpus is first stored with a serial number per row, and their order
+    among themselves is arbitrary. With few rows, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -75,11 +78,19 @@ def assign_shards(
     criteria = F.xxhash64(id_column) if key is None else key, F.col(id_column), F.xxhash64(text_column)
     sort_key = F.concat(*map(_digits, criteria))
     size = record_size(text_column)
+    scratch, serial = Scratch(spark, "sharding"), private_name()
 
-    scratch = Scratch(spark, "sharding")
-    sizes = scratch.save(docs.select(sort_key.alias("key"), size.alias("size")))
-    splitters = find_splitters(sizes, shards * ranges_per_shard, tolerance / shards / 2)
-    scratch.discard(sizes)
+    def split(rows: DataFrame, by: Column) -> list[Splitter]:
+        sizes = scratch.save(rows.select(by.alias("key"), size.alias("size")))
+        found = find_splitters(sizes, shards * ranges_per_shard, tolerance / shards / 2)
+        scratch.discard(sizes)
+        return found
+
+    splitters = split(docs, sort_key)
+    if any(splitter.blocked for splitter in splitters):
+        docs = materialize(docs.withColumn(serial, F.monotonically_increasing_id()))
+        sort_key = F.concat(sort_key, _digits(F.col(serial)))
+        splitters = split(docs, sort_key)
 
     shard_starts = [splitters[number - number % ranges_per_shard] for number in range(len(splitters))]
     first_slots = [str(splitter.rows_below - start.rows_below) for splitter, start in zip(splitters, shard_starts)]
@@ -90,7 +101,7 @@ def assign_shards(
         "shard": F.floor(F.col(part) / ranges_per_shard).cast("int"),
         "slot": F.get(_constant_array(first_slots).cast("array<long>"), F.col(part)) + place,
     }
-    return ranged.repartitionById(len(splitters), part).withColumns(placed).drop(order, part)
+    return ranged.repartitionById(len(splitters), part).withColumns(placed).drop(order, part, serial)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -116,21 +127,22 @@ def find_splitters(sizes: DataFrame, parts: int, tolerance: float) -> list[Split
         for target in targets:
             at = bisect_right(bytes_below, target) - 1
             miss, edge = min((target - bytes_below[at], at), (bytes_below[at + 1] - target, at + 1))
-            nearest.append(edge)
-            if miss > tolerance * total and _divisible(intervals[at], largest):
+            too_far = miss > tolerance * total and _may_part(intervals[at], largest)
+            nearest.append((edge, too_far))
+            if too_far and intervals[at].lowest != intervals[at].highest:
                 too_coarse.add(intervals[at])
         if not too_coarse:
             keys = [*(interval.lowest for interval in intervals), AFTER_ALL_KEYS]
             rows_below = [0, *accumulate(interval.rows for interval in intervals)]
-            return [Splitter(keys[edge], rows_below[edge]) for edge in nearest]
+            return [Splitter(keys[edge], rows_below[edge], too_far) for edge, too_far in nearest]
         prefixes = [os.path.commonprefix([interval.lowest, interval.highest]) for interval in too_coarse]
         intervals = sorted([*(set(intervals) - too_coarse), *_histogram(sizes, prefixes)])
 
 
-def _divisible(interval: Interval, largest_row: int) -> bool:
+def _may_part(interval: Interval, largest_row: int) -> bool:
     """Rows with one key are parted only if together they outweigh the largest single row."""
     one_key = interval.lowest[:KEY_DIGITS] == interval.highest[:KEY_DIGITS]
-    return interval.lowest != interval.highest and not (one_key and interval.size <= largest_row)
+    return not one_key or interval.size > largest_row
 
 
 def _histogram(sizes: DataFrame, prefixes: Sequence[str]) -> list[Interval]:

@@ -68,3 +68,10 @@ def test_documents_without_an_id_or_with_one_shared_id_are_spread_too(spark):
     sharded = assign_shards(corpus(spark, [f"text {number:03d}" for number in range(600)], ids), 6)
     counts = [count for _, count in sharded.groupBy("shard").count().collect()]
     assert len(counts) == 6 and all(99 <= count <= 101 for count in counts)
+
+
+def test_one_row_that_is_half_of_the_table_is_spread_too(spark):
+    docs = corpus(spark, [*["same row"] * 300, *(f"text {n:03d}" for n in range(300))], [*[None] * 300, *range(300)])
+    sharded = assign_shards(docs, 6)
+    assert sharded.columns == ["doc_id", "text", "size", "shard", "slot"]
+    assert [len(shard) for shard in shards_of(sharded)] == [100] * 6
