@@ -67,6 +67,31 @@ FROM documents
 LEFT JOIN pages ON pages.source IS NOT DISTINCT FROM documents.source AND pages.text = documents.text
 LEFT JOIN cleaned USING (page)"""
 
+QUALITY_VERDICTS = rf"""
+WITH {NUMBERED},
+texts AS MATERIALIZED (
+    SELECT doc, doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '{WORD}') AS words,
+           string_split(body, chr(10)) AS lines, [line FOR line IN lines IF regexp_matches(line, '{WORD}')] AS filled
+    FROM numbered),
+windows AS (
+    SELECT doc, place, string_agg(word, ' ') OVER (PARTITION BY doc ORDER BY place ROWS 4 PRECEDING) AS phrase
+    FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts) QUALIFY place >= 5),
+repeated AS (SELECT doc, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc, phrase) > 1),
+covered AS (SELECT doc, count(DISTINCT place - back) AS n_covered FROM repeated, range(5) AS steps(back) GROUP BY doc)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(filled) - len(list_distinct(filled)) AS n_dup_lines, coalesce(n_covered, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+       NOT base_failed
+           AND word_chars / n_words BETWEEN 2 AND 15
+           AND n_symbols / length(body) <= 0.04
+           AND n_dup_lines <= greatest(0.3 * len(lines), 2)
+           AND len([pair FOR pair IN list_zip(words, words[2:]) IF pair[1] = pair[2]]) <= 0.3 * n_words
+           AND len(regexp_extract_all(body, '\p{{Lu}}')) / length(body) <= 0.4
+           AND len(regexp_extract_all(body, '[!?]')) / length(body) <= 0.08
+           AND len(regexp_extract_all(body, '[^\pL\pM\x20\x09-\x0D]')) / length(body) <= 0.45 AS kept
+FROM texts LEFT JOIN covered USING (doc)"""
+
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE {NUMBERED},
 texts AS (SELECT doc, regexp_extract_all({LOWERED}, '{WORD}') AS words FROM numbered),

@@ -2,18 +2,18 @@
 
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from shelfwatch.llm import queries, queries_sql
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpora import ODD_TEXTS, edited, random_text, random_words
 
 STATED = {
     queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
     queries.boilerplate_lines: queries_sql.BOILERPLATE_LINES,
+    queries.quality_verdicts: queries_sql.QUALITY_VERDICTS,
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
     queries.language_model_scores: queries_sql.LANGUAGE_MODEL_SCORES,
 }
@@ -52,8 +52,4 @@ def empty(tmp_path_factory) -> str:
 @pytest.mark.parametrize("query", STATED)
 def test_the_query_returns_what_its_sql_states(spark, request, query, tables):
     folder = request.getfixturevalue(tables)
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        expected = connection.sql(STATED[query]).to_arrow_table()
-    assert_same_table(query(spark, folder).toArrow(), expected)
+    assert_same_table(query(spark, folder).toArrow(), run_sql(STATED[query], folder))
