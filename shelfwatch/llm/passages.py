@@ -7,6 +7,8 @@
 4. Each candidate is verified against the text around its origin, by the Jaccard similarity of their shingles.
 5. An origin may hold the min-hash without the passage. So the subsequences that remain although none of their
    min-hashes is new are compared with each other exactly, by a hash of all their words.
+6. Two subsequences may still collide on min-hashes of which neither is the origin. Each one that remains is verified
+   against all earlier such suspects that hold one of its rarest shingles, with equal holders collapsed.
 """
 
 from collections.abc import Iterator, Mapping
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import (
+    GOLDEN,
     bounds_of,
     count_within,
     depths,
@@ -29,9 +32,21 @@ from shelfwatch.llm.arrays import (
     run_starts,
     window_hashes,
 )
-from shelfwatch.llm.blocks import Arrays, Corpus, Row, consult, encode_corpus, for_each, short_keys, unpack, with_block
+from shelfwatch.llm.blocks import (
+    Arrays,
+    Corpus,
+    Row,
+    consult,
+    encode_corpus,
+    for_each,
+    pack,
+    short_keys,
+    unpack,
+    with_block,
+)
 from shelfwatch.llm.compact_windows import Windows, compact_windows
 from shelfwatch.llm.frames import ROW_KEY, Scratch, annotate, document_key, join_findings, with_totals
+from shelfwatch.llm.probes import choose_probes
 from shelfwatch.llm.words import Words, byte_strings
 from shelfwatch.operators.frames import splittable
 
@@ -46,9 +61,12 @@ PLACE_BITS = 24
 LAST_RANK = (1 << 63) - 1
 
 PLACE = {"rank": np.int64, "address": np.int64, "position": np.int32}
-CANDIDATES = "block long, text long, start long, count long, source long, excerpt long, offset long"
+CANDIDATES = "block long, text long, start long, count long, source long, excerpt long, offset long, stale boolean"
 EXCERPTS = f"source long, excerpt long, source_id long, source_key {ROW_KEY}, shingles binary"
-VERDICTS = f"id long, row_key {ROW_KEY}, start long, end long, hash long, source_id long, source_key {ROW_KEY}"
+MATCHES = f"block long, start long, count long, hash long, source_id long, source_key {ROW_KEY}"
+PROBES = "shingle long, spare boolean, block long, text long, rank long, position long, start long, end long"
+HOLDERS = "shingle long, context long, recurring boolean, rank long, address long, position long"
+VERDICTS = f"row_key {ROW_KEY}, start long, end long, source_id long, source_key {ROW_KEY}"
 FINDINGS = "n_words long, n_removed_words long, spans array<struct<start: long, end: long>>, clean_text string"
 
 
@@ -77,7 +95,8 @@ def remove_repeated_passages(
 
     Words lie between ASCII white space, with A-Z lower-cased. A passage is made of runs of `min_words` that each reach
     the `similarity` with a run of a source, trimmed to its shared shingles. A word-for-word repeat in which no shingle
-    recurs is never left in two documents; other repeats are found with high probability. Nothing is removed unverified.
+    recurs is never left in two documents; other repeats are found if enough of their min-hashes collide, which is very
+    likely, whichever documents hold those min-hashes first. Nothing is removed unverified.
 
     Null, empty and short texts stay as they are. Repeats within a text stay. Rows with the same id are never each
     other's source, so repeated rows get the same result; null ids count as one id above all others. No row is dropped.
@@ -90,8 +109,14 @@ def remove_repeated_passages(
     candidates = scratch.save(_candidates(corpus.blocks.join(origins, "block"), corpus.parts, rules))
     scratch.discard(origins)
     excerpts = scratch.save(_excerpts(candidates, corpus.blocks, rules))
-    verdicts = scratch.save(_verify(candidates, excerpts, corpus.blocks, rules))
-    scratch.discard(corpus.blocks, candidates, excerpts)
+    verified = scratch.save(_verify(candidates, excerpts, corpus.blocks, rules))
+    scratch.discard(excerpts)
+    matches = scratch.save(_with_exact_repeats(verified))
+    scratch.discard(verified)
+    further = _further_candidates(candidates, matches, corpus, rules, scratch)
+    excerpts = scratch.save(_excerpts(further, corpus.blocks, rules))
+    verdicts = scratch.save(_verdicts(further, excerpts, matches, corpus.blocks, rules))
+    scratch.discard(corpus.blocks, candidates, matches, further, excerpts)
 
     def cut(texts: pa.Array, pieces: pa.ListArray) -> pa.StructArray:
         words, rows = Words.of(texts), pc.list_parent_indices(pieces).to_numpy()
@@ -145,6 +170,36 @@ class Shingled(NamedTuple):
         return windows, *_earliest(windows.key, self.ranks[windows.text], windows.centre)
 
 
+class Suspects(NamedTuple):
+    """The `positions` in a block's suspect subsequences, their distinct short `keys`, and each one's place in those."""
+
+    texts: Shingled
+    positions: np.ndarray
+    keys: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, block: Row, rules: PassageRules, parts: int) -> "Suspects":
+        """Read a block that has been joined with its `suspects`."""
+        texts, runs = Shingled.of(block, rules), unpack(block["suspects"])
+        _, first, end = merge_intervals(texts.text_of(runs["start"]), runs["start"], runs["end"] + rules.width - 1)
+        positions = ranges(first, end - first)
+        return cls(texts, positions, *np.unique(short_keys(texts.shingles[positions], parts), return_inverse=True))
+
+    def ranks(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of each position's text, and the least of them for each key."""
+        ranks, least = self.texts.ranks[self.texts.text_of(self.positions)], np.full(len(self.keys), LAST_RANK)
+        np.minimum.at(least, self.places, ranks)
+        return ranks, least
+
+    def recurring(self, width: int) -> np.ndarray:
+        """For each shingle of the block, whether it is a suspect that occurs again less than `width` later."""
+        ordered = np.sort(self.places << 32 | self.positions)
+        flags = np.zeros(len(self.texts.shingles), bool)
+        flags[ordered[:-1][np.diff(ordered) < width] & 0xFFFFFFFF] = True
+        return flags
+
+
 def _earliest(keys: np.ndarray, *criteria: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key in order, the row that is least by the criteria; and each row's place among the keys."""
     distinct, places = np.unique(keys, return_inverse=True)
@@ -176,7 +231,8 @@ def _origins(corpus: Corpus, rules: PassageRules) -> DataFrame:
 def _candidates(blocks: DataFrame, parts: int, rules: PassageRules) -> DataFrame:
     """Runs of `count` subsequences from `start`, each aligned with those from `offset` in an `excerpt` of a `source`.
 
-    Runs without a source are the stale subsequences: those of which no min-hash is new.
+    Runs without a source are the suspect subsequences, which have enough old min-hashes to collide on those alone, and
+    once more the `stale` ones among them, of which no min-hash is new.
     """
 
     def join_intervals(block: Row) -> Iterator[Mapping]:
@@ -193,10 +249,13 @@ def _candidates(blocks: DataFrame, parts: int, rules: PassageRules) -> DataFrame
         sourced = _aligned_runs(*(column[chosen] for column in alignments))
 
         old = borrowed | (origin["position"] != own["position"])
-        stale = np.flatnonzero(depths(starts[old], ends[old], len(texts.shingles)) == rules.hash_functions)
-        text, first, end = merge_intervals(texts.text_of(stale), stale, stale + 1)
-        unsourced = dict.fromkeys(sourced, pa.nulls(len(text))) | {"text": text, "start": first, "count": end - first}
-        return ({"block": pa.repeat(block["block"], len(runs["text"])), **runs} for runs in (sourced, unsourced))
+        old_hashes, all_runs = depths(starts[old], ends[old], len(texts.shingles)), [sourced]
+        for stale, least in ((False, rules.min_collisions), (True, rules.hash_functions)):
+            start = np.flatnonzero(old_hashes >= least)
+            text, first, end = merge_intervals(texts.text_of(start), start, start + 1)
+            runs = {"text": text, "start": first, "count": end - first, "stale": np.full(len(text), stale)}
+            all_runs.append(dict.fromkeys(sourced, pa.nulls(len(text))) | runs)
+        return ({"block": pa.repeat(block["block"], len(runs["text"])), **runs} for runs in all_runs)
 
     return for_each(blocks, join_intervals, CANDIDATES)
 
@@ -222,6 +281,7 @@ def _aligned_runs(
         "source": sources[rows[run]],
         "excerpt": excerpts,
         "offset": first % EXCERPT_STARTS,
+        "stale": pa.nulls(len(run)),
     }
 
 
@@ -246,47 +306,233 @@ def _excerpts(candidates: DataFrame, blocks: DataFrame, rules: PassageRules) ->
     return with_block(wanted.withColumn("block", F.shiftright("source", PLACE_BITS)), blocks, extract, EXCERPTS)
 
 
+def _with_excerpts(candidates: DataFrame, excerpts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The candidates that have a source, with the `shingles` of it that they are aligned with."""
+    needed = F.substring("shingles", F.expr("int(offset * 8 + 1)"), F.expr(f"int((count + {rules.width - 1}) * 8)"))
+    return candidates.join(excerpts.hint("merge"), ["source", "excerpt"]).withColumn("shingles", needed)
+
+
 def _verify(candidates: DataFrame, excerpts: DataFrame, blocks: DataFrame, rules: PassageRules) -> DataFrame:
-    """The verified ranges of words with their sources, and the stale subsequences outside them with their `hash`."""
+    """The ranges of shingles that match their origins, and the stale subsequences that remain with their `hash`.
+
+    A stale subsequence names its own document as its source.
+    """
 
     def verify(runs: pa.Table, block: Row) -> Mapping:
         texts = Shingled.of(block, rules)
         sourced, unsourced = runs.filter(runs["source"].is_valid()), runs.filter(runs["source"].is_null())
-        run, first, end = _passages(texts.shingles, sourced, rules)
+        run, first, end = _matches(texts.shingles, sourced, rules)
 
         stale = ranges(unsourced["start"].to_numpy(), unsourced["count"].to_numpy())
-        stale = stale[count_within(depths(first, end, len(texts.shingles)) == 0, stale, stale + rules.width) > 0]
+        stale = stale[count_within(~_removed(texts, first, end, rules), stale, stale + rules.width) > 0]
         hashes = pa.array(window_hashes(texts.shingles, rules.width, stale).view(np.int64))
-
-        first, end = np.append(first, stale), np.append(end, stale + rules.width)
-        text, source = texts.text_of(first), pa.concat_arrays([pa.array(run), pa.nulls(len(stale), pa.int64())])
-        ids, keys = block["rows"].values.take(text).flatten()
+        ids, keys = block["rows"].values.take(texts.text_of(stale)).flatten()
         return {
-            "id": ids,
-            "row_key": keys,
-            "start": first - texts.bounds[text],
-            "end": end - texts.bounds[text] + rules.shingle_words - 1,
+            "block": pa.repeat(block["block"], len(run) + len(stale)),
+            "start": np.append(first, stale),
+            "count": np.append(end - first, np.full(len(stale), rules.width)),
             "hash": pa.concat_arrays([pa.nulls(len(run), pa.int64()), hashes]),
-            "source_id": sourced["source_id"].take(source),
-            "source_key": sourced["source_key"].take(source),
+            "source_id": pa.concat_arrays([*sourced["source_id"].take(run).chunks, ids]),
+            "source_key": pa.concat_arrays([*sourced["source_key"].take(run).chunks, keys]),
         }
 
-    needed = F.substring("shingles", F.expr("int(offset * 8 + 1)"), F.expr(f"int((count + {rules.width - 1}) * 8)"))
-    with_source = candidates.join(excerpts.hint("merge"), ["source", "excerpt"]).withColumn("shingles", needed)
-    all_runs = with_source.unionByName(candidates.where("source IS NULL"), allowMissingColumns=True)
-    return with_block(all_runs, blocks, verify, VERDICTS)
+    all_runs = _with_excerpts(candidates, excerpts, rules).unionByName(candidates.where("stale"), True)
+    return with_block(all_runs, blocks, verify, MATCHES)
+
+
+def _with_exact_repeats(verified: DataFrame) -> DataFrame:
+    """The verified ranges, and the stale subsequences that repeat an earlier one, with its first holder as source."""
+    rank = F.coalesce("source_id", F.lit(LAST_RANK))
+    first_holder = F.min(F.struct(rank.alias("source_id"), "source_key")).alias("first")
+    stale = with_totals(verified.where("hash IS NOT NULL"), "hash", first_holder)
+    repeats = stale.where(rank > F.col("first.source_id")).select("block", "start", "count", "first.*")
+    return verified.where("hash IS NULL").drop("hash").unionByName(repeats)
+
+
+def _further_candidates(
+    candidates: DataFrame, matches: DataFrame, corpus: Corpus, rules: PassageRules, scratch: Scratch
+) -> DataFrame:
+    """Saved candidates that align the suspects outside the `matches` with every earlier one that can be similar."""
+
+    def gather(runs: pa.Table) -> pa.Table:
+        kinds = {"suspects": runs.filter(runs["suspect"]), "matches": runs.filter(pc.invert(runs["suspect"]))}
+        packed = {name: [pack({at: own[at].to_numpy() for at in ("start", "end")})] for name, own in kinds.items()}
+        return pa.table({"block": runs["block"][:1], **packed})
+
+    def align(pairs: pa.Table) -> pa.Table:
+        runs = _aligned_runs(*(pairs[name].to_numpy() for name in ("text", "address", "shift", "start", "end")))
+        runs["stale"] = runs["stale"].cast(pa.bool_())
+        return pa.table({"block": pa.repeat(pairs["block"][0], len(runs["text"])), **runs})
+
+    bounds = "block", "start", "start + count AS end"
+    suspect_runs = candidates.where("NOT stale").selectExpr(*bounds, "true AS suspect")
+    all_runs = suspect_runs.union(matches.selectExpr(*bounds, "false")).groupBy("block")
+    suspects = scratch.save(all_runs.applyInArrow(gather, "block long, suspects binary, matches binary"))
+    blocks = corpus.blocks.join(suspects, "block")
+    census = scratch.save(_census(blocks, corpus.parts, rules))
+    probes = scratch.save(_probes(blocks.join(census, "block"), corpus.parts, rules))
+    scratch.discard(census)
+    wanted = scratch.save(_wanted(blocks.join(probes, "block"), corpus.parts, rules))
+    holders = scratch.save(_holders(blocks.join(wanted, "block"), corpus.parts, rules))
+
+    pairs = for_each(probes, lambda block: [unpack(block["probes"])], PROBES).join(holders, ["shingle", "spare"])
+    alignments = pairs.where("holder.rank < rank").selectExpr(
+        "block", "text", "holder.address", "holder.position - position AS shift", "start", "end"
+    )
+    further = scratch.save(alignments.groupBy("block").applyInArrow(align, CANDIDATES))
+    scratch.discard(suspects, probes, wanted, holders)
+    return further
+
+
+def _census(blocks: DataFrame, parts: int, rules: PassageRules) -> DataFrame:
+    """For each key of each block's suspects, its `count` among all suspects, and the offset to its least `rank`."""
+
+    def ask(block: Row) -> tuple[np.ndarray, Arrays]:
+        suspects = Suspects.of(block, rules, parts)
+        entries = {"fingerprint": suspects.keys, "rank": suspects.ranks()[1], "count": np.bincount(suspects.places)}
+        return suspects.keys >> 32, entries
+
+    def answer(asked: Arrays, _: None) -> Arrays:
+        firsts, keys = _earliest(asked["fingerprint"], asked["rank"])
+        return {"rank": asked["rank"][firsts][keys] - asked["rank"], "count": np.bincount(keys, asked["count"])[keys]}
+
+    question = {"fingerprint": np.uint32, "rank": np.int64, "count": np.uint32}
+    return consult(blocks, ask, question, answer, {"rank": np.int64, "count": np.int64})
+
+
+def _probes(blocks: DataFrame, parts: int, rules: PassageRules) -> DataFrame:
+    """Each block's packed `probes`, for the suspects with enough earlier shingles to add to a passage."""
+
+    def choose(block: Row) -> Iterator[Mapping]:
+        suspects, census = Suspects.of(block, rules, parts), unpack(block["answers"])
+        texts, (ranks, least) = suspects.texts, suspects.ranks()
+        earlier = (least + census["rank"])[suspects.places] < ranks
+        holders = np.zeros(len(texts.shingles), np.int64)
+        holders[suspects.positions] = census["count"][suspects.places] * earlier
+
+        runs, matches = unpack(block["suspects"]), unpack(block["matches"])
+        seen, seen_before = np.flatnonzero(holders), bounds_of(holders > 0)
+        starts = np.sort(ranges(runs["start"], runs["end"] - runs["start"]))
+        starts = starts[seen_before[starts + rules.width] - seen_before[starts] >= rules.similarity * rules.width]
+        first, end = seen[seen_before[starts]], seen[seen_before[starts + rules.width] - 1] + 1
+        removed = _removed(texts, matches["start"], matches["end"], rules)
+        long = _in_passage(texts, np.append(first, matches["start"]), np.append(end, matches["end"]), rules)
+        starts = starts[long[: len(starts)] & (count_within(~removed, first, end) > 0)]
+
+        recurring = suspects.recurring(rules.width)
+        probes = choose_probes(starts, texts.shingles, holders, removed, recurring, rules.width, rules.similarity)
+        text = texts.text_of(probes["position"])
+        keyed = {"shingle": texts.shingles[probes["position"]].view(np.int64), "spare": probes.pop("spare")}
+        owner = {"block": np.full(len(text), block["block"].as_py()), "text": text, "rank": texts.ranks[text]}
+        yield {"block": [block["block"].as_py()], "probes": [pack(keyed | owner | probes)]}
+
+    return for_each(blocks, choose, "block long, probes binary")
+
+
+def _wanted(blocks: DataFrame, parts: int, rules: PassageRules) -> DataFrame:
+    """For each key of each block's suspects, whether any block has it as a `probe`, and whether as a `spare` one."""
+    flags = {"probe": np.bool_, "spare": np.bool_}
+
+    def ask(block: Row) -> tuple[np.ndarray, Arrays]:
+        keys, probes = Suspects.of(block, rules, parts).keys, unpack(block["probes"])
+        marks = np.zeros((2, len(keys)), bool)
+        places = np.searchsorted(keys, short_keys(probes["shingle"].view(np.uint64), parts))
+        marks[probes["spare"].astype(int), places] = True
+        return keys >> 32, {"fingerprint": keys, **dict(zip(flags, marks))}
+
+    def answer(asked: Arrays, _: None) -> Arrays:
+        keys = asked["fingerprint"]
+        return {name: pc.is_in(keys, pa.array(keys[asked[name]])).to_numpy(zero_copy_only=False) for name in flags}
+
+    return consult(blocks, ask, {"fingerprint": np.uint32, **flags}, answer, flags)
+
+
+def _holders(blocks: DataFrame, parts: int, rules: PassageRules) -> DataFrame:
+    """Each `holder` of a probe among the suspects. Of those with equal shingles all around, the first stands for all."""
+
+    def describe(block: Row) -> Iterator[Mapping]:
+        suspects, wanted = Suspects.of(block, rules, parts), unpack(block["answers"])
+        texts, asked = suspects.texts, (wanted["probe"] | wanted["spare"])[suspects.places]
+        at = suspects.positions[asked]
+        text = texts.text_of(at)
+        first = np.maximum(at - rules.width + 1, texts.bounds[text])
+        end = np.minimum(at + rules.width, texts.bounds[text + 1])
+        recurring = count_within(suspects.recurring(rules.width), first, end) > 0
+        chosen = recurring | wanted["probe"][suspects.places[asked]]
+        at, text, first, end = at[chosen], text[chosen], first[chosen], end[chosen]
+
+        context = np.zeros(len(at), np.uint64)
+        for near in (at + step for step in range(1 - rules.width, rules.width)):
+            context = context * GOLDEN + texts.shingles.take(near, mode="clip") * ((first <= near) & (near < end))
+        yield {
+            "shingle": texts.shingles[at].view(np.int64),
+            "context": context.view(np.int64),
+            "recurring": recurring[chosen],
+            "rank": texts.ranks[text],
+            "address": texts.addresses[text],
+            "position": at - texts.bounds[text],
+        }
+
+    equal = for_each(blocks, describe, HOLDERS).groupBy("shingle", "context")
+    firsts = equal.agg(F.min(F.struct(*PLACE)).alias("holder"), F.max("recurring").alias("recurring"))
+    return firsts.selectExpr("shingle", "explode(array_distinct(array(false, recurring))) AS spare", "holder")
+
+
+def _verdicts(
+    further: DataFrame, excerpts: DataFrame, matches: DataFrame, blocks: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """The ranges of words to remove with their sources, from the `matches` and the `further` candidates.
+
+    Where several of the latter match a shingle, the earliest source is named.
+    """
+
+    def decide(runs: pa.Table, block: Row) -> Mapping:
+        texts, known = Shingled.of(block, rules), runs.filter(runs["source"].is_null())
+        known_first = known["start"].to_numpy()
+        known_end = known_first + known["count"].to_numpy()
+        sourced = runs.filter(runs["source"].is_valid())
+        run, first, end = _matches(texts.shingles, sourced, rules)
+
+        open_shingles, adding = ~_removed(texts, known_first, known_end, rules), []
+        for match in np.lexsort((first, sourced["source_id"].to_numpy()[run])):
+            if open_shingles[first[match] : end[match]].any():
+                open_shingles[first[match] : end[match]] = False
+                adding.append(match)
+
+        first, end = np.append(known_first, first[adding]), np.append(known_end, end[adding])
+        long = _in_passage(texts, first, end, rules)
+        sources, text = pa.concat_tables([known, sourced.take(run[adding])]).filter(long), texts.text_of(first[long])
+        return {
+            "row_key": block["rows"].values.field("row_key").take(text),
+            "start": first[long] - texts.bounds[text],
+            "end": end[long] - texts.bounds[text] + rules.shingle_words - 1,
+            "source_id": sources["source_id"],
+            "source_key": sources["source_key"],
+        }
+
+    all_runs = _with_excerpts(further, excerpts, rules).unionByName(matches, allowMissingColumns=True)
+    return with_block(all_runs, blocks, decide, VERDICTS)
+
+
+def _in_passage(texts: Shingled, first: np.ndarray, end: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Whether each range of shingles makes, with the others, a passage of at least the least length."""
+    _, passage_first, passage_end = merge_intervals(texts.text_of(first), first, end)
+    return (passage_end - passage_first)[np.searchsorted(passage_first, first, side="right") - 1] >= rules.width
+
+
+def _removed(texts: Shingled, first: np.ndarray, end: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Whether each shingle lies in a passage that these ranges make."""
+    long = _in_passage(texts, first, end, rules)
+    return depths(first[long], end[long], len(texts.shingles)) > 0
 
 
-def _passages(shingles: np.ndarray, runs: pa.Table, rules: PassageRules) -> np.ndarray:
-    """The `_similar_ranges` that are part of a passage of at least the least length."""
+def _matches(shingles: np.ndarray, runs: pa.Table, rules: PassageRules) -> np.ndarray:
+    """The `_similar_ranges` of any number of runs."""
     found = [np.zeros((3, 0), np.int64)]
     for skipped in range(0, len(runs), CANDIDATES_PER_CHUNK):
         run, first, end = _similar_ranges(shingles, runs[skipped : skipped + CANDIDATES_PER_CHUNK], rules)
         found.append(np.stack([run + skipped, first, end]))
-    run, first, end = similar = np.concatenate(found, axis=1)
-    _, passage_first, passage_end = merge_intervals(runs["text"].to_numpy()[run], first, end)
-    passage = np.searchsorted(passage_first, first, side="right") - 1
-    return similar[:, (passage_end - passage_first)[passage] >= rules.width]
+    return np.concatenate(found, axis=1)
 
 
 def _similar_ranges(shingles: np.ndarray, runs: pa.Table, rules: PassageRules) -> tuple[np.ndarray, ...]:
@@ -320,13 +566,7 @@ def _findings(verdicts: DataFrame) -> DataFrame:
 
     Both are sets, so they do not grow with the number of times that a row is repeated.
     """
-    rank = F.coalesce("id", F.lit(LAST_RANK))
-    first_holder = F.min(F.struct(rank.alias("source_id"), F.col("row_key").alias("source_key"))).alias("first")
-    stale = with_totals(verdicts.where("hash IS NOT NULL"), "hash", first_holder)
-    repeats = stale.where(rank > F.col("first.source_id"))
-    verified = verdicts.where("hash IS NULL").select("row_key", "start", "end", "source_id", "source_key")
-    pieces = verified.unionByName(repeats.select("row_key", "start", "end", "first.*"))
-    both_sides = pieces.selectExpr(
+    both_sides = verdicts.selectExpr(
         "stack(2, row_key, struct(start, end), source_id, source_key, NULL, NULL) AS (row_key, piece, source_id)"
     )
     gathered = F.collect_set("piece").alias("pieces"), F.sort_array(F.collect_set("source_id")).alias("source_ids")

@@ -69,6 +69,40 @@ def test_a_repeat_is_found_although_all_its_shingles_came_earlier_in_scraps(spar
     assert rows[-1].source_ids == [len(scraps)]
 
 
+def plain_removed_words(texts):
+    """Per text, the words in passages, from comparing each run of 50 words with each run of all earlier texts."""
+    earlier = []
+    for text in texts:
+        runs, matched = runs_of(runs_of(words_of(text), 5), 46), set()
+        for start, run in enumerate(runs):
+            own = set(run)
+            for other in (other for other in earlier if len(own & other) >= 0.75 * len(own | other)):
+                shared = [start + place for place, shingle in enumerate(run) if shingle in other]
+                matched.update(range(shared[0], shared[-1] + 1))
+        earlier += map(set, runs)
+        yield len({at + word for at in matched if matched.issuperset(range(at, at + 46)) for word in range(50)})
+
+
+def changed(passage, *places):
+    return [f"changed{place}" if place in places else word for place, word in enumerate(passage)]
+
+
+def test_near_copies_behind_scraps_and_looser_variants_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
+    texts = []
+    # The passages and their altered copies are made up for the test.
+    for seed in range(1, 5):
+        passage = random_words(60, 7000 + seed)
+        texts += [f"{random_text(10, 100 * seed + at)} {' '.join(passage[at : at + 40])} x" for at in range(0, 21, 2)]
+        looser = [changed(passage, *range(first, 60, 20)) for first in (2, 9, 16)]
+        variants = [*looser, passage, changed(passage, 30), changed(passage, 30, 22)]
+        texts += [f"{random_text(3, 100 * seed + n)} {' '.join(words)}" for n, words in enumerate(variants, 50)]
+
+    rows = sorted(remove_repeated_passages(corpus(spark, texts)).collect())
+    assert [row.n_removed_words for row in rows] == list(plain_removed_words(texts))
+    assert [(row.n_removed_words, row.source_ids) for row in rows[-2:]] == [(60, [row.doc_id]) for row in rows[-3:-1]]
+
+
 def test_many_copies_repeated_rows_and_null_ids(spark):
     ids = [5, 5, None, *range(6, 300)]
     rows = remove_repeated_passages(corpus(spark, [" ".join(PASSAGE)] * len(ids), ids)).collect()
