@@ -44,7 +44,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in sequences: one row per piece. A null text is only an end token."""
+    """Pack the documents' tokens into sequences: one row per piece, with its `ids`. A null text is only an end token."""
     return packing_layout(docs)
 
 

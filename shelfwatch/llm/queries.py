@@ -72,13 +72,14 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing_layout(read_table(spark, folder, "documents"))
+    return packing_layout(read_table(spark, folder, "documents")).drop("ids")
 
 
 def packing_layout(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack a corpus, keeping a checksum of each piece in place of its ids."""
-    pieces = tokenize_into_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    """Tokenize and pack a corpus: each piece with its place, its token `ids`, and a checksum of them as packed."""
+    packed = pack_pieces(tokenize_into_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@ import random
 import corpus_pipeline
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.packing import SEQUENCE_TOKENS, assemble_sequences
+from shelfwatch.llm.queries import END_OF_DOCUMENT_ID
+from shelfwatch.llm.tokens import ID_TYPE, tokenize_into_pieces
 from tests.llm.corpora import corpus, kept_own_columns, with_clashing_columns
 
 
@@ -53,6 +56,19 @@ def test_each_stage_takes_effect_on_what_the_one_before_has_kept(spark, tmp_path
     assert (cleaned[0].text, cleaned[0].n_chars) == (prose(0), len(prose(0))) and kept_own_columns(cleaned)
 
 
+def test_the_training_sequences_can_be_read_from_the_last_stage(spark, tmp_path):
+    docs = corpus(spark, [prose(1), prose(2, words=3000), None])
+    corpus_pipeline.packing(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / "packed"))
+    sequences = assemble_sequences(spark.read.parquet(str(tmp_path / "packed")), pad_id=0).collect()
+    stored = {
+        (piece.doc_id, piece.start): row.ids[piece.offset * ID_TYPE.itemsize :][: piece.length * ID_TYPE.itemsize]
+        for row in sequences
+        for piece in row.pieces
+    }
+    pieces = tokenize_into_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID).collect()
+    assert stored == {(piece.doc_id, piece.start): piece.ids for piece in pieces}
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
