@@ -58,11 +58,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 24 shards of nearly equal bytes, in which equal texts are neighbours."""
-    docs = read_table(spark, folder, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
-    return assign_shards(docs, SHARDS, key=F.xxhash64("text")).select(
+    return assign_shards(read_table(spark, folder, "documents"), SHARDS, key=F.xxhash64("text")).select(
         "doc_id",
         "size",
-        "text_crc32",
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -63,6 +63,12 @@ def test_the_query_gives_even_shards_with_checksums(spark, samples):
     assert len(shards) == 24 and imbalance(shards) <= max(described.values())[0]
 
 
+def test_the_query_takes_its_checksums_from_the_exchanged_texts(spark, samples):
+    plan = queries.balanced_shards(spark, samples)._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange", 1)
+    assert "crc32(" in after and "crc32(" not in before
+
+
 def test_documents_without_an_id_or_with_one_shared_id_are_spread_too(spark):
     ids = [*[None] * 200, *[7] * 200, *range(100, 300)]
     sharded = assign_shards(corpus(spark, [f"text {number:03d}" for number in range(600)], ids), 6)
