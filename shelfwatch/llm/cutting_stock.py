@@ -16,6 +16,21 @@ OPTIMALITY_GAP = 1e-4
 Pattern = tuple[int, ...]
 
 
+def length_ceilings(histogram: Mapping[int, int], classes: int) -> dict[int, int]:
+    """The room to reserve for each length, so that at most `classes` different sizes remain.
+
+    The class that wastes least by moving up to the next is merged, again and again. Common lengths thus stay exact,
+    and short ones stay exact wherever they make up much of the total.
+    """
+    lengths = sorted(histogram)
+    sizes, counts = np.array(lengths, np.int64), np.array([histogram[length] for length in lengths], float)
+    while len(sizes) > classes:
+        cheapest = int((counts[:-1] * np.diff(sizes)).argmin())
+        counts[cheapest + 1] += counts[cheapest]
+        sizes, counts = np.delete(sizes, cheapest), np.delete(counts, cheapest)
+    return dict(zip(lengths, sizes[np.searchsorted(sizes, lengths)].tolist()))
+
+
 def plan_patterns(demand: Mapping[int, int], capacity: int) -> dict[Pattern, int]:
     """How often to use each pattern of lengths so that exactly the demanded items fit into few bins.
 
@@ -42,10 +57,11 @@ def solve_relaxation(lengths: np.ndarray, demand: np.ndarray, capacity: int) ->
 
     This is the revised simplex method. Its dual prices go into a knapsack, which proposes the columns to enter.
     """
-    patterns = np.diag(capacity // lengths)
-    inverse = np.diag(1 / np.diag(patterns))
     # A slightly uneven demand keeps pivots from tying, and with that the method from cycling.
-    uses = inverse @ (demand * (1 + 1e-9 * np.random.default_rng(0).random(len(demand))))
+    uneven = demand * (1 + 1e-9 * np.random.default_rng(0).random(len(demand)))
+    patterns = _first_basis(lengths, uneven, capacity)
+    inverse = np.linalg.inv(patterns.T)
+    uses = np.maximum(inverse @ uneven, 0)
     lower_bound = float(lengths @ demand) / capacity
     while True:
         prices = inverse.sum(axis=0)
@@ -70,18 +86,39 @@ def solve_relaxation(lengths: np.ndarray, demand: np.ndarray, capacity: int) ->
 
 
 def price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each length, the dearest pattern that holds it: an unbounded knapsack, by dynamic programming over room."""
-    price_of, item_of = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    useful = np.flatnonzero(prices > EPSILON)
-    price_of[lengths[useful]], item_of[lengths[useful]] = prices[useful], useful
-    best, filling = np.zeros(capacity + 1), np.zeros((capacity + 1, len(lengths)), np.int64)
-    for room in range(1, capacity + 1):
-        options = best[:room] + price_of[room:0:-1]
-        rest = options.argmax()
-        best[room], filling[room] = options[rest], filling[rest]
-        if item_of[room - rest] >= 0:
-            filling[room, item_of[room - rest]] += 1
-    return filling[capacity - lengths] + np.eye(len(lengths), dtype=np.int64)
+    """For each length, the dearest pattern that holds it: an unbounded knapsack, by dynamic programming over room.
+
+    Lengths enter from the shortest, in lots of 1, 2, 4 and so on. One that shorter ones can replace is passed over.
+    """
+    best, last_item, last_lot = np.zeros(capacity + 1), *np.zeros((2, capacity + 1), np.int64)
+    for item in np.argsort(lengths).tolist():
+        length, price = int(lengths[item]), float(prices[item])
+        if price > best[length] + EPSILON:
+            for lot in (1 << power for power in range((capacity // length).bit_length())):
+                offered = best[: -lot * length] + lot * price
+                rests = np.flatnonzero(offered > best[lot * length :] + EPSILON)
+                rooms = rests + lot * length
+                best[rooms], last_item[rooms], last_lot[rooms] = offered[rests], item, lot
+    patterns, rooms = np.eye(len(lengths), dtype=np.int64), capacity - lengths
+    while last_lot[rooms].any():
+        patterns[np.arange(len(lengths)), last_item[rooms]] += last_lot[rooms]
+        rooms = rooms - last_lot[rooms] * lengths[last_item[rooms]]
+    return patterns
+
+
+def _first_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """A pattern per length that together meet the demand. Each is filled greedily, and used until a length runs out."""
+    patterns, left = np.zeros((len(lengths), len(lengths)), np.int64), demand.astype(float)
+    wanted = np.argsort(-lengths).tolist()
+    for pattern in patterns:
+        room = capacity
+        for item in wanted:
+            pattern[item], room = divmod(room, int(lengths[item]))
+        held = np.flatnonzero(pattern)
+        used_up = int(held[(left[held] / pattern[held]).argmin()])
+        left = np.maximum(left - pattern * left[used_up] / pattern[used_up], 0)
+        wanted.remove(used_up)
+    return patterns
 
 
 def _best_fit(descending: list[int], capacity: int) -> list[Pattern]:

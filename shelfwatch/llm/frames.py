@@ -1,10 +1,10 @@
 """DataFrame helpers of the corpus operators: scratch tables, per-text columns and joins that survive hot keys."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,6 +74,21 @@ def with_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return rows.join(splittable(rows.groupBy(key).agg(*aggregates), key), key)
 
 
+def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add `rank`, gapless from 0 in the given `order` among the rows with the same `keys`, which must not be null.
+
+    The rows are range-sorted, so a large group, even of identical rows, is ranked by many tasks. Only the lengths of
+    its runs in those tasks are brought together.
+    """
+    in_order = rows.withColumn("run", F.spark_partition_id()).orderBy(*keys, *order, "run")
+    positions = {"run": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
+    numbered = scratch.save(in_order.withColumns(positions))
+    runs = numbered.groupBy(*keys, "run").agg(F.min("rank").alias("first"), F.count("*").alias("rows"))
+    earlier = F.sum("rows").over(Window.partitionBy(*keys).orderBy("run")) - F.col("rows")
+    shifted = numbered.join(runs.select(*keys, "run", (earlier - F.col("first")).alias("shift")), [*keys, "run"])
+    return shifted.select(*rows.columns, (F.col("rank") + F.col("shift")).alias("rank"))
+
+
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Only the `id` and `text` of a corpus, so that its other columns cannot clash with working columns."""
     return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))

@@ -10,64 +10,68 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import aliased
-from shelfwatch.llm.cutting_stock import Pattern, plan_patterns
-from shelfwatch.llm.frames import Scratch
+from shelfwatch.llm.cutting_stock import Pattern, length_ceilings, plan_patterns
+from shelfwatch.llm.frames import Scratch, private_name, rank_within
 from shelfwatch.llm.tokens import ID_TYPE
 from shelfwatch.operators.frames import local_table
 from shelfwatch.sources.store import quoted
 
 SEQUENCE_TOKENS = 2048
 
-# Lengths are rounded up to this many classes, which bounds the linear program. At 2,048 tokens a class spans eight.
+# The most rows of the linear program. Beyond that many distinct lengths, those that lose least by it are rounded up.
 LENGTH_CLASSES = 256
 
-# The pieces of a class are ranked in this many stripes, so that a very common length is shared by many tasks.
-STRIPES = 256
-
 PLACES = "size int, first_rank long, end_rank long, per_sequence long, first_sequence long"
 
 
 def pack_pieces(
-    pieces: DataFrame,
-    sequence_tokens: int = SEQUENCE_TOKENS,
-    length_classes: int = LENGTH_CLASSES,
-    stripes: int = STRIPES,
+    pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, length_classes: int = LENGTH_CLASSES
 ) -> DataFrame:
     """Give each piece (`doc_id`, `start`, `length`) a `sequence_id`, and its `offset` there. Both are gapless from 0.
 
-    Pieces are not cut again, so a document that fits into a sequence stays whole. Only the histogram is collected, and
-    what is broadcast has at most `length_classes` times `stripes` rows, or one row per pattern and length.
+    Pieces are not cut again, so a document that fits into a sequence stays whole. The layout is worked out on the
+    lengths alone; token ids and any other columns move once, to meet it. Only the histogram is collected, and what is
+    broadcast has one row per length, or per pattern and length.
 
     Equal lengths are ranked by id and content. Repeated pieces, and pieces with a null id, each get a place of their
     own. A length that is null, below 1 or above `sequence_tokens` raises a ValueError.
     """
-    capacity = min(length_classes, sequence_tokens)
-    size = F.when(F.col("length").between(1, sequence_tokens), F.ceil(F.col("length") * capacity / sequence_tokens))
-    stripe = F.pmod(F.xxhash64("doc_id", "start"), F.lit(stripes))
-    stored = Scratch(pieces.sparkSession, "packing").save(pieces.drop("sequence_id", "offset"))
-    content = F.xxhash64(*(quoted(name) for name, kind in stored.dtypes if "map<" not in kind))
-    rows = stored.select(*aliased({"piece": F.struct("*"), "size": size.cast("int"), "stripe": stripe, "tie": content}))
-
-    demand = dict(rows.groupBy("size").count().collect())
-    if None in demand:
-        raise ValueError(f"{demand[None]} pieces do not have a length of 1 to {sequence_tokens}")
-    places = local_table(pieces.sparkSession, _places(plan_patterns(demand, capacity)), PLACES)
-
-    earlier_stripes = F.sum("count").over(Window.partitionBy("size").orderBy("stripe")) - F.col("count")
-    stripe_ranks = rows.groupBy("size", "stripe").count().select("size", "stripe", earlier_stripes.alias("rank"))
-    in_stripe = F.row_number().over(Window.partitionBy("size", "stripe").orderBy("piece.doc_id", "tie")) - 1
-    ranked = rows.join(F.broadcast(stripe_ranks), ["size", "stripe"]).withColumn("rank", F.col("rank") + in_stripe)
-
+    scratch, serial, tie = Scratch(pieces.sparkSession, "packing"), private_name(), private_name()
+    pieces = pieces.drop("sequence_id", "offset")
+    content = F.xxhash64(*(quoted(name) for name, kind in pieces.dtypes if "map<" not in kind))
+    stored = scratch.save(pieces.withColumns({serial: F.monotonically_increasing_id(), tie: content}))
+    lengths = stored.select(F.col(serial).alias("piece"), "doc_id", F.col(tie).alias("tie"), "length")
+    layout = scratch.save(_lay_out(lengths, sequence_tokens, length_classes, scratch))
+    # A hash join spares the wide side a sort.
+    return stored.join(layout.withColumnRenamed("piece", serial).hint("shuffle_hash"), serial).drop(serial, tie)
+
+
+def _lay_out(lengths: DataFrame, sequence_tokens: int, length_classes: int, scratch: Scratch) -> DataFrame:
+    """The `sequence_id` and `offset` of each `piece`."""
+    spark = lengths.sparkSession
+    fitting = F.when(F.col("length").between(1, sequence_tokens), F.col("length"))
+    histogram = dict(lengths.groupBy(fitting).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces do not have a length of 1 to {sequence_tokens}")
+    ceilings, demand = length_ceilings(histogram, length_classes), Counter()
+    for length, count in histogram.items():
+        demand[ceilings[length]] += count
+    sizes = local_table(spark, ({"length": n, "size": size} for n, size in ceilings.items()), "length long, size int")
+    places = local_table(spark, _places(plan_patterns(demand, sequence_tokens)), PLACES)
+
+    ranked = rank_within(lengths.join(F.broadcast(sizes), "length"), ["size"], ["doc_id", "tie"], scratch)
     placed = ranked.join(F.broadcast(places), "size").where("rank >= first_rank AND rank < end_rank")
     sequenced = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
     up_to_here = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    offset = F.sum("piece.length").over(up_to_here) - F.col("piece.length")
-    return sequenced.select("piece.*", "sequence_id", offset.alias("offset"))
+    offset = F.sum("length").over(up_to_here) - F.col("length")
+    return sequenced.select("piece", "sequence_id", offset.alias("offset"))
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per sequence: `n_tokens`, the `ids` padded to full length, and the `pieces` for attention masks."""
+    """One row per sequence: `n_tokens`, the `ids` padded to full length, and the `pieces` for attention masks.
+
+    No pieces give no sequences. A piece that was packed twice has two places, and appears in both.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))

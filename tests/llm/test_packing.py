@@ -1,9 +1,10 @@
 """Tokenizing, the cutting-stock plan and packing, by exact round trips."""
 
 import os
+import re
 import zlib
 from collections import Counter
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, permutations
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfwatch.llm import queries
-from shelfwatch.llm.cutting_stock import plan_patterns, solve_relaxation
+from shelfwatch.llm import queries, tokens
+from shelfwatch.llm.cutting_stock import length_ceilings, plan_patterns, solve_relaxation
 from shelfwatch.llm.packing import assemble_sequences, pack_pieces
 from shelfwatch.llm.tokens import DEFAULT_TOKENIZER, FragmentEncoder, tokenize_into_pieces
 from tests.llm.corpora import ODD_TEXTS, corpus, kept_own_columns, random_text, with_clashing_columns
@@ -66,6 +67,45 @@ def test_a_plan_meets_the_demand_exactly(demand):
     assert supplied == demand and all(sum(pattern) <= 64 for pattern in plan)
 
 
+@settings(max_examples=60)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=6))
+def test_a_plan_is_as_good_as_repeating_the_best_of_all_orders(lengths):
+    def bins_used(order):
+        filled = accumulate(order, lambda held, length: held + length if held + length <= 20 else length)
+        return sum(map(int.__eq__, filled, order))
+
+    plan = plan_patterns({length: 1000 * count for length, count in Counter(lengths).items()}, 20)
+    assert 50 * sum(lengths) <= sum(plan.values()) <= 1000 * min(map(bins_used, permutations(lengths))) + len(lengths)
+
+
+def test_rare_lengths_are_rounded_up_and_common_ones_stay_exact():
+    assert length_ceilings({1: 900, 9: 500, 10: 1, 100: 2, 103: 1}, 3) == {1: 1, 9: 9, 10: 103, 100: 103, 103: 103}
+
+
+@pytest.mark.parametrize(("length", "sequences"), [("1", 20), ("9", 177), ("1 + id % 20", 206), ("1 + id % 400", 3930)])
+def test_short_pieces_leave_little_padding(spark, length, sequences):
+    pieces = spark.range(40_000).selectExpr("id AS doc_id", "0L AS start", f"bigint({length}) AS length")
+    filled = dict(pack_pieces(pieces).groupBy("sequence_id").sum("length").collect())
+    assert sorted(filled) == list(range(len(filled))) and len(filled) <= sequences and max(filled.values()) <= 2048
+
+
+def test_token_ids_cross_one_exchange(spark, capsys):
+    pack_pieces(tokenize_into_pieces(corpus(spark, ["a b", "c"]), 8, 1), 8).explain("formatted")
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("ids#" in columns for columns in exchanged) == 1
+
+
+def test_a_text_above_the_batch_size_and_a_full_cache_change_no_id(spark, monkeypatch):
+    texts = ["before", random_text(500, 1) * (tokens.BATCH_BYTES // 6000), "after"]
+    pieces = sorted(tokenize_into_pieces(corpus(spark, texts), 1 << 30, 1).collect())
+    assert len(texts[1].encode()) > tokens.BATCH_BYTES
+    assert [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces] == plain_ids(texts)
+
+    monkeypatch.setattr(tokens, "CACHED_FRAGMENTS", 20)
+    encoder, texts = FragmentEncoder(definition()), [random_text(50, seed, 80) for seed in range(5)]
+    assert [[*encoder.encode(pa.array([text]))[0], 1] for text in texts] == plain_ids(texts)
+
+
 def test_documents_can_be_read_back_from_their_sequences(spark):
     texts = [*ODD_TEXTS, random_text(5000, 0), *["a tie"] * 50, *(random_text(size, size) for size in range(60))]
     docs = with_clashing_columns(corpus(spark, texts))
