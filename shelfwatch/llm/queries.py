@@ -16,15 +16,20 @@ from shelfwatch.llm.decontamination import find_contamination
 from shelfwatch.llm.jaccard import JaccardJoin
 from shelfwatch.llm.katz import fit_katz_model, score_texts
 from shelfwatch.llm.language import fit_language_model, identify_languages
+from shelfwatch.llm.mixing import mix_sources, word_count
 from shelfwatch.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from shelfwatch.llm.passages import remove_repeated_passages
 from shelfwatch.llm.sharding import assign_shards
 from shelfwatch.llm.tokens import tokenize_into_pieces
 from shelfwatch.llm.toxicity import fit_toxicity_model, score_toxicity
+from shelfwatch.operators.ranking import rank_all
 
 SHARDS = 24
 END_OF_DOCUMENT_ID = 1
 
+# The weights that the sources get in turn, in the order of their names.
+SOURCE_WEIGHTS = [3, 1, 2]
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in a folder."""
@@ -132,3 +137,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     train_tokens = F.lit(model.unigrams.tokens).cast("long").alias("train_tokens")
     columns = "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     return score_texts(docs, model).select(*columns)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of 150 % of the corpus in which none is taken more than twice."""
+    docs = read_table(spark, folder, "documents")
+    sources = rank_all(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    weights = sources.withColumn("weight", F.get(F.lit(SOURCE_WEIGHTS), (F.col("rank") - 1) % len(SOURCE_WEIGHTS)))
+    mixed = mix_sources(docs.select("doc_id", "source", word_count().alias("size")), weights, size="size")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
