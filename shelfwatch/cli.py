@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwatch.plans import chains, ingest, lossless, merge, rebuild, refresh
+from shelfwatch.plans import chains, ingest, lossless, merge, rebuild, reconcile, refresh
 from shelfwatch.queries.catalog import all_queries
-from shelfwatch.session import build_session
+from shelfwatch.session import build_session, materialize
 from shelfwatch.sources import landed, tables
 from shelfwatch.sources.csv_files import read_merged_prices
+from shelfwatch.sources.large_files import scan_archive
+from shelfwatch.sources.store import unused_paths
 from shelfwatch.streaming.ingest import start_price_ingest
 from shelfwatch.streaming.medians import start_weekly_medians
 from shelfwatch.streaming.monitor import start_load_monitor
@@ -41,17 +44,25 @@ def _read_history(spark: SparkSession, path: str) -> DataFrame:
 # Each kind of input with its schema as a Parquet table, and its reader for raw files.
 INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], DataFrame]]] = {
     "fetches": (tables.FETCH_SCHEMA, landed.read_fetches),
-    "archive": (tables.ARCHIVE_SCHEMA, landed.read_archive),
+    "archive": (tables.ARCHIVE_SCHEMA, scan_archive),
     "daily": (tables.DAILY_SCHEMA, landed.read_daily_files),
     "history": (tables.OBSERVATION_SCHEMA, _read_history),
 }
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _batch_limit(args: argparse.Namespace) -> dict[str, str]:
+    return {"maxFilesPerTrigger": str(args.batch_files)} if args.batch_files else {}
+
+
 def _read(kind: str, path: str) -> DataFrame:
     """A path that ends in `.parquet` is a table; any other holds raw JSON or CSV files, or the output of a merge."""
     spark = build_session()
     schema, read_files = INPUTS[kind]
-    return spark.read.schema(schema).parquet(path) if path.rstrip("/").endswith(".parquet") else read_files(spark, path)
+    return spark.read.schema(schema).parquet(path) if _is_table(path) else read_files(spark, path)
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -92,25 +103,42 @@ def _publish(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     """Update the stored series and report from the daily files."""
-    start, update = (
-        (lossless.add_history, lossless.refresh_lossless)
-        if args.lossless
-        else (refresh.start_from_history, refresh.refresh_report)
-    )
+    spark = build_session()
     if args.history:
+        start = lossless.add_history if args.lossless else refresh.start_from_history
         start(_read("history", args.history), args.state)
-    if args.daily:
-        daily = _read("daily", args.daily)
+    if args.lossless:
+        print(_refresh_lossless(spark, args))
     else:
-        daily = ingest.snapshots_as_daily_files(build_session(), args.ingested)
-    print(update(daily, args.state, args.run_date))
+        daily = _read("daily", args.daily) if args.daily else ingest.snapshots_as_daily_files(spark, args.ingested)
+        print(refresh.refresh_report(daily, args.state, args.run_date))
+
+
+def _refresh_lossless(spark: SparkSession, args: argparse.Namespace) -> lossless.LosslessSummary:
+    if args.ingested:
+        daily = ingest.follow_snapshots(spark, args.ingested, **_batch_limit(args))
+    elif _is_table(args.daily):
+        # A stream takes a folder or a pattern, and only a pattern also matches a table that is a single file.
+        pattern = args.daily.rstrip("/").removesuffix(".parquet") + "{.parquet}"
+        daily = read_inbox(spark, pattern, tables.DAILY_SCHEMA, **_batch_limit(args))
+    else:
+        return lossless.refresh_from_csv(spark, args.daily, args.state, args.run_date, **_batch_limit(args))
+    return lossless.refresh_lossless(daily, args.state, args.run_date)
+
+
+def _reconcile(args: argparse.Namespace) -> None:
+    """Show which weekly medians of a report a rebuild from the merged price table would revise or add."""
+    cells = materialize(reconcile.audit_report(args.report, _read("history", args.history)))
+    if args.output:
+        cells.write.parquet(args.output)
+    largest = F.max(F.abs("revision_pct")).alias("largest_revision_pct")
+    cells.groupBy("status").agg(F.count("*").alias("cells"), largest).orderBy("status").show()
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Follow the Parquet files that land in a folder with a streaming job."""
     start, schema = STREAMING_JOBS[args.job]
-    limits = {"maxFilesPerTrigger": str(args.batch_files)} if args.batch_files else {}
-    await_all(start(read_inbox(build_session(), args.inbox, schema, **limits), args.output, args.interval))
+    await_all(start(read_inbox(build_session(), args.inbox, schema, **_batch_limit(args)), args.output, args.interval))
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -122,6 +150,12 @@ def _query(args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _unused(args: argparse.Namespace) -> None:
+    """List the folders that earlier runs have left in a stored table and that it no longer needs."""
+    for path in unused_paths(build_session(), args.table.rstrip("/")):
+        print(path)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the queries."""
     for name, query in all_queries().items():
@@ -157,6 +191,10 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--ingested", metavar="PATH", help="the output folder of the ingest command")
     options.add_argument("--history", metavar="PATH", help="a merged price table to start the state from")
     options.add_argument("--lossless", action="store_true", help="also count late rows and same-date corrections")
+    options.add_argument("--batch-files", type=int, metavar="N", help="with --lossless, the most files in one batch")
+
+    options = command(_reconcile, "--report", "--history")
+    options.add_argument("--output", metavar="PATH", help="a new folder for all cells; default: only show a summary")
 
     options = command(_stream, "--inbox", "--output")
     options.add_argument("job", choices=STREAMING_JOBS)
@@ -167,6 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=all_queries(), metavar="name")
     options.add_argument("--output", metavar="PATH", help="a new folder for the result; default: show its first rows")
 
+    command(_unused, "--table")
     command(_list)
     return parser
 

@@ -1,6 +1,7 @@
 """General DataFrame helpers: size checks, guarded broadcasts and control over where an expression runs."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,11 +32,11 @@ def has_small_input(rows: DataFrame) -> bool:
     return input_bytes(rows) <= spark.sparkContext.defaultParallelism * SMALL_INPUT_BYTES_PER_CORE.value(spark)
 
 
-def spread(documents: DataFrame, id_column: str) -> DataFrame:
+def spread(documents: DataFrame, *id_columns: str) -> DataFrame:
     """Give every core a share of a small table whose rows are costly to parse. Large inputs are not shuffled."""
     if documents.isStreaming or not has_small_input(documents):
         return documents
-    return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, id_column)
+    return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, *id_columns)
 
 
 def derive_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
@@ -56,6 +57,15 @@ def splittable(totals: DataFrame, key: str) -> DataFrame:
     return derive_once(totals, key, F.col(key))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` measure at most `BROADCAST_BYTES`. This computes them, so they should be materialized."""
+    texts = [f"octet_length(`{name}`)" for name, kind in rows.dtypes if kind == "string"]
+    nested = [f"{NESTED_FACTOR} * octet_length(to_json(`{name}`))" for name, kind in rows.dtypes if "<" in kind]
+    row_bytes = " + ".join([f"{FIELD_BYTES * len(rows.columns)}L", *(f"coalesce({n}, 0)" for n in texts + nested)])
+    (size,) = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return size <= BROADCAST_BYTES.value(rows.sparkSession)
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare a table for joins to a large one, which is then not shuffled if this one proves small.
 
@@ -63,11 +73,13 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     a join are plain shuffles, the shape in which adaptive execution splits a hot key over many tasks.
     """
     lookup = materialize(rows)
-    texts = [f"octet_length(`{name}`)" for name, kind in lookup.dtypes if kind == "string"]
-    nested = [f"{NESTED_FACTOR} * octet_length(to_json(`{name}`))" for name, kind in lookup.dtypes if "<" in kind]
-    row_bytes = " + ".join([f"{FIELD_BYTES * len(lookup.columns)}L", *(f"coalesce({n}, 0)" for n in texts + nested)])
-    (size,) = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return F.broadcast(lookup) if size <= BROADCAST_BYTES.value(rows.sparkSession) else lookup.hint("merge")
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
+
+
+def match_keys(rows: DataFrame, keys: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    """The rows that match a row of `keys` in its columns, or those that match none, nulls being equal."""
+    matches = " AND ".join(f"kept.{name} <=> other.{name}" for name in keys.columns)
+    return rows.alias("kept").join(keys.alias("other"), F.expr(matches), how)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,6 +7,7 @@ from shelfwatch.operators.calendar import week_label
 from shelfwatch.operators.observations import STORAGE_ORDER, with_finite_prices
 from shelfwatch.operators.series import WeeklySeries, fill_week_gaps, in_week_order
 from shelfwatch.operators.sketches import monthly_price_sketches
+from shelfwatch.plans.table_updates import upsert
 from shelfwatch.session import materialize
 from shelfwatch.sources.csv_files import csv_writer
 from shelfwatch.sources.store import Table
@@ -48,4 +49,4 @@ def sketch_table(spark: SparkSession, folder: str) -> Table:
 def store_monthly_sketches(observations: DataFrame, folder: str) -> None:
     """Summarise whole months of observations. The stored sketches of other months stay."""
     table = sketch_table(observations.sparkSession, folder)
-    table.upsert(monthly_price_sketches(observations), ["category", "month_start"])
+    upsert(table, monthly_price_sketches(observations), ["category", "month_start"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators.daily import first_copies, rejected_rows, valid_rows
 from shelfwatch.operators.observations import IDENTITY, with_finite_prices
 from shelfwatch.operators.series import WeeklySeries, fill_week_gaps
+from shelfwatch.plans.table_updates import insert_missing, upsert
 from shelfwatch.session import concurrently, materialize
 from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import DAILY_SCHEMA, IDENTITY_SCHEMA, OBSERVATION_SCHEMA
@@ -38,7 +39,7 @@ def quarantine_table(spark: SparkSession, folder: str) -> Table:
 
 def quarantine_bad_dates(daily: DataFrame, folder: str) -> None:
     """Set aside the daily rows without a valid date, each once however often its file is seen."""
-    quarantine_table(daily.sparkSession, folder).insert_missing(rejected_rows(daily), ["file_name", "row_id"])
+    insert_missing(quarantine_table(daily.sparkSession, folder), rejected_rows(daily), ["file_name", "row_id"])
 
 
 def store_history(history: DataFrame, folder: str) -> None:
@@ -53,7 +54,7 @@ def merge_daily_files(daily: DataFrame, folder: str) -> None:
     observations = first_copies(valid_rows(daily.drop("file_name")))
     concurrently(
         daily.sparkSession,
-        lambda: history_table(daily.sparkSession, folder).insert_missing(observations, IDENTITY),
+        lambda: insert_missing(history_table(daily.sparkSession, folder), observations, IDENTITY),
         lambda: quarantine_bad_dates(daily, folder),
     )
 
@@ -66,7 +67,7 @@ def upsert_weekly_cells(incoming: DataFrame, folder: str) -> DataFrame:
     table = series_table(incoming.sparkSession, folder)
     incoming = materialize(incoming)
     was_stored = table.read().selectExpr(*CELL, "true AS was_stored")
-    table.upsert(incoming, CELL)
+    upsert(table, incoming, CELL)
 
     action = F.expr("CASE WHEN came_in AND was_stored THEN 'updated' WHEN came_in THEN 'inserted' ELSE 'kept' END")
     stored = WeeklySeries.from_cells(table.read())

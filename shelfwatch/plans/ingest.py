@@ -10,21 +10,31 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import basket_file_name, date_literal, format_day_first, price_file_name
+from shelfwatch.functions.dates import basket_file_name, date_literal, format_day_first, price_file_name, utc_time
 from shelfwatch.operators.frames import as_lookup, attach
+from shelfwatch.plans.table_updates import insert_missing, replace_rows, rewrite_crowded
 from shelfwatch.session import concurrently, materialize, materialize_columns
 from shelfwatch.sources.basket_feed import basket_rows, parse_basket_documents
+from shelfwatch.sources.csv_files import read_csv
 from shelfwatch.sources.fetches import latest_fetches, unreadable
+from shelfwatch.sources.landed import follow_folder
 from shelfwatch.sources.price_feed import parse_price_documents, price_observations
-from shelfwatch.sources.store import Table
+from shelfwatch.sources.store import PERIOD, Table
 from shelfwatch.sources.tables import FETCH_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
 log = logging.getLogger(__name__)
 
 
+class IngestSummary(NamedTuple):
+    """How many fetches a run saw for the first time, and how many of them it could not read."""
+
+    new_fetches: int
+    quarantined: int
+
+
 @dataclass(frozen=True)
 class Feed:
     """A feed: `parse` gives each fetch its status, `snapshot_dates` and content, and `flatten` turns that into rows."""
@@ -40,18 +50,21 @@ class Feed:
     def _snapshot_schema(self) -> str:
         return ", ".join(["source_id bigint", *(f"{name} date" for name in self.snapshot_dates)])
 
-    def documents(self, fetches: DataFrame) -> DataFrame:
-        """The fetches, parsed once and stored for all that follows. Only the unreadable ones keep their body."""
-        return materialize_columns(self.parse(fetches).withColumn("body", F.expr("IF(status = 'ok', NULL, body)")))
+    def documents(self, fetches: DataFrame) -> tuple[DataFrame, IngestSummary]:
+        """The fetches, parsed and counted once and stored for all that follows. Only unreadable ones keep a body."""
+        parsed = self.parse(fetches).withColumn("body", F.expr("IF(status = 'ok', NULL, body)"))
+        counts, metrics = Observation(), ("count(*) AS new_fetches", "count_if(status <> 'ok') AS quarantined")
+        return materialize_columns(parsed.observe(counts, *map(F.expr, metrics))), IngestSummary(**counts.get)
 
     def snapshots(self, spark: SparkSession, folder: str) -> Table:
-        """The stored rows, in one folder per snapshot day."""
+        """The stored rows, in one folder per snapshot day and bucket of sources."""
         return Table(
             spark,
             f"{folder}/{self.name}/snapshots",
             f"{self._snapshot_schema}, {self.row_schema}",
             date_column=self.snapshot_dates[0],
             period="day",
+            bucket_by=["source_id"],
             file_format=self.file_format,
         )
 
@@ -84,24 +97,16 @@ BASKET_FEED = Feed(
 )
 
 
-class IngestSummary(NamedTuple):
-    """How many fetches a run saw for the first time, and how many of them it could not read."""
-
-    new_fetches: int
-    quarantined: int
-
-
 def ingest_feed(feed: Feed, fetches: DataFrame, folder: str, run_date: date | None = None) -> IngestSummary:
     """Ingest the fetches up to `run_date` that earlier runs have not dealt with.
 
-    The last readable fetch of a source and snapshot replaces that source's rows in the snapshot, and no others. An
-    unreadable fetch, or one older than the stored one, changes nothing.
+    The last readable fetch of a source and snapshot replaces that source's rows in the snapshot, and no others: only
+    the source's bucket is read and rewritten. An unreadable fetch, or one older than the stored one, changes nothing.
     """
     spark = fetches.sparkSession
     ledger = feed.ledger(spark, folder)
-    documents = feed.documents(_pending(fetches, ledger, run_date))
+    documents, summary = feed.documents(_pending(fetches, ledger, run_date))
     checked = documents.select(*ledger.schema.names)
-    summary = IngestSummary(*checked.selectExpr("count(*)", "count_if(status <> 'ok')").first())
     log.info("%s feed: %d new fetches, %d quarantined", feed.name, *summary)
     if not summary.new_fetches:
         return summary
@@ -110,13 +115,14 @@ def ingest_feed(feed: Feed, fetches: DataFrame, folder: str, run_date: date | No
         latest = latest_fetches(ledger.read().unionByName(checked), feed.snapshot_dates)
         winners = as_lookup(latest.join(ledger.read(), "fetch_id", "left_anti"))
         rows = feed.flatten(documents.join(winners, "fetch_id", "left_semi"))
-        feed.snapshots(spark, folder).replace(winners.drop("fetch_id"), rows)
+        replace_rows(feed.snapshots(spark, folder), winners.drop("fetch_id"), rows)
 
     def store_failures() -> None:
-        feed.quarantine(spark, folder).insert_missing(unreadable(documents), ["fetch_id"])
+        insert_missing(feed.quarantine(spark, folder), unreadable(documents), ["fetch_id"])
 
     concurrently(spark, store_snapshots, store_failures)
     ledger.append(checked)
+    rewrite_crowded(ledger)
     return summary
 
 
@@ -168,11 +174,22 @@ def snapshots_as_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     A file lands when its snapshot is written. A snapshot has no row order, so `row_id` is a hash of the row.
     """
     snapshots = PRICE_FEED.snapshots(spark, folder)
-    rows = snapshots.read_with_origin()
-    arrival = {
-        "row_id": F.xxhash64(*snapshots.schema.names),
-        "file_name": price_file_name(F.to_date("stored_period")),
-        "landed_at": F.col("written_at"),
-    }
+    return _as_daily_files(snapshots, snapshots.read_with_origin(), F.to_date(PERIOD), F.col("written_at"))
+
+
+def follow_snapshots(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """`snapshots_as_daily_files` as a stream of the files that the ingest writes, for the lossless refresh.
+
+    A snapshot that a rerun has replaced counts too while it is on disk, just as if it had been read in between.
+    """
+    snapshots = PRICE_FEED.snapshots(spark, folder)
+    reader = follow_folder(spark, ignoreMissingFiles="true", **options)
+    rows = read_csv(reader, f"{snapshots.path}/data/*", snapshots.schema)
+    return _as_daily_files(snapshots, rows, F.col("run_date"), utc_time("_metadata.file_modification_time"))
+
+
+def _as_daily_files(snapshots: Table, rows: DataFrame, run_date: Column, landed_at: Column) -> DataFrame:
+    row_id = F.xxhash64(*snapshots.schema.names)
+    arrival = {"row_id": row_id, "file_name": price_file_name(run_date), "landed_at": landed_at}
     as_text = {"price_date": format_day_first("price_date")}
     return rows.withColumns(arrival | as_text).select(*arrival, *OBSERVATION_COLUMNS)

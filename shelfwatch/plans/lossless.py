@@ -1,117 +1,152 @@
 """The lossless refresh: every unseen daily file is merged in, so late rows and same-date corrections all count.
 
-Medians cannot be combined, so the distinct observations are kept and each week that gains one is recomputed. The
-stages record how far they have followed one another: the series notes the version of the observations that it
-reflects, and the ledger of finished files is written last. A stopped run is simply run again.
+The daily files are read as a stream, whose checkpoint knows which have been taken. Medians cannot be combined, so the
+distinct observations are kept, and each week that gains one is recomputed. New observations are stored only after the
+series reflects them, and every other step can be repeated, so a stopped run is simply run again.
 """
 
 import logging
+from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import date_literal, week_start
-from shelfwatch.operators.daily import newly_landed, valid_rows
-from shelfwatch.operators.frames import attach
+from shelfwatch.functions.dates import week_start
+from shelfwatch.operators.daily import valid_rows
 from shelfwatch.operators.observations import IDENTITY, dated, days_of_weeks, on_days
 from shelfwatch.operators.series import weekly_medians
-from shelfwatch.plans.history import CELL, observation_table, quarantine_bad_dates, series_table
+from shelfwatch.plans.history import CELL, observation_table, quarantine_bad_dates, quarantine_table, series_table
 from shelfwatch.plans.refresh import write_series_report
-from shelfwatch.session import concurrently, materialize
+from shelfwatch.plans.table_updates import insert_missing, missing_from, rewrite_crowded, upsert
+from shelfwatch.session import concurrently, materialize, working_copies
+from shelfwatch.sources.filesystem import FileSystem
+from shelfwatch.sources.landed import FILE_VERSION, follow_daily_files, list_daily_files, read_file_versions
+from shelfwatch.sources.report_document import REPORT_FILE
 from shelfwatch.sources.store import Table
+from shelfwatch.streaming.runner import await_all, start_batches
 
 log = logging.getLogger(__name__)
 
-# A file that has landed again no longer matches its entry, and is taken once more.
-LEDGER_SCHEMA = "file_name string, row_count bigint, row_id_total decimal(30, 0), first_landed_at timestamp_ntz"
-
 
 class LosslessSummary(NamedTuple):
-    """How many files a run took and left for later runs, and how many weeks it recomputed."""
+    """How many files a run took, how many observations they added, and how many weeks it recomputed."""
 
     files_taken: int
-    files_waiting: int
+    observations_added: int
     weeks_updated: int
 
 
+class _Merged(NamedTuple):
+    """What one batch of files brought."""
+
+    files: int
+    observations: int
+    mondays: list[date]
+
+
 def file_ledger(spark: SparkSession, folder: str) -> Table:
-    """The daily files whose rows are in the series and the report."""
-    return Table(spark, f"{folder}/ledger", LEDGER_SCHEMA)
+    """The daily files whose rows are in the series, each with the time by which it had landed."""
+    return Table(spark, f"{folder}/ledger", "file_name string, landed_at timestamp_ntz")
 
 
 def add_history(history: DataFrame, folder: str) -> None:
-    """Add the merged price table to the stored observations, once. The next refresh computes its weeks."""
-    observations = observation_table(history.sparkSession, folder)
-    if not observations.notes.get("has_history"):
-        observations.insert_missing(dated(history).select(*IDENTITY).distinct(), IDENTITY, has_history=True)
+    """Add the merged price table to the stored observations and the series, once. The next refresh reports it."""
+    if not observation_table(history.sparkSession, folder).notes.get("has_history"):
+        with working_copies(history.sparkSession):
+            _add_observations(dated(history), folder)
+        observation_table(history.sparkSession, folder).annotate(has_history=True)
 
 
-def refresh_lossless(daily: DataFrame, folder: str, run_date: date, max_files: int | None = None) -> LosslessSummary:
-    """Merge the unseen daily files, recompute the weeks they touch and rewrite the report.
+def refresh_lossless(daily: DataFrame, folder: str, run_date: date) -> LosslessSummary:
+    """Merge the unseen files of a stream of daily rows, recompute the weeks they touch and rewrite the report.
 
-    `max_files` bounds the size of one run; the files that landed last wait for the next. However the files are ordered,
-    grouped into runs or replayed, the result is that of one build from all of them.
+    However the files are ordered, grouped into runs or replayed, the result is that of one build from all of them. A
+    run that finds nothing new writes nothing. A state folder follows one source, as any checkpoint does.
     """
+    return _finish(daily.sparkSession, _take_unseen_files(daily, _last_landings, folder), folder, run_date)
+
+
+def refresh_from_csv(spark: SparkSession, inbox: str, folder: str, run_date: date, **options: str) -> LosslessSummary:
+    """`refresh_lossless` over a folder of daily CSV files, which a collector's rerun may save anew under their names.
+
+    A checkpoint knows only names, so those files are found by joining the folder's listing to the ledger. No other
+    file is opened twice. Options such as `maxFilesPerTrigger` bound the size of a batch.
+    """
+    batches = _take_unseen_files(follow_daily_files(spark, inbox, **options), _all_landings, folder)
+    with working_copies(spark):
+        taken = file_ledger(spark, folder).read()
+        saved_anew = materialize(list_daily_files(spark, inbox).join(taken, list(FILE_VERSION), "left_anti"))
+        if not saved_anew.isEmpty():
+            batches.append(_merge_files(read_file_versions(saved_anew, inbox), saved_anew, folder))
+    return _finish(spark, batches, folder, run_date)
+
+
+def _last_landings(daily: DataFrame) -> DataFrame:
+    return daily.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+
+
+def _all_landings(daily: DataFrame) -> DataFrame:
+    """The rows of a raw file land together, and collectors in different folders may give their files the same name."""
+    return daily.select(*FILE_VERSION).distinct()
+
+
+def _take_unseen_files(daily: DataFrame, files_of: Callable[[DataFrame], DataFrame], folder: str) -> list[_Merged]:
+    batches = []
+
+    def merge(batch: DataFrame, _: int) -> None:
+        batches.append(_merge_files(batch, files_of(batch), folder))
+
+    await_all([start_batches(daily, merge, f"{folder}/checkpoints/daily_files", interval=None)])
+    return batches
+
+
+def _merge_files(daily: DataFrame, files: DataFrame, folder: str) -> _Merged:
+    """Take in some daily rows, which are parsed once, and then enter their `files` in the ledger."""
     spark = daily.sparkSession
-    ledger, observations, series = (table(spark, folder) for table in (file_ledger, observation_table, series_table))
-    unseen = materialize(_unseen_files(daily, ledger))
-    extent = "count(*)", "date(min(first_landed_at))", "string(max(last_landed_at))"
-    unseen_count, first_day, last_landing = unseen.selectExpr(*extent).first()
-    taken_count = unseen_count if max_files is None else min(unseen_count, max_files)
-    taken = unseen if max_files is None else unseen.orderBy("first_landed_at", "file_name").limit(max_files)
-
-    if taken_count:
-        recent = daily.where(F.to_date("landed_at") >= date_literal(first_day))
-        rows = attach(recent, taken.select("file_name"), ["file_name"], "left_semi")
-        concurrently(
+    daily.persist()
+    try:
+        (count, mondays), _, entries = concurrently(
             spark,
-            lambda: observations.insert_missing(valid_rows(rows).select(*IDENTITY).distinct(), IDENTITY),
-            lambda: quarantine_bad_dates(rows, folder),
+            lambda: _add_observations(valid_rows(daily), folder),
+            lambda: quarantine_bad_dates(daily, folder),
+            lambda: materialize(files),
         )
-    weeks_updated = _catch_up(series, observations)
-    if ledger.notes.get("series_version", 0) < series.version:
-        last_data_date = series.notes["last_data_date"]
-        write_series_report(series, last_data_date and date.fromisoformat(last_data_date), run_date, folder)
-        settled = (ledger.notes.get("seen_until"), taken_count == unseen_count and last_landing)
-        ledger.append(taken, series_version=series.version, seen_until=max(filter(None, settled), default=None))
-        ledger.compact()
-
-    summary = LosslessSummary(taken_count, unseen_count - taken_count, weeks_updated)
+    finally:
+        daily.unpersist()
+    insert_missing(file_ledger(spark, folder), entries, FILE_VERSION)
+    for table in (observation_table, quarantine_table, file_ledger):
+        rewrite_crowded(table(spark, folder))
+    return _Merged(entries.select("file_name").distinct().count(), count, mondays)
+
+
+def _add_observations(rows: DataFrame, folder: str) -> tuple[int, list[date]]:
+    """Recompute the weeks to which `rows` add an observation, store those observations, and return count and weeks."""
+    stored, series = observation_table(rows.sparkSession, folder), series_table(rows.sparkSession, folder)
+    new = materialize(rows.select(*IDENTITY).distinct())
+    if stored.folders():
+        new = materialize(missing_from(stored, new, IDENTITY))
+    extent = F.count("*"), F.collect_set(week_start("price_date")), F.max("price_date").cast("string")
+    count, mondays, latest = new.agg(*extent).first()
+    if count:
+        days = days_of_weeks(mondays)
+        weeks = on_days(stored.read(stored.partitions_on(days)), days).unionByName(new)
+        last_data_date = max(latest, series.notes.get("last_data_date", latest))
+        upsert(series, weekly_medians(weeks), CELL, last_data_date=last_data_date, is_reported=False)
+        stored.append(new)
+    return count, mondays
+
+
+def _finish(spark: SparkSession, batches: Iterable[_Merged], folder: str, run_date: date) -> LosslessSummary:
+    """Rewrite the report if it is behind the series, and sum up the run."""
+    series = series_table(spark, folder)
+    if not (series.notes.get("is_reported") and FileSystem(spark).exists(f"{folder}/{REPORT_FILE}")):
+        last_data_date = series.notes.get("last_data_date")
+        with working_copies(spark):
+            write_series_report(series, last_data_date and date.fromisoformat(last_data_date), run_date, folder)
+        series.annotate(is_reported=True)
+    files, observations, mondays = zip(_Merged(0, 0, []), *batches)
+    summary = LosslessSummary(sum(files), sum(observations), len(set().union(*mondays)))
     log.info("Lossless refresh: %s", summary)
     return summary
-
-
-def _unseen_files(daily: DataFrame, ledger: Table) -> DataFrame:
-    """Only the rows that have landed since the last run that left nothing waiting, or under a new name, are read."""
-    entries = ledger.read()
-    seen_files = [name for (name,) in entries.select("file_name").distinct().collect()]
-    files = (
-        newly_landed(daily, seen_files, ledger.notes.get("seen_until"))
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.expr("sum(CAST(row_id AS decimal(20, 0))) AS row_id_total"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-        )
-    )
-    return files.join(entries, entries.columns, "left_anti")
-
-
-def _catch_up(series: Table, observations: Table) -> int:
-    """Recompute the weeks of the observations stored since the series was last written, and return their number."""
-    reflected = series.notes.get("observations_version", 0)
-    if reflected == observations.version:
-        return 0
-    added = observations.read(after_version=reflected)
-    mondays, latest = added.agg(F.collect_set(week_start("price_date")), F.max("price_date").cast("string")).first()
-    days = days_of_weeks(mondays)
-    series.upsert(
-        weekly_medians(on_days(observations.read(days), days)),
-        CELL,
-        observations_version=observations.version,
-        last_data_date=max(filter(None, (latest, series.notes.get("last_data_date"))), default=None),
-    )
-    return len(mondays)

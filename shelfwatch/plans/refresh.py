@@ -27,6 +27,7 @@ from shelfwatch.operators.daily import newly_landed, valid_rows
 from shelfwatch.operators.observations import IDENTITY, STORAGE_ORDER, latest_date
 from shelfwatch.operators.series import WeeklySeries, monthly_median_of_weeks, weekly_medians
 from shelfwatch.plans.history import CELL, quarantine_bad_dates, series_table
+from shelfwatch.plans.table_updates import upsert
 from shelfwatch.session import concurrently, materialize
 from shelfwatch.sources.filesystem import FileSystem
 from shelfwatch.sources.report_document import REPORT_FILE, read_report, report_series, write_report
@@ -121,7 +122,7 @@ def _update(daily: DataFrame, folder: str, active: Table, run_date: date) -> Ref
 
     def update_series_and_report() -> None:
         series = series_table(daily.sparkSession, folder)
-        series.upsert(final_medians(daily, steps, stored_rows), CELL)
+        upsert(series, final_medians(daily, steps, stored_rows), CELL)
         write_series_report(series, mark, run_date, folder)
 
     active_rows = final_rows(daily, steps, stored_rows)
@@ -162,13 +163,13 @@ def _take_over_report(folder: str, active: Table) -> bool:
     if not FileSystem(spark).exists(path):
         return False
     report = read_report(spark, path)
-    (mark,) = report.select("last_data_date").first()
+    mark = report.header.get("last_data_date")
     if mark is None:
         return False
     series = series_table(spark, folder)
     if not series.version:
         series.overwrite(report_series(report).withColumn("observation_count", F.lit(None).cast("bigint")))
-    active.annotate(**asdict(Progress(mark)))
+    active.annotate(**asdict(Progress(date.fromisoformat(mark))))
     return True
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.functions.dates import year_week
 from shelfwatch.operators import calendar, growth, series
 from shelfwatch.operators.frames import round_columns
+from shelfwatch.operators.levels import price_levels
 from shelfwatch.plans.exports import export_weekly_matrix
 from shelfwatch.queries.inputs import category_series
 from shelfwatch.session import scratch_folder
@@ -61,3 +62,8 @@ def product_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's price trend in euros per month, with how well a line fits, on each monthly basis."""
     return growth.trends_by_basis(tables.price_history(spark, data_dir))
+
+
+def price_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's history as periods of one price level, with the shift from each to the next."""
+    return price_levels(series.weekly_medians(tables.price_history(spark, data_dir)))

@@ -46,7 +46,7 @@ def stream_baseline_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price of every product at every merchant."""
     folder = _replay_daily_rows(spark, data_dir, offers.start_current_prices, *IDENTITY, "row_id", "promo")
-    current = offers.current_price_table(spark, folder).read()
+    current = offers.current_prices(spark, folder)
     return current.select("product_id", "merchant", "price_date", "price", "promo", "category_name", "row_id")
 
 
@@ -59,4 +59,4 @@ def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and the defects of each merchant's rows over a sliding week."""
     folder = _replay_daily_rows(spark, data_dir, monitor.start_load_monitor, "merchant", "price_date", "price")
-    return monitor.load_health_table(spark, folder).read()
+    return monitor.stored_load_health(spark, folder)

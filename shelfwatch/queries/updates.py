@@ -8,9 +8,11 @@ from shelfwatch.operators.daily import valid_rows
 from shelfwatch.operators.frames import round_columns
 from shelfwatch.operators.observations import IDENTITY
 from shelfwatch.operators.series import weekly_medians
-from shelfwatch.plans import history, lossless, refresh
-from shelfwatch.session import scratch_folder
+from shelfwatch.plans import history, lossless, reconcile, refresh
+from shelfwatch.session import concurrently, scratch_folder
 from shelfwatch.sources import tables
+from shelfwatch.sources.report_document import REPORT_FILE
+from shelfwatch.streaming.runner import land_in_turns
 
 
 def accumulate_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +45,26 @@ def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_report_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from the history, work off the daily files in two lossless runs, and return the stored series."""
+    """Start from the history, work off the daily files in several lossless runs, and return the stored series."""
     folder = scratch_folder(spark, "lossless-refresh")
-    daily = tables.daily_prices(spark, data_dir)
     lossless.add_history(tables.price_history(spark, data_dir), folder)
-    lossless.refresh_lossless(daily, folder, date.today(), max_files=daily.select("file_name").distinct().count() // 2)
-    lossless.refresh_lossless(daily, folder, date.today())
+    for inbox in land_in_turns(tables.daily_prices(spark, data_dir), "landed_at"):
+        lossless.refresh_lossless(inbox, folder, date.today())
     return history.stored_series(spark, folder)
+
+
+def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the refreshed report against a full rebuild: which published weekly medians would be revised or added."""
+    folder = scratch_folder(spark, "reconcile")
+    prices, daily = tables.price_history(spark, data_dir), tables.daily_prices(spark, data_dir)
+
+    def publish() -> None:
+        refresh.start_from_history(prices, f"{folder}/dashboard")
+        refresh.refresh_report(daily, f"{folder}/dashboard", date.today())
+
+    def merge() -> None:
+        history.store_history(prices, folder)
+        history.merge_daily_files(daily, folder)
+
+    concurrently(spark, publish, merge)
+    return reconcile.audit_report(f"{folder}/dashboard/{REPORT_FILE}", history.history_table(spark, folder).read())

@@ -81,3 +81,16 @@ REFRESH_REPORT_LOSSLESS = f"""
 WITH {DAILY}, {_HISTORY},
 kept AS ({categorised(f"(SELECT {IDENTITY} FROM history UNION SELECT {IDENTITY} FROM valid)")}), {series()}
 SELECT category, week_start, coalesce(observation_count, 0) AS observation_count, median_price FROM dense"""
+
+RECONCILE_REPORT = f"""
+WITH published AS (SELECT category, week_start, median_price AS published_median FROM ({REFRESH_REPORT})),
+merged AS ({MERGE_DAILY_INTO_HISTORY}),
+medians AS (
+    SELECT category, week_start, count(price) AS observation_count, median(price) AS median_price
+    FROM ({categorised("merged")}) GROUP BY ALL),
+rebuilt AS (SELECT *, {rounded("median_price", 2)} AS rebuilt_median FROM medians WHERE median_price IS NOT NULL)
+SELECT category, week_start, observation_count, published_median, rebuilt_median,
+       {rounded("(rebuilt_median - published_median) / nullif(published_median, 0) * 100", 1)} AS revision_pct,
+       CASE WHEN published_median IS NULL THEN 'added' WHEN published_median = rebuilt_median THEN 'same'
+            ELSE 'revised' END AS status
+FROM rebuilt LEFT JOIN published USING (category, week_start)"""

@@ -5,11 +5,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results do not depend on these settings; the library works in any session.
@@ -20,12 +23,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Jobs repeat the same small plans for every batch and report; these three cut the fixed cost of each.
+    # Jobs repeat the same small plans for every batch and report; these four cut the fixed cost of each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The scratch paths that have been made within the innermost `working_copies` block.
+_block_paths: ContextVar[list[str]] = ContextVar("block_paths")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings. Leave `master` unset under spark-submit."""
@@ -55,7 +62,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in pending]
 
 
@@ -75,13 +82,32 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared scratch space that nothing else uses."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _block_paths.get([]).append(path)
+    return path
+
+
+@contextmanager
+def working_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block what it has put into the scratch space. No DataFrame on that may outlive it."""
+    made: list[str] = []
+    token = _block_paths.set(made)
+    try:
+        yield
+    finally:
+        _block_paths.reset(token)
+        files = FileSystem(spark)
+        for path in made:
+            files.remove(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared scratch space, where they outlive any executor."""
     scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _block_paths.get(None)) is not None:
+        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def materialize_columns(rows: DataFrame) -> DataFrame:

@@ -30,3 +30,12 @@ MEDIAN_GROUP_VALUES = Limit("spark.shelfwatch.median.groupValues", 2_000_000)
 
 # A group of raw rows that is larger than this is split into segments before a window runs over it.
 WINDOW_GROUP_ROWS = Limit("spark.shelfwatch.window.groupRows", 500_000)
+
+# How many hash buckets a new table of snapshots or offers gets. A table keeps the number that it started with.
+TABLE_BUCKETS = Limit("spark.shelfwatch.table.buckets", 8)
+
+# A price document with more products than this is cut into slices that several tasks enrich.
+SLICE_PRODUCTS = Limit("spark.shelfwatch.feed.sliceProducts", 5_000)
+
+# An archived CSV file that is larger than this is read line by line, in as many tasks as Spark splits it into.
+WHOLE_FILE_BYTES = Limit("spark.shelfwatch.archive.wholeFileBytes", 16 << 20)

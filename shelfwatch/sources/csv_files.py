@@ -1,7 +1,8 @@
 """CSV tables on disk, in a dialect in which any text survives the trip."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from shelfwatch.functions.dates import require_iso_date
@@ -30,10 +31,10 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.toDF(*_header(rows.columns)).write.format("csv").options(**WRITE_OPTIONS)
 
 
-def read_csv(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+def read_csv(reader: DataFrameReader | DataStreamReader, folders: list[str] | str, schema: StructType) -> DataFrame:
     """The rows that `csv_writer` wrote with this schema."""
     as_written = StructType([StructField(name, field.dataType) for name, field in zip(_header(schema.names), schema)])
-    return spark.read.load(folders, "csv", as_written, **READ_OPTIONS).toDF(*schema.names)
+    return reader.load(folders, "csv", as_written, **READ_OPTIONS).toDF(*schema.names)
 
 
 def read_merged_prices(spark: SparkSession, path: str, **options: str) -> DataFrame:

@@ -37,10 +37,10 @@ class FileSystem:
         names = (status.getPath().getName() for status in system.listStatus(located))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def size(self, folder: str) -> int:
-        """The bytes of all files under a folder."""
-        system, located = self._locate(folder)
-        return system.getContentSummary(located).getLength()
+    def remove(self, path: str) -> None:
+        """Remove a file or folder that this run has made itself. One that is gone already is no error."""
+        system, located = self._locate(path)
+        system.delete(located, True)
 
     def open(self, path: str) -> closing:
         """A file's Java input stream, for use in a `with` block."""
@@ -61,9 +61,13 @@ class FileSystem:
         folder, separator, name = path.rpartition("/")
         draft = f"{folder}{separator}_{name}.{uuid.uuid4().hex}"
         system, located = self._locate(draft)
-        with closing(system.create(located, False)) as stream:
-            yield OutputFile(self, stream)
-        self.rename(draft, path, replace)
+        try:
+            with closing(system.create(located, False)) as stream:
+                yield OutputFile(self, stream)
+            self.rename(draft, path, replace)
+        except Exception:
+            self.remove(draft)
+            raise
 
     def rename(self, source: str, target: str, replace: bool = False) -> None:
         """Give a file or folder a new name. Without `replace`, that name must be free."""

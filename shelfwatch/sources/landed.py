@@ -5,30 +5,46 @@ Any job that takes one of the tables therefore also runs straight on folders of
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfwatch.functions.dates import utc_time
+from shelfwatch.operators.frames import attach
 from shelfwatch.sources.archive import price_records
 from shelfwatch.sources.tables import OBSERVATION_COLUMNS
 
+DAILY_FILES = "data_*.csv"
+
+# A daily file that is saved anew keeps its name, but not its landing time.
+FILE_VERSION = ("file_name", "landed_at")
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def follow_folder(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A stream reader of all files under a folder. By default Spark would pass over those a week behind the newest."""
+    return spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d", **options)
+
 
 def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
-def _location(uri: str) -> list[Column]:
+def file_location(uri: str) -> list[Column]:
+    """The `path`, `folder` and `file_name` that a file's URI stands for."""
     path = F.expr(f"url_decode(replace(regexp_replace({uri}, ':/+', ':/'), '+', '%2B'))")
     folder, file_name = F.regexp_replace(path, "/[^/]*$", ""), F.substring_index(path, "/", -1)
     return [path.alias("path"), folder.alias("folder"), file_name.alias("file_name")]
 
 
 def _contents(scan: DataFrame) -> DataFrame:
-    """One row per file that is not empty: its `path`, `folder`, `file_name`, `landed_at` in UTC, and `body`.
+    """One row per file that is not empty: its `path`, `folder`, `file_name`, `size`, `landed_at` in UTC and `body`.
 
     A file that fails a filter on any of these but its body is not opened.
     """
     landed_at = utc_time("_metadata.file_modification_time").alias("landed_at")
+    size = F.col("_metadata.file_size").alias("size")
     body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
-    return scan.select(*_location("_metadata.file_path"), landed_at, body)
+    return scan.select(*file_location("_metadata.file_path"), size, landed_at, body)
 
 
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -39,8 +55,8 @@ def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     # taken from the listing that Spark holds for the scan anyway.
     uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     as_table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    listed = DataFrame(as_table, spark).select(*_location("value"))
-    empty = listed.join(files, "path", "left_anti").withColumn("landed_at", F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    listed = DataFrame(as_table, spark).select(*file_location("value"))
+    empty = listed.join(files, "path", "left_anti").selectExpr("*", "0L AS size", "TIMESTAMP_NTZ '1970' AS landed_at")
     return files.unionByName(empty, allowMissingColumns=True)
 
 
@@ -52,14 +68,37 @@ def read_fetches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The `*.csv` files of an archive folder and its subfolders."""
-    return _whole_files(spark, folder, "*.csv").selectExpr("xxhash64(path) AS file_id", "folder", "file_name", "body")
+    """The `*.csv` files of an archive folder and its subfolders, each as one row with its `size` in bytes."""
+    files = _whole_files(spark, folder, "*.csv")
+    return files.selectExpr("xxhash64(path) AS file_id", "folder", "file_name", "size", "body")
 
 
 def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the readable `data_*.csv` files. `row_id` is a hash of the path followed by the record's number."""
-    files = _contents(_scan(spark, folder, "data_*.csv")).withColumn("file_id", F.xxhash64("path", "landed_at"))
-    records = price_records(files).where("record IS NOT NULL")
+    return _daily_rows(_contents(_scan(spark, folder, DAILY_FILES)))
+
+
+def follow_daily_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """`read_daily_files` as a stream, which opens each path once."""
+    reader = follow_folder(spark, pathGlobFilter=DAILY_FILES, **options)
+    return _daily_rows(_contents(reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA)))
+
+
+def list_daily_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct `FILE_VERSION`s of the daily files. No file is opened."""
+    return _contents(_scan(spark, folder, DAILY_FILES)).select(*FILE_VERSION).distinct()
+
+
+def read_file_versions(versions: DataFrame, folder: str) -> DataFrame:
+    """`read_daily_files` for some of `list_daily_files`. Files that landed before or after all these are not opened."""
+    first, last = versions.selectExpr("string(min(landed_at))", "string(max(landed_at))").first()
+    landed_then = F.col("landed_at").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    files = _contents(_scan(versions.sparkSession, folder, DAILY_FILES)).where(landed_then)
+    return _daily_rows(attach(files, versions, FILE_VERSION, "left_semi"))
+
+
+def _daily_rows(files: DataFrame) -> DataFrame:
+    records = price_records(files.withColumn("file_id", F.xxhash64("path", "landed_at"))).where("record IS NOT NULL")
     return records.selectExpr(
         "shiftleft(file_id, 28) | record_number AS row_id", "file_name", "landed_at", *OBSERVATION_COLUMNS
     )

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from shelfwatch.session import materialize, scratch_folder
 from shelfwatch.sources.filesystem import FileSystem
 
 REPORT_FILE = "report.json"
-ENTRY_SEPARATOR = ","
 
-REPORT_SCHEMA = """
+# A document has its header on the first line, which opens the list of categories, and then one line per category.
+HEADER_END, ENTRY_SEPARATOR, DOCUMENT_END = '"categories": [', ",", "]}"
+
+HEADER_SCHEMA = """
     weeks array<string>, week_start_dates array<date>, all_weeks array<string>, all_week_start_dates array<date>,
     last_updated date, last_data_date date, last_week string, prev_week string, last_year_week string,
     baseline_period string, baseline_weeks_count int,
@@ -25,10 +28,18 @@ REPORT_SCHEMA = """
         top5_yoy array<struct<name string, pct_change double, current_median double, last_year_median double>>,
         wow_summary struct<increase bigint, decrease bigint, unchanged bigint>,
         top5_zscore array<struct<name string, zscore double, wow_pct double, current_median double,
-            prev_median double>>>,
-    categories array<struct<name string, weekly_median array<double>, pct_from_baseline array<double>,
-        stats struct<cagr double, slope_per_month double, r_squared double, direction string,
-            pct_from_baseline double, pct_typical double, zscore double, wow_latest double>>>"""
+            prev_median double>>>"""
+ENTRY_SCHEMA = """
+    name string, weekly_median array<double>, pct_from_baseline array<double>,
+    stats struct<cagr double, slope_per_month double, r_squared double, direction string,
+        pct_from_baseline double, pct_typical double, zscore double, wow_latest double>"""
+
+
+class Report(NamedTuple):
+    """A report that was read: its `header` as JSON values, and a row per category."""
+
+    header: dict
+    categories: DataFrame
 
 
 def write_report(
@@ -72,28 +83,52 @@ def _write_document(header: dict, categories: DataFrame, path: str) -> None:
 
     fields = json.dumps(header, default=date.isoformat, ensure_ascii=False).removesuffix("}")
     with files.create(path, replace=True) as document:
-        document.write(f'{fields}, "categories": [\n')
+        document.write(f"{fields}, {HEADER_END}\n")
         copied = 0
         for name in files.names(folder):
             copied += document.copy_from(f"{folder}/{name}", skip_bytes=0 if copied else len(ENTRY_SEPARATOR))
-        document.write("]}\n")
+        document.write(f"{DOCUMENT_END}\n")
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """The report as one nested row. A damaged document is an error."""
-    return spark.read.json(path, schema=REPORT_SCHEMA, multiLine=True, mode="FAILFAST")
+def read_report(spark: SparkSession, path: str) -> Report:
+    """The report at `path`. A damaged document is an error.
 
-
-def report_statistics(report: DataFrame) -> DataFrame:
+    One that `write_report` has laid out is split at its lines, so many tasks parse its categories and none holds them
+    all. A report in any other layout, such as one that was indented, can only be parsed whole.
+    """
+    lines, line = spark.read.text(path, lineSep="\n"), F.col("value")
+    is_header = line.startswith('{"') & line.endswith(HEADER_END)
+    is_entry = line.rlike(rf'\A{ENTRY_SEPARATOR}?\{{"name":') & line.endswith("}")
+    counts = F.count_if(is_header), F.count_if(line == DOCUMENT_END), F.count_if(~is_entry)
+    *layout, opening = lines.agg(*counts, F.max(F.when(is_header, line))).first()
+    if layout == [1, 1, 2]:
+        header = json.loads(opening + DOCUMENT_END)
+        entry = F.from_json(F.ltrim(line, F.lit(ENTRY_SEPARATOR)), ENTRY_SCHEMA, {"mode": "FAILFAST"})
+        del header["categories"]
+        return Report(header, lines.where(is_entry).select(F.inline(F.array(entry))))
+
+    schema = f"{HEADER_SCHEMA}, categories array<struct<{ENTRY_SCHEMA}>>"
+    whole = spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
+    header = whole.drop("categories").select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()
+    if header is None:
+        raise ValueError(f"{path} holds no report")
+    return Report(json.loads(header[0]), whole.selectExpr("inline(categories)"))
+
+
+def report_statistics(report: Report) -> DataFrame:
     """One row per category of a report: how many weeks have a price, and its eight statistics."""
-    return report.selectExpr("inline(categories)").selectExpr(
+    return report.categories.selectExpr(
         "name AS category", "CAST(array_size(array_compact(weekly_median)) AS bigint) AS weeks_priced", "stats.*"
     )
 
 
-def report_series(report: DataFrame) -> DataFrame:
+def report_series(report: Report) -> DataFrame:
     """The gapless weekly series that a report holds, with medians in cents."""
+    axes = {
+        name: F.from_json(F.lit(json.dumps(report.header.get(name, []))), f"array<{kind}>")
+        for name, kind in (("all_week_start_dates", "date"), ("all_weeks", "string"))
+    }
     cells = "arrays_zip(all_week_start_dates, all_weeks, weekly_median)"
-    return report.selectExpr("all_week_start_dates", "all_weeks", "inline(categories)").selectExpr(
+    return report.categories.withColumns(axes).selectExpr(
         "name AS category", f"inline({cells}) AS (week_start, year_week, median_price)"
     )

@@ -1,38 +1,35 @@
-"""Stored tables whose every change takes effect completely or not at all.
+"""Stored tables: ordinary partitioned Parquet or CSV, and a commit marker that names the folders to read.
 
-Overwriting partitions in place loses rows if a job stops halfway. Here each write goes to a new folder, and a small
-numbered file in `versions/` then lists the folders that make up the table. Readers see only listed folders, so an
-unfinished write is never read, and a DataFrame taken before a change stays valid. Nothing is ever deleted: data
-folders that the latest version does not list are left to the storage's retention rules. A table has one writer.
+Overwriting in place loses rows if a job stops halfway. So Spark writes each change to a new folder, and a new marker
+then makes it count. A table has one writer.
+
+A run removes the folders that it has written itself once they are superseded. It never touches those of other runs:
+`unused_paths` lists them for the storage's retention rules.
 """
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import date
-from itertools import groupby
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfwatch.functions.dates import utc_time
-from shelfwatch.operators.frames import attach
-from shelfwatch.session import materialize
+from shelfwatch.settings import TABLE_BUCKETS
 from shelfwatch.sources import csv_files
 from shelfwatch.sources.filesystem import FileSystem
 
-# A partition is named by this many leading characters of an ISO date.
+# The partition columns. A period is named by this many leading characters of an ISO date.
+WRITE, PERIOD, BUCKET = "stored_write", "stored_period", "stored_bucket"
 PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
-PARTITION_COLUMN = "stored_period"
 UNDATED = "undated"
 
-FILE_METADATA = "struct<file_path: string, file_modification_time: timestamp>"
-
-# `compact` leaves a partition alone until it has more folders than this.
-MAX_FOLDERS = 8
+# By table, the folders and markers that this run has made. Nothing else is ever removed.
+_own_paths: defaultdict[str, set[str]] = defaultdict(set)
 
 
 def quoted(name: str) -> str:
@@ -41,10 +38,9 @@ def quoted(name: str) -> str:
 
 
 class Table:
-    """A Parquet or CSV table, optionally partitioned by the year, month or day of `date_column` and kept in order.
+    """A table, optionally partitioned by the period of `date_column` and by a hash of `bucket_by`, and kept in order.
 
     Every change can carry `notes`: small JSON values, such as a progress mark, that are committed with the rows.
-    Writes are shuffled into files of even size.
     """
 
     def __init__(
@@ -55,6 +51,7 @@ class Table:
         *,
         date_column: str | None = None,
         period: Literal["year", "month", "day"] = "month",
+        bucket_by: Sequence[str] = (),
         order_by: Sequence[str] = (),
         file_format: Literal["parquet", "csv"] = "parquet",
     ) -> None:
@@ -63,197 +60,161 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.date_column = date_column
         self.period = period
+        self.bucket_by = tuple(bucket_by)
         self.order_by = tuple(order_by)
         self.file_format = file_format
+        self._levels = [name for name, is_used in ((PERIOD, date_column), (BUCKET, bucket_by)) if is_used]
         self._files = FileSystem(spark)
-        self._state = {"version": 0, "folders": [], "notes": {}}
-        if latest := self._latest_version():
-            self._state = json.loads(self._files.read_text(self._version_file(latest)))
+        unwritten = {"version": 0, "buckets": TABLE_BUCKETS.value(spark), "folders": [], "notes": {}}
+        self._marker = _latest_marker(self._files, path) or unwritten
 
     @property
     def version(self) -> int:
         """The number of changes so far; 0 for a table that was never written."""
-        return self._state["version"]
+        return self._marker["version"]
 
     @property
     def notes(self) -> dict:
         """The latest value of every note."""
-        return dict(self._state["notes"])
-
-    def folders(self, days: Iterable[date | None] | None = None, after_version: int = 0) -> list[str]:
-        """The data folders in date order: all, or those that can hold `days`, or those written `after_version`."""
-        periods = None if days is None else self._periods(days)
-        return [
-            f"{self.path}/{folder['path']}"
-            for folder in self._state["folders"]
-            if folder["version"] > after_version and (periods is None or folder["period"] in periods)
-        ]
-
-    def read(self, days: Iterable[date | None] | None = None, after_version: int = 0) -> DataFrame:
-        """The rows of the chosen `folders`."""
-        return self._combine(self._read_folders(self.folders(days, after_version)))
+        return dict(self._marker["notes"])
+
+    def folders(self) -> list[str]:
+        """The paths of the data folders, in date order."""
+        return _data_folders(self.path, self._marker)
+
+    def partitions(self) -> list[str]:
+        """The partition of each data folder. It is named by its place within a write, as in `/stored_period=2025`."""
+        return [partition for partition, _ in self._marker["folders"]]
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that these rows belong to."""
+        return [name for (name,) in self._placed(rows).selectExpr(self._partition_name).distinct().collect()]
+
+    def partitions_on(self, days: Iterable[date | None]) -> list[str]:
+        """The stored partitions that can hold rows of these days."""
+        periods = {day.isoformat()[: PERIOD_LENGTHS[self.period]] if day else UNDATED for day in days}
+        starts = tuple(f"/{PERIOD}={period}" for period in periods) if self.date_column else ""
+        return sorted({name for name in self.partitions() if name.startswith(starts)})
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, to which Spark prunes the scan."""
+        rows = self.read_with_origin()
+        if partitions is not None:
+            names = ", ".join(f"'{name}'" for name in partitions)
+            rows = rows.where(f"{self._partition_name} IN ({names})" if partitions else "false")
+        return rows.select(*map(quoted, self.schema.names))
 
     def read_with_origin(self) -> DataFrame:
-        """All rows with their `stored_period` and the UTC time `written_at`. A filter on these skips whole files."""
-        origin = F.col("_metadata") if self.folders() else F.lit(None).cast(FILE_METADATA)
-        period = F.regexp_extract(origin["file_path"], f"{PARTITION_COLUMN}=([^/]*)/[^/]*$", 1)
-        written_at = utc_time(origin["file_modification_time"])
-        return self.read().withColumns({PARTITION_COLUMN: period, "written_at": written_at})
+        """All rows with their partition columns and the UTC time `written_at`. A filter on these skips whole files."""
+        schema = StructType([*self.schema, *(StructField(name, StringType()) for name in (WRITE, *self._levels))])
+        if not self.folders():
+            nothing = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
+            return nothing.selectExpr("row.*", "CAST(NULL AS timestamp_ntz) AS written_at").limit(0)
+        reader = self.spark.read.option("basePath", f"{self.path}/data")
+        if self.file_format == "csv":
+            rows = csv_files.read_csv(reader, self.folders(), schema)
+        else:
+            rows = reader.load(self.folders(), "parquet", schema)
+        return rows.withColumn("written_at", utc_time("_metadata.file_modification_time"))
 
     def annotate(self, **notes) -> None:
         """Commit notes and leave the rows as they are."""
-        self._commit(self._state["folders"], notes)
+        self._commit(self._marker["folders"], notes)
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows."""
-        self._commit(self._state["folders"] + self._write(rows), notes)
+    def append(self, rows: DataFrame, dropping: Iterable[str] = (), **notes) -> None:
+        """Add rows, and in the same change drop what some partitions held before."""
+        dropped = set(dropping)
+        kept = [folder for folder in self._marker["folders"] if folder[0] not in dropped]
+        self._commit(kept + self._write(rows), notes)
 
     def overwrite(self, rows: DataFrame, **notes) -> None:
         """Make `rows` the whole table."""
-        self._commit(self._write(rows), notes)
+        self.append(rows, self.partitions(), **notes)
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
-        """Add the rows whose `keys` the table lacks, nulls being equal. Doing so again adds nothing.
+    def remove_superseded(self, sparing: Iterable[str] = ()) -> None:
+        """Remove what this run has written and the table no longer needs.
 
-        Only the stored rows of the incoming dates are compared, and no stored file is rewritten.
-        """
-        if self.folders():
-            rows = materialize(rows.select(*self.schema.names))
-            rows = _without(rows, self._read_days(self._days(rows)).select(*keys).distinct())
-        self.append(rows, **notes)
-
-    def replace(self, outdated: DataFrame, rows: DataFrame, **notes) -> None:
-        """Swap the stored rows that match a row of `outdated` for `rows`. Untouched partitions are not rewritten."""
-        days = self._days(outdated) if self.folders() else []
-        if self.folders(days):
-            rows = _without(self.read(days), outdated).unionByName(rows.select(*self.schema.names))
-        self.rewrite(days, rows, **notes)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
-        """Insert rows, replacing the stored ones with the same `keys`. Doing so again changes nothing."""
-        rows = materialize(rows) if self.folders() else rows
-        self.replace(rows.select(*keys), rows, **notes)
-
-    def compact(self) -> None:
-        """Merge the small folders of partitions in which frequent appends have left more than `MAX_FOLDERS`.
-
-        A large folder is rewritten only once the smaller ones together have caught up with it.
+        Every change does so, sparing the folders of the state before it, so that a read which is under way can finish.
         """
-        merged = []
-        for _, group in groupby(self._state["folders"], lambda folder: folder["period"]):
-            paths = [f"{self.path}/{folder['path']}" for folder in group]
-            total = 0
-            for place, (size, path) in enumerate(self._by_size(paths) if len(paths) > MAX_FOLDERS else ()):
-                if place <= len(paths) - MAX_FOLDERS or size <= total:
-                    merged.append(path)
-                    total += size
-        if merged:
-            kept = [folder for folder in self._state["folders"] if f"{self.path}/{folder['path']}" not in merged]
-            self._commit(kept + self._write(self._combine(self._read_folders(merged))), {})
-
-    def rewrite(self, days: Sequence[date | None], rows: DataFrame, **notes) -> None:
-        """Drop the partitions of `days` and add `rows`, in one change."""
-        periods = self._periods(days)
-        untouched = [folder for folder in self._state["folders"] if folder["period"] not in periods]
-        self._commit(untouched + self._write(rows), notes)
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _version_file(self, version: int) -> str:
-        return f"{self.path}/versions/{version:010d}.json"
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so the last is found by doubling and bisecting, without listing them all."""
-        absent = 1
-        while self._files.exists(self._version_file(absent)):
-            absent *= 2
-        unknown = range(absent // 2 + 1, absent)
-        return absent // 2 + bisect_left(unknown, True, key=lambda n: not self._files.exists(self._version_file(n)))
-
-    def _by_size(self, folders: Sequence[str]) -> list[tuple[int, str]]:
-        return sorted((self._files.size(folder), folder) for folder in folders)
-
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
-        if self.file_format == "csv":
-            return csv_files.read_csv(self.spark, folders, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _days(self, rows: DataFrame) -> list[date | None]:
-        if self.date_column is None:
-            return [None]
-        return [day for (day,) in rows.select(F.to_date(self.date_column)).distinct().collect()]
+        needed = _needed_paths(self.path, _latest_marker(self._files, self.path) or self._marker, sparing)
+        for path in sorted(_own_paths[self.path] - needed):
+            self._files.remove(path)
+            _own_paths[self.path].remove(path)
 
-    def _read_days(self, days: Sequence[date | None]) -> DataFrame:
-        if self.date_column is None:
-            return self.read()
-        day = F.to_date(self.date_column)
-        return self.read(days).where(day.isin([*filter(None, days)]) | day.isNull())
+    @property
+    def _partition_name(self) -> str:
+        return " || ".join(f"'/{name}=' || {name}" for name in self._levels) or "''"
 
-    def _periods(self, days: Iterable[date | None]) -> set[str]:
-        length = PERIOD_LENGTHS[self.period]
-        return {day.isoformat()[:length] if day and self.date_column else UNDATED for day in days}
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        places: dict[str, Column] = {}
+        if self.date_column:
+            period = F.substring(F.col(self.date_column).cast("string"), 1, PERIOD_LENGTHS[self.period])
+            places[PERIOD] = F.coalesce(period, F.lit(UNDATED))
+        if self.bucket_by:
+            places[BUCKET] = F.pmod(F.xxhash64(*self.bucket_by), F.lit(self._marker["buckets"])).cast("string")
+        return rows.withColumns(places)
 
-    def _write(self, rows: DataFrame) -> list[dict]:
+    def _write(self, rows: DataFrame) -> list[list[str]]:
         """Write rows to a new folder. A hot partition or sort key is split over tasks, by rebalancing or by a hash."""
-        version = self.version + 1
-        folder = f"data/{version:06d}-{uuid.uuid4().hex[:12]}"
         columns = [quoted(name) for name in self.schema.names]
-        rows = rows.select(*columns)
-        partitions = [PARTITION_COLUMN] if self.date_column else []
-        if partitions:
-            period = F.substring(F.col(self.date_column).cast("string"), 1, PERIOD_LENGTHS[self.period])
-            rows = rows.withColumn(PARTITION_COLUMN, F.coalesce(period, F.lit(UNDATED)))
+        rows = self._placed(rows.select(*columns))
         if self.order_by:
-            rows = rows.orderBy(*partitions, *self.order_by, F.xxhash64(*columns))
+            rows = rows.orderBy(*self._levels, *self.order_by, F.xxhash64(*columns))
         else:
-            rows = rows.hint("rebalance", *partitions)
+            rows = rows.hint("rebalance", *self._levels)
+        write = f"{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/data/{WRITE}={write}"
+        _own_paths[self.path].add(folder)
         writer = csv_files.csv_writer(rows) if self.file_format == "csv" else rows.write.format("parquet")
-        writer.save(f"{self.path}/{folder}", partitionBy=partitions or None)
-
-        if not partitions:
-            return [{"path": folder, "period": UNDATED, "version": version}]
-        return [
-            {"path": f"{folder}/{name}", "period": name.partition("=")[2], "version": version}
-            for name in self._files.names(f"{self.path}/{folder}")
-        ]
-
-    def _commit(self, folders: list[dict], notes: dict) -> None:
-        state = {
-            "version": self.version + 1,
-            "folders": sorted(folders, key=lambda folder: (folder["period"], folder["version"])),
-            "notes": {**self.notes, **notes},
-        }
-        text = json.dumps(state, default=date.isoformat, ensure_ascii=False)
-        with self._files.create(self._version_file(state["version"])) as file:
+        writer.save(folder, partitionBy=self._levels or None)
+
+        partitions = [""]
+        for _ in self._levels:
+            partitions = [f"{above}/{name}" for above in partitions for name in self._files.names(folder + above)]
+        _own_paths[self.path].update(folder + partition for partition in partitions)
+        return [[partition, write] for partition in partitions]
+
+    def _commit(self, folders: list[list[str]], notes: dict) -> None:
+        marker = {**self._marker, "version": self.version + 1, "folders": sorted(folders), "notes": self.notes | notes}
+        text, before = json.dumps(marker, default=date.isoformat, ensure_ascii=False), self.folders()
+        if (_latest_marker(self._files, self.path) or self._marker)["version"] != self.version:
+            raise FileExistsError(f"Another writer has changed {self.path}")
+        with self._files.create(_marker_file(self.path, marker)) as file:
             file.write(text)
-        self._state = json.loads(text)
+        _own_paths[self.path].add(_marker_file(self.path, marker))
+        self._marker = json.loads(text)
+        self.remove_superseded(sparing=before)
 
 
-class CombiningTable(Table):
-    """A table that is updated by appending partial results, such as sums or maxima per key.
+def unused_paths(spark: SparkSession, table_path: str) -> list[str]:
+    """The folders and markers that a table no longer needs. While a job runs, that includes its unfinished writes."""
+    files = FileSystem(spark)
+    if (marker := _latest_marker(files, table_path)) is None:
+        raise FileNotFoundError(f"{table_path} holds no table")
+    needed = _needed_paths(table_path, marker)
+    leaves = {_marker_file(table_path, marker), *_data_folders(table_path, marker)}
+    parents = {f"{table_path}/commits", *needed} - leaves
+    return sorted({f"{parent}/{name}" for parent in parents for name in files.names(parent)} - needed)
 
-    `combine` merges them when the table is read or compacted, so an update costs only as much as its own rows.
-    """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame], **layout: str
-    ) -> None:
-        super().__init__(spark, path, schema, **layout)
-        self.combine = combine
+def _latest_marker(files: FileSystem, table_path: str) -> dict | None:
+    names = files.names(f"{table_path}/commits")
+    return json.loads(files.read_text(f"{table_path}/commits/{names[-1]}")) if names else None
+
+
+def _marker_file(table_path: str, marker: dict) -> str:
+    return f"{table_path}/commits/{marker['version']:010d}.json"
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The combined rows of some distinct keys. The other rows are dropped as they are scanned."""
-        stored = self._read_folders(self.folders())
-        return self.combine(attach(stored, keys, keys.columns, "left_semi") if self.folders() else stored)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows)
+def _data_folders(table_path: str, marker: dict) -> list[str]:
+    return [f"{table_path}/data/{WRITE}={write}{partition}" for partition, write in marker["folders"]]
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of `keys` in its columns, nulls being equal."""
-    matches = " AND ".join(f"kept.{name} <=> other.{name}" for name in keys.columns)
-    return rows.alias("kept").join(keys.alias("other"), F.expr(matches), "left_anti")
+def _needed_paths(table_path: str, marker: dict, further_folders: Iterable[str] = ()) -> set[str]:
+    """A marker, its data folders, and the folders that lead to them."""
+    needed = {f"{table_path}/data", _marker_file(table_path, marker)}
+    for folder in (*_data_folders(table_path, marker), *further_folders):
+        while folder not in needed:
+            needed.add(folder)
+            folder = folder.rpartition("/")[0]
+    return needed

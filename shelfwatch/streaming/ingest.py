@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.operators.observations import IDENTITY
 from shelfwatch.plans.history import observation_table
 from shelfwatch.plans.ingest import PRICE_FEED
+from shelfwatch.plans.table_updates import insert_missing, rewrite_crowded
 from shelfwatch.session import concurrently, materialize
 from shelfwatch.sources.fetches import unreadable
 from shelfwatch.sources.store import Table
@@ -27,15 +28,15 @@ def start_price_ingest(fetches: DataFrame, folder: str, interval: str | None = N
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        documents, stored = PRICE_FEED.documents(batch), observation_table(spark, folder)
+        (documents, _), stored = PRICE_FEED.documents(batch), observation_table(spark, folder)
         failures, rows = unreadable(documents), materialize(PRICE_FEED.flatten(documents))
         observations = rows.where("price_date IS NOT NULL").select(*IDENTITY).distinct()
         concurrently(
             spark,
-            lambda: stored.insert_missing(observations, IDENTITY, batch_id=batch_id),
+            lambda: insert_missing(stored, observations, IDENTITY, batch_id=batch_id),
             lambda: append_once(PRICE_FEED.quarantine(spark, folder), failures, batch_id),
             lambda: append_once(undated_row_table(spark, folder), rows.where("price_date IS NULL"), batch_id),
         )
-        stored.compact()
+        rewrite_crowded(stored)
 
     return [start_batches(fetches, ingest, f"{folder}/checkpoints/price_ingest", interval)]

@@ -14,6 +14,7 @@ from shelfwatch.operators.medians import tally_median
 from shelfwatch.operators.observations import IDENTITY, on_days, price_tally
 from shelfwatch.operators.series import weekly_medians
 from shelfwatch.plans.history import CELL, observation_table, quarantine_table, series_table
+from shelfwatch.plans.table_updates import missing_from, rewrite_crowded, upsert
 from shelfwatch.session import concurrently, materialize
 from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import IDENTITY_SCHEMA
@@ -63,38 +64,50 @@ def start_weekly_medians(
 ) -> list[StreamingQuery]:
     """Upsert weekly medians into `series_table`, and append the rows that cannot count to `quarantine_table`.
 
-    Each batch is read once, and recomputes only the weeks that it has rows for. Time follows the landing of rows, so a
-    far-off price date closes nothing. The state is committed last, and the steps before it can be repeated.
+    Each batch is read once. It appends to the state only the observations that are new, and recomputes only the weeks
+    that gain one. Time follows the landing of rows, so a far-off price date closes nothing. A week that closes leaves
+    the state, and its files go at once if this run wrote them. The state is committed last, and the steps before it
+    can be repeated.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = open_week_table(spark, folder)
-        if has_batch(state, batch_id):
-            return
-        before = state.notes.get("today") and date.fromisoformat(state.notes["today"])
-        rows = materialize(sort_out(batch, before, grace_days))
-        latest_day = F.greatest(F.max("landing_day"), date_literal(before))
-        touched, today = rows.agg(F.expr("collect_set(IF(aside IS NULL, week_start, NULL))"), latest_day).first()
-
-        observations = rows.where("aside IS NULL").select(*state.schema.names)
-        if state.folders(touched):
-            observations = observations.unionByName(state.read(touched)).distinct()
-        set_aside = rows.where("aside IS NOT NULL").select("aside.*")
-        concurrently(
-            spark,
-            lambda: series_table(spark, folder).upsert(weekly_medians(observations), CELL, batch_id=batch_id),
-            lambda: append_once(quarantine_table(spark, folder), set_aside, batch_id),
-        )
-
-        weeks = {*touched, *map(date.fromisoformat, state.notes.get("weeks", ()))}
-        still_open = sorted(monday for monday in weeks if (today - monday).days < 7 + grace_days)
-        kept = observations.where(F.col("week_start").isin(still_open))
-        state.rewrite([*touched, *weeks.difference(still_open)], kept, batch_id=batch_id, today=today, weeks=still_open)
+        state = open_week_table(batch.sparkSession, folder)
+        if not has_batch(state, batch_id):
+            _take_batch(batch, batch_id, state, folder, grace_days)
+        rewrite_crowded(state)
+        state.remove_superseded()
 
     return [start_batches(daily, update, f"{folder}/checkpoints/open_weeks", interval)]
 
 
+def _take_batch(batch: DataFrame, batch_id: int, state: Table, folder: str, grace_days: int) -> None:
+    spark = batch.sparkSession
+    before = state.notes.get("today") and date.fromisoformat(state.notes["today"])
+    rows = materialize(sort_out(batch, before, grace_days))
+
+    def update_series() -> tuple[DataFrame, list[date]]:
+        new = rows.where("aside IS NULL").select(*state.schema.names)
+        if state.folders():
+            new = materialize(missing_from(state, new, IDENTITY))
+        (gaining,) = new.agg(F.collect_set("week_start")).first()
+        if gaining:
+            weeks = state.read(state.partitions_on(gaining)).unionByName(new)
+            upsert(series_table(spark, folder), weekly_medians(weeks), CELL, batch_id=batch_id)
+        return new, gaining
+
+    set_aside = rows.where("aside IS NOT NULL").select("aside.*")
+    (new, gaining), (today,), _ = concurrently(
+        spark,
+        update_series,
+        rows.agg(F.greatest(F.max("landing_day"), date_literal(before))).first,
+        lambda: append_once(quarantine_table(spark, folder), set_aside, batch_id),
+    )
+    weeks = {*gaining, *map(date.fromisoformat, state.notes.get("weeks", ()))}
+    still_open = sorted(monday for monday in weeks if (today - monday).days < 7 + grace_days)
+    kept, closed = new.where(F.col("week_start").isin(still_open)), state.partitions_on(weeks.difference(still_open))
+    state.append(kept, dropping=closed, batch_id=batch_id, today=today, weeks=still_open)
+
+
 def daily_change_table(spark: SparkSession, folder: str) -> Table:
     """Each category's median per day, against its baseline."""
     return Table(spark, f"{folder}/daily_changes", DAILY_CHANGE_SCHEMA, date_column="price_date", period="year")
@@ -109,17 +122,18 @@ def start_baseline_changes(
     each batch recomputes only the days that it has rows for.
     """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch.distinct())
         observations = observation_table(rows.sparkSession, folder)
-        observations.insert_missing(rows, IDENTITY)
+        observations.append(missing_from(observations, rows, IDENTITY))
         (days,) = rows.agg(F.collect_set("price_date")).first()
-        medians = tally_median(price_tally(on_days(observations.read(days), days), DAY), DAY)
+        touched = on_days(observations.read(observations.partitions_on(days)), days)
+        medians = tally_median(price_tally(touched, DAY), DAY)
         changes = medians.join(baselines, "category", "left").withColumn(
             "pct_from_baseline", rounded(pct_change("median_price", "baseline"), 1)
         )
-        daily_change_table(rows.sparkSession, folder).upsert(changes, DAY, batch_id=batch_id)
-        observations.compact()
+        upsert(daily_change_table(rows.sparkSession, folder), changes, DAY, batch_id=batch_id)
+        rewrite_crowded(observations)
 
     priced = valid_rows(daily).where("price IS NOT NULL AND category_name IS NOT NULL").select(*IDENTITY)
-    return [start_batches(priced, upsert, f"{folder}/checkpoints/baseline_changes", interval)]
+    return [start_batches(priced, update, f"{folder}/checkpoints/baseline_changes", interval)]

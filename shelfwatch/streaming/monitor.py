@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.functions.numbers import finite
 from shelfwatch.functions.text import UNKNOWN_NAME
 from shelfwatch.operators.daily import with_parsed_dates
-from shelfwatch.sources.store import CombiningTable
+from shelfwatch.sources.store import Table
 from shelfwatch.streaming.runner import append_once, start_batches
 
 WINDOW_DAYS = 7
@@ -22,10 +22,14 @@ CELL = ("window_start", "merchant")
 COUNTS = ("row_count", "bad_date_count", "no_price_count", "stale_count")
 
 
-def load_health_table(spark: SparkSession, folder: str) -> CombiningTable:
+def load_health_table(spark: SparkSession, folder: str) -> Table:
+    """What each batch has added to the counts of each window and merchant."""
+    return Table(spark, f"{folder}/load_health", HEALTH_SCHEMA, date_column="window_start", period="year")
+
+
+def stored_load_health(spark: SparkSession, folder: str) -> DataFrame:
     """The counts of each window and merchant."""
-    path = f"{folder}/load_health"
-    return CombiningTable(spark, path, HEALTH_SCHEMA, _add_up, date_column="window_start", period="year")
+    return _add_up(load_health_table(spark, folder).read())
 
 
 def load_health(daily: DataFrame, window_days: int = WINDOW_DAYS, stale_days: int = STALE_DAYS) -> DataFrame:
@@ -50,7 +54,7 @@ def start_load_monitor(daily: DataFrame, folder: str, interval: str | None = Non
     """Add each batch's counts to `load_health_table`. Sums need no watermark, so a row counts however late it comes."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        append_once(load_health_table(batch.sparkSession, folder), load_health(batch), batch_id)
+        append_once(load_health_table(batch.sparkSession, folder), load_health(batch), batch_id, _add_up)
 
     return [start_batches(daily, add, f"{folder}/checkpoints/load_counts", interval)]
 

@@ -3,7 +3,7 @@
 An offer's current row is the greatest by price date, landing time and row id. Taking a maximum can be split up and
 repeated freely, so neither arrival order, batch boundaries nor a retried batch change it. The state is a table, not a
 per-key state store, so a batch is reduced before its shuffle and a very busy offer is no hot spot. A batch only
-appends its own winners, which are merged with the stored ones now and then.
+appends its own winners, and reads at most the buckets of its own offers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.numbers import pct_change, rounded
 from shelfwatch.operators.daily import ARRIVAL, valid_rows
+from shelfwatch.operators.frames import attach
 from shelfwatch.operators.observations import OFFER, positively_priced
 from shelfwatch.operators.scans import running_max_before
 from shelfwatch.session import materialize
-from shelfwatch.sources.store import CombiningTable, Table
+from shelfwatch.sources.store import Table
 from shelfwatch.streaming.runner import append_once, start_batches
 
 # Of two rows of an offer, the one that is greater in these columns is the more current.
@@ -30,9 +31,18 @@ EVENT_SCHEMA = """
     old_price double, new_price double, pct_change double"""
 
 
-def current_price_table(spark: SparkSession, folder: str) -> CombiningTable:
-    """The current row of every offer."""
-    return CombiningTable(spark, f"{folder}/current_prices", CURRENT_SCHEMA, most_current)
+def offer_table(spark: SparkSession, folder: str) -> Table:
+    """Each batch's most current row of every offer in it, partitioned by a hash of the offer."""
+    return Table(spark, f"{folder}/current_prices", CURRENT_SCHEMA, bucket_by=OFFER)
+
+
+def current_prices(spark: SparkSession, folder: str, of: DataFrame | None = None) -> DataFrame:
+    """The current row of every offer, or only of the offers in the rows `of`, for which only their buckets are read."""
+    table = offer_table(spark, folder)
+    if of is None or not table.folders():
+        return most_current(table.read())
+    buckets = table.read(table.partitions_of(of))
+    return most_current(attach(buckets, of.select(*OFFER).distinct(), OFFER, "left_semi"))
 
 
 def price_change_table(spark: SparkSession, folder: str) -> Table:
@@ -70,22 +80,21 @@ def price_changes(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def start_current_prices(daily: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep `current_price_table` up to date. A same-date correction wins; an older date that lands later does not."""
+    """Keep `current_prices` up to date. A same-date correction wins; an older date that lands later does not."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_once(current_price_table(batch.sparkSession, folder), most_current(batch), batch_id)
+        append_once(offer_table(batch.sparkSession, folder), most_current(batch), batch_id, most_current)
 
     return [start_batches(usable_rows(daily), upsert, f"{folder}/checkpoints/current_prices", interval)]
 
 
 def start_price_changes(daily: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Append each price change to `price_change_table` exactly once, and keep `current_price_table` as the state."""
+    """Append each price change to `price_change_table` exactly once, and keep `offer_table` as the state."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
-        current = current_price_table(rows.sparkSession, folder)
-        known = current.lookup(rows.select(*OFFER).distinct())
-        append_once(price_change_table(rows.sparkSession, folder), price_changes(rows, known), batch_id)
-        append_once(current, most_current(rows), batch_id)
+        spark, rows = batch.sparkSession, materialize(batch)
+        events = price_changes(rows, current_prices(spark, folder, of=rows))
+        append_once(price_change_table(spark, folder), events, batch_id)
+        append_once(offer_table(spark, folder), most_current(rows), batch_id, most_current)
 
     return [start_batches(usable_rows(daily), emit, f"{folder}/checkpoints/price_changes", interval)]

@@ -4,7 +4,7 @@ A job is a function of a streaming DataFrame, an output folder and a trigger int
 queries. The folder holds the job's tables and its checkpoints, so starting it again on the same folder resumes it.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfwatch.operators.frames import input_bytes
-from shelfwatch.session import scratch_folder, temporary_settings
+from shelfwatch.plans.table_updates import rewrite_crowded
+from shelfwatch.session import scratch_folder, temporary_settings, working_copies
 from shelfwatch.sources.filesystem import FileSystem
+from shelfwatch.sources.landed import follow_folder
 from shelfwatch.sources.store import Table
 
 StreamingJob = Callable[[DataFrame, str], list[StreamingQuery]]
@@ -25,14 +27,19 @@ MIN_DELIVERIES, MAX_DELIVERIES = 2, 500
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str | StructType, **options: str) -> DataFrame:
     """The Parquet files that land under `inbox`, as a stream. Options such as `maxFilesPerTrigger` apply."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(inbox)
+    return follow_folder(spark, **options).schema(schema).parquet(inbox)
 
 
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Pass each micro-batch to `handle`: every `interval`, or without one until all available input is done."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with working_copies(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_and_tidy)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
@@ -41,11 +48,11 @@ def has_batch(table: Table, batch_id: int) -> bool:
     return table.notes.get("batch_id", -1) >= batch_id
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows unless the table has them already, and keep its number of folders bounded."""
+def append_once(table: Table, rows: DataFrame, batch_id: int, reduce: Callable | None = None) -> None:
+    """Append a batch's rows unless the table has them already, and now and then `rewrite_crowded` partitions."""
     if not has_batch(table, batch_id):
         table.append(rows, batch_id=batch_id)
-    table.compact()
+    rewrite_crowded(table, reduce)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
@@ -60,17 +67,19 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
 
 
 def replay(rows: DataFrame, time_column: str, job: StreamingJob, folder: str, deliveries: int | None = None) -> None:
-    """Backfill a new streaming job from a stored table, as if its rows were landing in the order of `time_column`.
+    """Backfill a new streaming job from a stored table. It resumes from its checkpoint after each `land_in_turns`."""
+    for inbox in land_in_turns(rows, time_column, deliveries):
+        await_all(job(inbox, folder))
+
 
-    The rows are cut into `deliveries` of similar size, by default as many as the table's size calls for. After each
-    has landed, the job resumes from its checkpoint, works off what is new, and stops.
-    """
+def land_in_turns(rows: DataFrame, time_column: str, deliveries: int | None = None) -> Iterator[DataFrame]:
+    """Land a table in a new inbox in time order, and yield the inbox as a stream after each of some `deliveries`."""
     spark, size = rows.sparkSession, input_bytes(rows)
     deliveries = deliveries or min(max(size // INPUT_BYTES_PER_DELIVERY, MIN_DELIVERIES), MAX_DELIVERIES)
     files, inbox = FileSystem(spark), scratch_folder(spark, "inbox")
     for number, delivery in enumerate(_stage_deliveries(rows, time_column, deliveries), start=1):
         files.rename(delivery, f"{inbox}/{number}")
-        await_all(job(read_inbox(spark, inbox, rows.schema), folder))
+        yield read_inbox(spark, inbox, rows.schema)
 
 
 def _stage_deliveries(rows: DataFrame, time_column: str, deliveries: int) -> list[str]:

@@ -9,6 +9,7 @@ from hypothesis import Phase, settings
 from pyspark.sql import SparkSession
 
 from shelfwatch.session import build_session
+from shelfwatch.sources import store
 from shelfwatch.sources.filesystem import FileSystem
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -34,6 +35,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def start_new_run() -> Callable[[], None]:
+    """Makes the library forget which folders it has written, as a new process would not know."""
+    return store._own_paths.clear
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -16,7 +16,7 @@ from shelfwatch.plans.merge import merged_basket_history, read_merged_baskets
 from shelfwatch.sources import landed
 from shelfwatch.sources.csv_files import read_merged_prices
 from shelfwatch.sources.tables import DAILY_SCHEMA
-from shelfwatch.streaming.offers import current_price_table
+from shelfwatch.streaming.offers import current_prices
 from tests.builders import basket_document, daily_rows, price_document, product, rows_of, write_parquet
 from tests.conftest import Stopped
 
@@ -138,11 +138,21 @@ def test_rebuild_from_a_merged_file_and_then_refresh(tmp_path):
     assert reported(report) == {"Γάλα": [1.25, 1.5]}
 
 
+def test_a_lossless_refresh_from_a_table_and_its_audit(tmp_path, capsys):
+    write_parquet(daily_rows({"a.csv": [("001", "6-1-2025", 1.5)]}), DAILY_SCHEMA, tmp_path / "daily.parquet")
+    main(["refresh", "--lossless", "--daily", str(tmp_path / "daily.parquet"), "--state", str(tmp_path / "state")])
+    land(tmp_path, {"merged.csv": "price,date,category_name\n1.8,2025-01-06,milk\n"})
+    main(["reconcile", "--report", str(tmp_path / "state" / "report.json"), "--history", str(tmp_path / "merged.csv")])
+    assert "|revised|1|20.0|" in capsys.readouterr().out.replace(" ", "")
+    main(["unused", "--table", str(tmp_path / "state" / "observations")])
+    assert capsys.readouterr().out == ""
+
+
 def test_stream(spark, tmp_path):
     write_parquet(daily_rows({"a.csv": [("001", "6-1-2025", 1.5)]}), DAILY_SCHEMA, tmp_path / "inbox" / "a.parquet")
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "out")
     main(["stream", "current-prices", "--inbox", inbox, "--output", output, "--batch-files", "1"])
-    assert rows_of(current_price_table(spark, output).read(), "price") == [(1.5,)]
+    assert rows_of(current_prices(spark, output), "price") == [(1.5,)]
 
 
 def test_query(spark, data_root, tmp_path):

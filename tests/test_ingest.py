@@ -111,6 +111,16 @@ def test_a_rerun_replaces_only_its_own_source_and_day(spark, tmp_path):
     assert files_under(tmp_path) == before
 
 
+def test_a_rerun_rewrites_only_the_bucket_of_its_source(spark, tmp_path):
+    day = [fetch(source, offering(1.0), source_id=source) for source in range(40)]
+    ingest_feed(PRICE_FEED, fetches(spark, *day), str(tmp_path))
+    before = set(PRICE_FEED.snapshots(spark, str(tmp_path)).folders())
+    ingest_feed(PRICE_FEED, fetches(spark, fetch(99, offering(2.0), source_id=7)), str(tmp_path))
+    after = set(PRICE_FEED.snapshots(spark, str(tmp_path)).folders())
+    assert (len(before), len(before - after), len(after - before)) == (8, 1, 1)
+    assert stored_prices(spark, tmp_path) == [(source, 6, 2.0 if source == 7 else 1.0) for source in range(40)]
+
+
 def test_a_refetch_replaces_only_its_own_period(spark, tmp_path):
     week, fortnight = (basket_document({"north": [{"v": 1}]}, last=last) for last in ("5-1-2025", "12-1-2025"))
     ingest_feed(BASKET_FEED, fetches(spark, fetch(1, week), fetch(2, fortnight)), str(tmp_path))

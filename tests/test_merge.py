@@ -57,6 +57,13 @@ def test_the_price_merge_accounts_for_every_file_and_row(spark, tmp_path):
     assert stored_dates == ["2024-12-01", "2025-01-02", "2025-01-09", ""]
 
 
+def test_the_counts_come_from_the_pass_that_writes(spark, tmp_path, monkeypatch):
+    for action in ("count", "collect"):
+        monkeypatch.setattr(type(spark.range(1)), action, None)
+    assert merge.merge_price_archive(archive(spark, PRICE_ARCHIVE), str(tmp_path / "a")).summary == (7, 3, 1, 1, 4)
+    assert merge.merge_price_archive(archive(spark, {}), str(tmp_path / "b")).summary == (0, 0, 0, 0, 0)
+
+
 def test_the_basket_merge_keeps_the_union_of_all_columns(spark, tmp_path):
     files = {
         "fresh_basket_b.csv": "item,Grade,retailer,from,to,product_name\nleeks,1,north,6-1-2025,12-1-2025,\n",

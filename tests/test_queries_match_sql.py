@@ -34,13 +34,14 @@ WITHOUT_SQL = {
     "impute_missing_prices": ["product_id", "merchant", "price_date"],
     "pack_sizes": ["product_name"],
     "predict_product_category": ["product_id"],
+    "price_level_shifts": ["category", "first_week"],
     "relaunched_products": ["product_id"],
     "shrinking_packs": ["product_id", "change_date"],
     "unit_price_medians": ["category", "week_start", "base_unit"],
 }
 
-# The only query that runs any Python on the executors: it solves a linear system per category.
-SOLVED_WITH_NUMPY = "fixed_effects_price_index"
+# The only queries that run any Python on the executors: a linear system or a dynamic program per category.
+SOLVED_WITH_NUMPY = ("fixed_effects_price_index", "price_level_shifts")
 
 LARGE_INPUT_SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -49,6 +50,8 @@ LARGE_INPUT_SETTINGS = {
     settings.MEDIAN_UNCHECKED_BYTES.name: "0",
     settings.MEDIAN_GROUP_VALUES.name: "12",
     settings.WINDOW_GROUP_ROWS.name: "10",
+    settings.SLICE_PRODUCTS.name: "2",
+    settings.TABLE_BUCKETS.name: "3",
 }
 
 
@@ -106,7 +109,7 @@ def test_query_matches_sql(run, plans, name):
     actual = results[name].result()
     for plan in plans.pop(name):
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-        assert name == SOLVED_WITH_NUMPY or not re.search("Python|InArrow|InPandas", plan)
+        assert name in SOLVED_WITH_NUMPY or not re.search("Python|InArrow|InPandas", plan)
         # The columns of a table that was never written are null constants, which need no partitioning.
         assert not re.search(r"Sort \[(?!null ).*\n.*Exchange SinglePartition", plan)
     if name not in WITHOUT_SQL:

@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfwatch.operators.frames import local_table
 from shelfwatch.plans import history as stored
@@ -11,7 +12,9 @@ from shelfwatch.plans import lossless, refresh
 from shelfwatch.plans.rebuild import rebuild_report
 from shelfwatch.session import temporary_settings
 from shelfwatch.sources.landed import read_daily_files
-from tests.builders import daily, daily_rows, files_under, history, observation, rows_of
+from shelfwatch.sources.tables import DAILY_SCHEMA
+from shelfwatch.streaming.runner import read_inbox
+from tests.builders import daily, daily_rows, files_under, history, observation, rows_of, write_parquet
 from tests.conftest import Stopped
 
 TODAY = date(2025, 2, 1)
@@ -82,10 +85,14 @@ def test_a_new_date_is_applied_although_its_file_sorts_before_the_last_one(spark
     assert reported_medians(tmp_path) == [1.12, 2.0]
 
 
-@pytest.mark.parametrize("run", [refresh.refresh_report, lossless.refresh_lossless])
+def refresh_lightly(spark, inbox, folder, run_date):
+    return refresh.refresh_report(read_daily_files(spark, inbox), folder, run_date)
+
+
+@pytest.mark.parametrize("run", [refresh_lightly, lossless.refresh_from_csv])
 def test_a_file_is_opened_again_only_if_it_is_saved_anew(spark, tmp_path, run):
     def refresh_from_files():
-        run(read_daily_files(spark, str(tmp_path / "daily")), str(tmp_path), TODAY)
+        run(spark, str(tmp_path / "daily"), str(tmp_path), TODAY)
         return reported_medians(tmp_path)
 
     file = tmp_path / "daily" / "data_6_1_2025.csv"
@@ -124,33 +131,65 @@ def test_the_active_rows_are_first_copies_in_storage_order(spark, tmp_path):
     assert active.collect() == [(6, "a", "first copy"), (6, "b", None), (7, "b", None), (7, "b", None)]
 
 
+def refresh_losslessly(spark, folder, *names, files=FILES, **options):
+    """Land some of the files in an inbox, and run the lossless refresh on all that is there."""
+    for name in names:
+        rows = [row for row in daily_rows(files) if row["file_name"] == name]
+        write_parquet(rows, DAILY_SCHEMA, folder / "inbox" / f"{name}.parquet")
+    inbox = read_inbox(spark, str(folder / "inbox"), DAILY_SCHEMA, **options)
+    return lossless.refresh_lossless(inbox, str(folder), TODAY)
+
+
 def test_the_lossless_refresh_keeps_corrections_and_late_rows(spark, tmp_path):
     lossless.add_history(history(spark, HISTORY), str(tmp_path))
+    *first_two, correction, last = FILES
     outcomes = [
-        (lossless.refresh_lossless(first_files(spark), str(tmp_path), TODAY, max_files), reported_medians(tmp_path))
-        for max_files in (2, 1, None)
+        (refresh_losslessly(spark, tmp_path, *names), reported_medians(tmp_path))
+        for names in (first_two, [correction], [last])
     ]
-    assert outcomes == [((2, 2, 2), [1.12, 3.0]), ((1, 1, 1), [1.12, 4.0]), ((1, 0, 2), [1.12, 5.0, None, 3.0])]
+    assert outcomes == [((2, 3, 1), [1.12, 3.0]), ((1, 1, 1), [1.12, 4.0]), ((1, 3, 2), [1.12, 5.0, None, 3.0])]
+    assert {name for name, _ in lossless.file_ledger(spark, str(tmp_path)).read().collect()} == FILES.keys()
 
     before = files_under(tmp_path)
-    assert lossless.refresh_lossless(first_files(spark), str(tmp_path), TODAY) == (0, 0, 0)
+    lossless.add_history(history(spark, HISTORY), str(tmp_path))
+    assert refresh_losslessly(spark, tmp_path) == (0, 0, 0)
     assert files_under(tmp_path) == before
 
-    copy = daily(spark, daily_rows({"copy.csv": FILES["data_20_1_2025.csv"]}))
-    assert lossless.refresh_lossless(copy, str(tmp_path), TODAY) == (1, 0, 0)
+    assert refresh_losslessly(spark, tmp_path, "copy.csv", files={"copy.csv": FILES[last]}) == (1, 0, 0)
     assert reported_medians(tmp_path) == [1.12, 5.0, None, 3.0]
 
 
-def test_a_lossless_refresh_survives_a_stop_at_every_stage(spark, tmp_path, stop_before_write):
-    for stage in ("/observations/", "/weekly_series/", "report.json", "/ledger/"):
+def test_a_lossless_refresh_survives_a_stop_at_every_stage(spark, tmp_path, stop_before_write, start_new_run):
+    for stage in ("/quarantine/", "/ledger/", "/weekly_series/", "/observations/", "report.json", "/weekly_series/"):
+        landing = {"/quarantine/": list(FILES)[:1], "/ledger/": list(FILES)[1:]}.get(stage, ())
         stop_before_write(stage)
-        with pytest.raises(Stopped):
-            lossless.refresh_lossless(first_files(spark), str(tmp_path), TODAY)
-    lossless.refresh_lossless(first_files(spark), str(tmp_path), TODAY)
+        with pytest.raises((Stopped, StreamingQueryException), match=stage):
+            refresh_losslessly(spark, tmp_path, *landing)
+        start_new_run()
+    refresh_losslessly(spark, tmp_path)
     series = rows_of(stored.stored_series(spark, str(tmp_path)), "week_start", "observation_count", "median_price")
     assert [cell[1:] for cell in series] == [(5, 5.0), (0, None), (2, 3.0)]
     assert reported_medians(tmp_path) == [5.0, None, 3.0]
     assert stored.quarantine_table(spark, str(tmp_path)).read().count() == 1
+    assert lossless.file_ledger(spark, str(tmp_path)).read().count() == len(FILES)
+
+
+def test_the_order_of_files_and_history_does_not_matter(spark, tmp_path):
+    assert refresh_losslessly(spark, tmp_path, *reversed(FILES), maxFilesPerTrigger="2") == (4, 7, 2)
+    lossless.add_history(history(spark, HISTORY), str(tmp_path))
+    refresh_losslessly(spark, tmp_path)
+    assert reported_medians(tmp_path) == [1.12, 5.0, None, 3.0]
+    assert json.loads((tmp_path / "report.json").read_text())["last_data_date"] == "2025-01-20"
+
+
+def test_a_file_that_was_cut_off_counts_once_it_is_saved_whole(spark, tmp_path):
+    file = tmp_path / "daily" / "data_6_1_2025.csv"
+    file.parent.mkdir()
+    # Deliberately cut off within a quoted field.
+    for text, added in (('date,price,category_name\n6-1-2025,1,"mi', 0), ("date,price,category_name\n6-1-2025,1,a", 1)):
+        file.write_text(text)
+        assert lossless.refresh_from_csv(spark, str(file.parent), str(tmp_path), TODAY) == (1, added, added)
+    assert reported_medians(tmp_path) == [1.0]
 
 
 def test_merging_daily_files_again_inserts_nothing(spark, tmp_path, stop_before_write):

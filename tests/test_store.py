@@ -1,18 +1,20 @@
-"""Stored tables: atomic changes, partition pruning and faithful CSV."""
+"""Stored tables: atomic changes, partition pruning, removal of what is superseded, and faithful CSV."""
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfwatch.operators.frames import local_table
+from shelfwatch.plans import table_updates
 from shelfwatch.plans.history import store_history
-from shelfwatch.session import temporary_settings
-from shelfwatch.settings import SMALL_INPUT_BYTES_PER_CORE
-from shelfwatch.sources import store
-from shelfwatch.sources.store import Table
+from shelfwatch.plans.table_updates import insert_missing, rewrite_crowded, upsert
+from shelfwatch.session import scratch_root, temporary_settings
+from shelfwatch.settings import SMALL_INPUT_BYTES_PER_CORE, TABLE_BUCKETS
+from shelfwatch.sources.store import Table, unused_paths
 from tests.builders import files_under, history, observation, rows_of
 from tests.conftest import Stopped
 
@@ -35,39 +37,78 @@ def test_an_unwritten_table_is_empty_and_leaves_no_trace(open_table, tmp_path):
     assert not files_under(tmp_path)
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches_and_deletes_nothing(spark, open_table, tmp_path):
+def test_an_upsert_rewrites_only_the_partitions_it_touches_and_spares_a_running_read(spark, open_table, tmp_path):
     open_table().append(frame(spark, ("a", JANUARY, 1.0), ("a", FEBRUARY, 2.0), ("b", FEBRUARY, 3.0), ("a", None, 4.0)))
-    before, files_before = open_table(), files_under(tmp_path)
-    open_table().upsert(frame(spark, ("a", FEBRUARY, None), ("c", FEBRUARY, 5.0)), ["name", "day"])
+    before, files_before = open_table(), files_under(tmp_path / "data")
+    upsert(open_table(), frame(spark, ("a", FEBRUARY, None), ("c", FEBRUARY, 5.0)), ["name", "day"])
 
     after = open_table()
-    assert rows_of(after.read([FEBRUARY])) == [("a", FEBRUARY, None), ("b", FEBRUARY, 3.0), ("c", FEBRUARY, 5.0)]
-    assert after.folders([JANUARY, None]) == before.folders([JANUARY, None])
+    february = after.read(after.partitions_on([FEBRUARY]))
+    assert rows_of(february) == [("a", FEBRUARY, None), ("b", FEBRUARY, 3.0), ("c", FEBRUARY, 5.0)]
+    assert "PartitionFilters: [(concat(/stored_period=" in february._jdf.queryExecution().executedPlan().toString()
+    assert [old == new for old, new in zip(before.folders(), after.folders())] == [True, False, True]
     assert (before.read().count(), after.read().count()) == (4, 5)
     assert files_before.items() <= files_under(tmp_path).items()
 
 
+def test_disk_use_stays_level_over_upserts_and_a_stop_loses_nothing(spark, open_table, tmp_path, stop_before_write):
+    open_table().append(frame(spark, ("a", JANUARY, 0.0), ("b", JANUARY, 0.0), ("a", FEBRUARY, 0.0)))
+    scratch_before, file_counts = files_under(Path(scratch_root(spark).removeprefix("file:"))), []
+    for price in map(float, range(1, 7)):
+        if price == 4:
+            stop_before_write("commits")
+            with pytest.raises(Stopped):
+                upsert(open_table(), frame(spark, ("b", JANUARY, 99.0)), ["name", "day"])
+            assert rows_of(open_table().read(), "price") == [(0.0,), (0.0,), (3.0,)]
+        upsert(open_table(), frame(spark, ("a", JANUARY, price)), ["name", "day"])
+        file_counts.append(len(files_under(tmp_path)))
+    assert len(set(file_counts[1:])) == 1 and len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert files_under(Path(scratch_root(spark).removeprefix("file:"))).keys() <= scratch_before.keys()
+    assert rows_of(open_table().read()) == [("a", JANUARY, 6.0), ("a", FEBRUARY, 0.0), ("b", JANUARY, 0.0)]
+
+
+def test_what_other_runs_have_written_is_listed_but_never_removed(spark, open_table, tmp_path, start_new_run):
+    open_table().append(frame(spark, ("a", JANUARY, 1.0), ("a", FEBRUARY, 1.0)))
+    (january, _), files_before = open_table().folders(), files_under(tmp_path)
+    start_new_run()
+    for price in (2.0, 3.0):
+        upsert(open_table(), frame(spark, ("a", JANUARY, price)), ["name", "day"])
+    open_table().remove_superseded()
+    assert files_before.items() <= files_under(tmp_path).items()
+    assert unused_paths(spark, str(tmp_path)) == [f"{tmp_path}/commits/0000000001.json", january]
+    with pytest.raises(FileNotFoundError):
+        unused_paths(spark, str(tmp_path / "data"))
+
+
+def test_a_table_keeps_the_buckets_that_it_started_with(spark, open_table):
+    rows = [(str(number), JANUARY, 1.0) for number in range(40)]
+    with temporary_settings(spark, {TABLE_BUCKETS.name: "3"}):
+        open_table(bucket_by=["name"]).append(frame(spark, *rows))
+    upsert(open_table(bucket_by=["name"]), frame(spark, *rows), ["name", "day"])
+    assert len(open_table(bucket_by=["name"]).folders()) == 3
+    assert rows_of(open_table(bucket_by=["name"]).read()) == sorted(rows)
+
+
 def test_missing_rows_are_inserted_once_with_nulls_being_equal(spark, open_table):
     table = open_table()
     table.append(frame(spark, (None, JANUARY, None), (None, JANUARY, None)))
     for _ in range(2):
-        table.insert_missing(frame(spark, (None, JANUARY, None), ("", JANUARY, 0.0)), ["name", "day", "price"])
-    assert rows_of(table.read(after_version=1)) == [("", JANUARY, 0.0)]
-    assert table.read().count() == 3
+        insert_missing(table, frame(spark, (None, JANUARY, None), ("", JANUARY, 0.0)), ["name", "day", "price"])
+    assert rows_of(table.read()) == [(None, JANUARY, None), (None, JANUARY, None), ("", JANUARY, 0.0)]
 
 
-def test_compacting_bounds_the_folders_and_spares_the_large_one(spark, open_table, monkeypatch):
-    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
+def test_the_periodic_rewrite_bounds_the_folders_and_spares_quiet_partitions(spark, open_table, monkeypatch):
+    monkeypatch.setattr(table_updates, "MAX_FOLDERS", 3)
     rows = [("a", FEBRUARY, 0.0), *((str(number), JANUARY, 0.5 + number) for number in range(5000))]
     open_table().append(frame(spark, *rows))
-    first_folders = open_table().folders()
+    _, february = open_table().folders()
     for price in range(8):
         rows.append(("b", JANUARY, float(price)))
         table = open_table()
         table.append(frame(spark, rows[-1]))
-        table.compact()
-        assert len(table.folders([JANUARY])) <= 3 and open_table().version == table.version
-    assert set(first_folders) < set(table.folders())
+        rewrite_crowded(table)
+        assert len(table.folders()) <= 4 and open_table().version == table.version
+    assert february in table.folders()
     assert rows_of(table.read()) == sorted(rows)
 
 
@@ -80,7 +121,7 @@ def test_a_shuffled_history_is_written_as_one_file_per_month_however_large_it_co
 
 def test_rows_and_notes_take_effect_together_or_not_at_all(spark, open_table, stop_before_write):
     open_table().append(frame(spark, ("a", JANUARY, 1.0)), mark=JANUARY)
-    stop_before_write("versions")
+    stop_before_write("commits")
     with pytest.raises(Stopped):
         open_table().overwrite(frame(spark, ("b", JANUARY, 2.0)), mark=FEBRUARY)
     assert rows_of(open_table().read()) == [("a", JANUARY, 1.0)]

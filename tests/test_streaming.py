@@ -1,16 +1,20 @@
 """Streaming jobs across batches, restarts and retried batches."""
 
+import os
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfwatch.operators.frames import local_table
+from shelfwatch.plans import table_updates
 from shelfwatch.plans.history import observation_table, quarantine_table, series_table
 from shelfwatch.plans.ingest import PRICE_FEED
 from shelfwatch.queries import streams_sql
-from shelfwatch.sources import store
+from shelfwatch.sources.store import unused_paths
 from shelfwatch.sources.tables import DAILY_SCHEMA, FETCH_SCHEMA, daily_prices
 from shelfwatch.streaming import ingest, medians, monitor, offers
 from shelfwatch.streaming.runner import await_all, read_inbox, replay
@@ -94,7 +98,7 @@ def test_rows_delivered_out_of_order_are_counted_or_set_aside_once(spark, tmp_pa
     feed = Feed(spark, tmp_path, medians.start_weekly_medians)
     feed.land_prices(7, ("a", "6-1-2025", 1.0)).land_prices(21, ("a", "14-1-2025", 2.0)).run()
     feed.land_prices(15, ("b", "7-1-2025", 3.0), ("b", "15-1-2025", 4.0))
-    stop_before_write("open_weeks/versions")
+    stop_before_write("open_weeks/commits")
     feed.run_into_a_stop()
     (query,) = feed.run()
     assert sum(progress.numInputRows for progress in query.recentProgress) == 2
@@ -108,21 +112,70 @@ def test_the_monitor_counts_a_file_that_is_delivered_weeks_late(spark, tmp_path)
     feed = Feed(spark, tmp_path, monitor.start_load_monitor)
     for day in (1, 30, 31, 1):
         feed.land_prices(day, ("a", f"{day}-1-2025", 1.0)).run()
-    counts = dict(rows_of(monitor.load_health_table(spark, feed.output).read(), "window_start", "row_count"))
+    counts = dict(rows_of(monitor.stored_load_health(spark, feed.output), "window_start", "row_count"))
     assert (counts[date(2025, 1, 1)], sum(counts.values())) == (2, 4 * 7)
 
 
+def rows_per_file(folder) -> dict[Path, int]:
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")}
+
+
+def test_a_batch_writes_only_its_new_observations_and_a_closed_week_leaves_the_disk(spark, tmp_path):
+    feed, state = Feed(spark, tmp_path, medians.start_weekly_medians), tmp_path / "output" / "open_weeks"
+    shelf = [(str(number), "6-1-2025", 1.0) for number in range(3000)]
+    feed.land_prices(6, *shelf).run()
+    before = rows_per_file(state)
+    feed.land_prices(7, *shelf, ("new", "7-1-2025", 2.0)).run()
+    assert before.items() <= rows_per_file(state).items() and sorted(rows_per_file(state).values()) == [1, 3000]
+
+    before, series_version = rows_per_file(state), series_table(spark, feed.output).version
+    feed.land_prices(8, *shelf).run()
+    assert (rows_per_file(state), series_table(spark, feed.output).version) == (before, series_version)
+
+    feed.land_prices(20, ("a", "20-1-2025", 3.0)).run()
+    assert [path.parent.name for path in rows_per_file(state)] == ["stored_period=2025-01-20"]
+    assert rows_of(series_table(spark, feed.output).read(), "observation_count") == [(1,), (3001,)]
+
+
+def test_a_week_of_an_earlier_run_closes_too_and_its_files_are_listed(spark, tmp_path, start_new_run):
+    feed = Feed(spark, tmp_path, medians.start_weekly_medians)
+    feed.land_prices(6, ("a", "6-1-2025", 1.0)).run()
+    (week,) = medians.open_week_table(spark, feed.output).folders()
+    start_new_run()
+    feed.land_prices(20, ("a", "never", 3.0)).run()
+    assert medians.open_week_table(spark, feed.output).read().isEmpty()
+    assert str(Path(week).parent) in unused_paths(spark, f"{feed.output}/open_weeks")
+
+
+def test_a_file_with_an_old_modification_time_is_taken(spark, tmp_path):
+    feed = Feed(spark, tmp_path, offers.start_current_prices)
+    feed.land_prices(7, ("a", "7-1-2025", 1.0)).run()
+    feed.land_prices(8, ("b", "7-1-2025", 1.0))
+    os.utime(feed.inbox / "1.parquet", (1e9, 1e9))
+    feed.run()
+    assert offers.current_prices(spark, feed.output).count() == 2
+
+
 @pytest.mark.parametrize("job", [offers.start_current_prices, offers.start_price_changes])
-def test_small_batches_leave_the_stored_offers_in_place(spark, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+def test_a_small_batch_neither_reads_nor_rewrites_the_other_buckets(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(table_updates, "MAX_FOLDERS", 2)
     feed = Feed(spark, tmp_path, job)
     feed.land_prices(1, *((str(number), "1-1-2025", 1.0) for number in range(3000))).run()
-    (first_folder,) = offers.current_price_table(spark, feed.output).folders()
-    for day in (2, 3, 4):
+    before = rows_per_file(tmp_path / "output" / "current_prices")
+    feed.land_prices(2, ("7", "2-1-2025", 2.0)).run()
+    ((added, row_count),) = rows_per_file(tmp_path / "output" / "current_prices").items() - before.items()
+    assert row_count == 1
+
+    # While the other buckets are deliberately corrupted, reading any of them is an error.
+    others = {path: path.read_bytes() for path in before if path.parent.name != added.parent.name}
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    for day in (3, 4):
         feed.land_prices(day, ("7", f"{day}-1-2025", float(day))).run()
-    current = offers.current_price_table(spark, feed.output)
-    assert first_folder in current.folders() and len(current.folders()) == 2
-    assert rows_of(current.read().groupBy("price").count()) == [(1.0, 2999), (4.0, 1)]
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(offers.offer_table(spark, feed.output).folders()) == len(others) + 2
+    assert rows_of(offers.current_prices(spark, feed.output).groupBy("price").count()) == [(1.0, 2999), (4.0, 1)]
 
 
 def test_a_stale_row_never_overwrites_the_current_price(spark, tmp_path):
@@ -131,14 +184,14 @@ def test_a_stale_row_never_overwrites_the_current_price(spark, tmp_path):
     feed.land_prices(8, ("a", "7-1-2025", 2.0), ("b", "6-1-2025", 2.0), ("c", "8-1-2025", 0.0)).run()
     feed.forget_last_commit()
     feed.run()
-    current = offers.current_price_table(spark, feed.output).read()
+    current = offers.current_prices(spark, feed.output)
     assert rows_of(current, "product_id", "price") == [("a", 2.0), ("b", 1.0), ("c", 1.0)]
 
 
 def test_each_price_change_is_emitted_once(spark, tmp_path, stop_before_write):
     feed = Feed(spark, tmp_path, offers.start_price_changes)
     feed.land_prices(7, ("a", "7-1-2025", 1.0), ("a", "7-1-2025", 1.0)).run()
-    stop_before_write("current_prices/versions")
+    stop_before_write("current_prices/commits")
     feed.land_prices(8, ("a", "6-1-2025", 9.0), ("a", "8-1-2025", 2.0), ("a", "8-1-2025", 1.0)).run_into_a_stop()
     feed.run()
     feed.forget_last_commit()
@@ -168,7 +221,7 @@ def test_load_counts_are_not_doubled_by_a_retry(spark, tmp_path, stop_before_wri
     stop_before_write("load_health")
     feed.land_prices(16, ("a", None, 1.0)).run_into_a_stop()
     feed.run()
-    counts = {row[0].day: row[2:] for row in rows_of(monitor.load_health_table(spark, feed.output).read())}
+    counts = {row[0].day: row[2:] for row in rows_of(monitor.stored_load_health(spark, feed.output))}
     assert sorted(counts) == list(range(4, 17))
     assert (counts[9], counts[10], counts[11]) == ((2, 0, 1, 1), (3, 1, 1, 1), (1, 1, 0, 0))
 
@@ -177,7 +230,7 @@ def test_a_refetched_observation_is_appended_once(spark, tmp_path, stop_before_w
     feed = Feed(spark, tmp_path, ingest.start_price_ingest, FETCH_SCHEMA)
     feed.land(fetch(1, price_document([product("001", [1.0, 1.0], "1-1-2020")]))).run()
     refetch = price_document([product("001", [1.0, 2.0], "01-01-2020"), product("002", [3.0], "soon")])
-    stop_before_write("observations/versions")
+    stop_before_write("observations/commits")
     feed.land(fetch(2, refetch, source_id=2), fetch(3, "")).run_into_a_stop()
     feed.run()
     assert rows_of(observation_table(spark, feed.output).read(), "price") == [(1.0,), (2.0,)]
