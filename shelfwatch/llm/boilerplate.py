@@ -12,8 +12,13 @@ from shelfwatch.operators.frames import attach, derive_once, splittable
 
 BOILERPLATE_RATIO = 0.01
 
-# On a small host any line exceeds the ratio, so it must also be on this many pages.
-MIN_PAGES = 5
+# On a small host any line exceeds the ratio, so it must also be on this many pages. From 200 pages on, that is implied.
+MIN_PAGES = 3
+
+# A page that frequent lines make up this much of is taken for a version of another page, not for one of its own.
+VERSION_SHARE = 0.75
+
+LINE = ("site", "line")
 
 
 def strip_boilerplate(
@@ -28,20 +33,24 @@ def strip_boilerplate(
     Also adds `n_lines` and `removed_lines`, the dropped lines' numbers from zero. Lines end at line feeds and are
     compared without the white space around them. Blank lines always stay. For web pages, pass their `url_host`.
 
-    A line counts once per page. Pages of a host with the same text count once, so copies of an article, or repeated
-    rows, do not turn it into boilerplate. Rows with a null host form one host. A null text is no page: it has no lines
-    and stays null. A page of nothing but boilerplate becomes empty. No row is dropped.
+    A line counts once per page, and copies of an article do not turn it into boilerplate: pages of a host with the same
+    text, such as repeated rows, are one page. Pages that would lose `VERSION_SHARE` of their bytes or more, and the
+    same longest line, count once for their lines.
+
+    Rows with a null host form one host. A null text is no page: it has no lines and stays null. A page of nothing but
+    boilerplate becomes empty. No row is dropped.
     """
     host = (F.col(host) if isinstance(host, str) else host).cast("string")
     text = F.col(text_column).cast("string")
     site = F.xxhash64(host.isNull(), host)
     row_key = row_digest(site, text)
 
-    hashed = F.transform(F.split(text, "\n"), _line_hash).alias("lines")
-    hashed_pages = docs.where(text.isNotNull()).select(row_key.alias("row_key"), site.alias("site"), hashed)
-    pages = Scratch(docs.sparkSession, "boilerplate").save(hashed_pages.distinct())
-    lines = pages.select("row_key", "site", F.posexplode("lines").alias("number", "line"))
-    dropped = attach(lines, _frequent_lines(pages, ratio, min_pages), ["site", "line"])
+    scratch = Scratch(docs.sparkSession, "boilerplate")
+    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r"))).alias("lines")
+    split = docs.where(text.isNotNull()).select(row_key.alias("row_key"), site.alias("site"), trimmed)
+    measures = {"sizes": F.transform("lines", F.octet_length), "lines": F.transform("lines", _line_hash)}
+    pages = scratch.save(split.withColumns(measures).distinct())
+    dropped = _boilerplate(pages, ratio, min_pages, scratch)
     losses = dropped.groupBy("row_key").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
 
     joined, found = join_findings(docs, row_key, splittable(losses, "row_key"))
@@ -62,14 +71,27 @@ def url_host(url: Column | str) -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    """A hash of the trimmed line; null for a blank one."""
-    return F.nullif(F.xxhash64(F.btrim(line, F.lit(" \t\v\f\r"))), F.xxhash64(F.lit("")))
-
-
-def _frequent_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """The `site` and `line` hash of all boilerplate."""
-    totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    lines = pages.select("site", F.explode(F.array_distinct("lines")).alias("line")).where(F.col("line").isNotNull())
-    repeated = lines.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    shares = repeated.join(splittable(totals, "site"), "site")
-    return shares.where(F.col("pages") / F.col("site_pages") > ratio).select("site", "line")
+    """A hash of a trimmed line; null for a blank one."""
+    return F.nullif(F.xxhash64(line), F.xxhash64(F.lit("")))
+
+
+def _boilerplate(pages: DataFrame, ratio: float, min_pages: int, scratch: Scratch) -> DataFrame:
+    """The `row_key` and `number` of each line that is frequent by pages, and still so with versions counted once."""
+    totals = splittable(pages.groupBy("site").agg(F.count("*").alias("site_pages")), "site")
+
+    def frequent(votes: DataFrame) -> DataFrame:
+        repeated = votes.groupBy(*LINE).agg(F.sum("votes").alias("votes")).where(F.col("votes") >= min_pages)
+        return repeated.join(totals, "site").where(F.col("votes") / F.col("site_pages") > ratio).select(*LINE)
+
+    by_pages = pages.selectExpr("site", "explode(array_compact(array_distinct(lines))) AS line", "1 AS votes")
+    sized = pages.withColumn("page_size", F.expr("aggregate(sizes, 0L, (total, size) -> total + size)"))
+    lines = sized.selectExpr("row_key", "site", "page_size", "posexplode(arrays_zip(lines, sizes)) AS (number, own)")
+    suspects = attach(lines.selectExpr("*", "own.lines AS line", "own.sizes AS size"), frequent(by_pages), LINE)
+
+    by_size = F.sort_array(F.collect_list(F.struct((-F.col("size")).alias("brevity"), "number", "line")))
+    is_version = (F.sum("size") >= VERSION_SHARE * F.max("page_size")).alias("is_version")
+    affected = scratch.save(suspects.groupBy("row_key", "site").agg(by_size.alias("own"), is_version))
+    article = "IF(is_version, own[0].line, NULL) AS article"
+    held = affected.selectExpr("site", article, "explode(array_distinct(own.line)) AS line")
+    by_articles = held.groupBy(*LINE, "article").agg(F.expr("IF(article IS NULL, count(*), 1) AS votes"))
+    return attach(affected.selectExpr("row_key", "site", "inline(own)"), frequent(by_articles), LINE)

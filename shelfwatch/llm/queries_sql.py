@@ -54,9 +54,18 @@ WITH pages AS MATERIALIZED (
 lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed
     FROM (SELECT page, source, site_pages, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM pages)),
-judged AS (
-    SELECT *, trimmed <> '' AND line_pages >= 5 AND line_pages / site_pages > 0.01 AS dropped
+suspected AS (
+    SELECT *, trimmed <> '' AND line_pages >= 3 AND line_pages / site_pages > 0.01 AS is_frequent,
+           strlen(trimmed) AS size
     FROM (SELECT *, count(DISTINCT page) OVER (PARTITION BY source, trimmed) AS line_pages FROM lines)),
+voters AS (
+    SELECT page, IF(sum(size) FILTER (is_frequent) >= 0.75 * sum(size),
+                    'article ' || first(trimmed ORDER BY size DESC, place) FILTER (is_frequent), page::VARCHAR) AS voter
+    FROM suspected GROUP BY page),
+judged AS (
+    SELECT *, is_frequent AND votes >= 3 AND votes / site_pages > 0.01 AS dropped
+    FROM (SELECT *, count(DISTINCT voter) OVER (PARTITION BY source, trimmed) AS votes
+          FROM suspected JOIN voters USING (page))),
 cleaned AS (
     SELECT page, count(*) AS n_lines, count(*) FILTER (dropped) AS n_removed_lines,
            coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') AS clean_text

@@ -4,7 +4,7 @@ from collections import Counter
 
 from shelfwatch.llm import queries
 from shelfwatch.llm.boilerplate import strip_boilerplate
-from tests.llm.corpora import ODD_TEXTS, corpus, kept_own_columns, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, corpus, kept_own_columns, random_text, with_clashing_columns
 
 
 def cleaned(spark, pages, **limits):
@@ -33,6 +33,14 @@ def test_copies_of_a_page_are_not_boilerplate(spark):
     assert cleaned(spark, pages) == ["A popular article"] * 40 + [f"Story {number}" for number in range(4)]
 
 
+def test_versions_of_an_article_stay_and_the_ratio_decides_on_a_host_of_200_pages(spark):
+    article = "\n".join(random_text(60, seed) for seed in range(4))
+    texts = [f"Posted on day {day}\n{article}" for day in range(6)] + [random_text(9, 9 + seed) for seed in range(194)]
+    texts[10:12] = [f"{text}\nOn one in a hundred" for text in texts[10:12]]
+    pages = [("a", f"{text}\nFooter" + "\nOn three pages" * (n in (0, 20, 21))) for n, text in enumerate(texts)]
+    assert cleaned(spark, pages) == cleaned(spark, pages, min_pages=1) == texts
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "Menu\nbody\n" * 100_000, "Menu\nother"]
     docs = corpus(spark, texts, [None] * len(texts), source=["a"] * len(texts))
@@ -47,7 +55,7 @@ def test_the_query_matches_a_plain_count(spark, samples):
     pages = {(doc.source, doc.text) for doc in docs}
     totals = Counter(host for host, _ in pages)
     counts = Counter((host, line) for host, text in pages for line in set(map(str.strip, text.split("\n"))) - {""})
-    frequent = {key for key, count in counts.items() if count >= 5 and count / totals[key[0]] > 0.01}
+    frequent = {key for key, count in counts.items() if count >= 3 and count / totals[key[0]] > 0.01}
     expected = [[line for line in doc.text.split("\n") if (doc.source, line.strip()) not in frequent] for doc in docs]
     rows = sorted(queries.boilerplate_lines(spark, samples).collect())
     assert frequent and [row.clean_text for row in rows] == ["\n".join(lines) for lines in expected]

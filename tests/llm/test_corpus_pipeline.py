@@ -1,12 +1,14 @@
 """The pipeline from documents to packed sequences, with a planted case for each stage."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.packing import SEQUENCE_TOKENS, assemble_sequences
 from shelfwatch.llm.queries import END_OF_DOCUMENT_ID
+from shelfwatch.llm.stages import stage_results
 from shelfwatch.llm.tokens import ID_TYPE, tokenize_into_pieces
 from tests.llm.corpora import corpus, kept_own_columns, with_clashing_columns
 
@@ -56,6 +58,26 @@ def test_each_stage_takes_effect_on_what_the_one_before_has_kept(spark, tmp_path
     assert (cleaned[0].text, cleaned[0].n_chars) == (prose(0), len(prose(0))) and kept_own_columns(cleaned)
 
 
+def test_a_run_keeps_one_whole_version_of_an_article_and_survives_odd_rows(spark, tmp_path):
+    article, footer = "\n".join(prose(seed) for seed in range(1000, 1004)), prose(50, words=8)
+    rows = [(f"Posted on day {day}\n{article}\n{footer}", "aa", "news") for day in range(6)]
+    rows += [(f"{prose(seed)}\n{footer}", "aa", "news") for seed in range(100, 300)]
+    docs = write_tables(spark, tmp_path, [*rows, (prose(6, "bcdfghjkl", 3000), "bb", None), (None, None, None)])
+    nameless = docs.where("doc_id = 7").withColumns({"doc_id": F.lit(None).cast("long"), "text": F.lit(prose(7))})
+    docs.where("doc_id = 6").union(nameless).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
+    assert Counter(row.doc_id for row in pieces.where("start = 0").collect()) == Counter([None, 0, *range(6, 207)])
+    kept = dict(stage_results(spark, str(tmp_path / "output"))["decontamination"].select("doc_id", "text").collect())
+    assert (kept[0], kept[6], kept[None]) == (f"Posted on day 0\n{article}", prose(100), prose(7))
+
+
+def test_null_and_blank_texts_and_repeated_rows_pass_the_line_filter(spark, tmp_path):
+    docs = write_tables(spark, tmp_path, [(None, None, None), ("", "aa", "a"), (" \n", "aa", "a")])
+    kept = corpus_pipeline.line_dedup(spark, docs.union(docs), str(tmp_path))
+    assert Counter(kept.collect()) == Counter(docs.collect() * 2)
+
+
 def test_the_training_sequences_can_be_read_from_the_last_stage(spark, tmp_path):
     docs = corpus(spark, [prose(1), prose(2, words=3000), None])
     corpus_pipeline.packing(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / "packed"))
