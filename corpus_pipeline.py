@@ -63,7 +63,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     That is a new folder of the shared scratch space by default. Given the same `output` again, a run resumes after the
     last finished stage, unless the files of `documents` or `benchmark` have changed.
 
-    Columns beyond those of `documents` pass through every stage but the last. No documents give no pieces.
+    Columns beyond those of `documents` pass through every stage but the last. No documents give no pieces. Every
+    stage judges a row with a null id like any other. Repeated rows share one fate, and `near_dedup` makes them one.
     """
     docs = read_table(spark, sf_dir, "documents")
     fingerprint = file_fingerprint(docs, read_table(spark, sf_dir, "benchmark"))
