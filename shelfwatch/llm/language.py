@@ -108,17 +108,22 @@ def fit_language_model(
     label_column: str = "lang",
     text_column: str = "text",
     sample_per_language: int = SAMPLE_PER_LANGUAGE,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn from about `sample_per_language` distinct texts of each label, or all of a rarer one, chosen by hash.
 
     Spark counts the n-grams; each bit's classifier is the log ratio of their frequencies on its two sides. Languages
     weigh the same however common they are. Rows with a null label or a text without letters teach nothing.
+
+    A column with more than `max_languages` labels is taken to be dirty. Then only the labels of at least one in
+    `max_languages` labelled rows are languages, and the others count as null.
     """
     labelled = docs.select(F.col(label_column).cast("string").alias("label"), _valid_text(text_column).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull())
-    sizes = dict(labelled.groupBy("label").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{label_column} holds more than {MAX_LANGUAGES} languages")
+    labels = labelled.groupBy("label").count()
+    sizes = dict(labels.take(max_languages + 1))
+    if len(sizes) > max_languages:
+        sizes = dict(labels.where(F.col("count") * max_languages >= labelled.count()).collect())
     size = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())).cast("array<long>"))
     chosen = F.pmod(F.xxhash64("text"), size[F.col("label")]) < sample_per_language
     scratch = Scratch(docs.sparkSession, "language-sample")

@@ -1,11 +1,13 @@
 """Language identification: codes, decoding and held-out accuracy."""
 
+import math
 import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.llm import queries
 from shelfwatch.llm.language import (
@@ -78,6 +80,30 @@ def test_no_language_one_language_and_a_tie(spark, labels, expected):
     assert identify_languages(corpus(spark, []), model).collect() == []
 
 
+def test_the_stray_labels_of_a_dirty_column_are_no_languages(spark):
+    labels = [*"ab" * 300, *(f"typo {number}" for number in range(600))]
+    docs = corpus(spark, [prose("ab"[number % 2], 5, number) for number in range(len(labels))], lang=labels)
+    assert fit_language_model(docs).languages == ["a", "b"]
+
+
+def test_decoding_matches_a_plain_sum_of_losses(model):
+    (margins,) = model.margins(pa.array([f"{prose('a', 5)} {prose('e', 4)}"]))
+    odds = [
+        math.prod((1 + math.exp(-side * margin)) ** -weight for side, weight, margin in zip(codeword, trust, margins))
+        for codeword, trust in zip(model.codewords, model.trust)
+    ]
+    assert model.decode(margins[None])[0].tolist() == pytest.approx([odd / sum(odds) for odd in odds])
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    docs = corpus(spark, [prose("ab"[number % 2], 9, number) for number in range(40)], lang=[*"ab" * 20])
+    docs.write.parquet(str(tmp_path / "true" / "documents.parquet"))
+    relabelled = docs.withColumn("lang", F.when(queries.in_fold(3, 1), "c").otherwise(F.col("lang")))
+    relabelled.write.parquet(str(tmp_path / "false" / "documents.parquet"))
+    true, false = (queries.document_languages(spark, str(tmp_path / name)).collect() for name in ("true", "false"))
+    assert sorted(true) == sorted(false)
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, samples):
     docs = queries.read_table(spark, samples, "documents")
     rows = queries.document_languages(spark, samples).join(docs, "doc_id").collect()
