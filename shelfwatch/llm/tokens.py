@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfwatch.llm.arrays import owners, ranges
+from shelfwatch.llm.arrays import bounds_of, owners, ranges
 from shelfwatch.llm.frames import id_and_text
 from shelfwatch.llm.words import byte_strings, chunks, concatenate
 
@@ -42,6 +43,7 @@ class FragmentEncoder:
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
         self._starts_word, self._ends_word = np.zeros((2, 256), bool)
+        self._openings: set[bytes] = set()
 
         settings = json.loads(definition)
         splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", [])
@@ -50,6 +52,14 @@ class FragmentEncoder:
         if byte_level and not (splitter.get("add_prefix_space") or settings.get("normalizer") or fragile):
             self._starts_word[ord("!") :] = self._ends_word[ord("a") : ord("z") + 1] = True
             self._starts_word[[*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
+            vocabulary = self._tokenizer.get_vocab()
+            marks = settings["model"].get("continuing_subword_prefix") or settings["model"].get("end_of_word_suffix")
+            if vocabulary.keys() >= set(ByteLevel.alphabet()) and settings["model"].get("type") == "BPE" and not marks:
+                self._openings = {bytes([gap, first]) for gap in b" \n" for first in np.flatnonzero(self._starts_word)}
+                self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+                self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+                for token in added:
+                    self._token_bytes[vocabulary[token["content"]]] = len(token["content"].encode())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
@@ -64,7 +74,7 @@ class FragmentEncoder:
         edges = np.flatnonzero(cuts)
 
         fragments = byte_strings(data, np.diff(edges)).dictionary_encode()
-        encoded = pa.array(self._ids_of(fragments.dictionary.to_pylist()), pa.large_binary()).take(fragments.indices)
+        encoded = pa.array(self._ids_of(_as_list(fragments.dictionary)), pa.large_binary()).take(fragments.indices)
         _, offsets, ids = encoded.buffers()
         id_bounds = np.frombuffer(offsets, np.int64, len(encoded) + 1) // ID_TYPE.itemsize
         return np.frombuffer(ids, ID_TYPE, id_bounds[-1]), id_bounds[np.searchsorted(edges, text_bounds)]
@@ -76,17 +86,37 @@ class FragmentEncoder:
                 self._known.popitem()
         encoded = list(map(self._known.get, fragments))
         new = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), FRAGMENTS_PER_CALL):
-            places = new[first : first + FRAGMENTS_PER_CALL]
-            words = [fragments[place].decode(errors="replace") for place in places]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)) * ID_TYPE.itemsize
-            for place, ids in zip(places, byte_strings(np.array(encoding.ids, ID_TYPE), lengths).to_pylist()):
-                encoded[place] = ids
-                if len(fragments[place]) <= CACHED_FRAGMENT_BYTES:
-                    self._known[fragments[place]] = ids
+        for encode, opens_word in ((self._encode_joined, True), (self._encode_apart, False)):
+            chosen = [place for place in new if (fragments[place][:2] in self._openings) == opens_word]
+            for first in range(0, len(chosen), FRAGMENTS_PER_CALL):
+                places = chosen[first : first + FRAGMENTS_PER_CALL]
+                all_ids, counts = encode([fragments[place] for place in places])
+                for place, ids in zip(places, _as_list(byte_strings(all_ids, counts * ID_TYPE.itemsize))):
+                    encoded[place] = ids
+                    if len(fragments[place]) <= CACHED_FRAGMENT_BYTES:
+                        self._known[fragments[place]] = ids
         return encoded
 
+    def _encode_apart(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of any fragments in one array, and how many each has."""
+        words = [fragment.decode(errors="replace") for fragment in fragments]
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+
+    def _encode_joined(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same in half the time for fragments that open a word: as one text, cut again by its tokens' lengths."""
+        try:
+            text = b"".join(fragments).decode()
+        except UnicodeDecodeError:
+            return self._encode_apart(fragments)
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, fragments)))))
+
+
+def _as_list(values: pa.Array) -> list[bytes]:
+    """Binary values as Python objects. The way through NumPy is many times faster than `to_pylist`."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
 
 def tokenize_into_pieces(
     docs: DataFrame,
