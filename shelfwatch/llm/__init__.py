@@ -3,7 +3,8 @@
 Conventions that all operators share:
 
 - A corpus is a DataFrame with an integer id column and a text column, `doc_id` and `text` unless named otherwise.
-- Result columns replace input columns of the same name. Any other column passes through, whatever its name.
+- Result columns replace input columns of the same name. Any other column passes through, whatever its name, unless
+  an operator lists all the columns that it returns.
 - Texts are processed whole, however long. An empty table gives an empty result with the usual columns.
 - Intermediate tables go to the shared scratch space, so losing an executor only repeats its tasks.
 """

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import boilerplate, jaccard, katz, language, model_files, packing, toxicity
+from shelfwatch.llm import boilerplate, jaccard, katz, language, mixing, model_files, packing, spelling, toxicity, whitening
 from shelfwatch.llm.decontamination import decontaminate
 from shelfwatch.llm.frames import write_table
 from shelfwatch.llm.passages import PassageRules, remove_repeated_passages
@@ -109,6 +109,34 @@ def _pack(docs: DataFrame, args: Namespace) -> None:
     write_table(packing.assemble_sequences(packed, args.end_id, args.sequence_tokens), args.output)
 
 
+def _fit_whitening(rows: DataFrame, args: Namespace) -> None:
+    """Find the principal components of the distinct vectors of a table of embeddings."""
+    vectors = whitening.distinct_vectors(rows, whitening.fixed_point(args.vector_column, args.scale))
+    model = whitening.fit_whitening(vectors, components=args.components)
+    model_files.save_whitening(rows.sparkSession, model, args.scale, args.model)
+
+
+def _whiten(rows: DataFrame, args: Namespace) -> None:
+    """Add each embedding's whitened coordinates."""
+    model, scale = model_files.load_whitening(rows.sparkSession, args.model)
+    write_table(whitening.whiten(rows, model, whitening.fixed_point(args.vector_column, scale)), args.output)
+
+
+def _mix(docs: DataFrame, args: Namespace) -> None:
+    """Repeat and drop documents so that the sources have the shares that a table of source and weight gives them."""
+    weights = docs.sparkSession.read.parquet(args.weights)
+    size = args.size_column or mixing.word_count(args.text_column)
+    mixed = mixing.mix_sources(docs, weights, args.budget, args.max_copies, size, args.source_column)
+    write_table(mixing.repeat_copies(mixed), args.output)
+
+
+def _spelling(docs: DataFrame, args: Namespace) -> None:
+    """List the corpus's words, each with the usual form that it is a variant of."""
+    runs = spelling.letter_runs(docs, args.min_length, args.text_column)
+    words = spelling.count_words(runs, args.min_length, args.min_count)
+    write_table(spelling.group_spellings(words, args.ratio), args.output)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all corpus commands."""
     parser = argparse.ArgumentParser(prog="shelfwatch.llm", description=__doc__)
@@ -152,6 +180,23 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(_pack, "--tokenizer", "--output")
     options.add_argument("--end-id", type=int, required=True, help="the token that ends a document")
     options.add_argument("--sequence-tokens", type=int, default=packing.SEQUENCE_TOKENS)
+
+    fit, apply = command(_fit_whitening, "--model"), command(_whiten, "--model", "--output")
+    for options in (fit, apply):
+        options.add_argument("--vector-column", default="embedding")
+    fit.add_argument("--components", type=int, default=whitening.COMPONENTS)
+    fit.add_argument("--scale", type=float, default=1 << 20, help="entries are taken in steps of one over this")
+
+    options = command(_mix, "--weights", "--output")
+    options.add_argument("--source-column", default="source")
+    options.add_argument("--size-column", help="token counts; default: count the words")
+    options.add_argument("--budget", type=float, default=mixing.BUDGET, help="the mix's size over the corpus's")
+    options.add_argument("--max-copies", type=int, default=mixing.MAX_COPIES)
+
+    options = command(_spelling, "--output")
+    options.add_argument("--min-length", type=int, default=spelling.MIN_LENGTH)
+    options.add_argument("--min-count", type=int, default=spelling.MIN_COUNT)
+    options.add_argument("--ratio", type=float, default=spelling.FORM_RATIO)
     return parser
 
 

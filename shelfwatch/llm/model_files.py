@@ -16,6 +16,7 @@ from shelfwatch.llm.frames import write_table
 from shelfwatch.llm.katz import KatzModel, Level, Numbering, Unigrams
 from shelfwatch.llm.language import BUCKETS, LanguageModel
 from shelfwatch.llm.toxicity import ToxicityModel
+from shelfwatch.llm.whitening import Whitening
 from shelfwatch.sources.filesystem import FileSystem
 
 MANIFEST = "model.json"
@@ -82,6 +83,23 @@ def load_katz_model(spark: SparkSession, folder: str) -> KatzModel:
     return KatzModel(table("vocabulary"), Numbering(**values["numbering"]), unigrams, tuple(levels))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, scale: float, folder: str) -> None:
+    """Store a row per component, and the `scale` of the fixed point that the model was fitted in."""
+    axes = nest(model.axes.ravel(), np.full(len(model.axes), len(model.sums)))
+    components = pa.table({"component": np.arange(len(axes)), "eigenvalue": model.eigenvalues, "axis": axes})
+    values = {"count": model.count, "sums": model.sums, "total_variance": model.total_variance, "scale": scale}
+    _save(spark, folder, "whitening", values, {"components": spark.createDataFrame(components)})
+
+
+def load_whitening(spark: SparkSession, folder: str) -> tuple[Whitening, float]:
+    """The model and the scale that `save_whitening` has stored."""
+    values = _values(spark, folder, "whitening")
+    rows = spark.read.parquet(f"{folder}/components").toArrow().sort_by("component")
+    axes = np.reshape(rows["axis"].to_pylist(), (len(rows), len(values["sums"])))
+    model = Whitening(values["count"], values["sums"], rows["eigenvalue"].to_numpy(), axes, values["total_variance"])
+    return model, values["scale"]
+
+
 def _save(spark: SparkSession, folder: str, kind: str, values: Mapping, tables: Mapping[str, DataFrame]) -> None:
     files = FileSystem(spark)
     if files.names(folder):

@@ -97,3 +97,23 @@ def test_pack(commands_on):
     (sequence,) = commands_on(["A short text."])("pack", "--tokenizer", file, "--end-id", 1, "--sequence-tokens", 16)
     ids = Tokenizer.from_file(file).encode("A short text.", add_special_tokens=False).ids
     assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == ids + [1] * (16 - len(ids))
+
+
+def test_a_whitening_is_fitted_once_and_then_applied(spark, tmp_path):
+    rows, model, output = (str(tmp_path / name) for name in ("embeddings", "model", "output"))
+    spark.sql("VALUES (0, array(1F, 7F)), (1, array(3F, 7F)), (2, NULL) AS rows(id, v)").write.parquet(rows)
+    main(["fit-whitening", "--docs", rows, "--vector-column", "v", "--model", model])
+    main(["whiten", "--docs", rows, "--vector-column", "v", "--model", model, "--output", output])
+    assert [row.whitened for row in sorted(spark.read.parquet(output).collect())] == [[-1.0], [1.0], None]
+
+
+def test_mix(spark, commands_on, tmp_path):
+    spark.sql("VALUES ('books', 2), ('web', 1) AS weights(source, weight)").write.parquet(str(tmp_path / "weights"))
+    run = commands_on(["two words"] * 6, site=["books"] * 2 + ["web"] * 4)
+    rows = run("mix", "--weights", tmp_path / "weights", "--source-column", "site", "--budget", 1)
+    assert [(row.site, row.copy) for row in rows] == [("books", 0), ("books", 1)] * 2 + [("web", 0)] * 2
+
+
+def test_spelling(commands_on):
+    rows = commands_on(["Separate " * 20, "seperate, seperate"])("spelling")
+    assert [(row.word, row.root) for row in rows] == [("separate", "separate"), ("seperate", "separate")]

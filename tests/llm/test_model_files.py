@@ -7,6 +7,7 @@ from shelfwatch.llm import model_files
 from shelfwatch.llm.katz import fit_katz_model, score_texts
 from shelfwatch.llm.language import BUCKETS, LanguageModel, design_codewords
 from shelfwatch.llm.toxicity import ToxicityModel
+from shelfwatch.llm.whitening import Whitening
 from tests.conftest import Stopped
 from tests.llm.corpora import ODD_TEXTS, corpus, random_text
 
@@ -30,6 +31,14 @@ def test_a_toxicity_model(spark, tmp_path, features):
     np.testing.assert_equal(model_files.load_toxicity_model(spark, str(tmp_path)), toxicity_model(features))
 
 
+@pytest.mark.parametrize("components", [0, 2])
+def test_a_whitening(spark, tmp_path, components):
+    chance = np.random.default_rng(0)
+    model = Whitening(7, [1 << 70, -3, 0], chance.random(components), chance.random((components, 3)), 1 / 3)
+    model_files.save_whitening(spark, model, 64, str(tmp_path))
+    np.testing.assert_equal(model_files.load_whitening(spark, str(tmp_path)), (model, 64))
+
+
 def test_a_katz_model_scores_alike_in_a_session_with_other_partitions(spark, tmp_path):
     texts = [*(random_text(40, seed, 60) for seed in range(20)), *ODD_TEXTS]
     model = fit_katz_model(corpus(spark, texts[::2]))
