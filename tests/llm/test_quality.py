@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import queries
@@ -10,9 +11,11 @@ from shelfwatch.llm.quality import (
     Rule,
     RuleProfile,
     apply_cascade,
+    base_rules,
     cascade_order,
     judge_quality,
     profile_rules,
+    prose_rules,
     text_measures,
     with_text_measures,
 )
@@ -75,6 +78,29 @@ def test_junk_and_odd_rows_are_rejected_and_prose_is_kept(spark):
     assert judge_quality(corpus(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("name", "on_the_limit", "beyond"),
+    [
+        ("too_short", "a " * 10, "a " * 9),
+        ("repeated_phrases", f"{'a b c d e ' * 2}{random_text(40, 1)}", f"{'a b c d e ' * 2}{random_text(39, 1)}"),
+        ("odd_word_length", "ab cd", "ab c"),
+        ("odd_word_length", "x" * 15, "x" * 16),
+        ("symbols", "#" + "x" * 24, "#" + "x" * 23),
+        ("duplicate_lines", "\n".join("aaaabcdefg"), "\n".join("aaaabcdef")),
+        ("stutter", " ".join("aaaabcdefg"), " ".join("aaaabcdef")),
+        ("capitals", "ABcde", "ABcd"),
+        ("exclamations", "!?" + "x" * 23, "!?" + "x" * 22),
+        ("few_letters", "1" * 9 + "x" * 11, "1" * 9 + "x" * 10),
+    ],
+    ids=lambda value: value[:16],
+)
+def test_a_value_exactly_on_a_limit_passes(spark, name, on_the_limit, beyond):
+    measures = {measure: F.col(measure) for measure in text_measures("text")}
+    rules = [rule for rule in (*base_rules(measures), *prose_rules("text", measures)) if rule.name == name]
+    rows = sorted(apply_cascade(with_text_measures(corpus(spark, [on_the_limit, beyond])), rules).collect())
+    assert [row.rejected_by for row in rows] == [None, name]
+
+
 def test_untyped_nulls_and_maps_pass_through(spark):
     assert judge_quality(spark.sql("SELECT NULL AS text, map(1, 2)")).collect() == [(None, {1: 2}, "too_short", False)]
 

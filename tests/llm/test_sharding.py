@@ -1,13 +1,13 @@
 """Histogram-sort sharding: order, balance, slots and files."""
 
 import zlib
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import queries
-from shelfwatch.llm.sharding import assign_shards, write_shards
+from shelfwatch.llm.sharding import assign_shards, find_splitters, write_shards
 from shelfwatch.session import temporary_settings
 from tests.llm.corpora import ODD_TEXTS, corpus, kept_own_columns, with_clashing_columns
 
@@ -35,6 +35,21 @@ def test_shards_follow_the_key_and_are_even_however_skewed_it_is(spark, key):
     assert imbalance(shards) <= 0.01 * 3000 * 47 / 7
 
 
+def test_splitters_are_the_keys_nearest_to_even_shares(spark):
+    sizes = spark.range(500).selectExpr("lpad(hex(xxhash64(id)), 16, '0') AS key", "1 + id * id % 97 AS size")
+    rows = sorted(sizes.collect())
+    below = list(accumulate((row.size for row in rows), initial=0))
+    places = [min(range(500), key=lambda at: abs(below[at] - below[-1] * part // 7)) for part in range(7)]
+    splitters = find_splitters(sizes, 7, tolerance=0)
+    assert [(splitter.key, splitter.rows_below) for splitter in splitters] == [(rows[at].key, at) for at in places]
+
+
+def test_the_query_puts_equal_texts_side_by_side(spark, tmp_path):
+    corpus(spark, [f"text {number % 100}" for number in range(300)]).write.parquet(str(tmp_path / "documents.parquet"))
+    order = [row.text_crc32 for shard in shards_of(queries.balanced_shards(spark, str(tmp_path))) for row in shard]
+    assert [len(list(copies)) for _, copies in groupby(order)] == [3] * 100
+
+
 def test_odd_rows_and_more_shards_than_rows(spark):
     texts = [*ODD_TEXTS, "same", "same", "y" * 2_000_000]
     docs = with_clashing_columns(corpus(spark, texts, [None, None, *range(6), 9, 9, 10]), "Size", "shard", "slot")

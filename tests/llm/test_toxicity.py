@@ -81,6 +81,30 @@ def test_without_examples_nothing_is_toxic(spark):
     assert score_toxicity(empty, model).collect() == []
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_class_alone_teaches_nothing(spark, label):
+    docs, _ = training_tables(spark, 40)
+    model = fit_toxicity_model(docs, docs.select("doc_id", F.lit(label).alias("toxic")))
+    assert score_toxicity(corpus(spark, [INSULT]), model).first().score == 0
+
+
+def test_an_id_labelled_both_ways_is_toxic_and_one_with_several_texts_lends_one(spark, model):
+    docs, labels = training_tables(spark, 160)
+    also_harmless = labels.where("toxic = 1").withColumn("toxic", F.lit(0))
+    other_texts = docs.withColumn("text", F.substring("text", 1, 9))
+    np.testing.assert_equal(fit_toxicity_model(docs.union(other_texts), labels.union(also_harmless)), model)
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    docs, labels = training_tables(spark, 80)
+    flipped = labels.withColumn("toxic", F.abs(queries.in_fold(5, 0).cast("int") - F.col("toxic")))
+    for name, marks in (("true", labels), ("false", flipped)):
+        docs.write.parquet(str(tmp_path / name / "documents.parquet"))
+        marks.write.parquet(str(tmp_path / name / "labels.parquet"))
+    true, false = (queries.toxicity_scores(spark, str(tmp_path / name)) for name in ("true", "false"))
+    assert dict(true.select("doc_id", "score").collect()) == dict(false.select("doc_id", "score").collect())
+
+
 def test_the_query_finds_held_out_toxic_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
