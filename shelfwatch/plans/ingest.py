@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.dates import basket_file_name, date_literal, format_day_first, price_file_name, utc_time
 from shelfwatch.operators.frames import as_lookup, attach
 from shelfwatch.plans.table_updates import insert_missing, replace_rows, rewrite_crowded
-from shelfwatch.session import concurrently, materialize, materialize_columns
+from shelfwatch.session import concurrently, materialize, materialize_columns, working_copies
 from shelfwatch.sources.basket_feed import basket_rows, parse_basket_documents
 from shelfwatch.sources.csv_files import read_csv
 from shelfwatch.sources.fetches import latest_fetches, unreadable
@@ -103,6 +103,11 @@ def ingest_feed(feed: Feed, fetches: DataFrame, folder: str, run_date: date | No
     The last readable fetch of a source and snapshot replaces that source's rows in the snapshot, and no others: only
     the source's bucket is read and rewritten. An unreadable fetch, or one older than the stored one, changes nothing.
     """
+    with working_copies(fetches.sparkSession):
+        return _ingest(feed, fetches, folder, run_date)
+
+
+def _ingest(feed: Feed, fetches: DataFrame, folder: str, run_date: date | None) -> IngestSummary:
     spark = fetches.sparkSession
     ledger = feed.ledger(spark, folder)
     documents, summary = feed.documents(_pending(fetches, ledger, run_date))

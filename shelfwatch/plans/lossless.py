@@ -115,10 +115,11 @@ def _merge_files(daily: DataFrame, files: DataFrame, folder: str) -> _Merged:
         )
     finally:
         daily.unpersist()
-    insert_missing(file_ledger(spark, folder), entries, FILE_VERSION)
+    names, ledger = entries.select("file_name").distinct(), file_ledger(spark, folder)
+    file_count, _ = concurrently(spark, names.count, lambda: insert_missing(ledger, entries, FILE_VERSION))
     for table in (observation_table, quarantine_table, file_ledger):
         rewrite_crowded(table(spark, folder))
-    return _Merged(entries.select("file_name").distinct().count(), count, mondays)
+    return _Merged(file_count, count, mondays)
 
 
 def _add_observations(rows: DataFrame, folder: str) -> tuple[int, list[date]]:

@@ -28,7 +28,7 @@ from shelfwatch.operators.observations import IDENTITY, STORAGE_ORDER, latest_da
 from shelfwatch.operators.series import WeeklySeries, monthly_median_of_weeks, weekly_medians
 from shelfwatch.plans.history import CELL, quarantine_bad_dates, series_table
 from shelfwatch.plans.table_updates import upsert
-from shelfwatch.session import concurrently, materialize
+from shelfwatch.session import concurrently, materialize, working_copies
 from shelfwatch.sources.filesystem import FileSystem
 from shelfwatch.sources.report_document import REPORT_FILE, read_report, report_series, write_report
 from shelfwatch.sources.store import Table
@@ -101,9 +101,10 @@ def refresh_report(daily: DataFrame, folder: str, run_date: date) -> RefreshSumm
     nothing new to apply, nothing is written.
     """
     active = active_week_table(daily.sparkSession, folder)
-    if not active.version and not _take_over_report(folder, active):
-        return _bootstrap(daily, folder, active, run_date)
-    return _update(daily, folder, active, run_date)
+    with working_copies(daily.sparkSession):
+        if not active.version and not _take_over_report(folder, active):
+            return _bootstrap(daily, folder, active, run_date)
+        return _update(daily, folder, active, run_date)
 
 
 def _update(daily: DataFrame, folder: str, active: Table, run_date: date) -> RefreshSummary:

@@ -22,11 +22,12 @@ def missing_from(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFram
     if not table.folders():
         return rows
     day = F.to_date(table.date_column) if table.date_column else F.lit(None).cast("date")
-    dates, is_small = concurrently(rows.sparkSession, rows.select(day).distinct().collect, lambda: fits_broadcast(rows))
+    wanted = rows.select(*keys)
+    dates, is_small = concurrently(table.spark, rows.select(day).distinct().collect, lambda: fits_broadcast(wanted))
     days = [value for (value,) in dates]
     stored = table.read(table.partitions_on(days)).where(day.isin([*filter(None, days)]) | day.isNull()).select(*keys)
     if is_small:
-        stored = match_keys(stored, F.broadcast(rows.select(*keys)), "left_semi")
+        stored = match_keys(stored, F.broadcast(wanted), "left_semi")
     return match_keys(rows, stored.distinct(), "left_anti")
 
 

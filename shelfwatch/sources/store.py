@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfwatch.functions.dates import utc_time
-from shelfwatch.settings import TABLE_BUCKETS
+from shelfwatch.operators.frames import input_bytes
+from shelfwatch.settings import SMALL_INPUT_BYTES_PER_CORE, TABLE_BUCKETS
 from shelfwatch.sources import csv_files
 from shelfwatch.sources.filesystem import FileSystem
 
@@ -131,12 +132,13 @@ class Table:
         """Make `rows` the whole table."""
         self.append(rows, self.partitions(), **notes)
 
-    def remove_superseded(self, sparing: Iterable[str] = ()) -> None:
-        """Remove what this run has written and the table no longer needs.
+    def remove_superseded(self, *spared: dict) -> None:
+        """Remove what this run has written and neither the latest marker nor a `spared` one needs.
 
-        Every change does so, sparing the folders of the state before it, so that a read which is under way can finish.
+        Every change does so, and spares the marker before it, so that a read which is under way can finish.
         """
-        needed = _needed_paths(self.path, _latest_marker(self._files, self.path) or self._marker, sparing)
+        markers = _latest_marker(self._files, self.path) or self._marker, *spared
+        needed = set().union(*(_needed_paths(self.path, marker) for marker in markers))
         for path in sorted(_own_paths[self.path] - needed):
             self._files.remove(path)
             _own_paths[self.path].remove(path)
@@ -160,6 +162,9 @@ class Table:
         rows = self._placed(rows.select(*columns))
         if self.order_by:
             rows = rows.orderBy(*self._levels, *self.order_by, F.xxhash64(*columns))
+        elif self.bucket_by and input_bytes(rows) <= SMALL_INPUT_BYTES_PER_CORE.value(self.spark):
+            # Rebalancing would leave a few rows to one task, which would then open the many files one by one.
+            rows = rows.repartition(self._marker["buckets"], *self._levels)
         else:
             rows = rows.hint("rebalance", *self._levels)
         write = f"{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
@@ -176,14 +181,14 @@ class Table:
 
     def _commit(self, folders: list[list[str]], notes: dict) -> None:
         marker = {**self._marker, "version": self.version + 1, "folders": sorted(folders), "notes": self.notes | notes}
-        text, before = json.dumps(marker, default=date.isoformat, ensure_ascii=False), self.folders()
+        text, before = json.dumps(marker, default=date.isoformat, ensure_ascii=False), self._marker
         if (_latest_marker(self._files, self.path) or self._marker)["version"] != self.version:
             raise FileExistsError(f"Another writer has changed {self.path}")
         with self._files.create(_marker_file(self.path, marker)) as file:
             file.write(text)
         _own_paths[self.path].add(_marker_file(self.path, marker))
         self._marker = json.loads(text)
-        self.remove_superseded(sparing=before)
+        self.remove_superseded(before)
 
 
 def unused_paths(spark: SparkSession, table_path: str) -> list[str]:
@@ -210,10 +215,10 @@ def _data_folders(table_path: str, marker: dict) -> list[str]:
     return [f"{table_path}/data/{WRITE}={write}{partition}" for partition, write in marker["folders"]]
 
 
-def _needed_paths(table_path: str, marker: dict, further_folders: Iterable[str] = ()) -> set[str]:
+def _needed_paths(table_path: str, marker: dict) -> set[str]:
     """A marker, its data folders, and the folders that lead to them."""
     needed = {f"{table_path}/data", _marker_file(table_path, marker)}
-    for folder in (*_data_folders(table_path, marker), *further_folders):
+    for folder in _data_folders(table_path, marker):
         while folder not in needed:
             needed.add(folder)
             folder = folder.rpartition("/")[0]
