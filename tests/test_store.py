@@ -53,7 +53,9 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches_and_spares_a_running_
 
 def test_disk_use_stays_level_over_upserts_and_a_stop_loses_nothing(spark, open_table, tmp_path, stop_before_write):
     open_table().append(frame(spark, ("a", JANUARY, 0.0), ("b", JANUARY, 0.0), ("a", FEBRUARY, 0.0)))
-    scratch_before, file_counts = files_under(Path(scratch_root(spark).removeprefix("file:"))), []
+    scratch_root(spark)
+    scratch = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    scratch_before, file_counts = files_under(scratch), []
     for price in map(float, range(1, 7)):
         if price == 4:
             stop_before_write("commits")
@@ -63,7 +65,7 @@ def test_disk_use_stays_level_over_upserts_and_a_stop_loses_nothing(spark, open_
         upsert(open_table(), frame(spark, ("a", JANUARY, price)), ["name", "day"])
         file_counts.append(len(files_under(tmp_path)))
     assert len(set(file_counts[1:])) == 1 and len(list(tmp_path.rglob("*.parquet"))) == 3
-    assert files_under(Path(scratch_root(spark).removeprefix("file:"))).keys() <= scratch_before.keys()
+    assert files_under(scratch).keys() <= scratch_before.keys()
     assert rows_of(open_table().read()) == [("a", JANUARY, 6.0), ("a", FEBRUARY, 0.0), ("b", JANUARY, 0.0)]
 
 
