@@ -20,6 +20,9 @@ TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "pa
 
 ROW_KEY = "struct<high: long, low: long>"
 
+# About so many rows of each side meet in one tile of a `tiled_join`.
+TILE_ROWS = 2000
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Compute `rows` into a new Parquet table, and read that."""
@@ -74,6 +77,29 @@ def with_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return rows.join(splittable(rows.groupBy(key).agg(*aggregates), key), key)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key with many rows on both sides is cut into a grid of tiles, for many tasks.
+
+    Spark's own skew handling weighs the bytes that go into a join, not the matches that they make. A filter on the
+    result runs inside the tiles. Each side is read twice, so it should be cheap or stored.
+    """
+    down, across, is_left = private_name(), private_name(), private_name()
+    sides = left.select(*keys, F.lit(True).alias(is_left)).union(right.select(*keys, F.lit(False)))
+    grid = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if(is_left) / TILE_ROWS).alias(down),
+        F.ceil(F.count_if(~F.col(is_left)) / TILE_ROWS).alias(across),
+    )
+    grid = splittable(grid.where(F.least(down, across) > 0), keys[0])
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        in_stripes = rows.join(grid, list(keys)).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        in_tiles = in_stripes.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return in_tiles.repartition(tasks, *keys, down, across).hint("merge")
+
+    return dealt(left, down, across).join(dealt(right, across, down), [*keys, down, across]).drop(down, across)
+
+
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:
     """Add `rank`, gapless from 0 in the given `order` among the rows with the same `keys`, which must not be null.
 

@@ -6,6 +6,7 @@ scan the inverted list of each early shingle. The size that parts them is the on
 
 Equal sets are joined as one. To find groups, near copies never give rise to all their pairs either: each set is first
 compared with one hub of each of its lists, and after that only with sets of other components, which loses no group.
+A long list is scanned in tiles by many tasks, and bitmaps turn most of its pairs down there, before any is shuffled.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -30,8 +31,9 @@ from shelfwatch.llm.arrays import (
     slices,
     window_hashes,
 )
+from shelfwatch.llm.bitmaps import BITS, envelope, may_match, may_match_envelope, parity_bitmaps
 from shelfwatch.llm.blocks import Arrays, Corpus, Row, consult, encode_corpus, for_each, short_keys, unpack
-from shelfwatch.llm.frames import ROW_KEY, Scratch, document_key, private_name, with_totals
+from shelfwatch.llm.frames import ROW_KEY, Scratch, document_key, private_name, tiled_join, with_totals
 from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.frames import derive_once, splittable
 
@@ -50,6 +52,9 @@ BATCHES_PER_CONTRACTION = 200
 SETS = f"id long, row_key {ROW_KEY}, size long, digest {ROW_KEY}, shingles array<long>, frequencies array<long>"
 POSTINGS = "signature long, node long, size long, reach long, probes boolean"
 
+# What the scan of a list knows about a set.
+ENTRY = ("node", "size", "reach", "slack", *BITS)
+
 
 class JaccardJoin(NamedTuple):
     """A corpus prepared for the join: its `rows`, their distinct `sets`, and the lists that those are on."""
@@ -129,9 +134,23 @@ class JaccardJoin(NamedTuple):
         firsts = members.groupBy("root").agg(F.min(F.struct(F.isnull("id"), "id", "row_key")).alias("first"))
         return firsts.select("first.row_key").union(self.rows.where("digest IS NULL").select("row_key")).distinct()
 
+    def candidates(self, roots: DataFrame | None = None) -> DataFrame:
+        """The pairs of nodes `a` and `b` that only their shingles can decide, but for those that `roots` connects.
+
+        A list is scanned by component: a set passes over its own, and any that its filters rule out, in one step.
+        """
+        placed = self.postings.withColumn("root", F.col("node"))
+        if roots is not None:
+            placed = self.postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        bitmaps = parity_bitmaps(self.sets.where("early > 0"), self.ratio)
+        entries = self.scratch.save(_contested(placed).join(bitmaps, "node"))
+        promising = self.scratch.save(_promising_components(entries))
+        pairs = self.scratch.save(_promising_members(promising, entries))
+        self.scratch.discard(entries, promising)
+        return pairs
+
     def _links(self) -> DataFrame:
-        candidates = _pairs_across_components(self.postings.withColumn("root", F.col("node")))
-        return self._compare(candidates).where("similar")
+        return self._compare(self.candidates()).where("similar")
 
     def _rooted_sets(self) -> DataFrame:
         rooted = self.sets.join(self._roots(), "node", "left")
@@ -141,8 +160,7 @@ class JaccardJoin(NamedTuple):
         """Each linked `node` with the `root` of its component. Roots have no row."""
         tried = self.scratch.save(self._compare(_hub_pairs(self.postings)).select("a", "b", "similar"))
         roots = self._components(tried.where("similar").select("a", "b"))
-        placed = self.postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        untried = self.scratch.save(_pairs_across_components(placed).join(tried, ["a", "b"], "left_anti"))
+        untried = self.scratch.save(self.candidates(roots).join(tried, ["a", "b"], "left_anti"))
         if untried.isEmpty():
             return roots
         return self._components(roots.toDF("a", "b").union(self._compare(untried).where("similar").select("a", "b")))
@@ -325,18 +343,28 @@ def _hub_pairs(postings: DataFrame) -> DataFrame:
     return _unordered_pairs(matches.where("node <> other.node AND other.size <= reach AND size <= other.reach"))
 
 
-def _pairs_across_components(placed: DataFrame) -> DataFrame:
-    """From postings with the `root` of their component, all candidates whose sets are not connected yet.
+def _contested(placed: DataFrame) -> DataFrame:
+    """The postings on those lists that hold more than one component."""
+    lists = placed.groupBy("signature").agg((F.min("root") < F.max("root")).alias("is_contested"))
+    return placed.join(splittable(lists.where("is_contested"), "signature"), "signature", "left_semi")
 
-    A list is scanned by component: a set passes over its own component, and any whose sizes rule it out, in one step.
-    """
-    members = _as_smaller(placed).withColumnRenamed("root", "other_root")
-    extents = members.groupBy("signature", "other_root").agg(F.min("size").alias("least"), F.max("reach").alias("most"))
-    promising = placed.where("probes").join(extents, "signature")
-    promising = promising.where("root <> other_root AND least <= least(size, reach) AND size <= most")
-    others = members.select("signature", "other_root", F.struct("node", "size", "reach").alias("other"))
-    matches = promising.join(others, ["signature", "other_root"])
-    return _unordered_pairs(matches.where("other.size <= least(size, reach) AND size <= other.reach"))
+
+def _promising_components(entries: DataFrame) -> DataFrame:
+    """Each probing entry of a list with every `other_root` on it whose sizes and bitmaps leave room for a partner."""
+    components = _as_smaller(entries).groupBy("signature", F.col("root").alias("other_root"))
+    extents = components.agg(F.min("size").alias("least"), F.max("reach").alias("most"), *envelope())
+    met = tiled_join(entries.where("probes"), extents, ["signature"])
+    fitting = met.where("root <> other_root AND least <= least(size, reach) AND size <= most")
+    return fitting.where(may_match_envelope()).select("signature", "other_root", *ENTRY)
+
+
+def _promising_members(promising: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each entry with those members of its promising components that pass the same filters on their own."""
+    members = _as_smaller(entries).withColumnRenamed("root", "other_root")
+    others = members.select("signature", "other_root", F.struct(*ENTRY).alias("other"))
+    met = tiled_join(promising, others, ["signature", "other_root"])
+    fitting = met.where("other.size <= least(size, reach) AND size <= other.reach")
+    return _unordered_pairs(fitting.where(may_match("other")))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,11 @@
 """The size-aware Jaccard join against a comparison of all pairs."""
 
+import random
 from itertools import combinations
 
 import pytest
 
-from shelfwatch.llm import blocks, queries
+from shelfwatch.llm import blocks, frames, queries
 from shelfwatch.llm.jaccard import JaccardJoin, choose_boundary, drop_near_duplicates
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -68,6 +69,34 @@ def test_dense_sets_of_single_words(spark):
     assert [row.n_links for row in sorted(join.link_counts().collect())] == link_counts
 
 
+def templated_pages(count):
+    """Pages of one text of 78 words, in which every sixth word is a slot that takes one of ten values."""
+    template, draw = random_words(78, 5), random.Random(6).randrange
+    slots = range(5, 77, 6)
+    return [
+        " ".join(f"slot{place}value{draw(10)}" if place in slots else word for place, word in enumerate(template))
+        for _ in range(count)
+    ]
+
+
+def test_templated_pages_are_turned_down_before_their_shingles_move(spark, monkeypatch):
+    monkeypatch.setattr(frames, "TILE_ROWS", 16)
+    pages = templated_pages(600)
+    texts = [*pages, *(page.replace("slot5v", "new").replace("slot41v", "other") for page in pages[:20])]
+    join = JaccardJoin.of(corpus(spark, texts))
+    assert 20 <= join.candidates().count() <= 40
+    assert [(row.n_shingles, row.component_id) for row in sorted(join.groups().collect())] == all_pairs(texts)
+
+
+def test_a_tiled_join_spreads_a_hot_key_and_makes_each_match_once(spark, monkeypatch):
+    monkeypatch.setattr(frames, "TILE_ROWS", 10)
+    left = spark.range(70).selectExpr("CASE WHEN id < 60 THEN 0 WHEN id < 68 THEN id END AS key", "id DIV 2 AS a")
+    right = spark.range(65).selectExpr("CASE WHEN id < 50 THEN 0 WHEN id < 63 THEN id END AS key", "id AS b")
+    tiled = frames.tiled_join(left, right, ["key"]).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in tiled) == sorted(left.join(right, "key").collect())
+    assert len({row.task for row in tiled if row.key == 0}) == 3
+
+
 def test_links_of_repeated_rows_null_ids_and_texts_without_words(spark):
     text = random_text(100, 1)
     join = JaccardJoin.of(corpus(spark, [text, text, f"{text} more", None, "", "alone"], [1, 1, None, 2, 3, 4]))
