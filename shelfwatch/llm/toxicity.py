@@ -34,15 +34,21 @@ SHINGLE_WORDS = 5
 # A feature is learned only if it leans towards toxic documents by this log-likelihood ratio.
 MIN_EVIDENCE = 3.0
 
-# The penalty on a weight w is SPARSITY * log(1 + w): it prefers one strong word to many weak ones.
+# A weight that lies d from its prior's mode costs SPARSITY * log(1 + d), which prefers one strong word to many weak.
 SPARSITY = 1.0
 
-# From this much evidence on, the penalty becomes a reward, and only harmless documents hold the weight down. Otherwise
-# an insult that was always seen in the company of others would get no weight.
+# The mode is 0, but `MAX_WEIGHT` from this much evidence on. Otherwise an insult that was always seen in the company
+# of others would get no weight.
 CONCLUSIVE_EVIDENCE = 10.0
 
+# How far the fit makes up for a rare class, from 0 for not at all to 1 for equal weight. A full sample is even already.
+BALANCING = 0.25
+
+# The leak stays below one half, so it never makes a text toxic by itself.
+MAX_LEAK_LOGIT = -0.1
+
 MAX_WEIGHT = 16.0
-MIN_BIAS = -10.0
+MIN_BIAS, MAX_BIAS = -10.0, -5.0
 STEPS = 400
 LEARNING_RATE = 0.15
 
@@ -105,8 +111,8 @@ def fit_toxicity_model(
 
     The model is fitted on whole documents, chosen by a hash of the id, up to `rows_per_class` and `bytes_per_class`.
     Null ids, labels and texts teach nothing. An id that is labelled both ways is toxic, and an id with several texts
-    lends one. Near copies count once as evidence for a word. Without examples of both classes no word is learned, and
-    all texts score 0.
+    lends one. Near copies count once as evidence for a word, and the rarer class weighs more, by `BALANCING`. Without
+    examples of both classes no word is learned, and all texts score 0.
     """
     corpus = id_and_text(docs, id_column, text_column)
     marks = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -138,8 +144,7 @@ def score_toxicity(
         vocabulary, weights, bias, leak = shared_model.value
         sentences = Sentences.of(texts)
         holders, features = sentences.matches(vocabulary)
-        logits = bias + np.bincount(holders, weights[features], len(sentences.texts))
-        hazards = np.logaddexp(0, logits) - np.logaddexp(0, bias)
+        hazards = sentence_hazards(np.bincount(holders, weights[features], len(sentences.texts)), bias)
         chances, counts = -np.expm1(-hazards), np.bincount(sentences.texts, minlength=len(texts))
         offending = np.flatnonzero(chances >= sentence_threshold)
         spans = sentences.words.character_spans(sentences.bounds[offending], sentences.bounds[offending + 1])
@@ -151,39 +156,74 @@ def score_toxicity(
     return annotate(docs, describe, FINDINGS, F.col(text_column).cast("string"))
 
 
+def sentence_hazards(sums: np.ndarray, bias: float) -> np.ndarray:
+    """Minus the log of the chance that sentences with these sums of weights are harmless. A sum of 0 gives 0."""
+    return np.logaddexp(0, bias + sums) - np.logaddexp(0, bias)
+
+
+class Bags(NamedTuple):
+    """Labelled texts as bags of sentences: the labels, each sentence's text, and each feature with its sentence."""
+
+    toxic: np.ndarray
+    texts: np.ndarray
+    holders: np.ndarray
+    features: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, toxic: np.ndarray, vocabulary: np.ndarray) -> "Bags":
+        """Find the `vocabulary` in the texts. Those without a sentence are left out, as no parameter affects them."""
+        pieces, count = [], 0
+        for part in chunks(texts):
+            sentences = Sentences.of(texts[part])
+            holders, features = sentences.matches(vocabulary)
+            pieces.append((sentences.texts + part.start, holders + count, features))
+            count += len(sentences.texts)
+        owners, holders, features = map(np.concatenate, zip(*pieces))
+        (worded, owners), (matched, holders) = (np.unique(column, return_inverse=True) for column in (owners, holders))
+        return cls(toxic[worded], owners[matched], holders, features)
+
+    @property
+    def toxic_weight(self) -> float:
+        """How many harmless texts a toxic one counts for."""
+        return (np.count_nonzero(~self.toxic) / np.count_nonzero(self.toxic)) ** BALANCING
+
+    def gradient(self, weights: np.ndarray, bias: float, leak_logit: float) -> np.ndarray:
+        """The gradient, in the order of the arguments, of the weighted log loss of the texts' scores."""
+        sums = np.bincount(self.holders, weights[self.features], len(self.texts))
+        totals = np.bincount(self.texts, sentence_hazards(sums, bias), len(self.toxic)) + np.logaddexp(0, leak_logit)
+        pulls = np.where(self.toxic, self.toxic_weight * np.exp(-totals) / np.expm1(-totals), 1)
+        slopes = pulls[self.texts] * _logistic(bias + sums)
+        of_bias, of_leak = slopes.sum() - pulls[self.texts].sum() * _logistic(bias), pulls.sum() * _logistic(leak_logit)
+        return np.append(np.bincount(self.features, slopes[self.holders], len(weights)), [of_bias, of_leak])
+
+
+def _logistic(logits: np.ndarray | float) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def _fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Maximise the penalised noisy-or likelihood of the labels, by projected gradient steps with Adam's scaling."""
+    """Find the most probable weights, bias and leak together, by projected gradient steps with Adam's scaling."""
     vocabulary, evidence = _suspects(texts, toxic)
     if not len(vocabulary):
         return ToxicityModel(vocabulary, np.zeros(0), MIN_BIAS, 0.0)
-    pieces, count = [], 0
-    for part in chunks(texts):
-        sentences = Sentences.of(texts[part])
-        holders, features = sentences.matches(vocabulary)
-        pieces.append((sentences.texts + part.start, holders + count, features))
-        count += len(sentences.texts)
-    bags, holders, features = map(np.concatenate, zip(*pieces))
-    leading = _leaders(holders, features, evidence)
-    holders, features = holders[leading[features]], features[leading[features]]
-    penalties = np.where(leading & (evidence >= CONCLUSIVE_EVIDENCE), -SPARSITY, SPARSITY)
-
-    # The last parameter is the bias. The clearest suspects start highest, and so get the first claim on a document.
-    parameters = np.append(-MIN_BIAS / 2 * leading * evidence / evidence.max(), MIN_BIAS / 2)
-    lowest = np.append(np.zeros(len(vocabulary)), MIN_BIAS)
+    bags = Bags.of(texts, toxic, vocabulary)
+    leading = _leaders(bags.holders, bags.features, evidence)
+    bags = bags._replace(holders=bags.holders[leading[bags.features]], features=bags.features[leading[bags.features]])
+    modes = np.where(leading & (evidence >= CONCLUSIVE_EVIDENCE), MAX_WEIGHT, 0)
+
+    # The weights, the bias and the leak's logit. The clearest suspects start highest, and so claim a document first.
+    parameters = np.append(-MAX_BIAS * leading * evidence / evidence.max(), [MAX_BIAS] * 2)
+    lowest = np.append(np.zeros(len(vocabulary)), [MIN_BIAS] * 2)
+    highest = np.append(np.full(len(vocabulary), MAX_WEIGHT), [MAX_BIAS, MAX_LEAK_LOGIT])
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
-        hazards = np.logaddexp(0, parameters[-1] + np.bincount(holders, parameters[features], count))
-        totals = np.clip(np.bincount(bags, hazards, len(toxic)), 1e-9, 50)
-        slopes = np.where(toxic, -1 / np.expm1(totals), 1)[bags] * -np.expm1(-hazards)
-        of_weights = np.bincount(features, slopes[holders], len(vocabulary)) + penalties / (1 + parameters[:-1])
-        gradient = np.append(of_weights, slopes.sum())
+        gradient, offsets = bags.gradient(parameters[:-2], *parameters[-2:]), parameters[:-2] - modes
+        gradient[:-2] += np.where(modes > 0, -SPARSITY, SPARSITY) / (1 + np.abs(offsets))
         momentum, energy = 0.8 * momentum + 0.2 * gradient, 0.95 * energy + 0.05 * gradient**2
         change = momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.95**step)) + 0.1)
-        parameters = np.clip(parameters - LEARNING_RATE * change, lowest, MAX_WEIGHT)
-    used = parameters[:-1] > 0
-    unexplained = np.bincount(bags[holders], used[features], len(toxic)) == 0
-    leak = (toxic[unexplained].sum() + 1) / (unexplained.sum() + 3)
-    return ToxicityModel(vocabulary[used], parameters[:-1][used], float(parameters[-1]), float(leak))
+        parameters = np.clip(parameters - LEARNING_RATE * change, lowest, highest)
+    weights, (bias, leak_logit) = parameters[:-2], parameters[-2:]
+    return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], float(bias), float(_logistic(leak_logit)))
 
 
 def _leaders(holders: np.ndarray, features: np.ndarray, evidence: np.ndarray) -> np.ndarray:

@@ -1,12 +1,20 @@
 """Noisy-or toxicity: learning sentences from document labels, and held-out accuracy."""
 
+import math
+import re
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import queries
-from shelfwatch.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.llm.corpora import ODD_TEXTS, corpus, kept_own_columns, random_text, with_clashing_columns
+from shelfwatch.llm.arrays import window_hashes
+from shelfwatch.llm.toxicity import Bags, ToxicityModel, fit_toxicity_model, score_toxicity
+from shelfwatch.llm.words import Words
+from tests.llm.corpora import ODD_TEXTS, corpus, kept_own_columns, random_text, with_clashing_columns, words_of
 
 # Made-up insults stand in for real abuse.
 INSULT = "grobnik"
@@ -52,6 +60,64 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     assert first.score == pytest.approx(1 - np.prod([1 - chance for chance in causes]))
 
 
+WEIGHTS = {("word", INSULT): 3.0, ("word", "rot"): 1.5, ("stem", "vuzz"): 2.5, ("pair", "get lost"): 5.0}
+BIAS, LEAK = -5.0, 0.02
+RUDE_TEXTS = [
+    f"{INSULT.upper()}, {INSULT} {INSULT}! Rot",
+    f"Get lost, {RARER_INSULT}s. Get.\nLost",
+    "vuzz rotten",
+    f"rot, rot? {RARER_INSULT} {INSULT}\nget   lost",
+    *ODD_TEXTS,
+]
+
+
+def plain_score(text, weights=WEIGHTS, bias=BIAS, leak=LEAK):
+    """The noisy-or of the leak and all sentences, from the spelled-out features of each."""
+    sentences = [words_of(sentence, r"[0-9a-z\x80-\U0010ffff]+") for sentence in re.split(r"[.!?\n]", text or "")]
+    harmless = 1 - leak * any(sentences)
+    for words in sentences:
+        found = Counter(("word", word) for word in words) + Counter(("pair", " ".join(two)) for two in pairwise(words))
+        found.update(("stem", word[:length]) for word in words for length in range(4, min(len(word), 8)))
+        logit = bias + sum(weight * min(found[feature], 2) for feature, weight in weights.items())
+        harmless *= (1 + math.exp(bias)) / (1 + math.exp(logit))
+    return 1 - harmless
+
+
+def feature_hash(feature):
+    kind, words = feature[0], Words.of(pa.array([feature[1]]))
+    return {"word": words.hashes(), "pair": window_hashes(words.hashes(), 2), "stem": stem_hashes(feature[1])}[kind][0]
+
+
+def stem_hashes(stem):
+    return Words.of(pa.array([f"{stem}x"])).stems(min(len(stem), 8))[1]
+
+
+def model_of_weights():
+    """The features of `WEIGHTS` in the order of their hashes, and the model that holds them."""
+    features = sorted(WEIGHTS, key=feature_hash)
+    hashes, weights = (np.array(list(map(of, features))) for of in (feature_hash, WEIGHTS.get))
+    return features, ToxicityModel(hashes, weights, BIAS, LEAK)
+
+
+def test_scores_match_a_plain_noisy_or(spark):
+    rows = sorted(score_toxicity(corpus(spark, RUDE_TEXTS), model_of_weights()[1]).collect())
+    assert [row.score for row in rows] == pytest.approx([plain_score(text) for text in RUDE_TEXTS])
+
+
+def test_the_fit_descends_the_log_loss_of_those_scores():
+    (features, model), toxic = model_of_weights(), np.arange(len(RUDE_TEXTS)) % 3 == 0
+    bags = Bags.of(pa.array(RUDE_TEXTS), toxic, model.features)
+
+    def loss(parameters):
+        weights, bias, leak = dict(zip(features, parameters)), parameters[-2], 1 / (1 + np.exp(-parameters[-1]))
+        scores = (plain_score(text, weights, bias, leak) for text in RUDE_TEXTS)
+        return -sum(bags.toxic_weight * np.log(p) if rude else np.log1p(-p) for p, rude in zip(scores, toxic) if p)
+
+    at = np.append(model.weights, [BIAS, -3])
+    differences = [(loss(at + step) - loss(at - step)) / 2e-6 for step in 1e-6 * np.eye(len(at))]
+    assert bags.gradient(at[:-2], *at[-2:]) == pytest.approx(differences, abs=1e-6)
+
+
 def test_an_insult_that_was_only_seen_in_documents_with_another_is_found_alone(spark):
     rude = [f"{story(seed, True)}. {random_text(4, seed, 300)} {RARER_INSULT * (seed % 2)}" for seed in range(40)]
     docs = corpus(spark, [*rude, *(story(seed, False) for seed in range(40, 160))])
@@ -109,5 +175,5 @@ def test_the_query_finds_held_out_toxic_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
     rows = scores.join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
-    assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.8
+    assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.88
     assert np.mean([row.toxic for row in rows if row.predicted]) >= 0.9
