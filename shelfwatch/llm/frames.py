@@ -25,7 +25,11 @@ TILE_ROWS = 2000
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Compute `rows` into a new Parquet table, and read that."""
+    """Compute `rows` into a new Parquet table, and read that.
+
+    `FREE_SHUFFLES` holds for the whole session meanwhile. A query of another thread that runs then frees its shuffle
+    files too, and computes them anew if it is run again; give such a thread its own `newSession()`.
+    """
     with temporary_settings(rows.sparkSession, FREE_SHUFFLES):
         rows.write.options(**TABLE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

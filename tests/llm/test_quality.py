@@ -1,6 +1,8 @@
 """Text measures against plain counting, and the order and effect of the rule cascade."""
 
+import random
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -47,6 +49,41 @@ def test_measures_match_plain_counting(spark):
     assert sorted(corpus(spark, texts).withColumns(text_measures("text")).collect()) == rows
 
 
+def broken_rules(text):
+    """The names of all rules that a text breaks, each evaluated on its own."""
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = counted(text)
+    text = text or ""
+    words = re.findall(r"[^ \t-\r]+", text)
+    kinds = [unicodedata.category(character) for character in "".join(words)]
+    verdicts = {
+        "too_short": n_words < 10,
+        "repeated_phrases": 5 * n_repeat_words > n_words,
+        "odd_word_length": not 2 * n_words <= word_chars <= 15 * n_words,
+        "symbols": 100 * n_symbols > 4 * len(text),
+        "duplicate_lines": n_dup_lines > 2 and 10 * n_dup_lines > 3 * len(text.split("\n")),
+        "stutter": 10 * sum(first == second for first, second in runs_of(words, 2)) > 3 * n_words,
+        "capitals": 10 * kinds.count("Lu") > 4 * len(text),
+        "exclamations": 100 * (text.count("!") + text.count("?")) > 8 * len(text),
+        "few_letters": 100 * sum(kind[0] not in "LM" for kind in kinds) > 45 * len(text),
+    }
+    return {name for name, is_broken in verdicts.items() if is_broken}
+
+
+def test_the_cascade_gives_the_verdict_of_all_rules_evaluated_plainly(spark):
+    # Prose that is corrupted for the test, in a growing share of its words.
+    flaws = ["{0}#", "{0}!?", "{0} {0}", "{0}ÉÉÉÉÉÉÉÉ", "{0}123456789", "{0}" * 7, "{0}\nmenu\n", "{0} as we do it so"]
+    chance = random.Random(0)
+    texts = ODD_TEXTS + [
+        " ".join(flaw.format(word) if chance.random() < share / 20 else word for word in PROSE.split())
+        for flaw in flaws
+        for share in range(21)
+    ]
+    rows, broken = sorted(judge_quality(corpus(spark, texts)).collect()), [broken_rules(text) for text in texts]
+    assert [row.kept for row in rows] == [not names for names in broken]
+    assert all(row.kept or row.rejected_by in names for row, names in zip(rows, broken))
+    assert len(set().union(*broken)) == 9
+
+
 def test_rules_are_ordered_by_rejections_per_second():
     figures = {"dear": (0.5, 1.0), "idle": (0.0, 0.2), "cheap": (0.1, 0.01), "idle_but_cheap": (0.0, 0.1)}
     profiles = [RuleProfile(Rule(name, None), *figure) for name, figure in figures.items()]
