@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 
 import numpy as np
@@ -10,7 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import queries
+from shelfwatch.llm.arrays import GOLDEN
 from shelfwatch.llm.language import (
+    BUCKET_BITS,
+    BUCKETS,
     LanguageModel,
     design_codewords,
     fit_language_model,
@@ -43,6 +47,45 @@ def test_codewords_differ_in_half_their_bits_and_every_bit_has_two_sides(languag
     assert (np.abs(codewords.sum(axis=0)) < languages).all()
 
 
+def plain_buckets(text):
+    """The buckets of the 2, 4 and 6 bytes that end at each byte of a word, and at the break after it."""
+    stream = bytes(5) + b"".join(word + b"\0" for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+    grams = (stream[end - order : end] for end in range(6, len(stream) + 1) for order in (2, 4, 6))
+    keys = (int.from_bytes(gram, "little") | len(gram) << 56 for gram in grams)
+    return [key * int(GOLDEN) % 2**64 >> 64 - BUCKET_BITS for key in keys]
+
+
+def plain_bit_weights(profiles, sides):
+    smoothing = 0.02 * profiles.mean(axis=0) + 0.05 / BUCKETS
+    ratios = np.log((profiles[sides > 0].mean(axis=0) + smoothing) / (profiles[sides < 0].mean(axis=0) + smoothing))
+    return 4 * ratios / np.mean([abs(profile @ ratios) for profile in profiles])
+
+
+def test_counts_trust_and_decoding_match_a_plain_version(spark):
+    # One text of the third made-up language is labelled wrongly, so that its bits earn unequal trust.
+    training = {name: [prose(name, 30, seed) for seed in range(3)] for name in "abe"}
+    training["e"].append(prose("a", 20, 9))
+    labels = [name for name, texts in training.items() for _ in texts]
+    fitted = fit_language_model(corpus(spark, sum(training.values(), []), lang=labels))
+
+    buckets = (sum(map(plain_buckets, texts), []) for texts in training.values())
+    counts = np.array([np.bincount(own, minlength=BUCKETS) for own in buckets])
+    bits = [plain_bit_weights(counts / counts.sum(axis=1, keepdims=True), sides) for sides in fitted.codewords.T]
+
+    def margins(text):
+        return np.array([weights[plain_buckets(text)].sum() / (len(plain_buckets(text)) + 24) for weights in bits])
+
+    def likelihood(text, name, codeword):
+        right = 1 + sum(margins(own) * codeword > 0 for own in training[name])
+        return math.prod((1 + np.exp(-codeword * margins(text))) ** -(right / right.mean()))
+
+    texts = [prose("b", 3, 7).upper(), f"12 {prose('a', 9, 7)}, {prose('e', 8, 7)}!", "unseen", prose("e", 400, 8)]
+    for text, row in zip(texts, sorted(identify_languages(corpus(spark, texts), fitted).collect()), strict=True):
+        odds = {name: likelihood(text, name, codeword) for name, codeword in zip(training, fitted.codewords)}
+        assert odds[row.lang_pred] == pytest.approx(max(odds.values()))
+        assert row.score == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-4)
+
+
 def test_decoding_outvotes_any_one_wrong_bit():
     codewords = design_codewords(4)
     model = LanguageModel(list("abcd"), codewords, np.ones(codewords.shape), np.zeros(0))
