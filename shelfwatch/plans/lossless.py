@@ -1,8 +1,8 @@
 """The lossless refresh: every unseen daily file is merged in, so late rows and same-date corrections all count.
 
 The daily files are read as a stream, whose checkpoint knows which have been taken. Medians cannot be combined, so the
-distinct observations are kept, and each week that gains one is recomputed. New observations are stored only after the
-series reflects them, and every other step can be repeated, so a stopped run is simply run again.
+distinct observations are kept, and each week that gains one is recomputed. New observations are committed only after
+the series reflects them, and every other step can be repeated, so a stopped run is simply run again.
 """
 
 import logging
@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import week_start
-from shelfwatch.operators.daily import valid_rows
+from shelfwatch.operators.daily import with_parsed_dates
+from shelfwatch.operators.gathering import PIECE, gather
 from shelfwatch.operators.observations import IDENTITY, dated, days_of_weeks, on_days
 from shelfwatch.operators.series import weekly_medians
 from shelfwatch.plans.history import CELL, observation_table, quarantine_bad_dates, quarantine_table, series_table
 from shelfwatch.plans.refresh import write_series_report
 from shelfwatch.plans.table_updates import insert_missing, missing_from, rewrite_crowded, upsert
-from shelfwatch.session import concurrently, materialize, working_copies
+from shelfwatch.session import concurrently, materialize, materialize_columns, working_copies
 from shelfwatch.sources.filesystem import FileSystem
 from shelfwatch.sources.landed import FILE_VERSION, follow_daily_files, list_daily_files, read_file_versions
 from shelfwatch.sources.report_document import REPORT_FILE
@@ -79,7 +80,7 @@ def refresh_from_csv(spark: SparkSession, inbox: str, folder: str, run_date: dat
         taken = file_ledger(spark, folder).read()
         saved_anew = materialize(list_daily_files(spark, inbox).join(taken, list(FILE_VERSION), "left_anti"))
         if not saved_anew.isEmpty():
-            batches.append(_merge_files(read_file_versions(saved_anew, inbox), saved_anew, folder))
+            batches.append(_merge_files(read_file_versions(saved_anew, inbox), lambda _: saved_anew, folder))
     return _finish(spark, batches, folder, run_date)
 
 
@@ -96,25 +97,25 @@ def _take_unseen_files(daily: DataFrame, files_of: Callable[[DataFrame], DataFra
     batches = []
 
     def merge(batch: DataFrame, _: int) -> None:
-        batches.append(_merge_files(batch, files_of(batch), folder))
+        batches.append(_merge_files(batch, files_of, folder))
 
     await_all([start_batches(daily, merge, f"{folder}/checkpoints/daily_files", interval=None)])
     return batches
 
 
-def _merge_files(daily: DataFrame, files: DataFrame, folder: str) -> _Merged:
-    """Take in some daily rows, which are parsed once, and then enter their `files` in the ledger."""
-    spark = daily.sparkSession
-    daily.persist()
+def _merge_files(daily: DataFrame, files_of: Callable[[DataFrame], DataFrame], folder: str) -> _Merged:
+    """Take in some daily rows, which are parsed once, and then enter their files in the ledger."""
+    spark, rows = daily.sparkSession, _parsed(daily).persist()
     try:
-        (count, mondays), _, entries = concurrently(
+        # This pass fills the cache. Steps that started beside it would hold their cores while they waited for it.
+        entries = materialize(files_of(rows))
+        (count, mondays), _ = concurrently(
             spark,
-            lambda: _add_observations(valid_rows(daily), folder),
-            lambda: quarantine_bad_dates(daily, folder),
-            lambda: materialize(files),
+            lambda: _add_observations(dated(rows), folder),
+            lambda: quarantine_bad_dates(rows.where("price_date IS NULL").select("rejected.*"), folder),
         )
     finally:
-        daily.unpersist()
+        rows.unpersist()
     names, ledger = entries.select("file_name").distinct(), file_ledger(spark, folder)
     file_count, _ = concurrently(spark, names.count, lambda: insert_missing(ledger, entries, FILE_VERSION))
     for table in (observation_table, quarantine_table, file_ledger):
@@ -122,21 +123,32 @@ def _merge_files(daily: DataFrame, files: DataFrame, folder: str) -> _Merged:
     return _Merged(file_count, count, mondays)
 
 
+def _parsed(daily: DataFrame) -> DataFrame:
+    """The identity and the file of each daily row. Only a row without a valid date is kept whole, as `rejected`."""
+    whole = F.struct(*(F.col("date_text" if name == "price_date" else name).alias(name) for name in daily.columns))
+    rows = with_parsed_dates(daily.withColumn("date_text", F.col("price_date")))
+    return rows.select(*IDENTITY, *FILE_VERSION, F.when(F.isnull("price_date"), whole).alias("rejected"))
+
+
 def _add_observations(rows: DataFrame, folder: str) -> tuple[int, list[date]]:
-    """Recompute the weeks to which `rows` add an observation, store those observations, and return count and weeks."""
+    """Recompute the weeks to which some `dated` rows add an observation, store those, and return count and weeks.
+
+    The new observations are written straight into the table's files, and the medians read their few columns there.
+    """
     stored, series = observation_table(rows.sparkSession, folder), series_table(rows.sparkSession, folder)
-    new = materialize(rows.select(*IDENTITY).distinct())
+    keys = ["week_start", *IDENTITY]
+    unseen = gather(rows.select(*keys), keys).distinct().drop("week_start", PIECE)
     if stored.folders():
-        new = materialize(missing_from(stored, new, IDENTITY))
-    extent = F.count("*"), F.collect_set(week_start("price_date")), F.max("price_date").cast("string")
-    count, mondays, latest = new.agg(*extent).first()
-    if count:
-        days = days_of_weeks(mondays)
-        weeks = on_days(stored.read(stored.partitions_on(days)), days).unionByName(new)
-        last_data_date = max(latest, series.notes.get("last_data_date", latest))
-        upsert(series, weekly_medians(weeks), CELL, last_data_date=last_data_date, is_reported=False)
-        stored.append(new)
-    return count, mondays
+        unseen = missing_from(stored, materialize_columns(unseen), IDENTITY)
+    with stored.appending(unseen, laid_out=not stored.folders()) as new:
+        extent = F.sum("count"), F.collect_set(week_start("price_date")), F.max("price_date").cast("string")
+        count, mondays, latest = new.groupBy("price_date").count().agg(*extent).first()
+        if count:
+            days = days_of_weeks(mondays)
+            weeks = on_days(stored.read(stored.partitions_on(days)), days).unionByName(new)
+            last_data_date = max(latest, series.notes.get("last_data_date", latest))
+            upsert(series, weekly_medians(weeks), CELL, last_data_date=last_data_date, is_reported=False)
+    return count or 0, mondays
 
 
 def _finish(spark: SparkSession, batches: Iterable[_Merged], folder: str, run_date: date) -> LosslessSummary:

@@ -182,6 +182,23 @@ def test_the_order_of_files_and_history_does_not_matter(spark, tmp_path):
     assert json.loads((tmp_path / "report.json").read_text())["last_data_date"] == "2025-01-20"
 
 
+def test_the_lossless_refresh_neither_checkpoints_observations_nor_caches_whole_rows(spark, tmp_path, monkeypatch):
+    frame, kept = type(spark.range(1)), {"checkpoint": set(), "persist": set()}
+
+    def noting(columns, method):
+        return lambda rows: columns.update(rows.columns) or method(rows)
+
+    for name, columns in kept.items():
+        monkeypatch.setattr(frame, name, noting(columns, getattr(frame, name)))
+    lossless.add_history(history(spark, HISTORY * 2), str(tmp_path))
+    assert refresh_losslessly(spark, tmp_path, *FILES) == (4, 7, 2)
+    assert reported_medians(tmp_path) == [1.12, 5.0, None, 3.0]
+    assert "product_id" not in kept["checkpoint"] and "product_name" not in kept["persist"]
+    assert stored.observation_table(spark, str(tmp_path)).read().count() == 8
+    quarantined = stored.quarantine_table(spark, str(tmp_path)).read().drop("reason")
+    assert rows_of(quarantined) == rows_of(first_files(spark).where("price_date = 'someday'"))
+
+
 def test_a_file_that_was_cut_off_counts_once_it_is_saved_whole(spark, tmp_path):
     file = tmp_path / "daily" / "data_6_1_2025.csv"
     file.parent.mkdir()

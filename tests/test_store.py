@@ -130,6 +130,19 @@ def test_rows_and_notes_take_effect_together_or_not_at_all(spark, open_table, st
     assert open_table().notes == {"mark": "2025-01-09"}
 
 
+def test_rows_can_be_read_back_before_they_count(spark, open_table, tmp_path):
+    with pytest.raises(Stopped), open_table().appending(frame(spark, ("a", JANUARY, 1.0))):
+        raise Stopped
+    with open_table().appending(frame(spark, ("b", JANUARY, 2.0))) as written:
+        assert (rows_of(written), rows_of(open_table().read())) == ([("b", JANUARY, 2.0)], [])
+    assert rows_of(open_table().read()) == [("b", JANUARY, 2.0)]
+
+    before = files_under(tmp_path)
+    with open_table().appending(frame(spark)) as written:
+        assert written.isEmpty()
+    assert files_under(tmp_path) == before
+
+
 def test_a_second_writer_cannot_undo_the_first(spark, open_table):
     first, second = open_table(), open_table()
     first.append(frame(spark, ("a", JANUARY, 1.0)))
