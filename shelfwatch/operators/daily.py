@@ -1,7 +1,7 @@
 """The rows of daily price files: validation, copies, freshness, and what changes from file to file.
 
 Daily rows are observations whose date is still text, plus `row_id`, `file_name` and `landed_at`. Copies are resolved
-with aggregates, which combine before the shuffle, so an observation that is repeated very often is no hot spot.
+with aggregates, whose partial results combine, so an observation that is repeated very often is no hot spot.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import date_literal, file_date, month_number, parse_day_first, week_start, year_week
 from shelfwatch.operators.frames import attach, derive_once, local_table
+from shelfwatch.operators.gathering import PIECE, gather
 from shelfwatch.operators.observations import IDENTITY, OFFER, with_category, with_finite_prices
 from shelfwatch.session import materialize
 
@@ -53,10 +54,14 @@ def normalize(daily: DataFrame) -> DataFrame:
 
 
 def first_copies(observations: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """The first copy, by `order`, of each observation, with its `copy_count`."""
+    """The first copy, by `order`, of each observation, with its `copy_count`.
+
+    Picking a whole row makes Spark sort the rows, so they are first gathered into tasks of bounded size.
+    """
     others = [name for name in observations.columns if name not in (*IDENTITY, *order)]
     return (
-        observations.groupBy(*IDENTITY)
+        gather(observations, IDENTITY)
+        .groupBy(*IDENTITY, PIECE)
         .agg(F.min(F.struct(*order, *others)).alias("first"), F.count("*").alias("copy_count"))
         .select(*(name if name in IDENTITY else f"first.{name}" for name in observations.columns), "copy_count")
     )
