@@ -1,5 +1,7 @@
 """Tables written for other tools: the merged price CSV, the week-by-category matrix and monthly price summaries."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from shelfwatch.operators.series import WeeklySeries, fill_week_gaps, in_week_or
 from shelfwatch.operators.sketches import monthly_price_sketches
 from shelfwatch.plans.table_updates import upsert
 from shelfwatch.session import materialize
+from shelfwatch.settings import TASK_ROWS
 from shelfwatch.sources.csv_files import csv_writer
 from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import OBSERVATION_COLUMNS
@@ -16,14 +19,23 @@ from shelfwatch.sources.tables import OBSERVATION_COLUMNS
 SKETCH_SCHEMA = "category string, month_start date, observation_count bigint, sketch binary"
 
 
-def export_price_csv(observations: DataFrame, folder: str) -> None:
+def export_price_csv(observations: DataFrame, folder: str, compression: str = "none") -> None:
     """Write all observations as CSV in date order, undated ones last: the form that `read_merged_prices` reads.
 
-    The last sort key is the row's input partition, so that even a mass of identical rows is split over many tasks.
+    Plain CSV spells out every name on every line, so a long history calls for a `compression` such as `gzip`.
+
+    A large sort gets as many tasks as its rows need, so that they do not spill. The last sort key is the row's input
+    partition, so that even a mass of identical rows is split over many tasks.
     """
+    spark = observations.sparkSession
     order = [*map(F.asc_nulls_last, STORAGE_ORDER), "place"]
     placed = with_finite_prices(observations).withColumn("place", F.spark_partition_id())
-    csv_writer(placed.orderBy(*order).select(*OBSERVATION_COLUMNS)).save(folder)
+    tasks = math.ceil(observations.count() / TASK_ROWS.value(spark))
+    if tasks > spark.sparkContext.defaultParallelism:
+        ordered = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    else:
+        ordered = placed.orderBy(*order)
+    csv_writer(ordered.select(*OBSERVATION_COLUMNS)).save(folder, compression=compression)
 
 
 def export_weekly_matrix(series: WeeklySeries, folder: str) -> DataFrame:
