@@ -46,7 +46,7 @@ def store_history(history: DataFrame, folder: str) -> None:
     """Start the stored price table with all rows of `history`. A table that is already there is left as it is."""
     table = history_table(history.sparkSession, folder)
     if not table.version:
-        table.append(with_finite_prices(history))
+        table.append(with_finite_prices(history), laid_out=table.is_laid_out(history))
 
 
 def merge_daily_files(daily: DataFrame, folder: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import fits_broadcast, match_keys
-from shelfwatch.session import concurrently, materialize, working_copies
+from shelfwatch.session import concurrently, materialize, materialize_columns, working_copies
 from shelfwatch.sources.store import Table
 
 # A partition is rewritten once appends have left it in more folders than this.
@@ -35,7 +35,7 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], **notes)
     """Add the rows whose `keys` the table lacks. Doing so again adds nothing, and no stored file is rewritten."""
     with working_copies(table.spark):
         if table.folders():
-            rows = missing_from(table, materialize(rows.select(*table.schema.names)), keys)
+            rows = missing_from(table, materialize_columns(rows.select(*table.schema.names)), keys)
         table.append(rows, **notes)
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import Phase, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from shelfwatch.session import build_session
 from shelfwatch.sources import store
@@ -41,6 +41,19 @@ def start_new_run() -> Callable[[], None]:
     return store._own_paths.clear
 
 
+@pytest.fixture
+def saved_plans(monkeypatch) -> dict[str, str]:
+    """By folder, the physical plan of the rows that have been saved to it."""
+    real_save, plans = DataFrameWriter.save, {}
+
+    def save(self, path, **options):
+        plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        real_save(self, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    return plans
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import local_table
 from shelfwatch.plans import table_updates
-from shelfwatch.plans.history import store_history
+from shelfwatch.plans.history import history_table, store_history
 from shelfwatch.plans.table_updates import insert_missing, rewrite_crowded, upsert
 from shelfwatch.session import scratch_root, temporary_settings
 from shelfwatch.settings import SMALL_INPUT_BYTES_PER_CORE, TABLE_BUCKETS
@@ -121,6 +122,15 @@ def test_a_shuffled_history_is_written_as_one_file_per_month_however_large_it_co
     assert len(list(tmp_path.rglob("*.parquet"))) == 6
 
 
+def test_a_history_that_gives_large_files_as_it_lies_is_stored_without_a_shuffle(spark, tmp_path, saved_plans):
+    three = history(spark, (observation(day, 1.0) for day in (JANUARY, FEBRUARY, None))).coalesce(1)
+    store_history(three.withColumn("supplier_code", F.expr("explode(sequence(1L, 60000L))")), str(tmp_path))
+    (plan,) = saved_plans.values()
+    assert "Exchange" not in plan and len(list(tmp_path.rglob("*.parquet"))) == 3
+    days = history_table(spark, str(tmp_path)).read().groupBy("price_date").count()
+    assert rows_of(days) == [(None, 60_000), (JANUARY, 60_000), (FEBRUARY, 60_000)]
+
+
 def test_rows_and_notes_take_effect_together_or_not_at_all(spark, open_table, stop_before_write):
     open_table().append(frame(spark, ("a", JANUARY, 1.0)), mark=JANUARY)
     stop_before_write("commits")
