@@ -12,8 +12,9 @@ from shelfwatch.functions.numbers import denoised, pct_change, rounded
 from shelfwatch.functions.packs import pack_of, without_pack
 from shelfwatch.functions.text import folded
 from shelfwatch.operators.frames import attach, derive_once
-from shelfwatch.operators.medians import tally_median
-from shelfwatch.operators.observations import CATEGORY, positively_priced, price_tally
+from shelfwatch.operators.gathering import PIECE, gather
+from shelfwatch.operators.medians import tally, tally_median
+from shelfwatch.operators.observations import dated, positively_priced, with_category
 from shelfwatch.session import materialize
 
 # A successor shares this much of its name's words, and starts within this many days of its predecessor's end.
@@ -33,13 +34,31 @@ def pack_sizes(observations: DataFrame) -> DataFrame:
     return with_packs(names.agg(F.count("*").alias("row_count")))
 
 
+def pack_price_tally(observations: DataFrame, key: str, period: str, lenient: bool = False) -> DataFrame:
+    """How often each positive price occurs by `key`, `period` and name, with the name's `base_unit` and `pack_size`.
+
+    Such a tally is nearly as long as its input, so the rows are gathered by name before they are counted. One entry
+    then reads the pack for all that lie with it.
+    """
+    keys = ["product_name", key, period]
+    priced = dated(positively_priced(observations, [key])).select(*keys, "price")
+    same_name = Window.partitionBy("product_name", PIECE)
+    return (
+        tally(gather(priced, priced.columns), [*keys, PIECE])
+        .withColumn("place", F.row_number().over(same_name.orderBy(period)))
+        .withColumn("pack", F.when(F.col("place") == 1, pack_of(folded("product_name"), lenient)))
+        .withColumn("pack", F.first("pack", ignorenulls=True).over(same_name))
+        .select(*keys, "price", "weight", "pack.*")
+    )
+
+
 def unit_price_medians(observations: DataFrame) -> DataFrame:
     """Per category, week and base unit: the median price of one kilogram, litre or piece, and the mean pack size.
 
     The prices of products without a readable size are counted under a null unit, and have no median.
     """
-    tallied = price_tally(positively_priced(observations), CATEGORY, "week_start", "product_name")
-    prices = with_packs(tallied, lenient=True)
+    tallied = pack_price_tally(observations, "category_name", "week_start", lenient=True)
+    prices = with_category(tallied).where("category IS NOT NULL")
     terms = {"unit_price": "price / pack_size", "size_total": "pack_size * weight", "row_count": "weight"}
     keys = ["category", "week_start", "base_unit"]
     weighted = prices.withColumns({name: F.expr(term) for name, term in terms.items()})
@@ -53,7 +72,7 @@ def shrinking_packs(observations: DataFrame) -> DataFrame:
 
     The usual pack is the most frequent one; ties go to the larger size, then to the unit that sorts first.
     """
-    prices = with_packs(price_tally(positively_priced(observations), ["product_id"], "price_date", "product_name"))
+    prices = pack_price_tally(observations, "product_id", "price_date")
     sized = prices.where("pack_size IS NOT NULL").withColumn("size", denoised("pack_size"))
     packs = tally_median(sized, ["product_id", "price_date", "base_unit", "size"], cluster_by=["product_id"])
     preference = F.desc("observation_count"), F.desc("size"), "base_unit"
