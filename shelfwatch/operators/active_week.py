@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import week_start
+from shelfwatch.operators.copies import first_rows
 from shelfwatch.operators.daily import file_summaries, first_copies, valid_rows
 from shelfwatch.operators.frames import local_table
 from shelfwatch.operators.medians import tally_median
@@ -92,7 +93,8 @@ def final_rows(daily: DataFrame, steps: Sequence[Step], stored: DataFrame | None
 
 def final_medians(daily: DataFrame, steps: Sequence[Step], stored: DataFrame | None = None) -> DataFrame:
     """The weekly cells that the steps leave behind. Where stints revisit a cell, the last one decides it."""
-    observations = supplied_rows(daily, steps, stored).select("stint", *IDENTITY).distinct()
+    keys = [*IDENTITY, "stint"]
+    observations = first_rows(supplied_rows(daily, steps, stored).select(*keys), keys)
     return (
         weekly_medians(observations, ["category", "stint"])
         .groupBy("category", "week_start")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import date_literal, file_date, month_number, parse_day_first, week_start, year_week
+from shelfwatch.operators.copies import first_rows
 from shelfwatch.operators.frames import attach, derive_once, local_table
-from shelfwatch.operators.gathering import PIECE, gather
 from shelfwatch.operators.observations import IDENTITY, OFFER, with_category, with_finite_prices
 from shelfwatch.session import materialize
 
@@ -54,17 +54,8 @@ def normalize(daily: DataFrame) -> DataFrame:
 
 
 def first_copies(observations: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """The first copy, by `order`, of each observation, with its `copy_count`.
-
-    Picking a whole row makes Spark sort the rows, so they are first gathered into tasks of bounded size.
-    """
-    others = [name for name in observations.columns if name not in (*IDENTITY, *order)]
-    return (
-        gather(observations, IDENTITY)
-        .groupBy(*IDENTITY, PIECE)
-        .agg(F.min(F.struct(*order, *others)).alias("first"), F.count("*").alias("copy_count"))
-        .select(*(name if name in IDENTITY else f"first.{name}" for name in observations.columns), "copy_count")
-    )
+    """The first copy, by `order`, of each observation, with its `copy_count`."""
+    return first_rows(observations, IDENTITY, order)
 
 
 def newly_landed(daily: DataFrame, seen_files: Sequence[str], seen_until: str | None) -> DataFrame:

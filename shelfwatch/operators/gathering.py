@@ -6,8 +6,9 @@ that compresses well. Shuffling first, into as many tasks as the rows need, keep
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import input_bytes
@@ -22,6 +23,19 @@ PIECES_PER_TASK = 4
 SAMPLED_PER_TASK = 400
 
 
+class Layout(NamedTuple):
+    """How many tasks some rows need, each row's piece if any value is hot, and what deals out a huge group."""
+
+    tasks: int
+    piece: Column | None = None
+    dealt: Sequence[Column] = ()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether `rows` read too little to be worth sampling. A stream cannot be sampled, and counts as small."""
+    return rows.isStreaming or input_bytes(rows) <= GATHER_UNCHECKED_BYTES.value(rows.sparkSession)
+
+
 def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle rows into tasks of about `TASK_ROWS`, to be grouped by `keys` and the added column `PIECE`.
 
@@ -29,10 +43,17 @@ def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     other keys; rows with equal keys have the same piece. Only if one group is itself too large are the rows of hot
     values dealt out freely, and then Spark combines their partial aggregates in a second shuffle.
     """
-    spark, leading = rows.sparkSession, keys[0]
-    if rows.isStreaming or input_bytes(rows) <= GATHER_UNCHECKED_BYTES.value(spark):
-        return rows.repartition(leading).withColumn(PIECE, F.lit(0))
+    if fits_one_task(rows):
+        return rows.repartition(keys[0]).withColumn(PIECE, F.lit(0))
+    tasks, piece, dealt = plan_layout(rows, keys)
+    if piece is None:
+        return rows.repartition(tasks, keys[0]).withColumn(PIECE, F.lit(0))
+    return rows.withColumn(PIECE, piece).repartition(tasks, keys[0], PIECE, *dealt)
 
+
+def plan_layout(rows: DataFrame, keys: Sequence[str]) -> Layout:
+    """Size the tasks for `gather`, and find the hot values of the first key, from a sample of the rows."""
+    spark, leading = rows.sparkSession, keys[0]
     per_task = min(SAMPLED_PER_TASK, TASK_ROWS.value(spark))
     per_piece = math.ceil(per_task / PIECES_PER_TASK)
     groups = rows.select(*keys).sample(per_task / TASK_ROWS.value(spark), seed=0).groupBy(*keys).count()
@@ -44,8 +65,8 @@ def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     tasks = cores * math.ceil((sampled or 1) / (per_task * cores))
     if not hot_values:
-        return rows.repartition(tasks, leading).withColumn(PIECE, F.lit(0))
+        return Layout(tasks)
     is_hot = F.xxhash64(leading).isin(hot_values)
     piece = F.pmod(F.xxhash64(*keys), F.lit(math.ceil(largest_value / per_piece)))
     dealt = [F.when(is_hot, F.xxhash64(*rows.columns, F.spark_partition_id()))] if largest_group > per_piece else []
-    return rows.withColumn(PIECE, F.when(is_hot, piece).otherwise(0)).repartition(tasks, leading, PIECE, *dealt)
+    return Layout(tasks, F.when(is_hot, piece).otherwise(0), dealt)

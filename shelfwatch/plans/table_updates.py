@@ -2,8 +2,9 @@
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import fits_broadcast, match_keys
@@ -18,25 +19,43 @@ def missing_from(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFram
     """Those of some materialized `rows` whose `keys` the table lacks, nulls being equal.
 
     Only the stored rows of the incoming dates are read. If the incoming rows measure small, those are not shuffled.
+    If not, and the date is a key, the incoming rows of days that the table lacks altogether are not shuffled.
     """
-    if not table.folders():
-        return rows
-    day = F.to_date(table.date_column) if table.date_column else F.lit(None).cast("date")
-    wanted = rows.select(*keys)
-    dates, is_small = concurrently(table.spark, rows.select(day).distinct().collect, lambda: fits_broadcast(wanted))
-    days = [value for (value,) in dates]
-    stored = table.read(table.partitions_on(days)).where(day.isin([*filter(None, days)]) | day.isNull()).select(*keys)
-    if is_small:
-        stored = match_keys(stored, F.broadcast(wanted), "left_semi")
-    return match_keys(rows, stored.distinct(), "left_anti")
+    return _find_missing(table, rows, keys)[0] if table.folders() else rows
 
 
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], **notes) -> None:
     """Add the rows whose `keys` the table lacks. Doing so again adds nothing, and no stored file is rewritten."""
     with working_copies(table.spark):
+        laid_out = False
         if table.folders():
-            rows = missing_from(table, materialize_columns(rows.select(*table.schema.names)), keys)
-        table.append(rows, **notes)
+            incoming = materialize_columns(rows.select(*table.schema.names))
+            rows, is_small = _find_missing(table, incoming, keys)
+            laid_out = not is_small and table.is_laid_out(incoming)
+        table.append(rows, laid_out=laid_out, **notes)
+
+
+def _find_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The rows that the table lacks, and whether the incoming rows measure small."""
+    day = F.to_date(table.date_column) if table.date_column else F.lit(None).cast("date")
+    wanted = rows.select(*keys)
+    days, is_small = concurrently(table.spark, lambda: _days_of(rows, day), lambda: fits_broadcast(wanted))
+    stored = table.read(table.partitions_on(days)).where(_undated_or_on(day, days)).select(*keys)
+    if is_small:
+        stored = match_keys(stored, F.broadcast(wanted), "left_semi")
+    if is_small or table.date_column not in keys:
+        return match_keys(rows, stored.distinct(), "left_anti"), is_small
+    may_be_stored = _undated_or_on(day, _days_of(stored, day))
+    unmatched = match_keys(rows.where(may_be_stored), stored.distinct(), "left_anti")
+    return unmatched.unionByName(rows.where(~may_be_stored)), is_small
+
+
+def _days_of(rows: DataFrame, day: Column) -> list[date | None]:
+    return [value for (value,) in rows.select(day).distinct().collect()]
+
+
+def _undated_or_on(day: Column, days: Sequence[date | None]) -> Column:
+    return day.isin([*filter(None, days)]) | day.isNull()
 
 
 def replace_rows(table: Table, outdated: DataFrame, rows: DataFrame, **notes) -> None:

@@ -3,6 +3,9 @@
 from datetime import date
 
 from shelfwatch.queries.updates import reconcile_report
+from shelfwatch.session import temporary_settings
+from shelfwatch.settings import BROADCAST_BYTES, GATHER_UNCHECKED_BYTES, TABLE_FILE_ROWS
+from tests.awkward_tables import awkward_tables
 from tests.builders import daily_rows, observation, rows_of, write_tables
 
 
@@ -16,3 +19,11 @@ def test_the_audit_counts_every_stored_row_without_shuffling_the_history_whole(s
     ]
     (storing,) = (plan for folder, plan in saved_plans.items() if "price_history/data/stored_write=000001" in folder)
     assert "Exchange" not in storing
+
+
+def test_the_strategies_for_large_inputs_give_the_same_audit(spark, tmp_path):
+    tables = str(write_tables(tmp_path, **awkward_tables()))
+    expected = rows_of(reconcile_report(spark, tables))
+    limits = {limit.name: "0" for limit in (BROADCAST_BYTES, GATHER_UNCHECKED_BYTES, TABLE_FILE_ROWS)}
+    with temporary_settings(spark, limits):
+        assert rows_of(reconcile_report(spark, tables)) == expected != []

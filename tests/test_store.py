@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import local_table
@@ -14,7 +15,7 @@ from shelfwatch.plans import table_updates
 from shelfwatch.plans.history import history_table, store_history
 from shelfwatch.plans.table_updates import insert_missing, rewrite_crowded, upsert
 from shelfwatch.session import scratch_root, temporary_settings
-from shelfwatch.settings import SMALL_INPUT_BYTES_PER_CORE, TABLE_BUCKETS
+from shelfwatch.settings import BROADCAST_BYTES, SMALL_INPUT_BYTES_PER_CORE, TABLE_BUCKETS, TABLE_FILE_ROWS
 from shelfwatch.sources.store import Table, unused_paths
 from tests.builders import files_under, history, observation, rows_of
 from tests.conftest import Stopped
@@ -169,3 +170,28 @@ def test_any_text_survives_a_csv_table(spark, tmp_path_factory, texts):
     table = Table(spark, str(tmp_path_factory.mktemp("csv")), schema, file_format="csv")
     table.append(rows)
     assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_a_large_insert_joins_only_the_stored_days_and_is_written_as_it_lies(spark, open_table, saved_plans):
+    stored = [("a", None, 1.0), ("b", JANUARY, None)]
+    new = [("c", None, 1.0), ("d", JANUARY, None), ("e", date(2025, 1, 10), 1.0), ("f", FEBRUARY, 1.0)]
+    open_table().append(frame(spark, *stored))
+    with temporary_settings(spark, {BROADCAST_BYTES.name: "0", TABLE_FILE_ROWS.name: "1"}):
+        for _ in range(2):
+            insert_missing(open_table(), frame(spark, *stored, *new), ["name", "day", "price"])
+    assert rows_of(open_table().read()) == stored + new
+    (plan,) = (plan for folder, plan in saved_plans.items() if "stored_write=000002" in folder)
+    assert "Exchange" not in plan.partition("Union")[0]
+
+
+def test_an_unshuffled_write_keeps_its_settings_from_the_writes_beside_it(spark, open_table, monkeypatch):
+    setting, real_save, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, []
+
+    def save(self, path, **options):
+        seen.append((self._df.sparkSession.conf.get(setting), spark.conf.get(setting)))
+        real_save(self, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    rows = [("a", JANUARY, 1.0), ("b", FEBRUARY, 2.0), ("c", JANUARY, 3.0)]
+    open_table().append(frame(spark, *rows).coalesce(1), laid_out=True)
+    assert (seen, rows_of(open_table().read())) == ([("64", "0")], rows)
